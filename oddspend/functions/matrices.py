@@ -1,4 +1,8 @@
-"""Conversions between Arrow vector columns and NumPy matrices, for use inside tasks."""
+"""Conversions between Arrow vector columns and NumPy matrices, for use inside tasks.
+
+Spark reads, writes and converts an array element by element, but a run of bytes in one piece. Vectors that
+go through several steps are therefore *packed* once: their numbers are kept as bytes, with their layout.
+"""
 
 from __future__ import annotations
 
@@ -6,41 +10,119 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
+
+PACKED_VECTOR = "struct<size: int, layout: string, bytes: binary>"
+
+_SPARSE = "sparse"
+_SPARSE_ELEMENT = np.dtype([("index", np.int32), ("value", np.float64)])
+
+
+def pack(vectors: pa.Array) -> pa.StructArray:
+    """Dense or sparse vectors in packed form. Equal vectors get equal bytes, whatever the sign of their zeros."""
+    if pa.types.is_struct(vectors.type):
+        lists, sizes, layout = vectors.field("values"), vectors.field("size"), _SPARSE
+        elements = np.rec.fromarrays([_flat(vectors.field("indices")), _flat(lists) + 0.0], _SPARSE_ELEMENT)
+    else:
+        lists, sizes, elements = vectors, vectors.value_lengths(), _flat(vectors) + 0.0
+        layout = elements.dtype.name
+    offsets = _offsets(lists.value_lengths().to_numpy() * elements.itemsize)
+    buffers = [None, pa.py_buffer(offsets), pa.py_buffer(elements.tobytes())]
+    fields = [sizes, pa.repeat(layout, len(vectors)), pa.Array.from_buffers(pa.binary(), len(vectors), buffers)]
+    return pa.StructArray.from_arrays(fields, ["size", "layout", "bytes"])
+
+
+def pack_like(matrix: np.ndarray, packed: pa.StructArray) -> pa.StructArray:
+    """The rows of a matrix in packed form, sparse if the vectors that they were made from are."""
+    if packed.field("layout")[0].as_py() != _SPARSE:
+        return pack(from_matrix(matrix))
+    rows, indices = np.nonzero(matrix)
+    return pack(sparse_vectors(matrix.shape, rows, indices, matrix[rows, indices]))
 
 
 def to_matrix(vectors: pa.Array | pa.ChunkedArray) -> np.ndarray:
-    """One row of doubles per vector. The vectors, dense or sparse, must be of one size and not null."""
+    """One row of doubles per vector. The vectors, dense, sparse or packed, must be of one size and not null."""
+    return stored_matrix(vectors).astype(np.float64, copy=False)
+
+
+def stored_matrix(vectors: pa.Array | pa.ChunkedArray) -> np.ndarray:
+    """Like :func:`to_matrix`, in the precision that the vectors are stored in, which saves a copy."""
     if isinstance(vectors, pa.ChunkedArray):
-        vectors = vectors.combine_chunks()
+        vectors = vectors.chunk(0) if vectors.num_chunks == 1 else vectors.combine_chunks()
     if not len(vectors):
         return np.zeros((0, 0))
     if not pa.types.is_struct(vectors.type):
-        return vectors.flatten().to_numpy().reshape(len(vectors), -1).astype(np.float64, copy=False)
-    indices = vectors.field("indices")
-    rows = np.repeat(np.arange(len(vectors)), indices.value_lengths().to_numpy())
-    matrix = np.zeros((len(vectors), vectors.field("size")[0].as_py()))
-    matrix[rows, indices.flatten().to_numpy()] = vectors.field("values").flatten().to_numpy()
+        return _flat(vectors).reshape(len(vectors), -1)
+    packed = vectors if "layout" in vectors.type.names else pack(vectors)
+    layouts = pc.unique(packed.field("layout")).to_pylist()
+    if len(layouts) == 1:
+        return _unpack(packed, layouts[0])
+    matrix = np.empty((len(packed), packed.field("size")[0].as_py()))
+    for layout in layouts:
+        chosen = pc.equal(packed.field("layout"), layout)
+        matrix[np.asarray(chosen)] = _unpack(packed.filter(chosen), layout)
     return matrix
 
 
 def to_lists(values: pa.Array | np.ndarray, lengths: np.ndarray) -> pa.ListArray:
     """``values`` cut into consecutive lists of the given lengths."""
-    return pa.ListArray.from_arrays(np.concatenate([[0], np.cumsum(lengths)]).astype(np.int32), values)
+    return pa.ListArray.from_arrays(_offsets(lengths), values)
 
 
 def from_matrix(matrix: np.ndarray) -> pa.ListArray:
     return to_lists(matrix.ravel(), np.full(len(matrix), matrix.shape[1]))
 
 
+def sparse_vectors(shape: tuple[int, int], rows: np.ndarray, indices: np.ndarray, values: np.ndarray) -> pa.StructArray:
+    """The rows of a matrix that is given by its non-zero elements, ordered by row and index."""
+    count, size = shape
+    lengths = np.bincount(rows, minlength=count)
+    fields = [np.full(count, size, np.int32), to_lists(indices.astype(np.int32), lengths), to_lists(values, lengths)]
+    return pa.StructArray.from_arrays(fields, ["size", "indices", "values"])
+
+
 def squared_norms(matrix: np.ndarray) -> np.ndarray:
-    return np.einsum("ij,ij->i", matrix, matrix)
+    return np.einsum("ij,ij->i", matrix, matrix, dtype=np.float64)
 
 
-def unit_rows(matrix: np.ndarray) -> np.ndarray:
-    """Each row at length 1. A zero row stays zero."""
+def divisors(matrix: np.ndarray) -> np.ndarray:
+    """What to divide each row by to bring it to length 1. A zero row has 1, and so stays zero."""
     lengths = np.sqrt(squared_norms(matrix))
-    return matrix / np.where(lengths > 0, lengths, 1.0)[:, None]
+    return np.where(lengths > 0, lengths, 1.0)
+
+
+def unit_rows(matrix: np.ndarray) -> np.ndarray:
+    return matrix / divisors(matrix)[:, None]
+
+
+def weighted_sums(matrix: np.ndarray, weights: np.ndarray, groups: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The groups that occur, and the weighted sum of the rows of each."""
+    order = np.argsort(groups, kind="stable")
+    found, starts = np.unique(groups[order], return_index=True)
+    weights = weights.astype(np.float64)
+    return found, np.array([weights[rows] @ matrix[rows] for rows in np.split(order, starts[1:])])
 
 
 def chunks(count: int, size: int) -> Iterator[slice]:
     return (slice(start, min(start + size, count)) for start in range(0, count, size))
+
+
+def _flat(lists: pa.ListArray) -> np.ndarray:
+    return lists.flatten().to_numpy()
+
+
+def _offsets(lengths: np.ndarray) -> np.ndarray:
+    return np.concatenate([[0], np.cumsum(lengths)]).astype(np.int32)
+
+
+def _unpack(packed: pa.StructArray, layout: str) -> np.ndarray:
+    shape = (len(packed), packed.field("size")[0].as_py())
+    runs = packed.field("bytes").cast(pa.large_binary())
+    offsets = np.frombuffer(runs.buffers()[1], np.int64, len(runs) + 1, 8 * runs.offset)
+    content = (runs.buffers()[2] or b"")[offsets[0] : offsets[-1]]
+    if layout != _SPARSE:
+        return np.frombuffer(content, layout).reshape(shape)
+    elements, matrix = np.frombuffer(content, _SPARSE_ELEMENT), np.zeros(shape)
+    rows = np.repeat(np.arange(len(runs)), np.diff(offsets) // _SPARSE_ELEMENT.itemsize)
+    matrix[rows, elements["index"]] = elements["value"]
+    return matrix

@@ -6,12 +6,12 @@ A vector is either dense, an array of numbers, or sparse, a struct of ``size``,
 
 from __future__ import annotations
 
-from collections.abc import Callable
-
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from oddspend.functions.matrices import PACKED_VECTOR, from_matrix, pack, to_matrix
 from oddspend.functions.numbers import INFINITY
 
 EMBEDDING = "embedding"
@@ -32,10 +32,24 @@ def vector_size(df: DataFrame) -> Column:
     return F.col(EMBEDDING)["size"] if is_sparse(df) else F.array_size(EMBEDDING)
 
 
-def map_values(df: DataFrame, change: Callable[[Column], Column]) -> Column:
-    """The embedding of ``df`` with ``change`` applied to its array of numbers."""
-    changed = change(stored_values(df))
-    return F.col(EMBEDDING).withField("values", changed) if is_sparse(df) else changed
+def packed(vector: Column | str) -> Column:
+    """A dense or sparse vector, which must not be null, in the packed form that searches work on."""
+
+    @F.arrow_udf(PACKED_VECTOR)
+    def pack_vectors(vectors: pa.Array) -> pa.Array:
+        return pack(vectors)
+
+    return pack_vectors(vector)
+
+
+def unpacked(vector: Column | str) -> Column:
+    """A packed vector as an array of doubles."""
+
+    @F.arrow_udf("array<double>")
+    def unpack_vectors(vectors: pa.Array) -> pa.Array:
+        return from_matrix(to_matrix(vectors))
+
+    return unpack_vectors(vector)
 
 
 def nonzero_elements(df: DataFrame) -> Column:
@@ -81,14 +95,13 @@ def dot(left: Column, right: Column) -> Column:
 
 
 def norm(values: Column) -> Column:
-    return _with_norm(values, lambda length: length)
+    return F.sqrt(F.aggregate(values, F.lit(0.0), lambda total, x: total + x.cast("double") * x))
 
 
 def unit_length(values: Column) -> Column:
     """The values divided by their Euclidean length, as doubles. Zeros stay zeros."""
-    return _with_norm(
-        values, lambda length: F.transform(values, lambda x: F.when(length > 0, x / length).otherwise(0.0))
-    )
+    lengths = F.array_repeat(norm(values), F.array_size(values))
+    return F.zip_with(values, lengths, lambda x, length: F.when(length == 0, 0.0).otherwise(x / length))
 
 
 def cosine_similarity(left: Column, right: Column) -> Column:
@@ -99,10 +112,3 @@ def cosine_similarity(left: Column, right: Column) -> Column:
 
 def cosine_distance(left: Column, right: Column) -> Column:
     return 1 - cosine_similarity(left, right)
-
-
-def _with_norm(values: Column, finish: Callable[[Column], Column]) -> Column:
-    """``finish`` sees the length as a variable, so that it is computed once however often it is used."""
-    return F.aggregate(
-        values, F.lit(0.0), lambda total, x: total + x.cast("double") * x, lambda total: finish(F.sqrt(total))
-    )

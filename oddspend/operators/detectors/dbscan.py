@@ -18,26 +18,25 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from oddspend.functions.matrices import chunks, to_matrix
+from oddspend.functions.matrices import stored_matrix
 from oddspend.functions.vectors import EMBEDDING
 from oddspend.operators.components import connected_components, merge_labels
 from oddspend.operators.ordering import with_position
 from oddspend.operators.relational import attach
-from oddspend.operators.search import routing
 from oddspend.operators.search.distances import TileDistances
-from oddspend.operators.search.joins import first_ids, id_type, with_identity
+from oddspend.operators.search.joins import first_ids, id_type
 from oddspend.operators.search.points import VECTOR_KEY, Points
+from oddspend.operators.search.routing import BOTH_WAYS, compare_with_each_other
 from oddspend.sources.scratch import materialize
 
 NOISE = -1
 RADIUS = 0.3
 MIN_CLUSTER_SIZE = 5
 
-_OUT_OF_REACH = 255
-_ROWS_AT_ONCE = 256
 
-
-def dbscan(points: Points, radius: float = RADIUS, min_size: int = MIN_CLUSTER_SIZE, probes: int | None = None) -> DataFrame:
+def dbscan(
+    points: Points, radius: float = RADIUS, min_size: int = MIN_CLUSTER_SIZE, probes: int | None = None
+) -> DataFrame:
     """Each point's ``neighbor_count``, ``point_kind`` (core, border or noise) and ``cluster_no``.
 
     Clusters are numbered from 0 by their smallest core id, and noise is -1. With ``probes``, points divided
@@ -70,13 +69,12 @@ def radius_sweep(points: Points, radii: Sequence[float], min_size: int = MIN_CLU
 
 def _assign(points: Points, radii: Sequence[float], min_size: int, probes: int | None) -> DataFrame:
     """One row per radius (``graph``) and distinct vector (``node``), with its cluster's smallest core id."""
-    if not 0 < len(radii) < _OUT_OF_REACH:
-        raise ValueError(f"Give from 1 to {_OUT_OF_REACH - 1} radii")
+    if not radii:
+        raise ValueError("Give at least one radius")
     node = id_type(points)
     schema = StructType().add("graph", "integer").add("node", node).add("other", node).add("found", "long")
     summarise = partial(_summarise_tile, radii=radii, min_size=min_size)
-    tiles = routing.compare(with_identity(points), points, "cosine", summarise, schema, reach=radii[-1], probes=probes)
-    findings = materialize(tiles.rows)
+    findings = materialize(compare_with_each_other(points, radii[-1], "cosine", summarise, schema, probes))
 
     counts = findings.filter("other is null").groupBy("graph", "node").agg(F.sum("found").alias("neighbor_count"))
     cores = counts.filter(F.col("neighbor_count") >= min_size).select("graph", "node", F.lit(True).alias("is_core"))
@@ -86,7 +84,8 @@ def _assign(points: Points, radii: Sequence[float], min_size: int, probes: int |
 
     chained = to_cores.filter("is_core").select("graph", F.col("node").alias("source"), F.col("other").alias("target"))
     components = connected_components(chained)
-    reached = attach(to_cores.filter("is_core is null"), components.withColumnRenamed("node", "other"), ["graph", "other"])
+    from_outside = to_cores.filter("is_core is null")
+    reached = attach(from_outside, components.withColumnRenamed("node", "other"), ["graph", "other"])
     borders = reached.groupBy("graph", "node").agg(F.min(F.coalesce("component", "other")).alias("component"))
 
     graphs = F.explode(F.lit(list(range(len(radii))))).alias("graph")
@@ -101,49 +100,54 @@ def _assign(points: Points, radii: Sequence[float], min_size: int, probes: int |
 
 def _summarise_tile(left: pa.Table, right: pa.Table, radii: Sequence[float], min_size: int) -> pa.Table:
     """Rows without ``other`` count a node's neighbours in this tile. The other rows link two nodes."""
-    tile = TileDistances(to_matrix(left[EMBEDDING]), to_matrix(right[EMBEDDING]), "cosine")
-    first_radius = np.full((len(left), len(right)), _OUT_OF_REACH, np.uint8)
-    for rows, columns, distances in tile.within(radii[-1]):
-        first_radius[rows, columns] = np.searchsorted(radii, distances)
-
     names = pa.concat_arrays([first_ids(left), first_ids(right)])
-    weights = np.concatenate([left["weight"].to_numpy(), right["weight"].to_numpy()])
-    findings = []
-    for graph in range(len(radii)):
-        counts, nodes, others = _counts_and_links(first_radius, graph, weights, min_size)
-        counted = np.flatnonzero(counts[: len(left)])
+    weights = np.concatenate([left["weight"].to_numpy(), right["weight"].to_numpy()]).astype(np.float64)
+    both_ways = left[BOTH_WAYS].to_numpy()
+    graphs = [_TileGraph(weights, min_size) for _ in radii]
+    tile = TileDistances(stored_matrix(left[EMBEDDING]), stored_matrix(right[EMBEDDING]), "cosine")
+    for rows, columns, first_radius in tile.within(radii):
+        for number, graph in enumerate(graphs):
+            inside = first_radius <= number
+            graph.add_pairs(rows[inside], columns[inside] + len(left), both_ways[rows[inside]])
+    return pa.concat_tables(graph.findings(number, names) for number, graph in enumerate(graphs))
+
+
+class _TileGraph:
+    """Neighbour counts and links of one tile at one radius. Left nodes are numbered first, then right nodes.
+
+    Nodes that have met enough neighbours are core for certain, and each links only to one leader of its
+    connected group. Until then a node has fewer than ``min_size`` pairs, which are all kept.
+    """
+
+    def __init__(self, weights: np.ndarray, min_size: int):
+        self.weights, self.min_size = weights, min_size
+        self.met, self.counts = np.zeros(len(weights)), np.zeros(len(weights))
+        self.leaders = np.arange(len(weights))
+        self.open_pairs = []
+
+    def add_pairs(self, lefts: np.ndarray, rights: np.ndarray, both_ways: np.ndarray) -> None:
+        """A pair counts for its right node only if it is not also met with the sides swapped."""
+        left_weights, right_weights = self.weights[lefts], self.weights[rights]
+        for totals, for_rights in ((self.met, left_weights), (self.counts, left_weights * both_ways)):
+            np.add.at(totals, lefts, right_weights)
+            np.add.at(totals, rights, for_rights)
+        self.open_pairs.append(self._join_cores(lefts, rights))
+
+    def findings(self, number: int, names: pa.Array) -> pa.Table:
+        lefts, rights = self._join_cores(*map(np.concatenate, zip(*self.open_pairs)))
+        followers, counted = np.flatnonzero(self.leaders != np.arange(len(names))), np.flatnonzero(self.counts)
+        nodes = np.concatenate([lefts, rights, followers, counted])
+        others = names.take(np.concatenate([rights, lefts, self.leaders[followers]]))
         columns = {
-            "graph": np.full(len(counted) + len(nodes), graph),
-            "node": names.take(np.concatenate([counted, nodes])),
-            "other": pa.concat_arrays([pa.nulls(len(counted), names.type), names.take(others)]),
-            "found": np.concatenate([counts[counted], np.zeros(len(nodes))]),
+            "graph": np.full(len(nodes), number),
+            "node": names.take(nodes),
+            "other": pa.concat_arrays([others, pa.nulls(len(counted), names.type)]),
+            "found": np.concatenate([np.zeros(len(others)), self.counts[counted]]),
         }
-        findings.append(pa.table(columns))
-    return pa.concat_tables(findings)
+        return pa.table(columns)
 
-
-def _counts_and_links(first_radius: np.ndarray, graph: int, weights: np.ndarray, min_size: int) -> tuple[np.ndarray, ...]:
-    """Neighbour counts and links for one radius. Left nodes are numbered first, then right nodes.
-
-    Nodes with enough neighbours in this tile alone are core for certain, and each links only to one leader
-    of its connected group. Any other node has fewer than ``min_size`` pairs here, which are all kept.
-    """
-    left_count = len(first_radius)
-
-    def pairs():
-        for chunk in chunks(left_count, _ROWS_AT_ONCE):
-            rows, columns = np.divmod(np.flatnonzero(first_radius[chunk] <= graph), first_radius.shape[1])
-            yield rows + chunk.start, columns + left_count
-
-    counts = np.zeros(len(weights))
-    for rows, columns in pairs():
-        counts += np.bincount(rows, weights[columns], len(weights)) + np.bincount(columns, weights[rows], len(weights))
-
-    nodes = leaders = np.arange(len(weights))
-    is_core, links = counts >= min_size, []
-    for rows, columns in pairs():
-        certain = is_core[rows] & is_core[columns]
-        leaders = merge_labels(leaders, rows[certain], columns[certain])
-        links.append((rows[~certain], columns[~certain]))
-    links.append((nodes[leaders != nodes], leaders[leaders != nodes]))
-    return counts, *map(np.concatenate, zip(*links))
+    def _join_cores(self, lefts: np.ndarray, rights: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Merge the groups that pairs of certain cores connect, and give the other pairs."""
+        certain = (self.met[lefts] >= self.min_size) & (self.met[rights] >= self.min_size)
+        self.leaders = merge_labels(self.leaders, lefts[certain], rights[certain])
+        return lefts[~certain], rights[~certain]

@@ -3,18 +3,23 @@
 from __future__ import annotations
 
 import math
+from collections.abc import Iterator
 from dataclasses import dataclass
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from oddspend.functions.vectors import EMBEDDING, is_sparse, vector_size
+from oddspend.functions.matrices import to_matrix, weighted_sums
+from oddspend.functions.vectors import EMBEDDING, packed
 from oddspend.operators.detectors.dbscan import MIN_CLUSTER_SIZE, NOISE, RADIUS, cluster_vectors
 from oddspend.operators.relational import attach
 from oddspend.operators.search.distances import PLACES, distance_between
-from oddspend.operators.search.joins import HITS, with_neighbors
+from oddspend.operators.search.joins import HITS, nearest, only_vectors
 from oddspend.operators.search.kmeans import MAX_CENTRES, divide_into_cells
 from oddspend.operators.search.points import VECTOR_KEY, Points, Queries
+from oddspend.session import concurrently
 from oddspend.sources.scratch import materialize
 
 # Score and flag columns of each detector, in the order in which reports and alerts prefer them.
@@ -56,20 +61,25 @@ class DetectorSettings:
         return None if points.centres is None else self.probes
 
 
-def detect_anomalies(points: Points, corpus: Points | None, settings: DetectorSettings = DetectorSettings()) -> DataFrame:
+def detect_anomalies(
+    points: Points, corpus: Points | None, settings: DetectorSettings = DetectorSettings()
+) -> DataFrame:
     """Neighbour scores if there is a corpus, cluster scores if enabled, and their combination if both."""
-    scored = points.members.drop(VECTOR_KEY) if corpus is None else neighbor_scores(points, corpus, settings)
     if not settings.use_clustering:
-        return scored
-    scored = scored.join(cluster_scores(points, settings), points.id_column)
-    return scored if corpus is None else with_combined_scores(scored)
+        return points.members.drop(VECTOR_KEY) if corpus is None else neighbor_scores(points, corpus, settings)
+    if corpus is None:
+        return cluster_scores(points, settings)
+    by_neighbors, by_clusters = concurrently(
+        points.vectors.sparkSession,
+        lambda: materialize(_neighbor_verdicts(points, corpus, settings)),
+        lambda: _cluster_verdicts(points, settings),
+    )
+    return points.spread(with_combined_scores(by_neighbors.join(by_clusters, VECTOR_KEY)))
 
 
 def neighbor_scores(queries: Queries, corpus: Points, settings: DetectorSettings = DetectorSettings()) -> DataFrame:
     """Every query row, scored by cosine distance to its nearest points of the corpus."""
-    found = with_neighbors(queries, corpus, settings.neighbors, "cosine", settings.probes_for(corpus))
-    evidence = found.withColumn("nearest_neighbors", F.col(HITS)["id"])
-    return score_distances(evidence, F.col(HITS)["distance"], settings).drop(HITS)
+    return queries.spread(_neighbor_verdicts(queries, corpus, settings))
 
 
 def score_distances(df: DataFrame, distances: Column, settings: DetectorSettings = DetectorSettings()) -> DataFrame:
@@ -96,21 +106,7 @@ def cluster_scores(points: Points, settings: DetectorSettings = DetectorSettings
 
     Noise has distance 1, and its ``cluster_size`` is the number of all noise points.
     """
-    clusters = cluster_vectors(points, settings.cluster_radius, settings.min_cluster_size, settings.probes_for(points))
-    vectors = points.vectors.select(VECTOR_KEY, EMBEDDING, "weight")
-    labelled = materialize(vectors.join(clusters.select(VECTOR_KEY, "cluster_no"), VECTOR_KEY))
-    is_noise = F.col("cluster_no") == NOISE
-
-    clustered = attach(labelled.filter(~is_noise), _centroids(labelled.filter(~is_noise)), ["cluster_no"])
-    distances = clustered.select(VECTOR_KEY, "cluster_no", distance_between(EMBEDDING, "centroid", "cosine"))
-    distances = distances.union(labelled.filter(is_noise).select(VECTOR_KEY, "cluster_no", F.lit(1.0)))
-    sizes = labelled.groupBy("cluster_no").agg(F.sum("weight").alias("cluster_size"))
-    verdict = {
-        "is_anomalous_cluster": is_noise,
-        "anomaly_score_cluster": _capped_share("distance_to_centroid", settings.cluster_threshold),
-    }
-    sized = attach(distances.toDF(VECTOR_KEY, "cluster_no", "distance_to_centroid"), sizes, ["cluster_no"])
-    return points.spread(sized.select(VECTOR_KEY, "cluster_no", "cluster_size", "distance_to_centroid").withColumns(verdict))
+    return points.spread(_cluster_verdicts(points, settings))
 
 
 def with_combined_scores(scored: DataFrame) -> DataFrame:
@@ -140,20 +136,46 @@ def in_cells(points: Points, seed: int = 42) -> Points:
     return divide_into_cells(points, min(MAX_CENTRES, math.isqrt(points.distinct) + 1), "cosine", seed)
 
 
+def _neighbor_verdicts(queries: Queries, corpus: Points, settings: DetectorSettings) -> DataFrame:
+    found = nearest(only_vectors(queries), corpus, settings.neighbors, "cosine", settings.probes_for(corpus))
+    evidence = found.withColumn("nearest_neighbors", F.col(HITS)["id"])
+    return score_distances(evidence, F.col(HITS)["distance"], settings).drop(HITS)
+
+
+def _cluster_verdicts(points: Points, settings: DetectorSettings) -> DataFrame:
+    clusters = cluster_vectors(points, settings.cluster_radius, settings.min_cluster_size, settings.probes_for(points))
+    labelled = points.vectors.select(VECTOR_KEY, EMBEDDING).join(clusters, VECTOR_KEY)
+    # Stored like this, a cluster's vectors lie together, and yet a very large cluster is spread over many tasks.
+    labelled = materialize(labelled.hint("rebalance", "cluster_no").sortWithinPartitions("cluster_no"))
+
+    is_noise, distance = F.col("cluster_no") == NOISE, distance_between(EMBEDDING, "centroid", "cosine")
+    sizes = labelled.groupBy("cluster_no").agg(F.sum("weight").alias("cluster_size"))
+    measured = attach(labelled, sizes.join(_centroids(labelled), "cluster_no"), ["cluster_no"]).select(
+        VECTOR_KEY,
+        "cluster_no",
+        "cluster_size",
+        F.when(is_noise, 1.0).otherwise(distance).alias("distance_to_centroid"),
+        is_noise.alias("is_anomalous_cluster"),
+    )
+    score = _capped_share("distance_to_centroid", settings.cluster_threshold)
+    return measured.withColumn("anomaly_score_cluster", score)
+
+
 def _centroids(labelled: DataFrame) -> DataFrame:
     """Each cluster's weighted sum of vectors, which points the same way as their mean."""
-    if is_sparse(labelled):
-        elements = F.inline(F.arrays_zip(F.col(EMBEDDING)["indices"], F.col(EMBEDDING)["values"]))
-    else:
-        elements = F.posexplode(EMBEDDING)
-    exploded = labelled.select("cluster_no", "weight", vector_size(labelled).alias("size"), EMBEDDING)
-    exploded = exploded.select("cluster_no", "weight", "size", elements.alias("index", "value"))
-    sums = exploded.groupBy("cluster_no", "size", "index").agg(
-        F.sum(F.col("value").cast("double") * F.col("weight")).alias("value")
-    )
-    gathered = sums.groupBy("cluster_no", "size").agg(F.sort_array(F.collect_list(F.struct("index", "value"))).alias("sums"))
-    centroid = F.struct("size", F.col("sums.index").alias("indices"), F.col("sums.value").alias("values"))
-    return gathered.select("cluster_no", centroid.alias("centroid"))
+
+    def partial_sums(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            weights, numbers = batch["weight"].to_numpy(), batch["cluster_no"].to_numpy()
+            clusters, sums = weighted_sums(to_matrix(batch[EMBEDDING]), weights, numbers)
+            rows, places = np.divmod(np.arange(sums.size), sums.shape[1])
+            yield pa.record_batch({"cluster_no": clusters[rows], "place": places, "total": sums.ravel()})
+
+    partial = labelled.select("cluster_no", "weight", EMBEDDING)
+    partial = partial.mapInArrow(partial_sums, "cluster_no long, place long, total double")
+    sums = partial.groupBy("cluster_no", "place").agg(F.sum("total").alias("total"))
+    gathered = sums.groupBy("cluster_no").agg(F.sort_array(F.collect_list(F.struct("place", "total"))).alias("sums"))
+    return gathered.select("cluster_no", packed("sums.total").alias("centroid"))
 
 
 def _capped_share(column: str, threshold: float) -> Column:

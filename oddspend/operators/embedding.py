@@ -15,7 +15,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from oddspend.functions.matrices import chunks, from_matrix, to_lists
+from oddspend.functions.matrices import chunks, from_matrix, sparse_vectors
 from oddspend.functions.numbers import INFINITY, finite
 from oddspend.functions.vectors import DEFAULT_DIMENSION, EMBEDDING, SPARSE_VECTOR, all_zero, fingerprint, has_gap
 from oddspend.operators.relational import attach, require_columns, side_by_side
@@ -129,10 +129,4 @@ def _hashed_vectors(texts: pa.Array, dimension: int) -> pa.StructArray:
     sums = np.bincount(slot_of_word, signs[word_numbers])
     rows, indices = np.divmod(slots[sums != 0], dimension)
     sums = sums[sums != 0]
-    lengths = np.bincount(rows, minlength=len(texts))
-    fields = {
-        "size": np.full(len(texts), dimension, np.int32),
-        "indices": to_lists(indices.astype(np.int32), lengths),
-        "values": to_lists(sums / np.sqrt(np.bincount(rows, sums**2))[rows], lengths),
-    }
-    return pa.StructArray.from_arrays(list(fields.values()), list(fields))
+    return sparse_vectors((len(texts), dimension), rows, indices, sums / np.sqrt(np.bincount(rows, sums**2))[rows])

@@ -1,13 +1,18 @@
-"""Per-customer features of transactions. Rows without a customer belong to no group and get nulls."""
+"""Per-customer features of transactions.
+
+Repeated rows count once. Rows without a customer belong to no group and get nulls.
+"""
 
 from __future__ import annotations
 
+from collections.abc import Mapping
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from oddspend.functions.numbers import finite
 from oddspend.functions.times import calendar_fields, hours_between
-from oddspend.operators.ordering import with_lags
+from oddspend.operators.groups import Groups
 from oddspend.operators.quantiles import equal_count_cuts
 from oddspend.operators.relational import attach, require_columns
 
@@ -18,44 +23,34 @@ CUSTOMER_AND_MERCHANT = ("customer_id", "merchant_id")
 TINY_AMOUNTS = (0.01, 1.0)
 LARGE_ZSCORES = (5.0, 15.0)
 
+_AMOUNT_AGGREGATES = {"_lowest": F.min, "_highest": F.max, "_mean": F.avg, "_deviation": F.stddev_samp}
 
-def with_previous_payment(transactions: DataFrame) -> DataFrame:
-    """Add the time of the customer's previous payment and the hours since then."""
-    require_columns(transactions, ["customer_id", *PAYMENT_ORDER])
-    lagged = with_lags(transactions, ["customer_id"], PAYMENT_ORDER, {"prev_tx_time": ("txn_date", 1)})
-    # Undated rows sort first, so all that they pass on is a null.
-    previous = F.when(F.col("customer_id").isNotNull(), F.col("prev_tx_time"))
-    gap = hours_between(previous, "txn_date")
-    return lagged.withColumns({"prev_tx_time": previous, "time_since_prev_tx": gap})
 
+def by_customer(transactions: DataFrame, *needed: str) -> Groups:
+    require_columns(transactions, ["transaction_id", "customer_id", *needed])
+    return Groups.split(transactions, "customer_id", "transaction_id")
 
-def with_temporal_features(transactions: DataFrame) -> DataFrame:
-    """Add weekday, hour, the weekend flag and the time since the customer's previous payment."""
-    require_columns(transactions, ["txn_date"])
-    return with_previous_payment(transactions.withColumns(calendar_fields("txn_date")))
 
+def with_customer_features(transactions: DataFrame) -> DataFrame:
+    """Add the temporal features, the amount's z-score and the merchant frequency, all from one shuffle."""
+    customers = by_customer(transactions, "merchant_id", "txn_date", "amount")
+    gathered = _count_merchants(_aggregate_amounts(_look_back(customers))).rows()
+    return _merchant_frequency(_own_zscore(_temporal_features(gathered)))
 
-def amount_profiles(transactions: DataFrame) -> DataFrame:
-    """Each customer's mean and sample standard deviation of finite amounts.
 
-    Equal amounts are recognised as such, so their deviation is exactly 0 and not a floating-point residue.
-    """
-    require_columns(transactions, ["customer_id", "amount"])
-    amount = finite("amount")
-    constant = F.min(amount) == F.max(amount)
-    deviation = F.when(constant, 0.0).otherwise(F.stddev_samp(amount))
-    return transactions.groupBy("customer_id").agg(
-        F.when(constant, F.min(amount)).otherwise(F.avg(amount)).alias("customer_avg_amount"),
-        F.when(F.count(amount) > 1, deviation).alias("customer_std_amount"),
-    )
+def with_temporal_features(transactions: DataFrame) -> DataFrame:
+    """Add weekday, hour, the weekend flag, the customer's previous payment time and the hours since then."""
+    return _temporal_features(_look_back(by_customer(transactions, "txn_date")).rows())
 
 
-def with_amount_zscore(transactions: DataFrame, profiles: DataFrame | None = None) -> DataFrame:
-    """Add the customer's profile and the amount's z-score. Profiles default to those of the table itself."""
-    profiles = amount_profiles(transactions) if profiles is None else profiles
-    deviation = F.col("customer_std_amount")
-    zscore = (finite("amount") - F.col("customer_avg_amount")) / F.when(deviation == 0, 1.0).otherwise(deviation)
-    return attach(transactions, profiles, ["customer_id"]).withColumn("amount_zscore", F.round(zscore, 6))
+def with_amount_zscore(transactions: DataFrame) -> DataFrame:
+    """Add the mean and sample deviation of all the customer's amounts, and this amount's z-score."""
+    return _own_zscore(_aggregate_amounts(by_customer(transactions, "amount")).rows())
+
+
+def with_merchant_frequency(transactions: DataFrame) -> DataFrame:
+    """Add how many transactions of the table have this row's customer and merchant."""
+    return _merchant_frequency(_count_merchants(by_customer(transactions, "merchant_id")).rows())
 
 
 def with_amount_score(transactions: DataFrame) -> DataFrame:
@@ -64,11 +59,16 @@ def with_amount_score(transactions: DataFrame) -> DataFrame:
     return scored.filter(F.col("score").isNotNull())
 
 
-def with_merchant_frequency(transactions: DataFrame) -> DataFrame:
-    """Add how many transactions of the table have this row's customer and merchant."""
-    require_columns(transactions, CUSTOMER_AND_MERCHANT)
-    counts = transactions.groupBy(*CUSTOMER_AND_MERCHANT).agg(F.count("*").alias("merchant_frequency"))
-    return attach(transactions, counts, CUSTOMER_AND_MERCHANT)
+def amount_profiles(transactions: DataFrame) -> DataFrame:
+    """Each customer's mean and sample standard deviation of finite amounts, in a table without repeats."""
+    require_columns(transactions, ["customer_id", "amount"])
+    aggregates = (value.alias(name) for name, value in _amount_aggregates().items())
+    return _profile(transactions.groupBy("customer_id").agg(*aggregates))
+
+
+def with_zscore_against(transactions: DataFrame, profiles: DataFrame) -> DataFrame:
+    """Add the customer's row of stored ``amount_profiles``, and the amount's z-score by it."""
+    return _zscore(attach(transactions, profiles, ["customer_id"]))
 
 
 def with_amount_bin(transactions: DataFrame, bins: int = 10) -> DataFrame:
@@ -81,17 +81,68 @@ def with_amount_bin(transactions: DataFrame, bins: int = 10) -> DataFrame:
 
 
 def with_fraud_patterns(new: DataFrame, history: DataFrame) -> DataFrame:
-    """Flag tiny amounts, very large amounts and unfamiliar merchants, judged by the history alone."""
+    """Flag tiny amounts, very large amounts and unfamiliar merchants, judged by a history without repeats."""
     known = history.select(*CUSTOMER_AND_MERCHANT).distinct().withColumn("_known", F.lit(True))
-    checked = attach(with_amount_zscore(new, amount_profiles(history)), known, CUSTOMER_AND_MERCHANT)
-    has_pair = F.col("customer_id").isNotNull() & F.col("merchant_id").isNotNull()
+    checked = attach(with_zscore_against(new, amount_profiles(history)), known, CUSTOMER_AND_MERCHANT)
     flags = {
         "is_large": _holds(F.col("amount_zscore") >= LARGE_ZSCORES[0]),
         "is_tiny": _holds(F.col("amount").between(*TINY_AMOUNTS)),
-        "is_new_merchant": has_pair & F.col("_known").isNull(),
+        "is_new_merchant": F.isnotnull("customer_id") & F.isnotnull("merchant_id") & F.isnull("_known"),
     }
     return checked.withColumns(flags).drop("_known")
 
 
+def _look_back(customers: Groups) -> Groups:
+    # Undated rows sort first, so all that they pass on is a null.
+    return customers.with_lags(PAYMENT_ORDER, {"_previous": ("txn_date", 1)})
+
+
+def _aggregate_amounts(customers: Groups) -> Groups:
+    return customers.with_aggregates(_amount_aggregates())
+
+
+def _count_merchants(customers: Groups) -> Groups:
+    return customers.with_aggregates({"_visits": F.count("*")}, within=["merchant_id"])
+
+
+def _amount_aggregates() -> Mapping[str, Column]:
+    amount = finite("amount")
+    return {name: aggregate(amount) for name, aggregate in _AMOUNT_AGGREGATES.items()}
+
+
+def _temporal_features(rows: DataFrame) -> DataFrame:
+    previous = _if_customer(F.col("_previous"))
+    gap = {"prev_tx_time": previous, "time_since_prev_tx": hours_between(previous, "txn_date")}
+    return rows.withColumns(calendar_fields("txn_date") | gap).drop("_previous")
+
+
+def _profile(rows: DataFrame) -> DataFrame:
+    """Equal amounts are recognised as such, so their deviation is exactly 0 and not a floating-point residue."""
+    constant = F.col("_lowest") == F.col("_highest")
+    mean = F.when(constant, F.col("_lowest")).otherwise(F.col("_mean"))
+    deviation = F.when(constant & F.isnotnull("_deviation"), 0.0).otherwise(F.col("_deviation"))
+    profile = {"customer_avg_amount": _if_customer(mean), "customer_std_amount": _if_customer(deviation)}
+    return rows.withColumns(profile).drop(*_AMOUNT_AGGREGATES)
+
+
+def _zscore(rows: DataFrame) -> DataFrame:
+    deviation = F.col("customer_std_amount")
+    zscore = (finite("amount") - F.col("customer_avg_amount")) / F.when(deviation == 0, 1.0).otherwise(deviation)
+    return rows.withColumn("amount_zscore", F.round(zscore, 6))
+
+
+def _own_zscore(rows: DataFrame) -> DataFrame:
+    return _zscore(_profile(rows))
+
+
+def _merchant_frequency(rows: DataFrame) -> DataFrame:
+    visits = F.when(F.isnotnull("merchant_id"), F.col("_visits"))
+    return rows.withColumn("merchant_frequency", _if_customer(visits)).drop("_visits")
+
+
+def _if_customer(value: Column) -> Column:
+    return F.when(F.isnotnull("customer_id"), value)
+
+
 def _holds(condition: Column) -> Column:
     return F.coalesce(condition, F.lit(False))

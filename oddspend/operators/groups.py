@@ -1,0 +1,82 @@
+"""Features within groups, such as customers, of which a few may be far larger than the rest.
+
+Ordinary groups are shuffled once, and all their features are windows over that one partitioning. A hot group
+never meets in one task: its lags run over slices, and its aggregates are combined and then joined back.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Mapping, Sequence
+from dataclasses import dataclass, replace
+
+from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import functions as F
+
+from oddspend import limits
+from oddspend.operators.ordering import with_lags
+from oddspend.operators.relational import attach
+from oddspend.sources.scratch import materialize
+
+_SAMPLES_PER_HOT_VALUE = 64
+
+
+@dataclass(frozen=True)
+class Groups:
+    """A table divided by :meth:`split` into the rows of ``ordinary`` groups and, if any, those of ``hot`` ones."""
+
+    key: str
+    ordinary: DataFrame
+    hot: DataFrame | None = None
+    hot_input: DataFrame | None = None
+
+    @classmethod
+    def split(cls, df: DataFrame, key: str, id_column: str) -> Groups:
+        """Group a table by ``key``. Rows that share an id must be copies of each other, and count once."""
+
+        def gathered(rows: DataFrame) -> DataFrame:
+            return rows.repartition(key).dropDuplicates([key, id_column])
+
+        values = hot_values(df, key)
+        if not values:
+            return cls(key, gathered(df))
+        named = [value for value in values if value is not None]
+        is_hot = F.when(F.isnull(key), None in values).otherwise(F.col(key).isin(named))
+        hot = materialize(df.filter(is_hot).dropDuplicates([id_column]))
+        return cls(key, gathered(df.filter(~is_hot)), hot, hot)
+
+    def with_lags(self, order: Sequence[str], lags: Mapping[str, tuple[str, int]]) -> Groups:
+        """Add, for each ``name: (column, steps)``, the column's value that many rows earlier in the group."""
+        window = Window.partitionBy(self.key).orderBy(*order)
+        ordinary = self.ordinary.withColumns({name: F.lag(*lag).over(window) for name, lag in lags.items()})
+        if self.hot is None:
+            return replace(self, ordinary=ordinary)
+        return replace(self, ordinary=ordinary, hot=with_lags(self.hot, [self.key], order, lags))
+
+    def with_aggregates(self, aggregates: Mapping[str, Column], within: Sequence[str] = ()) -> Groups:
+        """Add aggregates of input columns over the row's group, or over its part that is equal ``within``."""
+        keys = [self.key, *within]
+        window = Window.partitionBy(*keys)
+        ordinary = self.ordinary.withColumns({name: value.over(window) for name, value in aggregates.items()})
+        if self.hot is None:
+            return replace(self, ordinary=ordinary)
+        totals = self.hot_input.groupBy(*keys).agg(*(value.alias(name) for name, value in aggregates.items()))
+        # There is one total per hot value, and the number of those is bounded; that of their parts is not.
+        totals = totals if within else F.broadcast(totals)
+        return replace(self, ordinary=ordinary, hot=attach(self.hot.drop(*aggregates), totals, keys, nulls_match=True))
+
+    def rows(self) -> DataFrame:
+        return self.ordinary if self.hot is None else self.ordinary.unionByName(self.hot)
+
+
+def hot_values(df: DataFrame, column: str) -> list:
+    """The values whose rows, judged by a sample, exceed a slice and half of what one task is due.
+
+    There are at most twice as many of those as shuffle partitions.
+    """
+    spark = df.sparkSession
+    slice_rows, most = limits.SLICE_ROWS.of(spark), 2 * limits.shuffle_partitions(spark)
+    fraction = min(1.0, _SAMPLES_PER_HOT_VALUE / slice_rows)
+    counts = df.select(column).sample(fraction, seed=0).rollup(column)
+    counts = counts.agg(F.grouping(column).alias("is_total"), F.count("*").alias("rows"))
+    top = counts.orderBy(F.desc("is_total"), F.desc("rows")).limit(most + 1).collect()
+    return [group[column] for group in top[1:] if group.rows > max(slice_rows * fraction, top[0].rows / most)]

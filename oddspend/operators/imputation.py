@@ -3,14 +3,16 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from itertools import chain
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 from pyspark.sql.types import NumericType, StringType
 
 from oddspend.functions.numbers import finite
 from oddspend.operators.quantiles import exact_quantiles
 from oddspend.operators.relational import literal_table, most_frequent, require_columns
+from oddspend.session import concurrently
 
 
 def fill_gaps(
@@ -36,11 +38,12 @@ def fill_gaps(
 
 def fill_values(df: DataFrame, numbers: Sequence[str], texts: Sequence[str]) -> dict[str, float | str]:
     """The exact median or mode of each column that has values."""
-    found = most_frequent(_stacked_texts(df, texts), "text", ["column_name"])
-    if numbers:
-        medians = exact_quantiles(_stacked_numbers(df, numbers), "number", {"median": 0.5}, ["column_name"])
-        found = found.unionByName(medians, allowMissingColumns=True)
-    return {row.column_name: row.median if row.text is None else row.text for row in found.collect()}
+
+    def medians() -> list[Row]:
+        return exact_quantiles(_stacked_numbers(df, numbers), "number", {"median": 0.5}, ["column_name"]).collect()
+
+    modes = most_frequent(_stacked_texts(df, texts), "text", ["column_name"])
+    return dict(chain(*concurrently(df.sparkSession, medians, modes.collect)))
 
 
 def approximate_fill_values(

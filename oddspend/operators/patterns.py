@@ -5,8 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from oddspend.operators.features import PAYMENT_ORDER, with_temporal_features
-from oddspend.operators.ordering import with_lags
+from oddspend.operators.features import PAYMENT_ORDER, by_customer, with_temporal_features
 from oddspend.operators.quantiles import exact_quantiles
 from oddspend.operators.relational import most_frequent
 from oddspend.sources.scratch import materialize
@@ -29,7 +28,7 @@ def category_sequences(transactions: DataFrame) -> DataFrame:
     """Each run of three categories in a customer's consecutive payments, and how often it ends in fraud."""
     known = transactions.dropna(subset=["customer_id", "txn_date", "category"])
     lags = {"first_category": ("category", 2), "second_category": ("category", 1)}
-    runs = with_lags(known, ["customer_id"], PAYMENT_ORDER, lags).filter("first_category is not null")
+    runs = by_customer(known).with_lags(PAYMENT_ORDER, lags).rows().filter("first_category is not null")
     return runs.groupBy(*lags, F.col("category").alias("third_category")).agg(
         F.count("*").alias("occurrence_count"),
         F.count_distinct("customer_id").alias("customer_count"),

@@ -6,81 +6,116 @@ Metrics are ``cosine`` (1 minus the cosine, 1 if either vector is zero, rounded
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from oddspend.functions.matrices import chunks, squared_norms, to_matrix, unit_rows
+from oddspend.functions.matrices import chunks, divisors, squared_norms, stored_matrix
 
 METRICS = ("cosine", "l2", "squared_l2")
 PLACES = 9
 
-_QUERIES_AT_ONCE = 256
-_PAIRS_AT_ONCE = 256
+_QUERIES_AT_ONCE = 512
+_SCREENED_AT_ONCE = 2**21
+_MEASURED_AT_ONCE = 128
 # Picking out one pair's vectors costs about as much as this many cells of a matrix product.
-_PICKING_COST = 25
+_PICKING_COST = 40
 
 
 class TileDistances:
-    """Screens a tile's pairs with a single-precision matrix product, and measures the close ones exactly."""
+    """Screens a tile's pairs with a single-precision matrix product, and measures the close ones exactly.
+
+    A screen value is the cosine or squared distance, less a term that is fixed per query.
+    """
 
     def __init__(self, queries: np.ndarray, corpus: np.ndarray, metric: str):
-        self.metric = metric
+        self.queries, self.corpus, self.metric = queries, corpus, metric
         self.is_cosine = metric == "cosine"
-        self.queries = unit_rows(queries) if self.is_cosine else queries
-        self.corpus = unit_rows(corpus) if self.is_cosine else corpus
-        self.query_terms = np.ones(len(queries)) if self.is_cosine else squared_norms(queries)
-        corpus_terms = squared_norms(self.corpus)
-        fits_single = max(self.query_terms.max(), corpus_terms.max()) < 1e30
-        self.precision = np.float32 if fits_single else np.float64
-        self.corpus_terms = corpus_terms.astype(self.precision)
-        self.screened_corpus = self.corpus.astype(self.precision)
+        if self.is_cosine:
+            self.query_divisors, self.corpus_divisors = divisors(queries), divisors(corpus)
+            self.query_terms, self.precision = np.ones(len(queries)), np.float32
+            self.screened = np.divide(corpus, self.corpus_divisors[:, None], out=np.empty(corpus.shape, np.float32))
+        else:
+            self.query_terms, corpus_terms = squared_norms(queries), squared_norms(corpus)
+            self.precision = np.float32 if max(self.query_terms.max(), corpus_terms.max()) < 1e30 else np.float64
+            self.corpus_terms = corpus_terms.astype(self.precision)
+            self.screened = corpus.astype(self.precision, copy=False)
 
     def screens(self) -> Iterator[tuple[slice, np.ndarray]]:
-        """For a few queries at a time, their (squared) distances less a term that is fixed per query."""
-        factor = -1 if self.is_cosine else -2
+        """A few queries at a time, with their screen values. The next step overwrites those."""
+        space = np.empty((min(len(self.queries), _QUERIES_AT_ONCE), len(self.corpus)), self.precision)
         for chunk in chunks(len(self.queries), _QUERIES_AT_ONCE):
-            screen = (self.queries[chunk] * factor).astype(self.precision) @ self.screened_corpus.T
+            queries = self.queries[chunk] / (-self.query_divisors[chunk, None] if self.is_cosine else np.float64(-0.5))
+            screen = np.matmul(queries.astype(self.precision), self.screened.T, out=space[: len(queries)])
             if not self.is_cosine:
                 screen += self.corpus_terms
-            yield chunk, screen
-
-    def measure(self, chunk: slice, screen: np.ndarray, bound: np.ndarray) -> tuple[np.ndarray, ...]:
-        """Query, corpus row and exact distance of every pair whose true screen value may be within bound."""
-        query_terms = self.query_terms[chunk]
-        scale = 1.0 if self.is_cosine else 5 * query_terms + 4 * np.abs(bound + query_terms)
-        numbers = np.finfo(self.precision)
-        slack = (self.corpus.shape[1] + 4) * float(numbers.eps) * scale + 2 * 10.0**-PLACES
-        widened = np.minimum(bound + slack, numbers.max).astype(self.precision)
+            for part in chunks(len(screen), max(1, _SCREENED_AT_ONCE // len(self.corpus))):
+                yield slice(chunk.start + part.start, chunk.start + part.stop), screen[part]
+
+    def candidates(self, chunk: slice, screen: np.ndarray, bound: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Query and corpus row of every pair whose screen value, free of error, may be within the bound."""
+        widened = np.minimum(bound + self._error(chunk, bound), np.finfo(self.precision).max).astype(self.precision)
         rows, columns = np.divmod(np.flatnonzero(screen <= widened[:, None]), screen.shape[1])
-        queries = self.queries[chunk]
-        if self.is_cosine and len(rows) * _PICKING_COST > screen.size:
-            distances = _from_cosines((queries @ self.corpus.T)[rows, columns])
+        return rows + chunk.start, columns
+
+    def measure(self, rows: np.ndarray, columns: np.ndarray) -> np.ndarray:
+        """The exact distances of pairs that are ordered by query."""
+        if not self.is_cosine:
+            squared = self._pair_by_pair(_squared_distances, rows, columns)
+            return np.sqrt(squared) if self.metric == "l2" else squared
+        is_used = np.bincount(columns, minlength=len(self.corpus)) > 0
+        queries = self.queries[rows[0] : rows[-1] + 1] if len(rows) else ()
+        if len(rows) * _PICKING_COST > len(queries) * is_used.sum():
+            products = queries.astype(np.float64) @ self.corpus[is_used].astype(np.float64, copy=False).T
+            dots = products[rows - rows[0], np.cumsum(is_used)[columns] - 1]
         else:
-            distances = np.empty(len(rows))
-            for pairs in chunks(len(rows), _PAIRS_AT_ONCE):
-                distances[pairs] = _row_by_row(queries[rows[pairs]], self.corpus[columns[pairs]], self.metric)
-        return rows + chunk.start, columns, distances
+            dots = self._pair_by_pair(_dots, rows, columns)
+        return _from_cosines(dots / self.query_divisors[rows] / self.corpus_divisors[columns])
 
-    def within(self, radius: float) -> Iterator[tuple[np.ndarray, ...]]:
-        """Query, corpus row and distance of the pairs at most ``radius`` apart, a few queries at a time."""
+    def within(self, radii: Sequence[float]) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+        """Pairs within the last of some ascending radii, with the place of the first radius that holds each.
+
+        Only pairs that the screen leaves in doubt, because they lie next to a radius, are measured.
+        """
+        limits = np.square(radii) if self.metric == "l2" else np.asarray(radii)
         for chunk, screen in self.screens():
-            bound = (radius**2 if self.metric == "l2" else radius) - self.query_terms[chunk]
-            rows, columns, distances = self.measure(chunk, screen, bound)
-            inside = distances <= radius
-            yield rows[inside], columns[inside], distances[inside]
+            bound = limits[-1] - self.query_terms[chunk]
+            rows, columns = self.candidates(chunk, screen, bound)
+            rough = screen[rows - chunk.start, columns] + self.query_terms[rows]
+            error = self._error(chunk, bound)[rows - chunk.start]
+            places = np.searchsorted(limits, rough + error)
+            doubtful = places != np.searchsorted(limits, rough - error)
+            places[doubtful] = np.searchsorted(radii, self.measure(rows[doubtful], columns[doubtful]))
+            inside = places < len(radii)
+            yield rows[inside], columns[inside], places[inside]
+
+    def _error(self, chunk: slice, bound: np.ndarray) -> np.ndarray:
+        """Per query, the most by which arithmetic and rounding can shift a screen value up to the bound."""
+        terms = self.query_terms[chunk]
+        scale = terms if self.is_cosine else 5 * terms + 4 * np.abs(bound + terms)
+        return (self.corpus.shape[1] + 4) * float(np.finfo(self.precision).eps) * scale + 2 * 10.0**-PLACES
+
+    def _pair_by_pair(self, function, rows: np.ndarray, columns: np.ndarray) -> np.ndarray:
+        values = np.empty(len(rows))
+        for pairs in chunks(len(rows), _MEASURED_AT_ONCE):
+            values[pairs] = function(self.queries[rows[pairs]], self.corpus[columns[pairs]])
+        return values
 
 
 def distance_between(left: Column | str, right: Column | str, metric: str) -> Column:
-    """The distance between two vector columns, dense or sparse, that hold no nulls."""
+    """The distance between two vector columns, dense, sparse or packed, that hold no nulls."""
+    check_metric(metric)
 
     @F.arrow_udf("double")
-    def distance(lefts: pa.Array, rights: pa.Array) -> pa.Array:
-        pair = (to_matrix(lefts), to_matrix(rights))
-        return pa.array(_row_by_row(*(map(unit_rows, pair) if metric == "cosine" else pair), metric))
+    def distance(left_vectors: pa.Array, right_vectors: pa.Array) -> pa.Array:
+        lefts, rights = stored_matrix(left_vectors), stored_matrix(right_vectors)
+        if metric == "cosine":
+            return pa.array(_from_cosines(_dots(lefts, rights) / divisors(lefts) / divisors(rights)))
+        squared = _squared_distances(lefts, rights)
+        return pa.array(np.sqrt(squared) if metric == "l2" else squared)
 
     return distance(left, right)
 
@@ -90,11 +125,12 @@ def check_metric(metric: str) -> None:
         raise ValueError(f"Unknown metric {metric!r}; choose from {', '.join(METRICS)}")
 
 
-def _row_by_row(left: np.ndarray, right: np.ndarray, metric: str) -> np.ndarray:
-    if metric == "cosine":
-        return _from_cosines(np.einsum("ij,ij->i", left, right))
-    squared = squared_norms(left - right)
-    return np.sqrt(squared) if metric == "l2" else squared
+def _dots(left: np.ndarray, right: np.ndarray) -> np.ndarray:
+    return np.einsum("ij,ij->i", left, right, dtype=np.float64)
+
+
+def _squared_distances(left: np.ndarray, right: np.ndarray) -> np.ndarray:
+    return squared_norms(np.subtract(left, right, dtype=np.float64))
 
 
 def _from_cosines(cosines: np.ndarray) -> np.ndarray:

@@ -18,17 +18,17 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StructType
 
-from oddspend.functions.matrices import to_lists, to_matrix
+from oddspend.functions.matrices import stored_matrix, to_lists
 from oddspend.functions.numbers import INFINITY, constant_array
 from oddspend.functions.vectors import EMBEDDING, cosine_similarity
-from oddspend.operators.search import routing
 from oddspend.operators.search.distances import PLACES, TileDistances, check_metric
 from oddspend.operators.search.kmeans import decode
 from oddspend.operators.search.points import VECTOR_KEY, Points, Queries, usable_vectors
+from oddspend.operators.search.routing import BOTH_WAYS, compare, compare_with_each_other
 
 HITS = "hits"
 
-_LISTS_PER_MERGE = 256
+_LISTS_PER_MERGE = 2_048
 _STRIPS_PER_NEIGHBOR = 16
 
 
@@ -39,6 +39,8 @@ def nearest(
 
     The search is exact unless ``probes`` limits it to the nearest cells or the corpus is compressed.
     """
+    if k < 1:
+        raise ValueError("k must be at least 1")
     return _nearest(queries, corpus.listing(k), k, metric, probes=probes)
 
 
@@ -52,10 +54,9 @@ def with_neighbors(
 ) -> DataFrame:
     """Every query row with its ``hits``. ``exclude_self`` leaves out the point that has the row's own id."""
     found = queries.spread(nearest(only_vectors(queries), corpus, k + exclude_self, metric, probes))
-    hits = F.coalesce(HITS, F.array())
-    if exclude_self:
-        hits = F.slice(F.filter(hits, lambda hit: hit["id"] != F.col(corpus.id_column)), 1, k)
-    return found.withColumn(HITS, hits)
+    if not exclude_self:
+        return found
+    return found.withColumn(HITS, F.slice(F.filter(HITS, lambda hit: hit["id"] != F.col(corpus.id_column)), 1, k))
 
 
 def knn_join(
@@ -71,9 +72,12 @@ def knn_join(
 
 
 def explode_hits(found: DataFrame) -> DataFrame:
-    exploded = found.select("*", F.posexplode(HITS).alias("_place", "_hit"))
-    columns = {"neighbor_rank": F.col("_place") + 1, "neighbor_id": F.col("_hit.id"), "distance": F.col("_hit.distance")}
-    return exploded.withColumns(columns).drop(HITS, "_place", "_hit")
+    return found.select("*", F.posexplode(HITS).alias("_place", "_hit")).select(
+        *found.drop(HITS).columns,
+        (F.col("_place") + 1).alias("neighbor_rank"),
+        F.col("_hit.id").alias("neighbor_id"),
+        "_hit.distance",
+    )
 
 
 def nearest_earlier(points: Points, reaches: DataFrame, k: int, metric: str = "cosine") -> DataFrame:
@@ -85,7 +89,7 @@ def nearest_earlier(points: Points, reaches: DataFrame, k: int, metric: str = "c
     rows = points.spread(points.vectors.select(VECTOR_KEY, EMBEDDING).join(reaches, VECTOR_KEY, "left"))
     rows = rows.withColumnRenamed(points.id_column, "before")
     # Of equal vectors, only the first k can be among anyone's k nearest.
-    firsts = points.vectors.withColumn("_id", F.explode(F.slice("ids", 1, k)))
+    firsts = points.vectors.withColumn("_id", F.explode("ids"))
     singles = firsts.withColumns({"ids": F.array("_id"), "weight": F.lit(1)}).drop("_id")
     corpus = replace(points, vectors=singles, distinct=singles.count())
     found = _nearest(Queries(rows, rows, points.count), corpus, k, metric, reach=F.coalesce("reach", F.lit(INFINITY)))
@@ -100,25 +104,33 @@ def radius_join(points: Points, radius: float, metric: str = "cosine") -> DataFr
     check_metric(metric)
 
     def pairs_in_tile(left: pa.Table, right: pa.Table) -> pa.Table:
-        tile = TileDistances(to_matrix(left[EMBEDDING]), to_matrix(right[EMBEDDING]), metric)
-        left_ids, right_ids = first_ids(left), first_ids(right)
+        tile = TileDistances(stored_matrix(left[EMBEDDING]), stored_matrix(right[EMBEDDING]), metric)
+        left_ids, right_ids, right_weights = first_ids(left), first_ids(right), right["weight"].to_numpy()
         ranks = pc.rank(pa.concat_arrays([left_ids, right_ids]), tiebreaker="dense").to_numpy()
-        found = []
-        for rows, columns, distances in tile.within(radius):
-            in_order = ranks[rows] <= ranks[len(left) + columns]
-            partners = pa.StructArray.from_arrays(
-                [right_ids.take(columns[in_order]), right["weight"].to_numpy()[columns[in_order]], distances[in_order]],
-                ["right_id", "right_count", "distance"],
-            )
-            lefts, partner_counts = np.unique(rows[in_order], return_counts=True)
-            lists = [left_ids.take(lefts), left["weight"].take(lefts), to_lists(partners, partner_counts)]
-            found.append(pa.table(lists, ["left_id", "left_count", "partners"]))
+        met_once, found = left[BOTH_WAYS].to_numpy(), []
+        for rows, columns, _ in tile.within([radius]):
+            kept = met_once[rows] | (ranks[rows] <= ranks[len(left) + columns])
+            rows, columns = rows[kept], columns[kept]
+            partners = [right_ids.take(columns), right_weights[columns], tile.measure(rows, columns)]
+            lefts, partner_counts = np.unique(rows, return_counts=True)
+            lists = to_lists(pa.StructArray.from_arrays(partners, partner.names), partner_counts)
+            found.append(pa.table([left_ids.take(lefts), left["weight"].take(lefts), lists], schema.names))
         return pa.concat_tables(found)
 
-    partner = StructType().add("right_id", id_type(points)).add("right_count", "long").add("distance", "double")
-    schema = StructType().add("left_id", id_type(points)).add("left_count", "long").add("partners", ArrayType(partner))
-    found = routing.compare(with_identity(points), points, metric, pairs_in_tile, schema, reach=radius)
-    return found.rows.select("left_id", "left_count", F.inline("partners"))
+    partner = StructType().add("other_id", id_type(points)).add("other_count", "long").add("distance", "double")
+    schema = StructType().add("id", id_type(points)).add("count", "long").add("partners", ArrayType(partner))
+    found = compare_with_each_other(points, radius, metric, pairs_in_tile, schema)
+
+    def in_id_order(first: str, second: str) -> Column:
+        return F.when(F.col("id") <= F.col("other_id"), F.col(first)).otherwise(F.col(second))
+
+    return found.select("id", "count", F.inline("partners")).select(
+        in_id_order("id", "other_id").alias("left_id"),
+        in_id_order("other_id", "id").alias("right_id"),
+        in_id_order("count", "other_count").alias("left_count"),
+        in_id_order("other_count", "count").alias("right_count"),
+        "distance",
+    )
 
 
 def most_similar(df: DataFrame, vector: Sequence[float], k: int = 10, id_column: str = "transaction_id") -> DataFrame:
@@ -126,7 +138,8 @@ def most_similar(df: DataFrame, vector: Sequence[float], k: int = 10, id_column:
     similarity = F.round(cosine_similarity(F.col(EMBEDDING), constant_array(vector, "double")), PLACES)
     scored = usable_vectors(df, len(vector)).select(id_column, similarity.alias("similarity")).distinct()
     best = scored.orderBy(F.desc("similarity"), id_column).limit(k).toArrow()
-    return df.sparkSession.createDataFrame(best.add_column(0, "neighbor_rank", [np.arange(1, len(best) + 1, dtype="i4")]))
+    ranks = np.arange(1, len(best) + 1, dtype=np.int32)
+    return df.sparkSession.createDataFrame(best.add_column(0, "neighbor_rank", [ranks]))
 
 
 def similarity_of(cosine_distance: str) -> Column:
@@ -137,12 +150,6 @@ def only_vectors(queries: Queries) -> Queries:
     return Queries(queries.members, queries.vectors.select(VECTOR_KEY, EMBEDDING), queries.distinct)
 
 
-def with_identity(points: Points) -> Queries:
-    """The points as queries that bring their weight and smallest id into the tiles."""
-    vectors = points.vectors.select(EMBEDDING, "weight", F.slice("ids", 1, 1).alias("ids"))
-    return Queries(points.members, vectors, points.distinct)
-
-
 def first_ids(side: pa.Table) -> pa.Array:
     return pc.list_element(side["ids"], 0).combine_chunks()
 
@@ -161,22 +168,24 @@ def _nearest(
 ) -> DataFrame:
     """Hits per row of ``queries.vectors``, whose other columns identify it. A column ``before`` limits ids."""
     check_metric(metric)
-    if k < 1:
-        raise ValueError("k must be at least 1")
     identity = queries.vectors.drop(EMBEDDING).schema
     hit = StructType().add("rounded", "double").add("id", id_type(corpus)).add("distance", "double")
     schema = StructType(list(identity.fields)).add(HITS, ArrayType(hit))
     search = partial(_nearest_in_tile, k=k, metric=metric, codebook=corpus.codebook)
     visible = None if "before" in identity.names else k
-    found = routing.compare(queries, corpus, metric, search, schema, visible, reach, probes)
+    found = compare(queries, corpus, metric, search, schema, visible, reach, probes)
 
-    # The lists that a query got from its tiles are merged in a tree, a bounded number at a time.
     merged, lists = found.rows, found.tiles_per_query
+    if probes is not None or not corpus.distinct:
+        # Here a query can be in no tile at all.
+        merged, lists = merged.union(queries.vectors.select(*identity.names, F.array())), lists + 1
+
+    # The lists that a query got from its tiles are merged in a tree, a bounded number at a time.
     best = F.slice(F.sort_array(F.flatten(F.collect_list(HITS))), 1, k).alias(HITS)
     while lists > 1:
         lists = math.ceil(lists / _LISTS_PER_MERGE)
-        branch = F.pmod(F.xxhash64(F.get(HITS, 0)), F.lit(lists)).alias("_branch")
-        merged = merged.groupBy(*identity.names, branch).agg(best).drop("_branch")
+        branch = [F.pmod(F.xxhash64(F.get(HITS, 0)), F.lit(lists))] if lists > 1 else []
+        merged = merged.groupBy(*identity.names, *branch).agg(best).select(*schema.names)
     return merged
 
 
@@ -185,14 +194,15 @@ def _nearest_in_tile(queries: pa.Table, corpus: pa.Table, k: int, metric: str, c
     ids, copies = listed.flatten(), listed.value_lengths().to_numpy()
     first_copy = np.cumsum(copies) - copies
     id_ranks = pc.rank(ids, tiebreaker="first").to_numpy()
-    vectors = to_matrix(corpus[EMBEDDING]) if codebook is None else decode(corpus[VECTOR_KEY], codebook)
-    tile = TileDistances(to_matrix(queries[EMBEDDING]), vectors, metric)
+    vectors = stored_matrix(corpus[EMBEDDING]) if codebook is None else decode(corpus[VECTOR_KEY], codebook)
+    tile = TileDistances(stored_matrix(queries[EMBEDDING]), vectors, metric)
 
     found = []
     for chunk, screen in tile.screens():
         if "before" in queries.column_names:
             screen[ids.to_numpy(zero_copy_only=False) >= queries["before"].to_numpy()[chunk, None]] = np.inf
-        rows, columns, distances = tile.measure(chunk, screen, _kth_at_most(screen, copies, k))
+        rows, columns = tile.candidates(chunk, screen, _kth_at_most(screen, copies, k))
+        distances = tile.measure(rows, columns)
         kept = _first_k(rows, distances, id_ranks[first_copy[columns]], k)
         # Each kept vector stands for its copies, which compete again by id.
         repeats = copies[columns[kept]]
@@ -202,8 +212,10 @@ def _nearest_in_tile(queries: pa.Table, corpus: pa.Table, k: int, metric: str, c
         found.append((rows[pairs[kept]], members[kept], distances[pairs[kept]]))
 
     rows, members, distances = map(np.concatenate, zip(*found))
-    hits = pa.StructArray.from_arrays([distances.round(PLACES), ids.take(members), distances], ["rounded", "id", "distance"])
-    return queries.drop_columns(EMBEDDING).append_column(HITS, to_lists(hits, np.bincount(rows, minlength=len(queries))))
+    fields = {"rounded": distances.round(PLACES), "id": ids.take(members), "distance": distances}
+    hits = pa.StructArray.from_arrays(list(fields.values()), list(fields))
+    hits_per_query = np.bincount(rows, minlength=len(queries))
+    return queries.drop_columns(EMBEDDING).append_column(HITS, to_lists(hits, hits_per_query))
 
 
 def _kth_at_most(screen: np.ndarray, copies: np.ndarray, k: int) -> np.ndarray:

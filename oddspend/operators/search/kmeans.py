@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from oddspend.functions.draws import uniform
-from oddspend.functions.matrices import chunks, from_matrix, squared_norms, to_matrix, unit_rows
+from oddspend.functions.matrices import chunks, from_matrix, squared_norms, to_matrix, unit_rows, weighted_sums
 from oddspend.functions.vectors import EMBEDDING
 from oddspend.operators.search.points import VECTOR_KEY, Points
 from oddspend.sources.scratch import materialize
@@ -27,7 +27,7 @@ _SAMPLE_RANGE = (256, 65_536)
 _SEEDING_STEPS = 32
 _MAX_PASSES = 20
 _SETTLED_GAIN = 0.01
-_ROWS_AT_ONCE = 512
+_ROWS_AT_ONCE = 256
 
 
 def learn_centres(
@@ -61,7 +61,7 @@ def seed_centres(
         sample = sample.sort_by(VECTOR_KEY)
         piece = sample["piece"][0].as_py()
         matrix = _pieces(sample[EMBEDDING], pieces, unit)[piece]
-        centres = _fit_sample(matrix, sample["weight"].to_numpy(), count, np.random.default_rng([seed, piece]))
+        centres = fit_centres(matrix, sample["weight"].to_numpy(), count, np.random.default_rng([seed, piece]))
         return pa.table({"number": piece * count + np.arange(count), "centre": from_matrix(centres)})
 
     sample = points.vectors.filter(uniform(seed, "centres", VECTOR_KEY) < sample_size / points.distinct)
@@ -85,10 +85,8 @@ def with_cell(df: DataFrame, centres: np.ndarray, metric: str) -> DataFrame:
 
     @F.arrow_udf("cell int, centre_distance double")
     def place(vectors: pa.Array) -> pa.Array:
-        matrix = _pieces(vectors, 1, metric == "cosine")[0]
-        cells = _nearest(matrix, shared.value)
-        distances = squared_norms(matrix - shared.value[cells])
-        return pa.StructArray.from_arrays([cells.astype(np.int32), distances], ["cell", "centre_distance"])
+        placed = nearest_centres(_pieces(vectors, 1, metric == "cosine")[0], shared.value)
+        return pa.StructArray.from_arrays(placed, ["cell", "centre_distance"])
 
     return df.withColumn("_placed", place(EMBEDDING)).select(*df.columns, "_placed.*")
 
@@ -100,13 +98,25 @@ def with_code(df: DataFrame, codebook: np.ndarray, metric: str, name: str) -> Da
     @F.arrow_udf("binary")
     def encode(vectors: pa.Array) -> pa.Array:
         parts = _pieces(vectors, len(shared.value), metric == "cosine")
-        codes = np.stack([_nearest(*pair) for pair in zip(parts, shared.value)], axis=1).astype(np.uint8)
+        codes = np.stack([nearest_centres(*pair)[0] for pair in zip(parts, shared.value)], axis=1).astype(np.uint8)
         fixed = pa.Array.from_buffers(pa.binary(codes.shape[1]), len(codes), [None, pa.py_buffer(codes)])
         return fixed.cast(pa.binary())
 
     return df.withColumn(name, encode(EMBEDDING))
 
 
+def nearest_centres(matrix: np.ndarray, centres: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Each row's nearest centre, and the squared distance to it."""
+    half_norms = squared_norms(centres) / 2
+    cells, distances = np.empty(len(matrix), np.int32), np.empty(len(matrix))
+    for rows in chunks(len(matrix), _ROWS_AT_ONCE):
+        closeness = matrix[rows] @ centres.T
+        closeness -= half_norms
+        cells[rows] = closeness.argmax(axis=1)
+        distances[rows] = squared_norms(matrix[rows] - centres[cells[rows]])
+    return cells, distances
+
+
 def decode(codes: pa.ChunkedArray, codebook: np.ndarray) -> np.ndarray:
     """The vectors that the codes stand for."""
     numbers = np.frombuffer(b"".join(codes.to_pylist()), np.uint8).reshape(len(codes), len(codebook))
@@ -134,7 +144,7 @@ def _lloyd_pass(vectors: DataFrame, centres: np.ndarray, unit: bool) -> tuple[np
     return _stable(moved.reshape(centres.shape)), gain
 
 
-def _fit_sample(matrix: np.ndarray, weights: np.ndarray, count: int, random: np.random.Generator) -> np.ndarray:
+def fit_centres(matrix: np.ndarray, weights: np.ndarray, count: int, random: np.random.Generator) -> np.ndarray:
     """K-means++ seeding, several centres per step, and then Lloyd steps until they gain little."""
     norms = squared_norms(matrix)
     chosen, gaps = [], np.full(len(matrix), np.inf)
@@ -155,14 +165,11 @@ def _fit_sample(matrix: np.ndarray, weights: np.ndarray, count: int, random: np.
 
 def _cell_sums(matrix: np.ndarray, weights: np.ndarray, centres: np.ndarray) -> np.ndarray:
     """Per centre, the weighted sums of its vectors, of ones and of squared distances, side by side."""
-    cells = _nearest(matrix, centres)
-    terms = np.column_stack([matrix, np.ones(len(matrix)), squared_norms(matrix - centres[cells])])
-    order = np.argsort(cells, kind="stable")
-    used, starts = np.unique(cells[order], return_index=True)
-    sums = np.zeros((len(centres), terms.shape[1]))
-    for cell, rows in zip(used, np.split(order, starts[1:])):
-        sums[cell] = weights[rows] @ terms[rows]
-    return sums
+    cells, distances = nearest_centres(matrix, centres)
+    sums = np.zeros((len(centres), matrix.shape[1]))
+    used, sums_of_used = weighted_sums(matrix, weights, cells)
+    sums[used] = sums_of_used
+    return np.column_stack([sums, *(np.bincount(cells, weights * term, len(centres)) for term in (1, distances))])
 
 
 def _move(centres: np.ndarray, sums: np.ndarray) -> tuple[np.ndarray, float]:
@@ -171,14 +178,6 @@ def _move(centres: np.ndarray, sums: np.ndarray) -> tuple[np.ndarray, float]:
     return means, float(weights @ squared_norms(means - centres) / (cost + 1e-9 * weights.sum()))
 
 
-def _nearest(matrix: np.ndarray, centres: np.ndarray) -> np.ndarray:
-    half_norms = squared_norms(centres) / 2
-    cells = np.empty(len(matrix), np.int64)
-    for rows in chunks(len(matrix), _ROWS_AT_ONCE):
-        cells[rows] = (matrix[rows] @ centres.T - half_norms).argmax(axis=1)
-    return cells
-
-
 def _pieces(vectors: pa.Array | pa.ChunkedArray, pieces: int, unit: bool) -> list[np.ndarray]:
     matrix = unit_rows(to_matrix(vectors)) if unit else to_matrix(vectors)
     return [np.ascontiguousarray(piece) for piece in np.hsplit(matrix, pieces)]

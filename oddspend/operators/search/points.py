@@ -1,24 +1,31 @@
 """Vector tables with their copies collapsed.
 
 Payments repeat the same text, so a third of a table may share one vector. Search and clustering work on
-the distinct vectors only, and their results are joined back to the rows.
+the distinct vectors only, in packed form, and their results are joined back to the rows.
 """
 
 from __future__ import annotations
 
+import hashlib
+from collections.abc import Iterator
 from dataclasses import dataclass, replace
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from oddspend.functions.vectors import DEFAULT_DIMENSION, EMBEDDING, fingerprint, vector_fault, vector_size
+from oddspend.functions.matrices import PACKED_VECTOR, pack
+from oddspend.functions.vectors import DEFAULT_DIMENSION, EMBEDDING, vector_fault, vector_size
 from oddspend.operators.relational import attach, first_per_group, most_frequent, require_columns
-from oddspend.sources.scratch import materialize_counted
+from oddspend.sources.scratch import materialize, materialize_counted, materialize_summed
 
 VECTOR_KEY = "vector_key"
 LISTED_IDS = 32
 
+_KEY_BYTES = 16
+_REMEMBERED_KEYS = 500_000
+
 
 @dataclass(frozen=True)
 class Queries:
@@ -52,20 +59,19 @@ class Points(Queries):
     centres: np.ndarray | None = None
     codebook: np.ndarray | None = None
 
-    def listing(self, at_least: int) -> Points:
-        """These points with at least that many ids listed per vector."""
-        if at_least <= self.listed:
-            return self
-        vectors = distinct_vectors(self.vectors.drop("weight", "ids"), self.members, self.id_column, at_least)
+    def listing(self, count: int) -> Points:
+        """These points with that many ids listed per vector."""
+        if count <= self.listed:
+            return replace(self, vectors=self.vectors.withColumn("ids", F.slice("ids", 1, count)), listed=count)
+        vectors = distinct_vectors(self.vectors.drop("weight", "ids"), self.members, self.id_column, count)
         vectors, distinct = materialize_counted(vectors)
-        return replace(self, vectors=vectors, distinct=distinct, listed=at_least)
+        return replace(self, vectors=vectors, distinct=distinct, listed=count)
 
 
 def as_queries(df: DataFrame, dimension: int = DEFAULT_DIMENSION) -> Queries:
     """The rows of ``df`` whose embedding is ``dimension`` finite numbers."""
-    keyed = with_vector_key(usable_vectors(df, dimension))
-    vectors, distinct = materialize_counted(keyed.select(VECTOR_KEY, EMBEDDING).dropDuplicates([VECTOR_KEY]))
-    return Queries(keyed.drop(EMBEDDING), vectors, distinct)
+    members, vectors = split_off_vectors(df, dimension)
+    return Queries(members, *materialize_counted(vectors.dropDuplicates([VECTOR_KEY])))
 
 
 def as_points(
@@ -73,10 +79,15 @@ def as_points(
 ) -> Points:
     """The rows of ``df`` whose embedding is ``dimension`` finite numbers. Repeated rows count once."""
     require_columns(df, [id_column, EMBEDDING])
-    keyed = with_vector_key(usable_vectors(df.select(id_column, EMBEDDING), dimension))
-    members, count = materialize_counted(keyed.drop(EMBEDDING).distinct())
-    vectors, distinct = materialize_counted(distinct_vectors(keyed.drop(id_column), members, id_column, listed))
-    return Points(members, vectors, distinct, id_column, count, listed)
+    rows, vectors = split_off_vectors(df.select(id_column, EMBEDDING), dimension)
+    return gather_points(rows.distinct(), vectors, id_column, listed)
+
+
+def gather_points(members: DataFrame, vectors: DataFrame, id_column: str, listed: int) -> Points:
+    """Points from the two tables of :func:`split_off_vectors`, once the rows are free of repeats."""
+    gathered = distinct_vectors(vectors, members, id_column, listed)
+    stored, (distinct, count) = materialize_summed(gathered, F.lit(1), F.col("weight"))
+    return Points(members, stored, distinct, id_column, count, listed)
 
 
 def usable_vectors(df: DataFrame, dimension: int = DEFAULT_DIMENSION) -> DataFrame:
@@ -84,17 +95,43 @@ def usable_vectors(df: DataFrame, dimension: int = DEFAULT_DIMENSION) -> DataFra
     return df.filter(vector_fault(df, dimension).isNull())
 
 
-def with_vector_key(df: DataFrame) -> DataFrame:
-    return df.withColumn(VECTOR_KEY, fingerprint(EMBEDDING))
+def split_off_vectors(df: DataFrame, dimension: int) -> tuple[DataFrame, DataFrame]:
+    """The usable rows with a ``vector_key`` in place of their embedding, and the packed vectors by key.
+
+    ``df`` is read once. A task leaves out vectors that it has just seen, so a key occurs a few times at most.
+    """
+
+    @F.arrow_udf(f"{VECTOR_KEY} binary, {EMBEDDING} {PACKED_VECTOR}")
+    def key_and_pack(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        seen = set()
+        for vectors in map(pack, batches):
+            keys, is_repeat = [], []
+            for content in vectors.field("bytes").to_numpy(zero_copy_only=False):
+                keys.append(key := hashlib.sha256(content).digest()[:_KEY_BYTES])
+                is_repeat.append(key in seen)
+                seen.add(key)
+            if len(seen) > _REMEMBERED_KEYS:
+                seen.clear()
+            firsts = vectors.take(pa.array(np.arange(len(keys)), mask=np.array(is_repeat)))
+            yield pa.StructArray.from_arrays([pa.array(keys, pa.binary()), firsts], [VECTOR_KEY, EMBEDDING])
+
+    others = df.drop(EMBEDDING).columns
+    keyed = usable_vectors(df, dimension).withColumn("_keyed", key_and_pack.asNondeterministic()(EMBEDDING))
+    keyed = materialize(keyed.select(*others, "_keyed.*"))
+    return keyed.drop(EMBEDDING), keyed.select(VECTOR_KEY, EMBEDDING).dropna()
 
 
 def distinct_vectors(keyed: DataFrame, members: DataFrame, id_column: str, listed: int) -> DataFrame:
     """One row of ``keyed`` per key, with its weight and ids. Each task reduces copies before the shuffle."""
-    weights = members.groupBy(VECTOR_KEY).agg(F.count("*").alias("weight"))
-    smallest = first_per_group(members.select(VECTOR_KEY, id_column), [VECTOR_KEY], [id_column], listed)
-    ids = smallest.groupBy(VECTOR_KEY).agg(F.sort_array(F.collect_list(id_column)).alias("ids"))
-    # The three sides are already partitioned by the key, so merging them needs no further exchange.
-    return keyed.dropDuplicates([VECTOR_KEY]).hint("merge").join(weights.hint("merge").join(ids, VECTOR_KEY), VECTOR_KEY)
+    weight, by_key = F.count("*").alias("weight"), members.groupBy(VECTOR_KEY)
+    if listed == 1:
+        owners = by_key.agg(weight, F.array(F.min(id_column)).alias("ids"))
+    else:
+        smallest = first_per_group(members.select(VECTOR_KEY, id_column), [VECTOR_KEY], [id_column], listed)
+        ids = smallest.groupBy(VECTOR_KEY).agg(F.sort_array(F.collect_list(id_column)).alias("ids"))
+        owners = by_key.agg(weight).hint("merge").join(ids, VECTOR_KEY)
+    # All sides are already partitioned by the key, so merging them needs no further exchange.
+    return keyed.dropDuplicates([VECTOR_KEY]).hint("merge").join(owners, VECTOR_KEY)
 
 
 def infer_dimension(df: DataFrame) -> int:

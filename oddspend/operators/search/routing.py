@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import math
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
@@ -9,11 +11,11 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from oddspend import limits
-from oddspend.functions.matrices import chunks, from_matrix, squared_norms, to_lists, to_matrix, unit_rows
+from oddspend.functions.matrices import chunks, from_matrix, squared_norms, to_matrix, unit_rows
 from oddspend.functions.numbers import INFINITY
 from oddspend.functions.vectors import EMBEDDING
-from oddspend.operators.search.kmeans import seed_centres
 from oddspend.operators.search.points import VECTOR_KEY, Points, Queries
+from oddspend.operators.search.rings import divide_into_rings
 from oddspend.operators.search.tiles import (
     BLOCK,
     Routes,
@@ -22,15 +24,14 @@ from oddspend.operators.search.tiles import (
     compare_by_scan,
     compare_in_tiles,
 )
+from oddspend.session import concurrently
 from oddspend.sources.scratch import materialize
 
-_VECTORS_PER_PIVOT = 24
-_MAX_PIVOTS = 8_192
-_RINGS_PER_DOUBLING = 3
-_MIN_BLOCKS = 32
+BOTH_WAYS = "both_ways"
+
+_HOME = "_home"
+_MIN_BLOCK_ROWS = 512
 _ROWS_AT_ONCE = 256
-# Bounds are widened by this share of the vectors' lengths, far more than arithmetic and ties can shift them.
-_BOUND_SLACK = 1e-4
 
 
 def compare(
@@ -48,22 +49,52 @@ def compare(
     A pair matters if it is at most ``reach`` apart and, given ``k``, among the query's ``k`` nearest. With
     ``probes`` the search is approximate: a query meets only the points of that many nearest cells.
     """
-    spark = corpus.vectors.sparkSession
-    stored = [name for name in (VECTOR_KEY, EMBEDDING, "weight", "ids") if name in corpus.vectors.columns]
+    spark, stored = corpus.vectors.sparkSession, corpus.vectors.select(_tile_columns(corpus))
     few_queries = 0 < queries.distinct <= limits.BROADCAST_QUERIES.of(spark)
-    few_pairs = queries.distinct * corpus.distinct <= limits.UNPRUNED_PAIRS.of(spark)
     if probes is not None and corpus.distinct:
-        routes = _by_cells(queries.vectors, corpus, stored, metric, probes)
+        routes = _by_cells(queries.vectors, corpus, metric, probes)
     elif few_queries and corpus.distinct > limits.TILE_ROWS.of(spark):
-        return compare_by_scan(queries.vectors, corpus.vectors.select(stored), corpus.distinct, function, schema)
-    elif few_pairs or corpus.codebook is not None:
-        sides = (side.withColumn(BLOCK, F.lit(0)) for side in (queries.vectors, corpus.vectors.select(stored)))
+        return compare_by_scan(queries.vectors, stored, corpus.distinct, function, schema)
+    elif queries.distinct * corpus.distinct <= limits.UNPRUNED_PAIRS.of(spark) or corpus.codebook is not None:
+        sides = (side.withColumn(BLOCK, F.lit(0)) for side in (queries.vectors, stored))
         routes = Routes(*sides, np.array([queries.distinct]), np.array([corpus.distinct]))
     else:
-        routes = _by_bounds(queries.vectors, corpus, stored, metric, k, F.lit(reach))
+        rings = divide_into_rings(corpus, metric, k)
+        routed, query_counts = _routed(queries.vectors, rings.blocks_in_reach(F.lit(reach)), len(rings.block_sizes))
+        routes = Routes(routed, rings.vectors.select(*stored.columns, BLOCK), query_counts, rings.block_sizes)
     return compare_in_tiles(routes, function, schema)
 
 
+def compare_with_each_other(
+    points: Points, radius: float, metric: str, function: TileFunction, schema: StructType, probes: int | None = None
+) -> DataFrame:
+    """Apply ``function`` to tiles that together hold every pair of points that can be within ``radius``.
+
+    Both sides bring their weight and smallest id. Of two blocks only one visits the other, which halves the
+    work; ``both_ways`` marks the left rows whose pairs will therefore not come again with the sides swapped.
+    """
+    spark, points, columns = points.vectors.sparkSession, points.listing(1), _tile_columns(points)
+    if probes is not None and points.distinct:
+        queries = points.vectors.select(*columns, F.lit(False).alias(BOTH_WAYS))
+        return compare_in_tiles(_by_cells(queries, points, metric, probes), function, schema).rows
+
+    if points.distinct**2 // 2 < limits.UNPRUNED_PAIRS.of(spark) or not points.distinct:
+        busy_cores = min(spark.sparkContext.defaultParallelism, points.distinct // _MIN_BLOCK_ROWS)
+        count = max(math.ceil(points.distinct / limits.TILE_ROWS.of(spark)), busy_cores, 1)
+        in_blocks = points.vectors.select(*columns, F.pmod(F.hash(VECTOR_KEY), F.lit(count)).alias(BLOCK))
+        visits = F.filter(F.sequence(F.lit(0), F.lit(count - 1)), _is_own_visit)
+        routed = in_blocks.withColumnRenamed(BLOCK, _HOME).withColumn(BLOCK, F.explode(visits))
+        block_sizes = np.full(count, points.distinct / count)
+        query_counts = block_sizes * (count + 1) / 2
+    else:
+        rings = divide_into_rings(points, metric)
+        in_blocks, block_sizes = rings.vectors.select(*columns, BLOCK), rings.block_sizes
+        visits = F.filter(rings.blocks_in_reach(F.lit(float(radius))), _is_own_visit)
+        routed, query_counts = _routed(in_blocks.withColumnRenamed(BLOCK, _HOME), visits, len(block_sizes))
+    routed = routed.withColumn(BOTH_WAYS, F.col(BLOCK) != F.col(_HOME)).drop(_HOME)
+    return compare_in_tiles(Routes(routed, in_blocks, query_counts, block_sizes), function, schema).rows
+
+
 def nearest_cells(corpus: Points, metric: str, probes: Column | int) -> Column:
     """The ``probes`` cells of the corpus whose centres are nearest to the embedding, nearest first."""
     if corpus.centres is None:
@@ -83,113 +114,27 @@ def nearest_cells(corpus: Points, metric: str, probes: Column | int) -> Column:
     return F.slice(rank_cells(EMBEDDING, F.lit(probes)), 1, probes)
 
 
-def _by_cells(queries: DataFrame, corpus: Points, stored: list[str], metric: str, probes: Column | int) -> Routes:
-    routed, query_counts = _routed(queries, nearest_cells(corpus, metric, probes), len(corpus.centres))
-    vectors = corpus.vectors
-    if not query_counts.all():
-        # A saved index is partitioned by cell, so cells that no query probes are not read.
-        vectors = vectors.filter(f"cell in ({', '.join(map(str, [-1, *np.flatnonzero(query_counts)]))})")
-    in_blocks = vectors.select(*stored, F.col("cell").alias(BLOCK))
-    return Routes(routed, in_blocks, query_counts, _rows_per_block(in_blocks, len(corpus.centres)))
+def _tile_columns(corpus: Points) -> list[str]:
+    return [name for name in (VECTOR_KEY, EMBEDDING, "weight", "ids") if name in corpus.vectors.columns]
 
 
-def _by_bounds(
-    queries: DataFrame, corpus: Points, stored: list[str], metric: str, k: int | None, reach: Column
-) -> Routes:
-    """Leave out the blocks that the triangle inequality proves too far away. The result stays exact.
+def _is_own_visit(block: Column) -> Column:
+    """Whether a row's own block is the one to visit ``block``. Taking turns by parity shares the work evenly."""
+    home = F.col(_HOME)
+    return (block == home) | ((block > home) == ((block + home) % 2 == 0))
 
-    Each corpus vector belongs to a ring around its nearest pivot. A query's distance to the pivots bounds
-    its distance to every ring from below, and its ``k``-th neighbour's distance from above (Lu et al., 2012).
-    """
-    spark = queries.sparkSession
-    pivot_count = int(np.clip(corpus.distinct // _VECTORS_PER_PIVOT, 1, _MAX_PIVOTS))
-    centres = seed_centres(corpus, pivot_count, seed=0, pieces=1, unit=metric == "cosine", samples_per_centre=3)
-    pivots = spark.sparkContext.broadcast(centres[0])
-
-    @F.arrow_udf("pivot long, offset double")
-    def nearest_pivot(vectors: pa.Array) -> pa.Array:
-        matrix = to_matrix(vectors)
-        nearest, offsets = np.empty(len(matrix), np.int64), np.empty(len(matrix))
-        for rows in chunks(len(matrix), _ROWS_AT_ONCE):
-            distances = _pivot_distances(matrix[rows], pivots.value, metric)
-            nearest[rows], offsets[rows] = distances.argmin(axis=1), distances.min(axis=1)
-        return pa.StructArray.from_arrays([nearest, offsets], ["pivot", "offset"])
-
-    level = F.floor(F.log2(F.greatest("offset", F.lit(1e-6))) * _RINGS_PER_DOUBLING)
-    homed = corpus.vectors.select(*stored, nearest_pivot(EMBEDDING).alias("home")).select(*stored, "home.*")
-    placed = materialize(homed.withColumn("level", level))
-    block_rows = min(limits.TILE_ROWS.of(spark) * 3 // 4, corpus.distinct // _MIN_BLOCKS) + 1
-    rings = _describe_rings(placed, block_rows, k)
-    shared_rings = spark.sparkContext.broadcast(rings)
 
-    @F.arrow_udf("array<int>")
-    def blocks_in_reach(vectors: pa.Array, reaches: pa.Array) -> pa.Array:
-        matrix, radii = to_matrix(vectors), _euclidean(reaches.to_numpy(zero_copy_only=False), metric)
-        lengths = np.ones(len(matrix)) if metric == "cosine" else np.sqrt(squared_norms(matrix))
-        visits = np.vstack(
-            [
-                _visits(_pivot_distances(matrix[rows], pivots.value, metric), radii[rows], lengths[rows], shared_rings.value)
-                for rows in chunks(len(matrix), _ROWS_AT_ONCE)
-            ]
-        )
-        return to_lists(np.nonzero(visits)[1].astype(np.int32), visits.sum(axis=1))
-
-    # There are a few rings per pivot, so the table of rings is bounded like the pivots are.
-    ring_blocks = pa.table({"pivot": rings["pivot"], "level": rings["level"], BLOCK: rings["block"].astype(np.int32)})
-    in_blocks = placed.join(F.broadcast(spark.createDataFrame(ring_blocks)), ["pivot", "level"])
-    corpus_counts = np.bincount(rings["block"], rings["vectors"])
-    routed, query_counts = _routed(queries, blocks_in_reach(EMBEDDING, reach), len(corpus_counts))
-    return Routes(routed, in_blocks.select(*stored, BLOCK), query_counts, corpus_counts)
-
-
-def _describe_rings(placed: DataFrame, block_rows: int, k: int | None) -> dict[str, np.ndarray]:
-    """Each ring's radii and block, and whether it and the rings inside it hold ``k`` points.
-
-    Wide rings, which few queries can rule out, are kept apart so that they do not spoil the other blocks.
-    """
-    summary = placed.groupBy("pivot", "level").agg(
-        F.count("*").alias("vectors"),
-        F.sum(F.size("ids")).alias("points"),
-        F.min("offset").alias("inner"),
-        F.max("offset").alias("outer"),
+def _by_cells(queries: DataFrame, corpus: Points, metric: str, probes: Column | int) -> Routes:
+    cells, vectors = nearest_cells(corpus, metric, probes), corpus.vectors.withColumn(BLOCK, F.col("cell"))
+    (routed, query_counts), corpus_counts = concurrently(
+        queries.sparkSession,
+        lambda: _routed(queries, cells, len(corpus.centres)),
+        lambda: _rows_per_block(vectors, len(corpus.centres)),
     )
-    rings = summary.toArrow().to_pandas().sort_values(["level", "pivot"])
-    rings["holds_k"] = rings.groupby("pivot")["points"].cumsum() >= (k or INFINITY)
-    usual_level = rings["level"][rings["vectors"].cumsum() >= rings["vectors"].sum() / 2].iloc[0]
-    rings["width_class"] = ((rings["level"] - usual_level - 1) // 2).clip(lower=0)
-    rings = rings.sort_values(["width_class", "pivot", "level"])
-    filled = rings.groupby("width_class")["vectors"].cumsum() - rings["vectors"]
-    rings["block"] = rings.groupby(["width_class", filled // block_rows]).ngroup()
-    return {name: rings[name].to_numpy() for name in rings}
-
-
-def _visits(distances: np.ndarray, radii: np.ndarray, lengths: np.ndarray, rings: dict[str, np.ndarray]) -> np.ndarray:
-    """For each query and block, whether a ring of the block can hold a point that matters."""
-    to_ring_pivot = distances[:, rings["pivot"]]
-    kth_at_most = (to_ring_pivot + np.where(rings["holds_k"], rings["outer"], np.inf)).min(axis=1)
-    radii = np.minimum(radii, kth_at_most)
-    radii = radii + _BOUND_SLACK * (1 + lengths + radii)
-    near_enough = to_ring_pivot - rings["outer"] <= radii[:, None]
-    # A point is no nearer to the query's own pivot than to its own, which rules out wide rings.
-    near_enough &= rings["inner"] <= (radii + distances.min(axis=1))[:, None]
-    block_starts = np.flatnonzero(np.diff(rings["block"], prepend=-1))
-    return np.logical_or.reduceat(near_enough, block_starts, axis=1)
-
-
-def _pivot_distances(matrix: np.ndarray, pivots: np.ndarray, metric: str) -> np.ndarray:
-    """Euclidean distances. Under cosine a zero vector counts as a unit vector at right angles to all others."""
-    if metric == "cosine":
-        matrix, norms = unit_rows(matrix), np.ones(len(matrix))
-    else:
-        norms = squared_norms(matrix)
-    squared = (-2 * matrix) @ pivots.T
-    squared += norms[:, None]
-    squared += squared_norms(pivots)
-    return np.sqrt(np.maximum(squared, 0, out=squared), out=squared)
-
-
-def _euclidean(distances: np.ndarray, metric: str) -> np.ndarray:
-    return distances if metric == "l2" else np.sqrt(distances * (2 if metric == "cosine" else 1))
+    if not query_counts.all():
+        # A saved index is partitioned by cell, so the vectors of cells that no query probes are not read.
+        vectors = vectors.filter(f"cell in ({', '.join(map(str, [-1, *np.flatnonzero(query_counts)]))})")
+    return Routes(routed, vectors.select(*_tile_columns(corpus), BLOCK), query_counts, corpus_counts)
 
 
 def _routed(queries: DataFrame, blocks: Column, block_count: int) -> tuple[DataFrame, np.ndarray]:

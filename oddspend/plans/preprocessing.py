@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from oddspend.functions.numbers import finite
 from oddspend.functions.text import clean_text
 from oddspend.functions.vectors import EMBEDDING
-from oddspend.operators.features import with_amount_zscore, with_merchant_frequency, with_temporal_features
+from oddspend.operators.features import with_customer_features
 from oddspend.operators.imputation import fill_gaps
 from oddspend.operators.relational import require_columns
 from oddspend.sources.scratch import materialize
@@ -24,25 +24,24 @@ FILLED_NUMBERS = (*SPENDING_FEATURES, "is_weekend", "customer_avg_amount", "cust
 def preprocess(transactions: DataFrame, stop_words: Collection[str] = (), clean_descriptions: bool = True) -> DataFrame:
     """Add cleaned text, time features and customer statistics, and then fill the gaps.
 
-    Ids must be unique. Features come from the values as given, so a filled value never shapes a feature.
+    Repeated rows count once. Features come from the values as given, so a filled value never shapes one.
     Times, labels and unknown columns pass through unfilled.
     """
     require_columns(transactions, REQUIRED_COLUMNS)
-    featured = with_features(transactions)
+    featured = materialize(with_features(transactions))
     if clean_descriptions:
-        # The cleaned text is added after the features so that it does not go through their shuffles.
+        # The cleaned text is added after the features so that it does not go through their shuffle.
         given = transactions.drop("cleaned_description").columns
         added = [name for name in featured.columns if name not in transactions.columns]
         featured = featured.select(*given, clean_text("description", stop_words).alias("cleaned_description"), *added)
     texts = [name for name in FILLED_TEXTS if name in transactions.columns]
-    return fill_gaps(materialize(featured), FILLED_NUMBERS, texts)
+    return fill_gaps(featured, FILLED_NUMBERS, texts)
 
 
 def with_features(transactions: DataFrame) -> DataFrame:
     """Add the time, amount and merchant features, without filling anything. Unreadable dates become null."""
     date, amount = F.col("txn_date").try_cast("timestamp_ntz"), finite(F.col("amount").try_cast("double"))
-    typed = transactions.withColumns({"txn_date": date, "amount": amount})
-    return with_merchant_frequency(with_amount_zscore(with_temporal_features(typed)))
+    return with_customer_features(transactions.withColumns({"txn_date": date, "amount": amount}))
 
 
 def spending_vectors(transactions: DataFrame) -> DataFrame:

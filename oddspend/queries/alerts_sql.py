@@ -49,7 +49,8 @@ WHERE (wanted IS NULL OR status = wanted) AND (age = 0 OR raised_at >= TIMESTAMP
 CAP_DAILY_ALERTS = f"""
 WITH {_ALERTS},
 confident AS (
-    SELECT *, raised_at::DATE AS alert_day, if(isnan(evidence.avg_distance), NULL, evidence.avg_distance) AS avg_distance
+    SELECT *, raised_at::DATE AS alert_day,
+           if(isnan(evidence.avg_distance), NULL, evidence.avg_distance) AS avg_distance
     FROM alerts WHERE if(isnan(anomaly_score), NULL, anomaly_score) >= 0.8)
 SELECT alert_day,
        row_number() OVER (PARTITION BY alert_day ORDER BY avg_distance DESC NULLS LAST, entry_no)::INTEGER AS priority,

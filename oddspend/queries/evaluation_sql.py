@@ -129,7 +129,8 @@ FROM versions"""
 
 BEST_MODEL_VERSION = f"""
 WITH {_VERSIONS}
-SELECT model_id, metric, model_version, registration_no, if(isnan(metrics[metric]), NULL, metrics[metric]) AS metric_value
+SELECT model_id, metric, model_version, registration_no,
+       if(isnan(metrics[metric]), NULL, metrics[metric]) AS metric_value
 FROM versions, (VALUES ('f1_score', -1), ('pr_auc', -1), ('execution_time', 1)) AS wanted(metric, direction)
 QUALIFY row_number() OVER (PARTITION BY model_id, metric ORDER BY metric_value * direction NULLS LAST, version_no) = 1
 """

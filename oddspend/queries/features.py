@@ -11,7 +11,7 @@ from oddspend.operators.ordering import consecutive_batches
 from oddspend.operators.relational import most_frequent
 from oddspend.plans.preprocessing import FILLED_TEXTS, preprocess
 from oddspend.plans.profiles import CustomerProfiles
-from oddspend.queries.inputs import RUN_TIME, history, new_transactions, output_folder, stop_words, table
+from oddspend.queries.inputs import RUN_TIME, history, history_rows, new_transactions, output_folder, stop_words, table
 from oddspend.sources.scratch import materialize, materialize_counted
 from oddspend.sources.table import Table
 
@@ -29,18 +29,18 @@ def clean_descriptions(spark: SparkSession, data_dir: str) -> DataFrame:
 def temporal_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Calendar fields and the time since the customer's previous transaction."""
     columns = ("customer_id", "txn_date")
-    return features.with_temporal_features(history(spark, data_dir, *columns)).drop(*columns)
+    return features.with_temporal_features(history_rows(spark, data_dir, *columns)).drop(*columns)
 
 
 def customer_amount_zscore(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each transaction with its customer's mean and spread of amounts, and its amount's z-score."""
     columns = ("customer_id", "amount")
-    return features.with_amount_zscore(history(spark, data_dir, *columns)).drop(*columns)
+    return features.with_amount_zscore(history_rows(spark, data_dir, *columns)).drop(*columns)
 
 
 def merchant_frequency(spark: SparkSession, data_dir: str) -> DataFrame:
     """How often each transaction's customer pays that merchant."""
-    return features.with_merchant_frequency(history(spark, data_dir, "customer_id", "merchant_id"))
+    return features.with_merchant_frequency(history_rows(spark, data_dir, "customer_id", "merchant_id"))
 
 
 def impute_missing_values(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -61,7 +61,7 @@ def amount_bins(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def preprocess_transactions(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """The processed table: cleaned text, time features, customer statistics and filled gaps."""
-    processed = preprocess(history(spark, data_dir), stop_words(spark, data_dir))
+    processed = preprocess(history_rows(spark, data_dir), stop_words(spark, data_dir))
     return Table(spark, f"{output_folder(spark, output_dir)}/processed").replace(processed).read()
 
 
@@ -109,12 +109,13 @@ def synthesize_transactions(spark: SparkSession, data_dir: str, seed: int = 42)
 
 def fraud_by_weekday_hour(spark: SparkSession, data_dir: str) -> DataFrame:
     """Volume, fraud rate and the median gap between payments for each weekday and hour."""
-    return patterns.fraud_by_time_of_week(history(spark, data_dir, "customer_id", "txn_date", "is_fraud"))
+    return patterns.fraud_by_time_of_week(history_rows(spark, data_dir, "customer_id", "txn_date", "is_fraud"))
 
 
 def category_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
     """Customers' sequences of three spending categories, and how often each ends in fraud."""
-    return patterns.category_sequences(history(spark, data_dir, "customer_id", "txn_date", "category", "is_fraud"))
+    booked = history_rows(spark, data_dir, "customer_id", "txn_date", "category", "is_fraud")
+    return patterns.category_sequences(booked)
 
 
 def velocity_limit(spark: SparkSession, data_dir: str) -> DataFrame:

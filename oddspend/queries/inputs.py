@@ -31,11 +31,16 @@ def output_folder(spark: SparkSession, output_dir: str | None) -> str:
     return output_dir or fresh_folder(spark, "output")
 
 
-def history(spark: SparkSession, data_dir: str, *columns: str) -> DataFrame:
-    """The booked transactions, each once, with the id and the named columns, or with all if none is named."""
+def history_rows(spark: SparkSession, data_dir: str, *columns: str) -> DataFrame:
+    """The booked transactions as stored, with the id and the named columns, or with all if none is named."""
     booked = table(spark, data_dir, "txn_history")
     require_columns(booked, ["transaction_id", *columns])
-    return (booked.select("transaction_id", *columns) if columns else booked).distinct()
+    return booked.select("transaction_id", *columns) if columns else booked
+
+
+def history(spark: SparkSession, data_dir: str, *columns: str) -> DataFrame:
+    """The same with each transaction once."""
+    return history_rows(spark, data_dir, *columns).distinct()
 
 
 def new_transactions(spark: SparkSession, data_dir: str) -> DataFrame:

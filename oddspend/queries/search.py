@@ -167,8 +167,7 @@ def search_one(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def radius_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
     """The graph of look-alike transactions: all pairs of distinct vectors within cosine distance 0.3."""
-    pairs = radius_join(stored_points(spark, data_dir, listed=1), 0.3)
-    return _with_similarity(pairs.select("left_id", "right_id", "left_count", "right_count", "distance"))
+    return _with_similarity(radius_join(stored_points(spark, data_dir, listed=1), 0.3))
 
 
 def _with_similarity(pairs: DataFrame) -> DataFrame:

@@ -78,7 +78,8 @@ STREAM_ALERT_CAP = """
 WITH screened AS (
     SELECT entry_no, raised_at, raised_at::DATE AS alert_day,
            CASE WHEN row_number() OVER (PARTITION BY alert_id ORDER BY raised_at, entry_no) > 1 THEN 'repeat'
-                WHEN NOT coalesce(if(isnan(anomaly_score), NULL, anomaly_score) >= 0.8, false) THEN 'low_confidence' END AS refusal
+                WHEN NOT coalesce(if(isnan(anomaly_score), NULL, anomaly_score) >= 0.8, false) THEN 'low_confidence'
+           END AS refusal
     FROM alert_log),
 queued AS (
     SELECT *, row_number() OVER (PARTITION BY alert_day, refusal ORDER BY raised_at, entry_no)::INTEGER AS turn

@@ -21,7 +21,8 @@ ALERT_LOG = f"""
 
 ALERT_UPDATES = "update_id long, alert_id string, status string, note string, updated_at timestamp_ntz"
 
-MODEL_VERSIONS = """
+MODEL_REGISTRATIONS = """
     registration_no long, model_id string, model_type string, created_at timestamp_ntz,
-    metrics map<string, double>, parameters map<string, string>, artifacts_path string, description string,
-    version_no long, model_version string"""
+    metrics map<string, double>, parameters map<string, string>, artifacts_path string, description string"""
+
+MODEL_VERSIONS = f"{MODEL_REGISTRATIONS}, version_no long, model_version string"

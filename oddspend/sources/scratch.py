@@ -12,9 +12,10 @@ from collections.abc import Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
+from oddspend.session import is_local
 from oddspend.sources import files
 
 _local_roots: dict[str, str] = {}
@@ -28,7 +29,7 @@ def shared_root(spark: SparkSession) -> str:
     configured = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if configured:
         return configured.rstrip("/")
-    if context.master != "local" and not context.master.startswith("local["):
+    if not is_local(context.master):
         raise RuntimeError("Set spark.checkpoint.dir to a folder that every executor can reach")
     if context.applicationId not in _local_roots:
         root = f"file://{tempfile.mkdtemp(prefix='oddspend-')}"
@@ -51,13 +52,16 @@ def materialize(df: DataFrame, spark: SparkSession | None = None) -> DataFrame:
 
 def materialize_counted(df: DataFrame) -> tuple[DataFrame, int]:
     """Like :func:`materialize`, with the row count taken during the write."""
-    written = Observation()
-    table = materialize(df.observe(written, F.count("*").alias("rows")))
-    return table, observed_rows(written)
+    table, (rows,) = materialize_summed(df, F.lit(1))
+    return table, rows
 
 
-def observed_rows(written: Observation) -> int:
-    return written.get.get("rows", 0)
+def materialize_summed(df: DataFrame, *terms: Column) -> tuple[DataFrame, list[int]]:
+    """Like :func:`materialize`, with the sum of each term taken during the write."""
+    written, names = Observation(), [f"sum_{place}" for place in range(len(terms))]
+    table = materialize(df.observe(written, *(F.sum(term).alias(name) for name, term in zip(names, terms))))
+    sums = written.get
+    return table, [sums.get(name) or 0 for name in names]
 
 
 @contextmanager

@@ -17,7 +17,6 @@ from pyspark.sql.types import StructType
 
 from oddspend.operators.relational import literal_table
 from oddspend.sources import files
-from oddspend.sources.scratch import observed_rows
 
 _PART = "table_part"
 _MANIFEST = "_manifest.json"
@@ -86,6 +85,12 @@ class Table:
         unchanged = oldest.join(changes.select(*self.keys), list(self.keys), "left_anti")
         return unchanged.select(*schema.names).union(newest.select(*schema.names))
 
+    def read_batch(self, batch: str) -> DataFrame:
+        """The rows that one stored batch wrote."""
+        (part,) = (part for part in self._parts() if part.batch == batch)
+        schema = StructType.fromJson(self._manifest(part)["schema"])
+        return self._scan([part], schema).select(*schema.names)
+
     def count(self) -> int:
         live = self._live()
         if self.keys and len(live) > 1:
@@ -133,6 +138,6 @@ class Table:
         written = Observation()
         writer = df.observe(written, F.count("*").alias("rows")).write.format(self.format)
         writer.options(**self.options).partitionBy(*self.partition_by).save(folder)
-        manifest = {"rows": observed_rows(written), "schema": df.schema.jsonValue()}
+        manifest = {"rows": written.get.get("rows", 0), "schema": df.schema.jsonValue()}
         files.write_json(self.spark, f"{folder}/{_MANIFEST}", manifest)
         return self

@@ -11,11 +11,11 @@ from dataclasses import asdict, dataclass, replace
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from oddspend.functions.matrices import from_matrix, to_matrix
-from oddspend.functions.vectors import EMBEDDING, map_values, norm, stored_values, unit_length, vector_fault
+from oddspend.functions.matrices import PACKED_VECTOR, from_matrix, pack_like, squared_norms, to_matrix, unit_rows
+from oddspend.functions.vectors import EMBEDDING, unpacked, vector_fault
 from oddspend.operators.ordering import with_position
 from oddspend.operators.relational import attach, require_columns
 from oddspend.operators.search.distances import check_metric
@@ -28,17 +28,19 @@ from oddspend.operators.search.points import (
     as_points,
     as_queries,
     distinct_vectors,
+    gather_points,
     infer_dimension,
-    usable_vectors,
-    with_vector_key,
+    split_off_vectors,
 )
+from oddspend.session import concurrently
 from oddspend.sources import files
-from oddspend.sources.scratch import materialize, materialize_counted
+from oddspend.sources.scratch import materialize
 from oddspend.sources.table import Table
 
 INDEX_TYPES = ("flat", "ivf", "pq")
 
 _CODES_PER_PIECE = 256
+_FIRST_BATCH = "build"
 
 
 @dataclass(frozen=True)
@@ -71,9 +73,11 @@ class IndexSettings:
 class VectorIndex:
     """Make one with :meth:`build`, and open it again with :meth:`load`."""
 
-    def __init__(self, spark: SparkSession, folder: str, settings: IndexSettings, centres: np.ndarray | None):
+    def __init__(self, spark: SparkSession, folder: str, settings: IndexSettings):
+        self.spark = spark
         self.settings = settings
-        self._centres = centres
+        self._centres: np.ndarray | None = None
+        self._saved_centres = Table(spark, f"{folder}/centres")
         self._entries = Table(spark, f"{folder}/entries")
         self._vectors = Table(spark, f"{folder}/vectors", partition_by=["cell"] * (settings.index_type == "ivf"))
         self._rejected = Table(spark, f"{folder}/rejected")
@@ -86,15 +90,11 @@ class VectorIndex:
         settings = replace(settings, dimension=settings.dimension or infer_dimension(vectors))
         build = f"build-{uuid.uuid4().hex}"
 
-        centres = None
+        index = cls(spark, f"{path}/{build}", settings)
+        rows, packed = index._take_in(vectors, _FIRST_BATCH)
         if settings.index_type != "flat":
-            points = as_points(vectors, settings.id_column, settings.dimension, listed=1)
-            count, pieces = (settings.cells, 1) if settings.index_type == "ivf" else (_CODES_PER_PIECE, settings.pieces)
-            centres = learn_centres(points, count, settings.seed, pieces, unit=settings.metric == "cosine")
-            _save_centres(Table(spark, f"{path}/{build}/centres"), centres)
-
-        index = cls(spark, f"{path}/{build}", settings, centres)
-        index.append(vectors, batch="build")
+            index._train(gather_points(rows.distinct(), packed, settings.id_column, listed=1))
+        index._store(rows, packed, _FIRST_BATCH)
         earlier = files.find(spark, path, "manifest-*.json")
         version = files.read_json(spark, earlier[-1])["version"] + 1 if earlier else 1
         manifest = {"version": version, "build": build, "is_trained": True, "settings": asdict(settings)}
@@ -107,40 +107,23 @@ class VectorIndex:
         if not manifests:
             raise FileNotFoundError(f"No vector index is saved in {path}; build it first")
         manifest = files.read_json(spark, manifests[-1])
-        folder, settings = f"{path}/{manifest['build']}", IndexSettings(**manifest["settings"])
-        centres = None if settings.index_type == "flat" else _load_centres(Table(spark, f"{folder}/centres"))
-        return cls(spark, folder, settings, centres)
+        index = cls(spark, f"{path}/{manifest['build']}", IndexSettings(**manifest["settings"]))
+        if index.settings.index_type != "flat":
+            index._centres = _load_centres(index._saved_centres)
+        return index
 
     def append(self, vectors: DataFrame, batch: str, order_by: str | None = None) -> None:
         """Add vectors without training again, and set unusable ones aside. A repeated batch adds nothing.
 
         In a numbered index the new slots follow ``order_by``, a column of unique values, or else the ids.
         """
-        if self._entries.has(batch):
-            return
-        settings = self.settings
-        require_columns(vectors, [settings.id_column, EMBEDDING])
-        faulty = vectors.withColumn("reason", vector_fault(vectors, settings.dimension)).filter("reason is not null")
-        self._rejected.add(faulty, batch)
-
-        usable = usable_vectors(vectors, settings.dimension)
-        if settings.index_type == "pq":
-            keyed = materialize(with_code(usable, self._centres, settings.metric, VECTOR_KEY).drop(EMBEDDING))
-            stored = keyed.select(VECTOR_KEY)
-        else:
-            keyed = with_vector_key(usable)
-            stored = keyed.select(VECTOR_KEY, EMBEDDING)
-        entries, count = materialize_counted(keyed.drop(EMBEDDING).distinct())
-        if settings.numbered:
-            entries = with_position(entries, [], [order_by or settings.id_column], "slot", count)
-            slot = F.col("slot") - 1 + self._entries.count()
-            named = F.coalesce(settings.id_column, slot.cast(entries.schema[settings.id_column].dataType))
-            entries = materialize(entries.withColumns({"slot": slot, settings.id_column: named}))
+        if not self._vectors.has(batch):
+            require_columns(vectors, [self.settings.id_column, EMBEDDING])
+            self._store(*self._take_in(vectors, batch), batch, order_by)
 
-        distinct = distinct_vectors(stored, entries, settings.id_column, settings.listed_ids)
-        # The entries go last, because they mark the batch as done.
-        self._vectors.add(self._as_stored(distinct), batch)
-        self._entries.add(entries, batch)
+    def has_grown(self) -> bool:
+        """Whether anything was appended since the index was built."""
+        return len(self._vectors.folders()) > 1
 
     def search(self, queries: DataFrame, k: int = 10, probes: int = 10) -> DataFrame:
         """The ``k`` nearest entries for each usable query row. ``probes`` applies to an ``ivf`` index."""
@@ -170,23 +153,68 @@ class VectorIndex:
         placed = materialize(with_cell(points.vectors, self._centres[0], self.settings.metric))
         return replace(points, vectors=placed, centres=self._centres[0])
 
-    def entries(self, *vector_columns) -> DataFrame:
+    def entries(self, *vector_columns: Column | str) -> DataFrame:
         """The entries, with the given columns or expressions of their stored vectors."""
-        described = self._vectors.read().select(VECTOR_KEY, *vector_columns).dropDuplicates([VECTOR_KEY])
+        vectors = self._vectors.read()
+        if self.settings.index_type != "pq":
+            vectors = vectors.withColumn(EMBEDDING, unpacked(EMBEDDING))
+        described = vectors.select(VECTOR_KEY, *vector_columns).dropDuplicates([VECTOR_KEY])
         return attach(self._entries.read(), described, [VECTOR_KEY]).drop(VECTOR_KEY)
 
     def rejected(self) -> DataFrame:
         """The rows that were not indexed, with their ``reason``."""
         return self._rejected.read()
 
-    def _as_stored(self, distinct: DataFrame) -> DataFrame:
+    def _take_in(self, vectors: DataFrame, batch: str) -> tuple[DataFrame, DataFrame]:
+        """Set the unusable rows aside, and give the others apart from their vectors."""
+        dimension = self.settings.dimension
+        faulty = vectors.withColumn("reason", vector_fault(vectors, dimension)).filter("reason is not null")
+        usable, _ = concurrently(
+            self.spark, lambda: split_off_vectors(vectors, dimension), lambda: self._rejected.add(faulty, batch)
+        )
+        return usable
+
+    def _train(self, points: Points) -> None:
+        settings = self.settings
+        count, pieces = (settings.cells, 1) if settings.index_type == "ivf" else (_CODES_PER_PIECE, settings.pieces)
+        self._centres = learn_centres(points, count, settings.seed, pieces, unit=settings.metric == "cosine")
+        _save_centres(self._saved_centres, self._centres)
+
+    def _store(self, rows: DataFrame, packed: DataFrame, batch: str, order_by: str | None = None) -> None:
         settings = self.settings
         if settings.index_type == "pq":
-            return distinct
-        if settings.metric == "cosine":
-            scaled = {"input_norm": norm(stored_values(distinct)), EMBEDDING: map_values(distinct, unit_length)}
-            distinct = distinct.withColumns(scaled)
-        return with_cell(distinct, self._centres[0], settings.metric) if settings.index_type == "ivf" else distinct
+            codes = with_code(packed, self._centres, settings.metric, "code").drop(EMBEDDING)
+            rows = attach(rows, codes.dropDuplicates([VECTOR_KEY]), [VECTOR_KEY])
+            rows = rows.drop(VECTOR_KEY).withColumnRenamed("code", VECTOR_KEY)
+        entries = rows.distinct()
+        if settings.numbered:
+            entries = with_position(entries, [], [order_by or settings.id_column], "slot")
+            slot = F.col("slot") - 1 + self._entries.count()
+            named = F.coalesce(settings.id_column, slot.cast(entries.schema[settings.id_column].dataType))
+            entries = entries.withColumns({"slot": slot, settings.id_column: named})
+        entries = self._entries.add(entries, batch).read_batch(batch)
+
+        is_compressed = settings.index_type == "pq"
+        keyed = entries.select(VECTOR_KEY) if is_compressed else packed
+        stored = distinct_vectors(keyed, entries, settings.id_column, settings.listed_ids)
+        if settings.metric == "cosine" and not is_compressed:
+            stored = _at_unit_length(stored)
+        if settings.index_type == "ivf":
+            stored = with_cell(stored, self._centres[0], settings.metric)
+        # The vectors go last, because they make the batch searchable and mark it as done.
+        self._vectors.add(stored, batch)
+
+
+def _at_unit_length(vectors: DataFrame) -> DataFrame:
+    """Packed vectors divided by their length, which is kept as ``input_norm``. Zero vectors stay zero."""
+
+    @F.arrow_udf(f"input_norm double, {EMBEDDING} {PACKED_VECTOR}")
+    def scale(packed: pa.Array) -> pa.Array:
+        matrix = to_matrix(packed)
+        fields = [np.sqrt(squared_norms(matrix)), pack_like(unit_rows(matrix), packed)]
+        return pa.StructArray.from_arrays(fields, ["input_norm", EMBEDDING])
+
+    return vectors.withColumn("_scaled", scale(EMBEDDING)).select(*vectors.drop(EMBEDDING).columns, "_scaled.*")
 
 
 def _save_centres(table: Table, centres: np.ndarray) -> None:

@@ -6,6 +6,7 @@ import pytest
 from pyspark.sql import SparkSession
 
 from oddspend.session import build_session
+from tests.awkward_tables import awkward_rows, write_tables
 from tests.sessions import TIGHT_LIMITS, session_with
 
 
@@ -43,6 +44,16 @@ def medium_tables() -> str:
     return f"{os.environ['TEST_DATA_DIR']}/sf0.01"
 
 
+@pytest.fixture(scope="session")
+def awkward_tables(spark, tmp_path_factory) -> str:
+    return write_tables(tmp_path_factory.mktemp("awkward"), awkward_rows())
+
+
+@pytest.fixture(scope="session")
+def empty_tables(spark, tmp_path_factory) -> str:
+    return write_tables(tmp_path_factory.mktemp("empty"), {})
+
+
 @pytest.fixture
 def folder(tmp_path) -> str:
     return str(tmp_path)
