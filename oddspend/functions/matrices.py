@@ -13,15 +13,15 @@ import pyarrow as pa
 import pyarrow.compute as pc
 
 PACKED_VECTOR = "struct<size: int, layout: string, bytes: binary>"
+SPARSE_LAYOUT = "sparse"
 
-_SPARSE = "sparse"
 _SPARSE_ELEMENT = np.dtype([("index", np.int32), ("value", np.float64)])
 
 
 def pack(vectors: pa.Array) -> pa.StructArray:
     """Dense or sparse vectors in packed form. Equal vectors get equal bytes, whatever the sign of their zeros."""
     if pa.types.is_struct(vectors.type):
-        lists, sizes, layout = vectors.field("values"), vectors.field("size"), _SPARSE
+        lists, sizes, layout = vectors.field("values"), vectors.field("size"), SPARSE_LAYOUT
         elements = np.rec.fromarrays([_flat(vectors.field("indices")), _flat(lists) + 0.0], _SPARSE_ELEMENT)
     else:
         lists, sizes, elements = vectors, vectors.value_lengths(), _flat(vectors) + 0.0
@@ -34,7 +34,7 @@ def pack(vectors: pa.Array) -> pa.StructArray:
 
 def pack_like(matrix: np.ndarray, packed: pa.StructArray) -> pa.StructArray:
     """The rows of a matrix in packed form, sparse if the vectors that they were made from are."""
-    if packed.field("layout")[0].as_py() != _SPARSE:
+    if packed.field("layout")[0].as_py() != SPARSE_LAYOUT:
         return pack(from_matrix(matrix))
     rows, indices = np.nonzero(matrix)
     return pack(sparse_vectors(matrix.shape, rows, indices, matrix[rows, indices]))
@@ -120,7 +120,7 @@ def _unpack(packed: pa.StructArray, layout: str) -> np.ndarray:
     runs = packed.field("bytes").cast(pa.large_binary())
     offsets = np.frombuffer(runs.buffers()[1], np.int64, len(runs) + 1, 8 * runs.offset)
     content = (runs.buffers()[2] or b"")[offsets[0] : offsets[-1]]
-    if layout != _SPARSE:
+    if layout != SPARSE_LAYOUT:
         return np.frombuffer(content, layout).reshape(shape)
     elements, matrix = np.frombuffer(content, _SPARSE_ELEMENT), np.zeros(shape)
     rows = np.repeat(np.arange(len(runs)), np.diff(offsets) // _SPARSE_ELEMENT.itemsize)

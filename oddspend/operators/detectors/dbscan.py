@@ -18,8 +18,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from oddspend.functions.matrices import stored_matrix
-from oddspend.functions.vectors import EMBEDDING
 from oddspend.operators.components import connected_components, merge_labels
 from oddspend.operators.ordering import with_position
 from oddspend.operators.relational import attach
@@ -104,8 +102,7 @@ def _summarise_tile(left: pa.Table, right: pa.Table, radii: Sequence[float], min
     weights = np.concatenate([left["weight"].to_numpy(), right["weight"].to_numpy()]).astype(np.float64)
     both_ways = left[BOTH_WAYS].to_numpy()
     graphs = [_TileGraph(weights, min_size) for _ in radii]
-    tile = TileDistances(stored_matrix(left[EMBEDDING]), stored_matrix(right[EMBEDDING]), "cosine")
-    for rows, columns, first_radius in tile.within(radii):
+    for rows, columns, first_radius in TileDistances(left, right, "cosine").within(radii):
         for number, graph in enumerate(graphs):
             inside = first_radius <= number
             graph.add_pairs(rows[inside], columns[inside] + len(left), both_ways[rows[inside]])

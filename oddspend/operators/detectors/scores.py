@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import math
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -17,7 +16,6 @@ from oddspend.operators.detectors.dbscan import MIN_CLUSTER_SIZE, NOISE, RADIUS,
 from oddspend.operators.relational import attach
 from oddspend.operators.search.distances import PLACES, distance_between
 from oddspend.operators.search.joins import HITS, nearest, only_vectors
-from oddspend.operators.search.kmeans import MAX_CENTRES, divide_into_cells
 from oddspend.operators.search.points import VECTOR_KEY, Points, Queries
 from oddspend.session import concurrently
 from oddspend.sources.scratch import materialize
@@ -131,11 +129,6 @@ def preferred_verdict(scored: DataFrame) -> tuple[Column, Column]:
     return F.lit(None).cast("double"), F.lit(False)
 
 
-def in_cells(points: Points, seed: int = 42) -> Points:
-    """The points divided for approximate detection: cells grow in number and size with the root of the table."""
-    return divide_into_cells(points, min(MAX_CENTRES, math.isqrt(points.distinct) + 1), "cosine", seed)
-
-
 def _neighbor_verdicts(queries: Queries, corpus: Points, settings: DetectorSettings) -> DataFrame:
     found = nearest(only_vectors(queries), corpus, settings.neighbors, "cosine", settings.probes_for(corpus))
     evidence = found.withColumn("nearest_neighbors", F.col(HITS)["id"])

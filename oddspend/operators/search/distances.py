@@ -14,30 +14,39 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from oddspend.functions.matrices import chunks, divisors, squared_norms, stored_matrix
+from oddspend.functions.vectors import EMBEDDING
 
 METRICS = ("cosine", "l2", "squared_l2")
 PLACES = 9
+SHARED_ELEMENT = "shared_element"
 
 _QUERIES_AT_ONCE = 512
 _SCREENED_AT_ONCE = 2**21
 _MEASURED_AT_ONCE = 128
 # Picking out one pair's vectors costs about as much as this many cells of a matrix product.
 _PICKING_COST = 40
+# Added to a cosine screen value, this puts the pair beyond every true one.
+_PENALTY = 4.0
 
 
 class TileDistances:
     """Screens a tile's pairs with a single-precision matrix product, and measures the close ones exactly.
 
-    A screen value is the cosine or squared distance, less a term that is fixed per query.
+    A screen value is the cosine or squared distance, less a term that is fixed per query. A corpus with the
+    column ``shared_element`` is one element's block; a pair that shares an earlier element belongs to that
+    one's block, and is left out here.
     """
 
-    def __init__(self, queries: np.ndarray, corpus: np.ndarray, metric: str):
+    def __init__(self, left: pa.Table, right: pa.Table, metric: str):
+        queries, corpus = stored_matrix(left[EMBEDDING]), stored_matrix(right[EMBEDDING])
         self.queries, self.corpus, self.metric = queries, corpus, metric
+        self.earlier = slice(right[SHARED_ELEMENT][0].as_py() if SHARED_ELEMENT in right.column_names else 0)
         self.is_cosine = metric == "cosine"
         if self.is_cosine:
             self.query_divisors, self.corpus_divisors = divisors(queries), divisors(corpus)
             self.query_terms, self.precision = np.ones(len(queries)), np.float32
             self.screened = np.divide(corpus, self.corpus_divisors[:, None], out=np.empty(corpus.shape, np.float32))
+            self.screened[:, self.earlier] = corpus[:, self.earlier] != 0
         else:
             self.query_terms, corpus_terms = squared_norms(queries), squared_norms(corpus)
             self.precision = np.float32 if max(self.query_terms.max(), corpus_terms.max()) < 1e30 else np.float64
@@ -49,6 +58,7 @@ class TileDistances:
         space = np.empty((min(len(self.queries), _QUERIES_AT_ONCE), len(self.corpus)), self.precision)
         for chunk in chunks(len(self.queries), _QUERIES_AT_ONCE):
             queries = self.queries[chunk] / (-self.query_divisors[chunk, None] if self.is_cosine else np.float64(-0.5))
+            queries[:, self.earlier] = _PENALTY * (queries[:, self.earlier] != 0)
             screen = np.matmul(queries.astype(self.precision), self.screened.T, out=space[: len(queries)])
             if not self.is_cosine:
                 screen += self.corpus_terms
@@ -57,7 +67,8 @@ class TileDistances:
 
     def candidates(self, chunk: slice, screen: np.ndarray, bound: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Query and corpus row of every pair whose screen value, free of error, may be within the bound."""
-        widened = np.minimum(bound + self._error(chunk, bound), np.finfo(self.precision).max).astype(self.precision)
+        farthest = _PENALTY / 2 if self.is_cosine else np.finfo(self.precision).max
+        widened = np.minimum(bound + self._error(chunk, bound), farthest).astype(self.precision)
         rows, columns = np.divmod(np.flatnonzero(screen <= widened[:, None]), screen.shape[1])
         return rows + chunk.start, columns
 

@@ -18,13 +18,14 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StructType
 
-from oddspend.functions.matrices import stored_matrix, to_lists
+from oddspend.functions.matrices import from_matrix, to_lists
 from oddspend.functions.numbers import INFINITY, constant_array
 from oddspend.functions.vectors import EMBEDDING, cosine_similarity
 from oddspend.operators.search.distances import PLACES, TileDistances, check_metric
 from oddspend.operators.search.kmeans import decode
 from oddspend.operators.search.points import VECTOR_KEY, Points, Queries, usable_vectors
-from oddspend.operators.search.routing import BOTH_WAYS, compare, compare_with_each_other
+from oddspend.operators.search.routing import BOTH_WAYS, compare, compare_with_each_other, is_large_and_sparse
+from oddspend.sources.scratch import materialize, materialize_counted
 
 HITS = "hits"
 
@@ -41,7 +42,15 @@ def nearest(
     """
     if k < 1:
         raise ValueError("k must be at least 1")
-    return _nearest(queries, corpus.listing(k), k, metric, probes=probes)
+    corpus = corpus.listing(k)
+    if probes is not None or not is_large_and_sparse(queries, corpus, metric):
+        return _nearest(queries, corpus, k, metric, probes=probes)
+
+    # Nearly every sparse vector has k neighbours with a positive cosine, and those are cheap to find.
+    close = _nearest(queries, corpus, k, metric, reach=1 - 10.0**-PLACES)
+    settled = materialize(close.filter(F.get(HITS, k - 1)["rounded"] < 1))
+    others = queries.vectors.join(settled, settled.drop(HITS).columns, "left_anti")
+    return settled.union(_nearest(Queries(others, *materialize_counted(others)), corpus, k, metric))
 
 
 def with_neighbors(
@@ -104,7 +113,7 @@ def radius_join(points: Points, radius: float, metric: str = "cosine") -> DataFr
     check_metric(metric)
 
     def pairs_in_tile(left: pa.Table, right: pa.Table) -> pa.Table:
-        tile = TileDistances(stored_matrix(left[EMBEDDING]), stored_matrix(right[EMBEDDING]), metric)
+        tile = TileDistances(left, right, metric)
         left_ids, right_ids, right_weights = first_ids(left), first_ids(right), right["weight"].to_numpy()
         ranks = pc.rank(pa.concat_arrays([left_ids, right_ids]), tiebreaker="dense").to_numpy()
         met_once, found = left[BOTH_WAYS].to_numpy(), []
@@ -194,8 +203,9 @@ def _nearest_in_tile(queries: pa.Table, corpus: pa.Table, k: int, metric: str, c
     ids, copies = listed.flatten(), listed.value_lengths().to_numpy()
     first_copy = np.cumsum(copies) - copies
     id_ranks = pc.rank(ids, tiebreaker="first").to_numpy()
-    vectors = stored_matrix(corpus[EMBEDDING]) if codebook is None else decode(corpus[VECTOR_KEY], codebook)
-    tile = TileDistances(stored_matrix(queries[EMBEDDING]), vectors, metric)
+    if codebook is not None:
+        corpus = corpus.append_column(EMBEDDING, from_matrix(decode(corpus[VECTOR_KEY], codebook)))
+    tile = TileDistances(queries, corpus, metric)
 
     found = []
     for chunk, screen in tile.screens():

@@ -6,6 +6,7 @@ depend on the seed and the data, not on how the table is split. All pieces of a
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 from dataclasses import replace
 
@@ -21,7 +22,7 @@ from oddspend.operators.search.points import VECTOR_KEY, Points
 from oddspend.sources.scratch import materialize
 
 # Centres are broadcast, so their number is bounded.
-MAX_CENTRES = 16_384
+_MAX_CENTRES = 16_384
 
 _SAMPLE_RANGE = (256, 65_536)
 _SEEDING_STEPS = 32
@@ -31,13 +32,15 @@ _ROWS_AT_ONCE = 256
 
 
 def learn_centres(
-    points: Points, count: int, seed: int = 42, pieces: int = 1, unit: bool = False
+    points: Points, count: int | None = None, seed: int = 42, pieces: int = 1, unit: bool = False
 ) -> np.ndarray:
     """Up to ``count`` centres for each of ``pieces`` consecutive parts of the vectors.
 
-    The result has shape ``(pieces, centres, width)``. ``unit`` scales vectors to length 1 first. Passes
-    stop when moving the centres lowers the mean squared distance by under 1%.
+    The result has shape ``(pieces, centres, width)``. Without a count, centres grow in number with the root
+    of the table. ``unit`` scales vectors to length 1 first. Passes stop when moving the centres lowers the
+    mean squared distance by under 1%.
     """
+    count = min(_MAX_CENTRES, math.isqrt(points.distinct) + 1) if count is None else count
     centres = seed_centres(points, count, seed, pieces, unit, samples_per_centre=32)
     for _ in range(_MAX_PASSES):
         centres, gain = _lloyd_pass(points.vectors, centres, unit)
@@ -52,8 +55,8 @@ def seed_centres(
     """Centres fitted to a bounded sample of the distinct vectors, one task per piece."""
     if not points.distinct:
         raise ValueError("There are no usable vectors to learn centres from")
-    if not 1 <= count <= MAX_CENTRES:
-        raise ValueError(f"The number of centres must be from 1 to {MAX_CENTRES}")
+    if not 1 <= count <= _MAX_CENTRES:
+        raise ValueError(f"The number of centres must be from 1 to {_MAX_CENTRES}")
     count = min(count, points.distinct)
     sample_size = int(np.clip(count * samples_per_centre, *_SAMPLE_RANGE))
 
@@ -71,7 +74,7 @@ def seed_centres(
     return _stable(to_matrix(centres["centre"]).reshape(pieces, count, -1))
 
 
-def divide_into_cells(points: Points, cells: int, metric: str, seed: int = 42) -> Points:
+def divide_into_cells(points: Points, cells: int | None = None, metric: str = "cosine", seed: int = 42) -> Points:
     """The points with learned centres and each vector's cell, ready for a search that probes cells."""
     if not points.distinct:
         return points

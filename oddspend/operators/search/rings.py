@@ -7,7 +7,6 @@ number of pivots is bounded and each has a few rings, so their description can b
 
 from __future__ import annotations
 
-import math
 from dataclasses import dataclass
 
 import numpy as np
@@ -29,6 +28,7 @@ _VECTORS_PER_PIVOT = 24
 _MAX_PIVOTS = 8_192
 _RINGS_PER_DOUBLING = 2
 _MIN_BLOCKS = 24
+_REGIONS = 12
 _ROWS_AT_ONCE = 128
 # Bounds are widened by this share of the vectors' lengths, far more than arithmetic and ties can shift them.
 _BOUND_SLACK = 1e-4
@@ -89,11 +89,18 @@ def divide_into_rings(corpus: Points, metric: str, k: int | None = None) -> Ring
 
 
 def _choose_pivots(corpus: Points, metric: str) -> np.ndarray:
-    """Pivots in an order that keeps near ones together, so that a query's rings fall into few blocks."""
     count = int(np.clip(corpus.distinct // _VECTORS_PER_PIVOT, 1, _MAX_PIVOTS))
     (pivots,) = seed_centres(corpus, count, seed=0, pieces=1, unit=metric == "cosine", samples_per_centre=3)
-    regions = fit_centres(pivots, np.ones(count), math.isqrt(count), np.random.default_rng(0))
-    return pivots[np.argsort(nearest_centres(pivots, regions)[0], kind="stable")]
+    return _near_ones_together(pivots)
+
+
+def _near_ones_together(pivots: np.ndarray) -> np.ndarray:
+    """The pivots ordered by regions within regions, so that the rings near a query fall into few blocks."""
+    if len(pivots) <= 2 * _REGIONS:
+        return pivots
+    regions, _ = nearest_centres(pivots, fit_centres(pivots, np.ones(len(pivots)), _REGIONS, np.random.default_rng(0)))
+    parts = [pivots[regions == region] for region in np.unique(regions)]
+    return pivots if len(parts) == 1 else np.vstack([_near_ones_together(part) for part in parts])
 
 
 def _describe_rings(placed: DataFrame, block_rows: int, k: int | None) -> dict[str, np.ndarray]:

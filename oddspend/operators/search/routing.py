@@ -1,8 +1,13 @@
-"""Decides which blocks of the corpus each query visits."""
+"""Decides which blocks of the corpus each query visits.
+
+A small search compares all pairs. A large one compares sparse vectors only where they share an element, and
+dense ones only where distance bounds allow. All of that is exact; only probing cells is approximate.
+"""
 
 from __future__ import annotations
 
 import math
+from dataclasses import replace
 
 import numpy as np
 import pyarrow as pa
@@ -11,9 +16,18 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from oddspend import limits
-from oddspend.functions.matrices import chunks, from_matrix, squared_norms, to_matrix, unit_rows
+from oddspend.functions.matrices import (
+    SPARSE_LAYOUT,
+    chunks,
+    from_matrix,
+    squared_norms,
+    to_lists,
+    to_matrix,
+    unit_rows,
+)
 from oddspend.functions.numbers import INFINITY
 from oddspend.functions.vectors import EMBEDDING
+from oddspend.operators.search.distances import SHARED_ELEMENT
 from oddspend.operators.search.points import VECTOR_KEY, Points, Queries
 from oddspend.operators.search.rings import divide_into_rings
 from oddspend.operators.search.tiles import (
@@ -32,6 +46,7 @@ BOTH_WAYS = "both_ways"
 _HOME = "_home"
 _MIN_BLOCK_ROWS = 512
 _ROWS_AT_ONCE = 256
+_WORTHWHILE_SHARE = 0.75
 
 
 def compare(
@@ -55,6 +70,8 @@ def compare(
         routes = _by_cells(queries.vectors, corpus, metric, probes)
     elif few_queries and corpus.distinct > limits.TILE_ROWS.of(spark):
         return compare_by_scan(queries.vectors, stored, corpus.distinct, function, schema)
+    elif shared := _by_shared_elements(queries, corpus, metric, reach):
+        routes = shared
     elif queries.distinct * corpus.distinct <= limits.UNPRUNED_PAIRS.of(spark) or corpus.codebook is not None:
         sides = (side.withColumn(BLOCK, F.lit(0)) for side in (queries.vectors, stored))
         routes = Routes(*sides, np.array([queries.distinct]), np.array([corpus.distinct]))
@@ -74,9 +91,11 @@ def compare_with_each_other(
     work; ``both_ways`` marks the left rows whose pairs will therefore not come again with the sides swapped.
     """
     spark, points, columns = points.vectors.sparkSession, points.listing(1), _tile_columns(points)
+    one_way = replace(points, vectors=points.vectors.select(*columns, F.lit(False).alias(BOTH_WAYS)))
     if probes is not None and points.distinct:
-        queries = points.vectors.select(*columns, F.lit(False).alias(BOTH_WAYS))
-        return compare_in_tiles(_by_cells(queries, points, metric, probes), function, schema).rows
+        return compare_in_tiles(_by_cells(one_way.vectors, points, metric, probes), function, schema).rows
+    if shared := _by_shared_elements(one_way, points, metric, radius):
+        return compare_in_tiles(shared, function, schema).rows
 
     if points.distinct**2 // 2 < limits.UNPRUNED_PAIRS.of(spark) or not points.distinct:
         busy_cores = min(spark.sparkContext.defaultParallelism, points.distinct // _MIN_BLOCK_ROWS)
@@ -95,6 +114,14 @@ def compare_with_each_other(
     return compare_in_tiles(Routes(routed, in_blocks, query_counts, block_sizes), function, schema).rows
 
 
+def is_large_and_sparse(queries: Queries, corpus: Points, metric: str) -> bool:
+    """Whether this is a cosine search that is worth routing by shared elements, which is cheaper than by bounds."""
+    few_pairs = limits.UNPRUNED_PAIRS.of(corpus.vectors.sparkSession) / 10
+    if metric != "cosine" or corpus.codebook is not None or queries.distinct * corpus.distinct <= few_pairs:
+        return False
+    return corpus.vectors.select(F.col(EMBEDDING)["layout"]).first()[0] == SPARSE_LAYOUT
+
+
 def nearest_cells(corpus: Points, metric: str, probes: Column | int) -> Column:
     """The ``probes`` cells of the corpus whose centres are nearest to the embedding, nearest first."""
     if corpus.centres is None:
@@ -137,12 +164,33 @@ def _by_cells(queries: DataFrame, corpus: Points, metric: str, probes: Column |
     return Routes(routed, vectors.select(*_tile_columns(corpus), BLOCK), query_counts, corpus_counts)
 
 
+def _by_shared_elements(queries: Queries, corpus: Points, metric: str, reach: Column | float) -> Routes | None:
+    """One block per element, since vectors at a cosine distance below 1 share one; None if that saves little."""
+    if isinstance(reach, Column) or reach >= 1 or not is_large_and_sparse(queries, corpus, metric):
+        return None
+
+    @F.arrow_udf("array<int>")
+    def elements(vectors: pa.Array) -> pa.Array:
+        is_set = to_matrix(vectors) != 0
+        return to_lists(np.nonzero(is_set)[1].astype(np.int32), is_set.sum(axis=1))
+
+    routed = queries.vectors.withColumn(BLOCK, F.explode(elements(EMBEDDING)))
+    in_blocks = corpus.vectors.select(*_tile_columns(corpus), F.explode(elements(EMBEDDING)).alias(BLOCK))
+    query_counts, corpus_counts = concurrently(
+        routed.sparkSession, lambda: _rows_per_block(routed), lambda: _rows_per_block(in_blocks)
+    )
+    used = slice(min(len(query_counts), len(corpus_counts)))
+    if query_counts[used] @ corpus_counts[used] > queries.distinct * corpus.distinct * _WORTHWHILE_SHARE:
+        return None
+    return Routes(routed, in_blocks.withColumn(SHARED_ELEMENT, F.col(BLOCK)), query_counts[used], corpus_counts[used])
+
+
 def _routed(queries: DataFrame, blocks: Column, block_count: int) -> tuple[DataFrame, np.ndarray]:
     listed = materialize(queries.withColumn("_blocks", blocks))
     routed = listed.select(*queries.columns, F.explode("_blocks").alias(BLOCK))
     return routed, _rows_per_block(routed, block_count)
 
 
-def _rows_per_block(df: DataFrame, block_count: int) -> np.ndarray:
+def _rows_per_block(df: DataFrame, block_count: int = 1) -> np.ndarray:
     counts = df.groupBy(BLOCK).count().toArrow()
     return np.bincount(counts[BLOCK].to_numpy(), counts["count"].to_numpy(), block_count)

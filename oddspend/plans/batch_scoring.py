@@ -9,13 +9,13 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 
 from oddspend.functions.times import moment, utc_now
-from oddspend.functions.vectors import EMBEDDING
 from oddspend.operators.alerts import compact_alerts, select_flagged
 from oddspend.operators.detectors.scores import DetectorSettings, attach_scores, detect_anomalies
 from oddspend.operators.embedding import Encoder, HashingEncoder, embed_text
 from oddspend.operators.relational import require_columns
 from oddspend.operators.search.points import Points
 from oddspend.plans.preprocessing import preprocess
+from oddspend.session import concurrently
 from oddspend.sources.csv_tables import write_csv
 from oddspend.sources.scratch import materialize
 from oddspend.sources.table import Table
@@ -52,13 +52,17 @@ class BatchScorer:
         """The processed rows of a batch with unique ids, and their scores."""
         require_columns(batch, ["transaction_id", "description", "amount"])
         processed = self.preprocessor(batch)
-        vectors = materialize(embed_text(processed, encoder=self.encoder).select("transaction_id", EMBEDDING))
+        vectors = embed_text(processed, encoder=self.encoder)
         return attach_scores(processed, self.detector(self.index.align(vectors), self.index.points()))
 
     def run(self, batch: DataFrame, folder: str, run_time: datetime | None = None) -> DataFrame:
         """Score a batch, write the results as CSV, and store a compact alert for each row unlike history."""
         results = materialize(self.score(batch))
-        write_csv(results, f"{folder}/detection_results")
         flagged = select_flagged(results, "is_anomalous" if "is_anomalous" in results.columns else None)
-        Table(self.spark, f"{folder}/alerts").replace(compact_alerts(flagged, moment(run_time or utc_now())))
+        alerts = compact_alerts(flagged, moment(run_time or utc_now()))
+        concurrently(
+            self.spark,
+            lambda: write_csv(results, f"{folder}/detection_results"),
+            lambda: Table(self.spark, f"{folder}/alerts").replace(alerts),
+        )
         return results

@@ -11,7 +11,7 @@ from oddspend.functions.numbers import nan_to_null
 from oddspend.functions.times import parse_moment
 from oddspend.operators.relational import first_per_group
 from oddspend.operators.validation import DEFAULT_RULES, Rule, with_failed_rules
-from oddspend.sources.table import Table
+from oddspend.sources.table import Table, add_to_each
 
 # An id that comes again is a correction here, not a fault.
 MERGE_RULES = tuple(rule for rule in DEFAULT_RULES if rule.rule_type != "unique")
@@ -37,14 +37,13 @@ class TransactionHistory:
         and more than once. Only changed rows are written.
         """
         checked = with_failed_rules(inbox, "arrival_no", rules)
-        self.quarantine.add(checked.filter(F.size("failed_rules") > 0))
-
-        good = checked.filter(F.size("failed_rules") == 0)
+        good, bad = checked.filter(F.size("failed_rules") == 0), checked.filter(F.size("failed_rules") > 0)
         good = good.withColumns({"txn_date": parse_moment("txn_date"), "amount": nan_to_null("amount")})
         latest = first_per_group(good, ["transaction_id"], [F.desc("arrival_no")])
         stored = self.transactions.read()
         versions = stored.select("transaction_id", F.struct("change", "arrival_no").alias("old"))
         newer = latest.join(versions, "transaction_id", "left").filter("coalesce(arrival_no > old.arrival_no, true)")
         change = F.when(F.col("old.change") != "inserted", "updated").otherwise("inserted")
-        self.transactions.add(newer.withColumn("change", change).select(*stored.columns))
+        changed = newer.withColumn("change", change).select(*stored.columns)
+        add_to_each((self.transactions, changed), (self.quarantine, bad))
         return self

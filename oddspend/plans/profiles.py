@@ -7,8 +7,9 @@ from pyspark.sql import functions as F
 
 from oddspend.functions.numbers import finite
 from oddspend.operators.relational import first_per_group
+from oddspend.session import concurrently
 from oddspend.sources.scratch import materialize, scratch_scope
-from oddspend.sources.table import Table
+from oddspend.sources.table import Table, add_to_each
 
 _PAIR = ["customer_id", "merchant_id"]
 _COUNTS = ("txn_count", "new_txn_count", "merchant_count", "amount_count")
@@ -30,9 +31,12 @@ class CustomerProfiles:
         """Replace the profiles by those of a table with unique ids."""
         with scratch_scope(self.spark):
             counted = materialize(history.select("transaction_id", *_PAIR, "amount"))
-            self._ids.replace(counted.select("transaction_id"))
-            self._pairs.replace(_pairs(counted))
-            self._profiles.replace(_summaries(counted, self._pairs.read(), are_new=False))
+            concurrently(
+                self.spark,
+                lambda: self._ids.replace(counted.select("transaction_id")),
+                lambda: self._pairs.replace(_pairs(counted)),
+                lambda: self._profiles.replace(_summaries(counted, _pairs(counted), are_new=False)),
+            )
         return self
 
     def merge(self, arrivals: DataFrame, batch: str) -> CustomerProfiles:
@@ -43,11 +47,11 @@ class CustomerProfiles:
             first = first_per_group(arrivals.filter("transaction_id is not null"), ["transaction_id"], ["arrival_no"])
             first = first.select("transaction_id", *_PAIR, "amount")
             counted = materialize(first.join(self._ids.read(without=batch), "transaction_id", "left_anti"))
-            pairs = materialize(_pairs(counted).join(self._pairs.read(without=batch), _PAIR, "left_anti"))
-            self._ids.add(counted.select("transaction_id"), batch)
-            self._pairs.add(pairs, batch)
+            new_pairs = _pairs(counted).join(self._pairs.read(without=batch), _PAIR, "left_anti")
+            add_to_each((self._ids, counted.select("transaction_id")), (self._pairs, new_pairs), batch=batch)
             # The profiles go last, because they mark the batch as done.
-            self._profiles.add(_combined(_summaries(counted, pairs, are_new=True), self._profiles.read()), batch)
+            added = _summaries(counted, self._pairs.read_batch(batch), are_new=True)
+            self._profiles.add(_combined(added, self._profiles.read()), batch)
         return self
 
     def read(self) -> DataFrame:

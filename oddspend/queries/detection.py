@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -10,6 +12,7 @@ from oddspend.operators.detectors import dbscan, forest, local_density, one_clas
 from oddspend.operators.detectors.scores import DetectorSettings
 from oddspend.operators.patterns import cluster_profiles
 from oddspend.operators.relational import literal_table
+from oddspend.operators.search.kmeans import divide_into_cells
 from oddspend.plans import registered_forest
 from oddspend.plans.batch_scoring import BatchScorer
 from oddspend.plans.detection import DetectionJob, JobSettings, score_own_entries
@@ -19,8 +22,9 @@ from oddspend.queries.inputs import (
     COSINE_INDEX,
     RUN_TIME,
     history,
+    history_rows,
+    new_and_stored_vectors,
     new_transactions,
-    new_vectors,
     output_folder,
     save_text_index,
     stop_words,
@@ -30,7 +34,7 @@ from oddspend.queries.inputs import (
 )
 from oddspend.sources.model_registry import ModelRegistry
 from oddspend.sources.table import Table
-from oddspend.sources.vector_index import VectorIndex
+from oddspend.sources.vector_index import IndexSettings, VectorIndex
 
 _NEIGHBOR_VERDICT = ("avg_distance", "anomaly_score", "is_anomalous")
 _ALL_VERDICTS = (*_NEIGHBOR_VERDICT, *scores.VERDICTS["clustering"], *scores.VERDICTS["combined"])
@@ -41,15 +45,19 @@ _RUN_SUMMARY = """
 
 def end_to_end_detection(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """The main job: every transaction scored by how unlike the others its text is, with its alert if any."""
-    job = _detection_job(spark, data_dir, output_folder(spark, output_dir))
-    job.run(table(spark, data_dir, "txn_history"))
-    return job.results().select("transaction_id", *_NEIGHBOR_VERDICT, "alert_id")
+    return _run_detection(spark, data_dir, output_folder(spark, output_dir), COSINE_INDEX)
+
+
+def end_to_end_detection_approx(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """The main job over an index of cells, for tables too large for exact search. No score comes out lower."""
+    cell_index = replace(COSINE_INDEX, index_type="ivf", cells=None)
+    return _run_detection(spark, data_dir, output_folder(spark, output_dir), cell_index)
 
 
 def resume_stopped_run(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """The main job's summary after a stop behind the embeddings, a restart, and one more start."""
     transactions = table(spark, data_dir, "txn_history")
-    stopped = _detection_job(spark, data_dir, output_folder(spark, output_dir))
+    stopped = _detection_job(spark, data_dir, output_folder(spark, output_dir), COSINE_INDEX)
     stopped.run(transactions, stages=("preprocess", "embed"))
     for _ in range(2):
         restarted = DetectionJob(spark, stopped.folder, stopped.settings, stopped.alert_log)
@@ -76,7 +84,7 @@ def score_new_batch(spark: SparkSession, data_dir: str, output_dir: str | None =
 
 def score_new_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
     """New vectors scored by their distance to the stored ones, with the neighbours as evidence."""
-    return scores.neighbor_scores(new_vectors(spark, data_dir), stored_points(spark, data_dir)).select(
+    return scores.neighbor_scores(*new_and_stored_vectors(spark, data_dir)).select(
         "arrival_no",
         "transaction_id",
         F.array_join("nearest_neighbors", ",").alias("nearest_neighbors"),
@@ -94,7 +102,7 @@ def neighbor_scores_similarity_rule(spark: SparkSession, data_dir: str) -> DataF
 
 def neighbor_scores_approx(spark: SparkSession, data_dir: str) -> DataFrame:
     """Neighbour scores from each vector's nearest cells only, for tables too large for exact search."""
-    points = scores.in_cells(stored_points(spark, data_dir))
+    points = divide_into_cells(stored_points(spark, data_dir))
     return scores.neighbor_scores(points, points).select("transaction_id", *_NEIGHBOR_VERDICT)
 
 
@@ -112,7 +120,7 @@ def dbscan_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def dbscan_approx(spark: SparkSession, data_dir: str) -> DataFrame:
     """Density clusters from each vector's nearest cells only, for tables too large for exact clustering."""
-    points = scores.in_cells(stored_points(spark, data_dir, listed=1))
+    points = divide_into_cells(stored_points(spark, data_dir, listed=1))
     clusters = dbscan.dbscan(points, probes=DetectorSettings().probes_for(points))
     return clusters.select("transaction_id", "cluster_no", (F.col("cluster_no") == dbscan.NOISE).alias("is_noise"))
 
@@ -151,7 +159,7 @@ def isolation_forest_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def forest_on_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Unusual spending in all of history, by an isolation forest on amount, time and merchant features."""
-    vectors = spending_vectors(history(spark, data_dir, "customer_id", "merchant_id", "txn_date", "amount"))
+    vectors = spending_vectors(history_rows(spark, data_dir, "customer_id", "merchant_id", "txn_date", "amount"))
     return forest.fit_on_rows(vectors)[1].drop("anomaly_score")
 
 
@@ -175,11 +183,17 @@ def one_class_svm_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     return one_class.one_class_svm(stored_points(spark, data_dir, listed=1))
 
 
-def _detection_job(spark: SparkSession, data_dir: str, folder: str) -> DetectionJob:
-    settings = JobSettings(stop_words(spark, data_dir), index=COSINE_INDEX, run_time=RUN_TIME)
+def _detection_job(spark: SparkSession, data_dir: str, folder: str, index: IndexSettings) -> DetectionJob:
+    settings = JobSettings(stop_words(spark, data_dir), index=index, run_time=RUN_TIME)
     return DetectionJob(spark, folder, settings, working_alert_log(spark, data_dir, folder))
 
 
+def _run_detection(spark: SparkSession, data_dir: str, folder: str, index: IndexSettings) -> DataFrame:
+    job = _detection_job(spark, data_dir, folder, index)
+    job.run(table(spark, data_dir, "txn_history"))
+    return job.results().select("transaction_id", *_NEIGHBOR_VERDICT, "alert_id")
+
+
 def _store_and_report(scored: DataFrame, settings: DetectorSettings, folder: str) -> DataFrame:
     stored = Table(scored.sparkSession, f"{folder}/scores").replace(scored).read()
     write_anomaly_report(stored, settings, f"{folder}/anomaly_report.json", RUN_TIME)

@@ -12,6 +12,7 @@ from oddspend.functions.vectors import DEFAULT_DIMENSION, EMBEDDING
 from oddspend.operators.embedding import embed_text
 from oddspend.operators.relational import collect_small, first_per_group, require_columns
 from oddspend.operators.search.points import LISTED_IDS, Points, Queries, as_points, as_queries
+from oddspend.session import concurrently
 from oddspend.sources.alert_log import AlertLog
 from oddspend.sources.scratch import fresh_folder, materialize
 from oddspend.sources.vector_index import IndexSettings, VectorIndex
@@ -65,8 +66,10 @@ def stored_points(spark: SparkSession, data_dir: str, listed: int = LISTED_IDS)
     return as_points(table(spark, data_dir, "txn_vectors"), listed=listed)
 
 
-def new_vectors(spark: SparkSession, data_dir: str) -> Queries:
-    return as_queries(table(spark, data_dir, "inbox_vectors"))
+def new_and_stored_vectors(spark: SparkSession, data_dir: str) -> tuple[Queries, Points]:
+    """The inbox's vectors as queries, and the stored ones as the points to search."""
+    new = table(spark, data_dir, "inbox_vectors")
+    return concurrently(spark, lambda: as_queries(new), lambda: stored_points(spark, data_dir))
 
 
 def save_text_index(spark: SparkSession, data_dir: str, path: str) -> str:

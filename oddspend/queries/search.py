@@ -5,7 +5,15 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from oddspend.functions.vectors import DEFAULT_DIMENSION, EMBEDDING, all_finite, all_zero, nonzero_elements, norm
+from oddspend.functions.vectors import (
+    DEFAULT_DIMENSION,
+    EMBEDDING,
+    all_finite,
+    all_zero,
+    nonzero_elements,
+    norm,
+    packed,
+)
 from oddspend.operators import embedding
 from oddspend.operators.relational import attach
 from oddspend.operators.search.distances import distance_between
@@ -17,7 +25,7 @@ from oddspend.queries.inputs import (
     COSINE_INDEX,
     cleaned_history,
     history,
-    new_vectors,
+    new_and_stored_vectors,
     output_folder,
     save_numbered_index,
     stored_points,
@@ -123,14 +131,14 @@ def knn_excluding_self(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def knn_l2(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each new vector's ten nearest stored vectors by Euclidean distance, found exactly."""
-    found = knn_join(new_vectors(spark, data_dir), stored_points(spark, data_dir), metric="squared_l2")
+    found = knn_join(*new_and_stored_vectors(spark, data_dir), metric="squared_l2")
     return found.drop("transaction_id").withColumnRenamed("distance", "squared_distance")
 
 
 def knn_ivf(spark: SparkSession, data_dir: str) -> DataFrame:
     """The same search made approximately, in only the 10 nearest of 100 learned cells."""
-    corpus = divide_into_cells(stored_points(spark, data_dir), CELLS, "squared_l2")
-    found = knn_join(new_vectors(spark, data_dir), corpus, metric="squared_l2", probes=PROBES)
+    new, stored = new_and_stored_vectors(spark, data_dir)
+    found = knn_join(new, divide_into_cells(stored, CELLS, "squared_l2"), metric="squared_l2", probes=PROBES)
     return found.drop("transaction_id").withColumnRenamed("distance", "squared_distance")
 
 
@@ -142,15 +150,16 @@ def knn_pq(spark: SparkSession, data_dir: str, output_dir: str | None = None) ->
     VectorIndex.build(stored, path, IndexSettings("pq", "squared_l2", DEFAULT_DIMENSION))
     found = VectorIndex.load(spark, path).search(new).withColumnRenamed("distance", "approx_distance")
 
-    originals = stored.select(F.col("transaction_id").alias("neighbor_id"), F.col(EMBEDDING).alias("original"))
-    pairs = attach(found.join(new, "arrival_no"), originals.dropDuplicates(["neighbor_id"]), ["neighbor_id"])
+    asked = usable_vectors(new).withColumn(EMBEDDING, packed(EMBEDDING))
+    originals = usable_vectors(stored).select("transaction_id", packed(EMBEDDING)).toDF("neighbor_id", "original")
+    pairs = attach(found, originals.dropDuplicates(["neighbor_id"]), ["neighbor_id"]).join(asked, "arrival_no")
     return pairs.select(*found.columns, distance_between(EMBEDDING, "original", "squared_l2").alias("squared_distance"))
 
 
 def ann_recall_by_probes(spark: SparkSession, data_dir: str) -> DataFrame:
     """How recall and work grow with the number of cells searched, to choose that setting."""
-    corpus = divide_into_cells(stored_points(spark, data_dir), CELLS, "squared_l2")
-    return recall_by_probes(new_vectors(spark, data_dir), corpus, PROBE_COUNTS)
+    new, stored = new_and_stored_vectors(spark, data_dir)
+    return recall_by_probes(new, divide_into_cells(stored, CELLS, "squared_l2"), PROBE_COUNTS)
 
 
 def search_one(spark: SparkSession, data_dir: str) -> DataFrame:

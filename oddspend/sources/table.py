@@ -10,12 +10,14 @@ import re
 import uuid
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field
+from functools import partial
 
 from pyspark.sql import DataFrame, Observation, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from oddspend.operators.relational import literal_table
+from oddspend.session import concurrently
 from oddspend.sources import files
 
 _PART = "table_part"
@@ -141,3 +143,8 @@ class Table:
         manifest = {"rows": written.get.get("rows", 0), "schema": df.schema.jsonValue()}
         files.write_json(self.spark, f"{folder}/{_MANIFEST}", manifest)
         return self
+
+
+def add_to_each(*additions: tuple[Table, DataFrame], batch: str = "") -> None:
+    """Add rows to several tables at the same time."""
+    concurrently(additions[0][0].spark, *(partial(table.add, rows, batch) for table, rows in additions))

@@ -40,7 +40,6 @@ from oddspend.sources.table import Table
 INDEX_TYPES = ("flat", "ivf", "pq")
 
 _CODES_PER_PIECE = 256
-_FIRST_BATCH = "build"
 
 
 @dataclass(frozen=True)
@@ -48,15 +47,16 @@ class IndexSettings:
     """What kind of index to build.
 
     Without a ``dimension`` the most frequent one is taken. A cosine index stores vectors at length 1.
-    ``cells`` applies to ``ivf``, and ``pieces``, the bytes per vector, to ``pq``. A ``numbered`` index gives
-    each entry a ``slot`` from 0 without gaps, which also serves as the id of an entry that has none.
+    ``cells`` applies to ``ivf``, where None lets their number grow with the table, and ``pieces``, the bytes
+    per vector, to ``pq``. A ``numbered`` index gives each entry a ``slot`` from 0 without gaps, which also
+    serves as the id of an entry that has none.
     """
 
     index_type: str = "flat"
     metric: str = "cosine"
     dimension: int | None = None
     id_column: str = "transaction_id"
-    cells: int = 100
+    cells: int | None = 100
     pieces: int = 8
     numbered: bool = False
     listed_ids: int = LISTED_IDS
@@ -73,32 +73,24 @@ class IndexSettings:
 class VectorIndex:
     """Make one with :meth:`build`, and open it again with :meth:`load`."""
 
-    def __init__(self, spark: SparkSession, folder: str, settings: IndexSettings):
+    def __init__(self, spark: SparkSession, path: str, build: str, settings: IndexSettings, is_trained: bool = False):
         self.spark = spark
+        self.path = path
         self.settings = settings
-        self._centres: np.ndarray | None = None
+        self.is_trained = is_trained
+        self._build, folder = build, f"{path}/{build}"
         self._saved_centres = Table(spark, f"{folder}/centres")
         self._entries = Table(spark, f"{folder}/entries")
         self._vectors = Table(spark, f"{folder}/vectors", partition_by=["cell"] * (settings.index_type == "ivf"))
         self._rejected = Table(spark, f"{folder}/rejected")
+        self._centres = None if settings.index_type == "flat" else self._load_centres()
 
     @classmethod
     def build(cls, vectors: DataFrame, path: str, settings: IndexSettings = IndexSettings()) -> VectorIndex:
         """Index a table's ``embedding``. Its other columns are kept with the entries; repeats count once."""
-        require_columns(vectors, [settings.id_column, EMBEDDING])
-        spark = vectors.sparkSession
         settings = replace(settings, dimension=settings.dimension or infer_dimension(vectors))
-        build = f"build-{uuid.uuid4().hex}"
-
-        index = cls(spark, f"{path}/{build}", settings)
-        rows, packed = index._take_in(vectors, _FIRST_BATCH)
-        if settings.index_type != "flat":
-            index._train(gather_points(rows.distinct(), packed, settings.id_column, listed=1))
-        index._store(rows, packed, _FIRST_BATCH)
-        earlier = files.find(spark, path, "manifest-*.json")
-        version = files.read_json(spark, earlier[-1])["version"] + 1 if earlier else 1
-        manifest = {"version": version, "build": build, "is_trained": True, "settings": asdict(settings)}
-        files.write_json(spark, f"{path}/manifest-{version:06d}.json", manifest)
+        index = cls(vectors.sparkSession, path, f"build-{uuid.uuid4().hex}", settings)
+        index.append(vectors, batch="build")
         return index
 
     @classmethod
@@ -107,19 +99,23 @@ class VectorIndex:
         if not manifests:
             raise FileNotFoundError(f"No vector index is saved in {path}; build it first")
         manifest = files.read_json(spark, manifests[-1])
-        index = cls(spark, f"{path}/{manifest['build']}", IndexSettings(**manifest["settings"]))
-        if index.settings.index_type != "flat":
-            index._centres = _load_centres(index._saved_centres)
-        return index
+        return cls(spark, path, manifest["build"], IndexSettings(**manifest["settings"]), manifest["is_trained"])
 
     def append(self, vectors: DataFrame, batch: str, order_by: str | None = None) -> None:
-        """Add vectors without training again, and set unusable ones aside. A repeated batch adds nothing.
+        """Add vectors and set unusable ones aside. A repeated batch adds nothing.
 
-        In a numbered index the new slots follow ``order_by``, a column of unique values, or else the ids.
+        Centres are learned from the first usable vectors and never again. In a numbered index the new slots
+        follow ``order_by``, a column of unique values, or else the ids.
         """
+        settings = self.settings
+        require_columns(vectors, [settings.id_column, EMBEDDING])
         if not self._vectors.has(batch):
-            require_columns(vectors, [self.settings.id_column, EMBEDDING])
-            self._store(*self._take_in(vectors, batch), batch, order_by)
+            rows, packed = self._take_in(vectors, batch)
+            if settings.index_type != "flat" and not self._saved_centres.exists():
+                self._train(gather_points(rows.distinct(), packed, settings.id_column, listed=1))
+            self._store(rows, packed, batch, order_by)
+        if not self.is_trained:
+            self._publish()
 
     def has_grown(self) -> bool:
         """Whether anything was appended since the index was built."""
@@ -174,13 +170,37 @@ class VectorIndex:
         )
         return usable
 
-    def _train(self, points: Points) -> None:
-        settings = self.settings
-        count, pieces = (settings.cells, 1) if settings.index_type == "ivf" else (_CODES_PER_PIECE, settings.pieces)
-        self._centres = learn_centres(points, count, settings.seed, pieces, unit=settings.metric == "cosine")
-        _save_centres(self._saved_centres, self._centres)
+    def _publish(self) -> None:
+        self.is_trained = self.settings.index_type == "flat" or self._saved_centres.exists()
+        earlier = files.find(self.spark, self.path, "manifest-*.json")
+        manifest = {
+            "version": files.read_json(self.spark, earlier[-1])["version"] + 1 if earlier else 1,
+            "build": self._build,
+            "is_trained": self.is_trained,
+            "settings": asdict(self.settings),
+        }
+        files.write_json(self.spark, f"{self.path}/manifest-{manifest['version']:06d}.json", manifest)
 
-    def _store(self, rows: DataFrame, packed: DataFrame, batch: str, order_by: str | None = None) -> None:
+    def _train(self, points: Points) -> None:
+        if not points.distinct:
+            return
+        settings, (pieces, _, width) = self.settings, self._centres.shape
+        wanted = settings.cells if settings.index_type == "ivf" else _CODES_PER_PIECE
+        self._centres = learn_centres(points, wanted, settings.seed, pieces, unit=settings.metric == "cosine")
+        piece, number = np.indices(self._centres.shape[:2]).reshape(2, -1)
+        rows = pa.table({"piece": piece, "number": number, "centre": from_matrix(self._centres.reshape(-1, width))})
+        self._saved_centres.replace(self.spark.createDataFrame(rows).coalesce(1))
+
+    def _load_centres(self) -> np.ndarray:
+        """The centres by piece. Until it is trained, an index holds nothing and has one centre at the origin."""
+        pieces = self.settings.pieces if self.settings.index_type == "pq" else 1
+        width = self.settings.dimension // pieces
+        if not self._saved_centres.exists():
+            return np.zeros((pieces, 1, width))
+        rows = self._saved_centres.read().toArrow().sort_by([("piece", "ascending"), ("number", "ascending")])
+        return to_matrix(rows["centre"]).reshape(pieces, -1, width)
+
+    def _store(self, rows: DataFrame, packed: DataFrame, batch: str, order_by: str | None) -> None:
         settings = self.settings
         if settings.index_type == "pq":
             codes = with_code(packed, self._centres, settings.metric, "code").drop(EMBEDDING)
@@ -215,16 +235,3 @@ def _at_unit_length(vectors: DataFrame) -> DataFrame:
         return pa.StructArray.from_arrays(fields, ["input_norm", EMBEDDING])
 
     return vectors.withColumn("_scaled", scale(EMBEDDING)).select(*vectors.drop(EMBEDDING).columns, "_scaled.*")
-
-
-def _save_centres(table: Table, centres: np.ndarray) -> None:
-    pieces, count, width = centres.shape
-    piece, number = np.divmod(np.arange(pieces * count), count)
-    rows = pa.table({"piece": piece, "number": number, "centre": from_matrix(centres.reshape(-1, width))})
-    table.replace(table.spark.createDataFrame(rows).coalesce(1))
-
-
-def _load_centres(table: Table) -> np.ndarray:
-    rows = table.read().toArrow().sort_by([("piece", "ascending"), ("number", "ascending")])
-    matrix = to_matrix(rows["centre"])
-    return matrix.reshape(rows["piece"][-1].as_py() + 1, -1, matrix.shape[1])

@@ -15,6 +15,7 @@ from oddspend.operators.alerts import (
 from oddspend.operators.relational import first_per_group
 from oddspend.sources import schemas
 from oddspend.sources.scratch import materialize
+from oddspend.sources.table import add_to_each
 from oddspend.streaming.job import FirstArrivalJob, StreamJob
 
 
@@ -39,12 +40,11 @@ class AlertStatusTracker(StreamJob):
 
     def process(self, rows: DataFrame, batch: str) -> None:
         judged = materialize(with_rejection_reason(rows, self.log))
-        self.rejected.add(judged.filter("reason is not null"), batch)
-        valid = judged.filter("reason is null")
+        valid, refused = judged.filter("reason is null"), judged.filter("reason is not null")
         earlier = None
         if self.summaries.exists():
             earlier = self.summaries.read().join(valid.select("alert_id").distinct(), "alert_id", "left_semi")
-        self.summaries.add(summarize_updates(valid, earlier), batch)
+        add_to_each((self.summaries, summarize_updates(valid, earlier)), (self.rejected, refused), batch=batch)
 
     def statuses(self) -> DataFrame:
         summaries = self.summaries.read().withColumn("last_note", F.col("last_note.note"))
@@ -84,6 +84,9 @@ class AlertGate(FirstArrivalJob):
             .otherwise("passed")
         )
         decided = entries.join(passes.drop("alert_day"), "entry_no", "left")
-        self.decisions.add(decided.select("entry_no", "alert_day", decision.alias("decision"), "pass_no"), batch)
-        self.outgoing.add(decided.filter("pass_no is not null").drop("is_first"), batch)
-        self.day_counts.add(passes.groupBy("alert_day").agg(F.max("pass_no").alias("passed")), batch)
+        add_to_each(
+            (self.decisions, decided.select("entry_no", "alert_day", decision.alias("decision"), "pass_no")),
+            (self.outgoing, decided.filter("pass_no is not null").drop("is_first")),
+            (self.day_counts, passes.groupBy("alert_day").agg(F.max("pass_no").alias("passed"))),
+            batch=batch,
+        )

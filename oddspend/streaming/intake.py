@@ -12,6 +12,7 @@ from oddspend.operators.validation import DEFAULT_RULES, Rule, with_failed_rules
 from oddspend.sources import schemas
 from oddspend.sources.csv_uploads import number_lines, parse_uploads, stream_lines
 from oddspend.sources.scratch import materialize
+from oddspend.sources.table import add_to_each
 from oddspend.streaming.job import FirstArrivalJob, StreamJob
 
 
@@ -30,8 +31,7 @@ class InboxValidation(FirstArrivalJob):
         checked = with_failed_rules(rows, "arrival_no", self.rules, repeats={self.identity: ~F.col("is_first")})
         checked, passes = checked.drop("is_first"), F.size("failed_rules") == 0
         typed = checked.filter(passes).drop("failed_rules").withColumn("txn_date", parse_moment("txn_date"))
-        self.accepted.add(typed, batch)
-        self.quarantine.add(checked.filter(~passes), batch)
+        add_to_each((self.accepted, typed), (self.quarantine, checked.filter(~passes)), batch=batch)
 
     def routes(self) -> DataFrame:
         """Where each row went, and which rules it failed."""
@@ -59,8 +59,8 @@ class CsvIngestion(StreamJob):
     def process(self, rows: DataFrame, batch: str) -> None:
         records, is_ok = materialize(parse_uploads(rows)), F.col("outcome") == "ok"
         refused = records.filter(~is_ok).select("file_name", F.col("outcome").alias("reason"), "record")
-        self.transactions.add(records.filter(is_ok).drop("outcome", "record"), batch)
-        self.quarantine.add(refused, batch)
+        loaded = records.filter(is_ok).drop("outcome", "record")
+        add_to_each((self.transactions, loaded), (self.quarantine, refused), batch=batch)
 
     def outcomes(self) -> DataFrame:
         """Every record that was read, with its file and outcome, and its fields if it was loaded."""

@@ -18,7 +18,9 @@ from oddspend.functions.times import hour_start, hours_between, moment, parse_mo
 from oddspend.operators.features import with_temporal_features, with_zscore_against
 from oddspend.operators.relational import attach
 from oddspend.operators.velocity import EVENT_COLUMNS, VelocityLimit, decide_admissions
+from oddspend.session import concurrently
 from oddspend.sources.scratch import materialize, scratch_scope
+from oddspend.sources.table import add_to_each
 from oddspend.streaming.job import FirstArrivalJob
 
 LATENESS = timedelta(hours=24)
@@ -53,8 +55,11 @@ class PaymentOrderJob(FirstArrivalJob):
 
     def process(self, rows: DataFrame, batch: str) -> None:
         payments = materialize(counted_payments(rows, self.lateness).filter("customer_id is not null"))
-        self.untimely.add(payments.filter("not is_timely").drop("is_timely"), batch)
-        received_up_to = payments.agg(F.max("received_at")).first()[0]
+        _, (received_up_to,) = concurrently(
+            self.spark,
+            lambda: self.untimely.add(payments.filter("not is_timely").drop("is_timely"), batch),
+            payments.agg(F.max("received_at")).first,
+        )
         if received_up_to is None:
             return
         earlier = self.waiting.read(without=batch)
@@ -66,8 +71,8 @@ class PaymentOrderJob(FirstArrivalJob):
             self._settle(self.waiting.read(without="end"), F.lit(True), "end")
 
     def _settle(self, pending: DataFrame, is_ready: Column, batch: str) -> None:
-        self.release(pending.filter(is_ready), batch)
-        self.waiting.replace(pending.filter(~is_ready), batch)
+        ready, waiting = pending.filter(is_ready), pending.filter(~is_ready)
+        concurrently(self.spark, lambda: self.release(ready, batch), lambda: self.waiting.replace(waiting, batch))
 
 
 class VelocityControl(PaymentOrderJob):
@@ -88,10 +93,13 @@ class VelocityControl(PaymentOrderJob):
         # What was admitted before fits the limit, so deciding it again restores the quota as it stood.
         in_use = self.quota_in_use.read(without=batch)
         decisions = materialize(decide_admissions(in_use.union(ready.select(*in_use.columns)), self.limit))
-        self.decided.add(decisions.join(in_use, "transaction_id", "left_anti"), batch)
         horizon = decisions.agg(F.max("txn_date")).scalar() - timedelta(seconds=self.limit.window_seconds)
         still_in_use = decisions.filter(F.col("admitted") & (F.col("txn_date") >= horizon))
-        self.quota_in_use.replace(still_in_use.select(*EVENT_COLUMNS), batch)
+        concurrently(
+            self.spark,
+            lambda: self.decided.add(decisions.join(in_use, "transaction_id", "left_anti"), batch),
+            lambda: self.quota_in_use.replace(still_in_use.select(*EVENT_COLUMNS), batch),
+        )
 
     def decisions(self) -> DataFrame:
         """Each counted transaction that has a customer, as ``admitted``, ``rejected`` or ``untimely``."""
@@ -121,8 +129,8 @@ class LiveFeatures(PaymentOrderJob):
             hours_between(previous, "txn_date").alias("time_since_prev_tx"),
             "amount_zscore",
         )
-        self.features.add(features, batch)
-        self.last_paid.add(ready.groupBy("customer_id").agg(F.max("txn_date").alias("last_paid")), batch)
+        last_paid = ready.groupBy("customer_id").agg(F.max("txn_date").alias("last_paid"))
+        add_to_each((self.features, features), (self.last_paid, last_paid), batch=batch)
 
 
 class HourlyMonitor(FirstArrivalJob):
