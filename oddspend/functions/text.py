@@ -4,12 +4,22 @@ from __future__ import annotations
 
 from collections.abc import Collection
 
+from pyspark.ml.feature import StopWordsRemover
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # Run-together English words, each of which is two words that meet after the third letter.
 CONTRACTIONS = ("cannot", "gimme", "gonna", "gotta", "lemme", "wanna")
 
+# What is left of a few English stop words once their apostrophe has split them, and Spark's list lacks.
+_FRAGMENTS = ("ain", "ma", "mightn", "needn", "o", "y")
+
+
+def english_stop_words() -> tuple[str, ...]:
+    """Spark's English stop words, in the pieces that cleaning cuts them into."""
+    listed = StopWordsRemover.loadDefaultStopWords("english")
+    return tuple(sorted({piece for word in listed for piece in word.split("'")}.union(_FRAGMENTS)))
+
 
 def words(text: Column | str, keep_digits: bool = False) -> Column:
     """The runs of a-z (and of digits, if kept) in the lower-cased text, with contractions taken apart."""

@@ -86,10 +86,10 @@ SELECT * FROM ensemble"""
 
 LOCAL_OUTLIER_FACTOR = f"""
 WITH {POINTS},
+pairs AS (SELECT a.id, b.id AS other, list_distance(a.vector, b.vector) AS distance FROM points a, points b),
 neighbors AS (
-    SELECT a.id, b.id AS other, list_distance(a.vector, b.vector) AS distance
-    FROM points a JOIN points b ON a.id <> b.id
-    QUALIFY row_number() OVER (PARTITION BY a.id ORDER BY round(distance, 9), b.id) <= 20),
+    FROM pairs WHERE id <> other
+    QUALIFY row_number() OVER (PARTITION BY id ORDER BY round(distance, 9), other) <= 20),
 reaches AS (SELECT id, max(distance) AS k_distance FROM neighbors GROUP BY id),
 densities AS (
     SELECT n.id, 1 / (avg(greatest(distance, k_distance)) + 1e-10) AS density

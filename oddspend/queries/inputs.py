@@ -9,11 +9,12 @@ from pyspark.sql import functions as F
 
 from oddspend.functions.text import clean_text
 from oddspend.functions.vectors import DEFAULT_DIMENSION, EMBEDDING
-from oddspend.operators.embedding import embed_text
+from oddspend.operators.embedding import Encoder, embed_text
 from oddspend.operators.relational import collect_small, first_per_group, require_columns
 from oddspend.operators.search.points import LISTED_IDS, Points, Queries, as_points, as_queries
 from oddspend.session import concurrently
 from oddspend.sources.alert_log import AlertLog
+from oddspend.sources.embeddings import EmbeddingStore
 from oddspend.sources.scratch import fresh_folder, materialize
 from oddspend.sources.vector_index import IndexSettings, VectorIndex
 
@@ -72,6 +73,14 @@ def new_and_stored_vectors(spark: SparkSession, data_dir: str) -> tuple[Queries,
     return concurrently(spark, lambda: as_queries(new), lambda: stored_points(spark, data_dir))
 
 
+def save_embeddings(spark: SparkSession, data_dir: str, encoder: Encoder, output_dir: str | None) -> DataFrame:
+    """Store history's rows and, beside them, the vectors of their cleaned descriptions; give the vectors."""
+    store = EmbeddingStore(spark, output_folder(spark, output_dir))
+    store.save_rows(cleaned_history(spark, data_dir))
+    store.save_vectors(embed_text(store.rows.read(), encoder=encoder))
+    return store.vectors.read()
+
+
 def save_text_index(spark: SparkSession, data_dir: str, path: str) -> str:
     """Save the index of history's hashed descriptions, which new transactions are scored against."""
     vectors = embed_text(cleaned_history(spark, data_dir, "description")).select("transaction_id", EMBEDDING)

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -23,15 +25,16 @@ from oddspend.operators.search.points import as_points, infer_dimension, usable_
 from oddspend.operators.search.recall import recall_by_probes
 from oddspend.queries.inputs import (
     COSINE_INDEX,
-    cleaned_history,
     history,
     new_and_stored_vectors,
     output_folder,
+    save_embeddings,
     save_numbered_index,
     stored_points,
     table,
 )
 from oddspend.sources.embeddings import EmbeddingStore
+from oddspend.sources.sentence_models import configured_model
 from oddspend.sources.vector_index import IndexSettings, VectorIndex
 
 CELLS = 100
@@ -39,16 +42,6 @@ PROBES = 10
 PROBE_COUNTS = (1, 2, 5, 10, 20, 100)
 
 
-def save_embeddings(
-    spark: SparkSession, data_dir: str, encoder: embedding.Encoder, output_dir: str | None = None
-) -> DataFrame:
-    """Store history's rows and, beside them, the vectors of their cleaned descriptions; give the vectors."""
-    store = EmbeddingStore(spark, output_folder(spark, output_dir))
-    store.save_rows(cleaned_history(spark, data_dir))
-    store.save_vectors(embedding.embed_text(store.rows.read(), encoder=encoder))
-    return store.vectors.read()
-
-
 def embed_descriptions(
     spark: SparkSession,
     data_dir: str,
@@ -61,6 +54,16 @@ def embed_descriptions(
     return vectors.select("transaction_id", elements).fillna({"element_no": -1, "weight": 0.0})
 
 
+def embed_with_sentence_model(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    load_model: Callable[[], embedding.SentenceModel] | None = None,
+) -> DataFrame:
+    """Each transaction's saved vector from the given model, or else from the ONNX model that the session names."""
+    return save_embeddings(spark, data_dir, embedding.ModelEncoder(load_model or configured_model(spark)), output_dir)
+
+
 def reattach_embeddings(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Transactions and vectors saved apart and loaded together, showing which of them lack a partner."""
     store = EmbeddingStore(spark, output_folder(spark, output_dir))

@@ -11,10 +11,13 @@ from dataclasses import dataclass
 from pathlib import Path
 
 import numpy as np
+from pyspark.sql import SparkSession
 
 from oddspend.functions.matrices import chunks, unit_rows
 from oddspend.operators.embedding import SentenceModel
 
+MODEL_SETTING = "spark.oddspend.sentenceModel"
+
 
 @dataclass(frozen=True)
 class OnnxModel:
@@ -91,6 +94,13 @@ class SentenceTransformerModel:
         return lambda texts: _pooled([passages(text) for text in texts], weighted)
 
 
+def configured_model(spark: SparkSession) -> OnnxModel:
+    folder = spark.conf.get(MODEL_SETTING, None)
+    if not folder:
+        raise ValueError(f"Set {MODEL_SETTING} to a folder with model.onnx and tokenizer.json")
+    return OnnxModel(folder)
+
+
 def _pooled(passages_by_text: list[list], encode: Callable[[list], np.ndarray]) -> np.ndarray:
     """One unit vector per text: the direction of the sum of its passages' vectors."""
     passages = [passage for of_text in passages_by_text for passage in of_text]

@@ -124,7 +124,7 @@ class Table:
     def _scan(self, parts: Sequence[_Part], schema: StructType) -> DataFrame:
         reader = self.spark.read.format(self.format).options(basePath=self.path, **self.options)
         with_part = StructType(list(schema.fields)).add(_PART, "string")
-        return reader.schema(with_part).load([part.folder for part in parts])
+        return reader.schema(with_part).load([files.literal(part.folder) for part in parts])
 
     def _write(self, df: DataFrame, kind: str, batch: str) -> Table:
         if not re.fullmatch(r"[\w.]*", batch, re.ASCII):

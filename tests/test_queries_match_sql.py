@@ -2,23 +2,41 @@
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
 from importlib import import_module
 
 import pytest
 
+from oddspend.queries.catalog import named_queries
 from tests.comparing import assert_same_rows, run_sql
 
-MODULES = ("alerts", "detection", "evaluation", "features", "intake", "search", "streams")
+QUERIES = named_queries()
+STATEMENTS = {
+    name: statement
+    for name, query in QUERIES.items()
+    if (statement := getattr(import_module(f"{query.__module__}_sql"), name.upper(), None))
+}
+SESSION_FOR_TABLES = {"medium_tables": "spark", "awkward_tables": "tight_spark", "empty_tables": "spark"}
 
 
-def stated_queries():
-    for module in MODULES:
-        queries, statements = (import_module(f"oddspend.queries.{module}{suffix}") for suffix in ("", "_sql"))
-        for name, query in vars(queries).items():
-            if getattr(query, "__module__", None) == queries.__name__ and hasattr(statements, name.upper()):
-                yield pytest.param(query, getattr(statements, name.upper()), id=name)
+def compare_with_sql(spark, data_dir: str, name: str) -> None:
+    assert_same_rows(QUERIES[name](spark, data_dir), run_sql(STATEMENTS[name], data_dir))
 
 
-@pytest.mark.parametrize(("query", "statement"), list(stated_queries()))
-def test_on_sample_tables(spark, medium_tables, query, statement):
-    assert_same_rows(query(spark, medium_tables), run_sql(statement, medium_tables))
+@pytest.fixture(scope="module")
+def comparisons(request):
+    """The selected comparisons, run a few at a time, since one small query leaves most cores idle."""
+    cases = [item.callspec.params for item in request.session.items if item.module is request.module]
+    fixture, pool = request.getfixturevalue, ThreadPoolExecutor(6)
+    inputs = {tables: (fixture(session), fixture(tables)) for tables, session in SESSION_FOR_TABLES.items()}
+    yield {
+        (case["tables"], case["name"]): pool.submit(compare_with_sql, *inputs[case["tables"]], case["name"])
+        for case in cases
+    }
+    pool.shutdown(cancel_futures=True)
+
+
+@pytest.mark.parametrize("name", STATEMENTS)
+@pytest.mark.parametrize("tables", SESSION_FOR_TABLES)
+def test_query_matches_its_statement(comparisons, tables, name):
+    comparisons[tables, name].result()
