@@ -24,7 +24,7 @@ SLICE_ROWS = Limit("spark.oddspend.sliceRows", 16_384)
 # A search task holds at most about this many vectors of either side.
 TILE_ROWS = Limit("spark.oddspend.tileRows", 32_768)
 # Up to this many distinct query vectors are broadcast, so that the searched table is not shuffled.
-BROADCAST_QUERIES = Limit("spark.oddspend.broadcastQueries", 4_096)
+BROADCAST_QUERIES = Limit("spark.oddspend.broadcastQueries", 16_384)
 # An exact search over more pairs than this first rules out pairs by distance bounds.
 UNPRUNED_PAIRS = Limit("spark.oddspend.unprunedPairs", 5_000_000_000)
 # A step that cannot be divided, such as a walk in time order, takes at most this many narrow rows at once.

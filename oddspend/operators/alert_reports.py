@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from oddspend.functions.numbers import finite
 from oddspend.functions.times import hours_between, month_label
 from oddspend.operators.alerts import OPEN_STATUSES, STATUSES, UNKNOWN, first_entries, summarize_updates
+from oddspend.operators.hot_keys import attach_salted
 from oddspend.operators.privacy import mask_columns
 from oddspend.operators.quantiles import exact_quantiles
 from oddspend.operators.relational import attach
@@ -47,7 +48,7 @@ def evidence_details(log: DataFrame, transactions: DataFrame) -> DataFrame:
     """For each log entry, what the transactions table knows about the neighbours in its evidence."""
     cited = log.select("entry_no", F.posexplode_outer("evidence.nearest_neighbors").alias("place", "transaction_id"))
     details = transactions.select("transaction_id", "amount", "description", "is_fraud", F.lit(True).alias("found"))
-    resolved = attach(cited, details, ["transaction_id"])
+    resolved = attach_salted(cited, details, "transaction_id")
     return resolved.groupBy("entry_no").agg(
         F.count("place").alias("neighbor_count"),
         F.count("found").alias("found_count"),

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from oddspend.functions.numbers import finite, nan_to_null
 from oddspend.functions.times import epoch_seconds, moment
 from oddspend.operators.detectors.scores import preferred_verdict
+from oddspend.operators.hot_keys import attach_salted
 from oddspend.operators.relational import attach, column_or, first_per_group
 from oddspend.sources import schemas
 
@@ -138,7 +139,7 @@ def with_rejection_reason(updates: DataFrame, log: DataFrame) -> DataFrame:
     known = log.select("alert_id").distinct().withColumn("_known", F.lit(True))
     valid_status = F.coalesce(F.col("status").isin(*STATUSES), F.lit(False))
     reason = F.when(F.isnull("_known"), "unknown_alert").when(~valid_status, "invalid_status")
-    return attach(updates, known, ["alert_id"]).withColumn("reason", reason).drop("_known")
+    return attach_salted(updates, known, "alert_id").withColumn("reason", reason).drop("_known")
 
 
 def has_note() -> Column:

@@ -70,26 +70,29 @@ def _assign(points: Points, radii: Sequence[float], min_size: int, probes: int |
     if not radii:
         raise ValueError("Give at least one radius")
     node = id_type(points)
-    schema = StructType().add("graph", "integer").add("node", node).add("other", node).add("found", "long")
+    schema = StructType().add("graph", "integer").add("node", node).add("other", node)
+    schema.add("both_core", "boolean").add("found", "long")
     summarise = partial(_summarise_tile, radii=radii, min_size=min_size)
     findings = materialize(compare_with_each_other(points, radii[-1], "cosine", summarise, schema, probes))
 
     counts = findings.filter("other is null").groupBy("graph", "node").agg(F.sum("found").alias("neighbor_count"))
     cores = counts.filter(F.col("neighbor_count") >= min_size).select("graph", "node", F.lit(True).alias("is_core"))
-    links = findings.filter(F.col("other") != F.col("node")).drop("found")
-    to_cores = attach(links, cores.select("graph", F.col("node").alias("other")), ["graph", "other"], "inner")
+    links = findings.filter(F.col("other") != F.col("node"))
+    doubtful = links.filter("not both_core")
+    to_cores = attach(doubtful, cores.select("graph", F.col("node").alias("other")), ["graph", "other"], "inner")
     to_cores = materialize(attach(to_cores, cores, ["graph", "node"]))
 
-    chained = to_cores.filter("is_core").select("graph", F.col("node").alias("source"), F.col("other").alias("target"))
-    components = connected_components(chained)
+    chained = links.filter("both_core").unionByName(to_cores.filter("is_core").drop("is_core"))
+    components = connected_components(chained.withColumnsRenamed({"node": "source", "other": "target"}))
     from_outside = to_cores.filter("is_core is null")
-    reached = attach(from_outside, components.withColumnRenamed("node", "other"), ["graph", "other"])
-    borders = reached.groupBy("graph", "node").agg(F.min(F.coalesce("component", "other")).alias("component"))
+    borders = attach(from_outside, components.withColumnRenamed("node", "other"), ["graph", "other"])
+    reached = components.union(borders.select("graph", "node", F.coalesce("component", "other")))
+    reached = reached.groupBy("graph", "node").agg(F.min("component").alias("component"))
 
     graphs = F.explode(F.lit(list(range(len(radii))))).alias("graph")
     nodes = points.vectors.select(VECTOR_KEY, "weight", F.col("ids")[0].alias("node"), graphs)
     described = nodes.join(counts, ["graph", "node"], "left").fillna(0, ["neighbor_count"])
-    described = described.join(components.unionByName(borders), ["graph", "node"], "left")
+    described = described.join(reached, ["graph", "node"], "left")
     is_core = F.col("neighbor_count") >= min_size
     kind = F.when(is_core, "core").when(F.col("component").isNotNull(), "border").otherwise("noise")
     root = F.coalesce("component", F.when(is_core, F.col("node")))
@@ -139,6 +142,7 @@ class _TileGraph:
             "graph": np.full(len(nodes), number),
             "node": names.take(nodes),
             "other": pa.concat_arrays([others, pa.nulls(len(counted), names.type)]),
+            "both_core": np.arange(len(nodes)) >= 2 * len(lefts),
             "found": np.concatenate([np.zeros(len(others)), self.counts[counted]]),
         }
         return pa.table(columns)

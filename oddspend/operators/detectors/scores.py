@@ -13,9 +13,9 @@ from pyspark.sql import functions as F
 from oddspend.functions.matrices import to_matrix, weighted_sums
 from oddspend.functions.vectors import EMBEDDING, packed
 from oddspend.operators.detectors.dbscan import MIN_CLUSTER_SIZE, NOISE, RADIUS, cluster_vectors
-from oddspend.operators.relational import attach
-from oddspend.operators.search.distances import PLACES, distance_between
-from oddspend.operators.search.joins import HITS, nearest, only_vectors
+from oddspend.operators.hot_keys import attach_salted
+from oddspend.operators.search.distances import distance_between
+from oddspend.operators.search.joins import HITS, nearest, only_vectors, similarity_of
 from oddspend.operators.search.points import VECTOR_KEY, Points, Queries
 from oddspend.session import concurrently
 from oddspend.sources.scratch import materialize
@@ -83,7 +83,7 @@ def neighbor_scores(queries: Queries, corpus: Points, settings: DetectorSettings
 def score_distances(df: DataFrame, distances: Column, settings: DetectorSettings = DetectorSettings()) -> DataFrame:
     """Add the mean, score and flag that follow from each row's array of neighbour distances."""
     if settings.measure == "similarity":
-        distances = F.transform(distances, lambda distance: F.round(1 - distance, PLACES))
+        distances = F.transform(distances, similarity_of)
     verdict = {
         "anomaly_score": _capped_share("avg_distance", settings.anomaly_threshold),
         "is_anomalous": F.col("avg_distance") > settings.anomaly_threshold,
@@ -143,7 +143,7 @@ def _cluster_verdicts(points: Points, settings: DetectorSettings) -> DataFrame:
 
     is_noise, distance = F.col("cluster_no") == NOISE, distance_between(EMBEDDING, "centroid", "cosine")
     sizes = labelled.groupBy("cluster_no").agg(F.sum("weight").alias("cluster_size"))
-    measured = attach(labelled, sizes.join(_centroids(labelled), "cluster_no"), ["cluster_no"]).select(
+    measured = attach_salted(labelled, sizes.join(_centroids(labelled), "cluster_no"), "cluster_no").select(
         VECTOR_KEY,
         "cluster_no",
         "cluster_size",

@@ -18,7 +18,8 @@ from pyspark.sql import functions as F
 from oddspend.functions.matrices import chunks, from_matrix, sparse_vectors
 from oddspend.functions.numbers import INFINITY, finite
 from oddspend.functions.vectors import DEFAULT_DIMENSION, EMBEDDING, SPARSE_VECTOR, all_zero, fingerprint, has_gap
-from oddspend.operators.relational import attach, require_columns, side_by_side
+from oddspend.operators.hot_keys import attach_salted
+from oddspend.operators.relational import require_columns, side_by_side
 from oddspend.sources.scratch import materialize
 
 Encoder = Callable[[DataFrame, str], DataFrame]
@@ -70,8 +71,8 @@ class ModelEncoder:
 
         rows = df.withColumn("_text", F.coalesce(text_column, F.lit("")))
         # Inference is slow for its few bytes of input, so it is spread over all cores whatever its size.
-        texts = rows.select("_text").distinct().repartition(df.sparkSession.sparkContext.defaultParallelism, "_text")
-        return attach(rows, materialize(texts.withColumn(EMBEDDING, encode("_text"))), ["_text"]).drop("_text")
+        texts = rows.select("_text").distinct().repartition(df.sparkSession.sparkContext.defaultParallelism)
+        return attach_salted(rows, materialize(texts.withColumn(EMBEDDING, encode("_text"))), "_text").drop("_text")
 
 
 def embed_text(

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from oddspend.functions.numbers import finite
 from oddspend.functions.times import calendar_fields, hours_between
-from oddspend.operators.groups import Groups
+from oddspend.operators.hot_keys import Groups
 from oddspend.operators.quantiles import equal_count_cuts
 from oddspend.operators.relational import attach, require_columns
 

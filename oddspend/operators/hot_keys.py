@@ -1,7 +1,6 @@
-"""Features within groups, such as customers, of which a few may be far larger than the rest.
+"""Windows and joins for tables in which a few *hot* keys own far more rows than one task should take.
 
-Ordinary groups are shuffled once, and all their features are windows over that one partitioning. A hot group
-never meets in one task: its lags run over slices, and its aggregates are combined and then joined back.
+Hot keys are found from a sample. They decide only how the work is divided, never its result.
 """
 
 from __future__ import annotations
@@ -9,20 +8,25 @@ from __future__ import annotations
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, replace
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from oddspend import limits
 from oddspend.operators.ordering import with_lags
-from oddspend.operators.relational import attach
+from oddspend.operators.relational import attach, salt
 from oddspend.sources.scratch import materialize
 
 _SAMPLES_PER_HOT_VALUE = 64
+_SALTS_PER_TASK = 8
 
 
 @dataclass(frozen=True)
 class Groups:
-    """A table divided by :meth:`split` into the rows of ``ordinary`` groups and, if any, those of ``hot`` ones."""
+    """A table divided by :meth:`split` into the rows of ``ordinary`` groups and, if any, those of ``hot`` ones.
+
+    Ordinary groups are shuffled once, and all their features are windows over that one partitioning. A hot
+    group never meets in one task: its lags run over slices, and its aggregates are combined and joined back.
+    """
 
     key: str
     ordinary: DataFrame
@@ -39,8 +43,7 @@ class Groups:
         values = hot_values(df, key)
         if not values:
             return cls(key, gathered(df))
-        named = [value for value in values if value is not None]
-        is_hot = F.when(F.isnull(key), None in values).otherwise(F.col(key).isin(named))
+        is_hot = _is_among(key, values)
         hot = materialize(df.filter(is_hot).dropDuplicates([id_column]))
         return cls(key, gathered(df.filter(~is_hot)), hot, hot)
 
@@ -68,15 +71,38 @@ class Groups:
         return self.ordinary if self.hot is None else self.ordinary.unionByName(self.hot)
 
 
-def hot_values(df: DataFrame, column: str) -> list:
-    """The values whose rows, judged by a sample, exceed a slice and half of what one task is due.
+def attach_salted(rows: DataFrame, lookup: DataFrame, key: str, hot: Sequence | None = None, **options) -> DataFrame:
+    """Like ``attach``, but the rows of a ``hot`` key are dealt over all tasks, which each get its lookup row.
 
-    There are at most twice as many of those as shuffle partitions.
+    Adaptive execution splits a key only if it is large before the join. This also helps if its rows grow in it.
     """
+    hot = hot_values(rows, key) if hot is None else hot
+    if not hot:
+        return attach(rows, lookup, [key], **options)
+    salts = F.when(_is_among(key, hot), _SALTS_PER_TASK * limits.shuffle_partitions(rows.sparkSession)).otherwise(1)
+    copied = lookup.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
+    return attach(rows.withColumn("_salt", salt(rows, salts)), copied, [key, "_salt"], **options).drop("_salt")
+
+
+def hot_values(df: DataFrame, column: str) -> list:
+    """The values, null included, that have more rows than :func:`hot_threshold`, judged by a sample."""
     spark = df.sparkSession
-    slice_rows, most = limits.SLICE_ROWS.of(spark), 2 * limits.shuffle_partitions(spark)
-    fraction = min(1.0, _SAMPLES_PER_HOT_VALUE / slice_rows)
+    fraction = min(1.0, _SAMPLES_PER_HOT_VALUE / limits.SLICE_ROWS.of(spark))
     counts = df.select(column).sample(fraction, seed=0).rollup(column)
-    counts = counts.agg(F.grouping(column).alias("is_total"), F.count("*").alias("rows"))
-    top = counts.orderBy(F.desc("is_total"), F.desc("rows")).limit(most + 1).collect()
-    return [group[column] for group in top[1:] if group.rows > max(slice_rows * fraction, top[0].rows / most)]
+    counts = counts.agg(F.grouping(column).alias("is_total"), (F.count("*") / fraction).alias("rows"))
+    top = counts.orderBy(F.desc("is_total"), F.desc("rows")).limit(_most_hot_values(spark) + 1).collect()
+    return [group[column] for group in top[1:] if group.rows > hot_threshold(spark, top[0].rows)]
+
+
+def hot_threshold(spark: SparkSession, total_rows: float) -> float:
+    """A slice, or half of what one task is due if that is more; so at most two keys per task can exceed it."""
+    return max(limits.SLICE_ROWS.of(spark), total_rows / _most_hot_values(spark))
+
+
+def _most_hot_values(spark: SparkSession) -> int:
+    return 2 * limits.shuffle_partitions(spark)
+
+
+def _is_among(column: str, values: Sequence) -> Column:
+    named = [value for value in values if value is not None]
+    return F.when(F.isnull(column), None in values).otherwise(F.col(column).isin(named))

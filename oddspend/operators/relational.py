@@ -64,6 +64,12 @@ def attach(
     return rows.withColumn("_join_key", key).join(keyed_lookup, "_join_key", how).drop("_join_key")
 
 
+def salt(df: DataFrame, count: Column | int) -> Column:
+    """A number below ``count`` that follows from the row's content, so that a retried task draws the same."""
+    hashable = [name for name, kind in df.dtypes if "map<" not in kind]
+    return F.pmod(F.xxhash64(*hashable), F.lit(count)).cast("int")
+
+
 def first_per_group(
     df: DataFrame, keys: Sequence[str], order: Sequence[Column | str], count: int = 1, place: str | None = None
 ) -> DataFrame:
@@ -78,8 +84,7 @@ def first_per_group(
         return rows.withColumn("_place", number).filter(F.col("_place") <= count)
 
     if count > _UNSALTED_LIMIT:
-        hashable = [name for name, kind in df.dtypes if "map<" not in kind]
-        df = keep_first(df, *keys, F.pmod(F.xxhash64(*hashable), F.lit(_SALTS))).drop("_place")
+        df = keep_first(df, *keys, salt(df, _SALTS)).drop("_place")
     first = keep_first(df, *keys)
     return first.withColumnRenamed("_place", place) if place else first.drop("_place")
 

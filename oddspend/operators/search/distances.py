@@ -121,21 +121,36 @@ def distance_between(left: Column | str, right: Column | str, metric: str) -> Co
     check_metric(metric)
 
     @F.arrow_udf("double")
-    def distance(left_vectors: pa.Array, right_vectors: pa.Array) -> pa.Array:
-        lefts, rights = stored_matrix(left_vectors), stored_matrix(right_vectors)
-        if metric == "cosine":
-            return pa.array(_from_cosines(_dots(lefts, rights) / divisors(lefts) / divisors(rights)))
-        squared = _squared_distances(lefts, rights)
-        return pa.array(np.sqrt(squared) if metric == "l2" else squared)
+    def distance(lefts: pa.Array, rights: pa.Array) -> pa.Array:
+        return pa.array(_row_by_row(stored_matrix(lefts), stored_matrix(rights), metric))
 
     return distance(left, right)
 
 
+def distance_to(column: Column | str, vector: Sequence[float], metric: str) -> Column:
+    """The distance between such a column and one vector."""
+    check_metric(metric)
+
+    @F.arrow_udf("double")
+    def distance(vectors: pa.Array) -> pa.Array:
+        matrix = stored_matrix(vectors)
+        return pa.array(_row_by_row(matrix, np.broadcast_to(vector, matrix.shape), metric))
+
+    return distance(column)
+
+
 def check_metric(metric: str) -> None:
     if metric not in METRICS:
         raise ValueError(f"Unknown metric {metric!r}; choose from {', '.join(METRICS)}")
 
 
+def _row_by_row(left: np.ndarray, right: np.ndarray, metric: str) -> np.ndarray:
+    if metric == "cosine":
+        return _from_cosines(_dots(left, right) / divisors(left) / divisors(right))
+    squared = _squared_distances(left, right)
+    return np.sqrt(squared) if metric == "l2" else squared
+
+
 def _dots(left: np.ndarray, right: np.ndarray) -> np.ndarray:
     return np.einsum("ij,ij->i", left, right, dtype=np.float64)
 

@@ -19,9 +19,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StructType
 
 from oddspend.functions.matrices import from_matrix, to_lists
-from oddspend.functions.numbers import INFINITY, constant_array
-from oddspend.functions.vectors import EMBEDDING, cosine_similarity
-from oddspend.operators.search.distances import PLACES, TileDistances, check_metric
+from oddspend.functions.numbers import INFINITY
+from oddspend.functions.vectors import EMBEDDING
+from oddspend.operators.search.distances import PLACES, TileDistances, check_metric, distance_to
 from oddspend.operators.search.kmeans import decode
 from oddspend.operators.search.points import VECTOR_KEY, Points, Queries, usable_vectors
 from oddspend.operators.search.routing import BOTH_WAYS, compare, compare_with_each_other, is_large_and_sparse
@@ -49,8 +49,8 @@ def nearest(
     # Nearly every sparse vector has k neighbours with a positive cosine, and those are cheap to find.
     close = _nearest(queries, corpus, k, metric, reach=1 - 10.0**-PLACES)
     settled = materialize(close.filter(F.get(HITS, k - 1)["rounded"] < 1))
-    others = queries.vectors.join(settled, settled.drop(HITS).columns, "left_anti")
-    return settled.union(_nearest(Queries(others, *materialize_counted(others)), corpus, k, metric))
+    others, count = materialize_counted(queries.vectors.join(settled, settled.drop(HITS).columns, "left_anti"))
+    return settled.union(_nearest(replace(queries, vectors=others, distinct=count), corpus, k, metric))
 
 
 def with_neighbors(
@@ -101,7 +101,8 @@ def nearest_earlier(points: Points, reaches: DataFrame, k: int, metric: str = "c
     firsts = points.vectors.withColumn("_id", F.explode("ids"))
     singles = firsts.withColumns({"ids": F.array("_id"), "weight": F.lit(1)}).drop("_id")
     corpus = replace(points, vectors=singles, distinct=singles.count())
-    found = _nearest(Queries(rows, rows, points.count), corpus, k, metric, reach=F.coalesce("reach", F.lit(INFINITY)))
+    queries = replace(points, vectors=rows, distinct=points.count)
+    found = _nearest(queries, corpus, k, metric, reach=F.coalesce("reach", F.lit(INFINITY)))
     return found.select(F.col("before").alias(points.id_column), HITS)
 
 
@@ -144,19 +145,20 @@ def radius_join(points: Points, radius: float, metric: str = "cosine") -> DataFr
 
 def most_similar(df: DataFrame, vector: Sequence[float], k: int = 10, id_column: str = "transaction_id") -> DataFrame:
     """The ``k`` ids whose dense embedding has the highest cosine ``similarity`` to one vector, in one scan."""
-    similarity = F.round(cosine_similarity(F.col(EMBEDDING), constant_array(vector, "double")), PLACES)
+    similarity = similarity_of(distance_to(EMBEDDING, vector, "cosine"))
     scored = usable_vectors(df, len(vector)).select(id_column, similarity.alias("similarity")).distinct()
     best = scored.orderBy(F.desc("similarity"), id_column).limit(k).toArrow()
     ranks = np.arange(1, len(best) + 1, dtype=np.int32)
     return df.sparkSession.createDataFrame(best.add_column(0, "neighbor_rank", [ranks]))
 
 
-def similarity_of(cosine_distance: str) -> Column:
-    return F.round(1 - F.col(cosine_distance), PLACES)
+def similarity_of(cosine_distance: Column) -> Column:
+    """Both have 9 places, so scaling rounds away the error of subtraction, far faster than ``round`` would."""
+    return F.rint((1 - cosine_distance) * 10**PLACES) / 10**PLACES
 
 
 def only_vectors(queries: Queries) -> Queries:
-    return Queries(queries.members, queries.vectors.select(VECTOR_KEY, EMBEDDING), queries.distinct)
+    return replace(queries, vectors=queries.vectors.select(VECTOR_KEY, EMBEDDING))
 
 
 def first_ids(side: pa.Table) -> pa.Array:

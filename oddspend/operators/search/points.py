@@ -12,13 +12,14 @@ from dataclasses import dataclass, replace
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from oddspend.functions.matrices import PACKED_VECTOR, pack
 from oddspend.functions.vectors import DEFAULT_DIMENSION, EMBEDDING, vector_fault, vector_size
-from oddspend.operators.relational import attach, first_per_group, most_frequent, require_columns
-from oddspend.sources.scratch import materialize, materialize_counted, materialize_summed
+from oddspend.operators.hot_keys import attach_salted, hot_threshold, hot_values
+from oddspend.operators.relational import first_per_group, most_frequent, require_columns
+from oddspend.sources.scratch import materialize_counted, materialize_summed
 
 VECTOR_KEY = "vector_key"
 LISTED_IDS = 32
@@ -29,24 +30,29 @@ _REMEMBERED_KEYS = 500_000
 
 @dataclass(frozen=True)
 class Queries:
-    """Rows to find neighbours for.
+    """``count`` rows to find neighbours for.
 
     ``members`` holds the rows with a ``vector_key`` in place of their embedding, and ``vectors`` holds each
-    of the ``distinct`` embeddings once, under its key.
+    of the at most ``distinct`` embeddings once, under its key.
     """
 
     members: DataFrame
     vectors: DataFrame
     distinct: int
+    count: int
 
     def spread(self, per_vector: DataFrame) -> DataFrame:
         """Every row, with the columns that ``per_vector`` has for its ``vector_key``."""
-        return attach(self.members, per_vector, [VECTOR_KEY]).drop(VECTOR_KEY)
+        return attach_salted(self.members, per_vector, VECTOR_KEY, self._hot_keys()).drop(VECTOR_KEY)
+
+    def _hot_keys(self) -> list[bytes]:
+        is_small = self.count <= hot_threshold(self.members.sparkSession, self.count)
+        return [] if is_small else hot_values(self.members, VECTOR_KEY)
 
 
 @dataclass(frozen=True)
 class Points(Queries):
-    """``count`` rows with unique ids, which can also be found as neighbours.
+    """Rows with unique ids, which can also be found as neighbours.
 
     Each distinct vector has its number of rows (``weight``) and the ``listed`` smallest of their ``ids``,
     which are all that a search for that many neighbours can return. Points divided into cells have
@@ -54,7 +60,6 @@ class Points(Queries):
     """
 
     id_column: str
-    count: int
     listed: int
     centres: np.ndarray | None = None
     codebook: np.ndarray | None = None
@@ -63,15 +68,24 @@ class Points(Queries):
         """These points with that many ids listed per vector."""
         if count <= self.listed:
             return replace(self, vectors=self.vectors.withColumn("ids", F.slice("ids", 1, count)), listed=count)
-        vectors = distinct_vectors(self.vectors.drop("weight", "ids"), self.members, self.id_column, count)
-        vectors, distinct = materialize_counted(vectors)
+        vectors = self.vectors.drop("weight", "ids").dropDuplicates([VECTOR_KEY])
+        vectors, distinct = materialize_counted(with_owners(vectors, self.members, self.id_column, count))
         return replace(self, vectors=vectors, distinct=distinct, listed=count)
 
+    def _hot_keys(self) -> list[bytes]:
+        threshold = hot_threshold(self.members.sparkSession, self.count)
+        if self.count - self.distinct < threshold:
+            return []
+        return [row[0] for row in self.vectors.filter(F.col("weight") > threshold).select(VECTOR_KEY).collect()]
+
 
 def as_queries(df: DataFrame, dimension: int = DEFAULT_DIMENSION) -> Queries:
-    """The rows of ``df`` whose embedding is ``dimension`` finite numbers."""
-    members, vectors = split_off_vectors(df, dimension)
-    return Queries(members, *materialize_counted(vectors.dropDuplicates([VECTOR_KEY])))
+    """The rows of ``df`` whose embedding is ``dimension`` finite numbers. ``df`` is read only once."""
+    usable = usable_vectors(df, dimension).withColumn("_keyed", _key_and_pack(EMBEDDING))
+    keyed = usable.select(*df.drop(EMBEDDING).columns, "_keyed.*")
+    keyed, (kept, count) = materialize_summed(keyed, F.isnotnull(EMBEDDING).cast("int"), F.lit(1))
+    vectors = keyed.select(VECTOR_KEY, EMBEDDING).dropna().dropDuplicates([VECTOR_KEY])
+    return Queries(keyed.drop(EMBEDDING), vectors, kept, count)
 
 
 def as_points(
@@ -79,15 +93,15 @@ def as_points(
 ) -> Points:
     """The rows of ``df`` whose embedding is ``dimension`` finite numbers. Repeated rows count once."""
     require_columns(df, [id_column, EMBEDDING])
-    rows, vectors = split_off_vectors(df.select(id_column, EMBEDDING), dimension)
-    return gather_points(rows.distinct(), vectors, id_column, listed)
+    return gather_points(as_queries(df.select(id_column, EMBEDDING), dimension), id_column, listed)
 
 
-def gather_points(members: DataFrame, vectors: DataFrame, id_column: str, listed: int) -> Points:
-    """Points from the two tables of :func:`split_off_vectors`, once the rows are free of repeats."""
-    gathered = distinct_vectors(vectors, members, id_column, listed)
-    stored, (distinct, count) = materialize_summed(gathered, F.lit(1), F.col("weight"))
-    return Points(members, stored, distinct, id_column, count, listed)
+def gather_points(rows: Queries, id_column: str, listed: int) -> Points:
+    """The rows without their repeats, and each vector with the ids of those that have it."""
+    members = rows.members.distinct()
+    gathered = with_owners(rows.vectors, members, id_column, listed)
+    vectors, (distinct, count) = materialize_summed(gathered, F.lit(1), F.col("weight"))
+    return Points(members, vectors, distinct, count, id_column, listed)
 
 
 def usable_vectors(df: DataFrame, dimension: int = DEFAULT_DIMENSION) -> DataFrame:
@@ -95,11 +109,28 @@ def usable_vectors(df: DataFrame, dimension: int = DEFAULT_DIMENSION) -> DataFra
     return df.filter(vector_fault(df, dimension).isNull())
 
 
-def split_off_vectors(df: DataFrame, dimension: int) -> tuple[DataFrame, DataFrame]:
-    """The usable rows with a ``vector_key`` in place of their embedding, and the packed vectors by key.
+def with_owners(vectors: DataFrame, members: DataFrame, id_column: str, listed: int) -> DataFrame:
+    """Add each distinct vector's ``weight`` and smallest ``ids``. Each task reduces copies before the shuffle."""
+    weight, by_key = F.count("*").alias("weight"), members.groupBy(VECTOR_KEY)
+    if listed == 1:
+        owners = by_key.agg(weight, F.array(F.min(id_column)).alias("ids"))
+    else:
+        smallest = first_per_group(members.select(VECTOR_KEY, id_column), [VECTOR_KEY], [id_column], listed)
+        ids = smallest.groupBy(VECTOR_KEY).agg(F.sort_array(F.collect_list(id_column)).alias("ids"))
+        owners = by_key.agg(weight).hint("merge").join(ids, VECTOR_KEY)
+    # All sides are already partitioned by the key, so merging them needs no further exchange.
+    return vectors.hint("merge").join(owners, VECTOR_KEY)
 
-    ``df`` is read once. A task leaves out vectors that it has just seen, so a key occurs a few times at most.
-    """
+
+def infer_dimension(df: DataFrame) -> int:
+    """The most frequent size among the non-empty embeddings, the smallest on ties."""
+    require_columns(df, [EMBEDDING])
+    sizes = df.select(vector_size(df).alias("size")).filter("size > 0")
+    return most_frequent(sizes, "size").collect()[0][0] or DEFAULT_DIMENSION
+
+
+def _key_and_pack(vector: str) -> Column:
+    """The vector's key and its packed form. The latter is null if the task has just passed on an equal one."""
 
     @F.arrow_udf(f"{VECTOR_KEY} binary, {EMBEDDING} {PACKED_VECTOR}")
     def key_and_pack(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
@@ -115,27 +146,4 @@ def split_off_vectors(df: DataFrame, dimension: int) -> tuple[DataFrame, DataFra
             firsts = vectors.take(pa.array(np.arange(len(keys)), mask=np.array(is_repeat)))
             yield pa.StructArray.from_arrays([pa.array(keys, pa.binary()), firsts], [VECTOR_KEY, EMBEDDING])
 
-    others = df.drop(EMBEDDING).columns
-    keyed = usable_vectors(df, dimension).withColumn("_keyed", key_and_pack.asNondeterministic()(EMBEDDING))
-    keyed = materialize(keyed.select(*others, "_keyed.*"))
-    return keyed.drop(EMBEDDING), keyed.select(VECTOR_KEY, EMBEDDING).dropna()
-
-
-def distinct_vectors(keyed: DataFrame, members: DataFrame, id_column: str, listed: int) -> DataFrame:
-    """One row of ``keyed`` per key, with its weight and ids. Each task reduces copies before the shuffle."""
-    weight, by_key = F.count("*").alias("weight"), members.groupBy(VECTOR_KEY)
-    if listed == 1:
-        owners = by_key.agg(weight, F.array(F.min(id_column)).alias("ids"))
-    else:
-        smallest = first_per_group(members.select(VECTOR_KEY, id_column), [VECTOR_KEY], [id_column], listed)
-        ids = smallest.groupBy(VECTOR_KEY).agg(F.sort_array(F.collect_list(id_column)).alias("ids"))
-        owners = by_key.agg(weight).hint("merge").join(ids, VECTOR_KEY)
-    # All sides are already partitioned by the key, so merging them needs no further exchange.
-    return keyed.dropDuplicates([VECTOR_KEY]).hint("merge").join(owners, VECTOR_KEY)
-
-
-def infer_dimension(df: DataFrame) -> int:
-    """The most frequent size among the non-empty embeddings, the smallest on ties."""
-    require_columns(df, [EMBEDDING])
-    sizes = df.select(vector_size(df).alias("size")).filter("size > 0")
-    return most_frequent(sizes, "size").collect()[0][0] or DEFAULT_DIMENSION
+    return key_and_pack.asNondeterministic()(vector)

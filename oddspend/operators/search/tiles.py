@@ -28,6 +28,8 @@ TileFunction = Callable[[pa.Table, pa.Table], pa.Table]
 _TILE = "_tile"
 _MIN_PAIRS_PER_TASK = 1_000_000
 _MAX_TASKS = 200_000
+# A copy of a query costs this much more than one of a corpus vector, since its results must be merged.
+_QUERY_COST = 4
 
 
 @dataclass(frozen=True)
@@ -56,9 +58,7 @@ def compare_in_tiles(routes: Routes, compare: TileFunction, schema: StructType)
     fair_share = max(pairs.sum() / spark.sparkContext.defaultParallelism, _MIN_PAIRS_PER_TASK)
     pairs_per_task = min(tile_rows**2, fair_share)
 
-    parts = np.ceil(routes.corpus_counts / tile_rows) * (pairs > 0)
-    needed_shards = np.maximum(routes.query_counts / tile_rows, pairs / np.maximum(parts, 1) / pairs_per_task)
-    shards = np.ceil(np.round(needed_shards, 9)).clip(1) * (pairs > 0)
+    shards, parts = _grids(routes, pairs / pairs_per_task, tile_rows)
     tile_counts = parts * shards
     if tile_counts.sum() >= 2**31:
         raise ValueError("This search needs too many tiles; probe cells, or raise spark.oddspend.tileRows")
@@ -110,3 +110,15 @@ def compare_by_scan(
     if 2 * partitions <= useful_tasks:
         corpus = corpus.repartition(useful_tasks)
     return TileResults(corpus.mapInArrow(compare_batches, schema), corpus_size // tile_rows + partitions + 1)
+
+
+def _grids(routes: Routes, tasks: np.ndarray, tile_rows: int) -> tuple[np.ndarray, np.ndarray]:
+    """Per block, into how many shards its queries are cut and into how many parts its corpus, to fill its tasks.
+
+    Each side is copied once per strip of the other, so the larger side is cut more often.
+    """
+    balanced = np.sqrt(tasks * routes.corpus_counts / np.maximum(_QUERY_COST * routes.query_counts, 1))
+    parts = 2 ** np.floor(np.log2(np.minimum(balanced, tasks).clip(1)))
+    parts = np.maximum(parts, np.ceil(routes.corpus_counts / tile_rows))
+    shards = np.maximum(np.ceil(routes.query_counts / tile_rows), np.round(tasks / parts))
+    return shards * (tasks > 0), parts * (tasks > 0)

@@ -13,7 +13,8 @@ from pyspark.sql.types import DateType, FractionalType, NumericType, StringType,
 
 from oddspend.functions.numbers import INFINITY, nan_to_null
 from oddspend.functions.times import DEFAULT_FORMAT, is_moment
-from oddspend.operators.relational import attach, first_per_group, literal_table, require_columns
+from oddspend.operators.hot_keys import attach_salted, hot_values
+from oddspend.operators.relational import first_per_group, literal_table, require_columns
 from oddspend.sources.scratch import materialize
 
 log = logging.getLogger(__name__)
@@ -150,7 +151,8 @@ def _failure_conditions(
             key, first = f"_value_{place}", f"_first_{place}"
             occurrences = df.groupBy(value.alias(key)).agg(F.min(row_id).alias(first), F.count("*").alias("times"))
             repeated = occurrences.filter("times > 1").drop("times")
-            checked = attach(checked.withColumn(key, value), repeated, [key], nulls_match=True)
+            hot = hot_values(df.select(value.alias(key)), key)
+            checked = attach_salted(checked.withColumn(key, value), repeated, key, hot, nulls_match=True)
             conditions[place] = F.col(row_id) > F.col(first)
     return checked, conditions
 

@@ -183,4 +183,4 @@ def radius_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _with_similarity(pairs: DataFrame) -> DataFrame:
-    return pairs.withColumn("similarity", similarity_of("distance")).drop("distance")
+    return pairs.withColumn("similarity", similarity_of(F.col("distance"))).drop("distance")

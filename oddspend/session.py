@@ -16,6 +16,7 @@ SESSION_SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "2",
     # Streams remember every id that they have seen, which is too much for executors' heaps.
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
@@ -44,6 +45,15 @@ def build_session(master: str | None = None, settings: Mapping[str, str] | None
     return builder.config(map=dict(settings or {})).getOrCreate()
 
 
+def session_with(spark: SparkSession, settings: Mapping[str, object]) -> SparkSession:
+    """A session like ``spark`` but for some settings, which leaves ``spark`` as it is."""
+    session = spark.newSession()
+    inherited = spark.conf.getAll.items() - session.conf.getAll.items()
+    for name, value in [*inherited, *settings.items()]:
+        session.conf.set(name, str(value))
+    return session
+
+
 def is_local(master: str) -> bool:
     return master == "local" or master.startswith("local[")
 

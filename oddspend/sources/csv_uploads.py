@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from oddspend.functions.times import parse_moment
 from oddspend.operators.ordering import with_running_totals
 from oddspend.operators.relational import attach
+from oddspend.session import session_with
 from oddspend.sources import files
 from oddspend.sources.scratch import materialize, materialize_counted
 
@@ -50,7 +51,9 @@ def land_uploads(uploads: DataFrame, landing: str) -> None:
 
 def stream_lines(spark: SparkSession, landing: str) -> DataFrame:
     """The lines of the files that appear in a folder, with the file and the part of it that they are from."""
-    lines = spark.readStream.options(lineSep="\n", recursiveFileLookup=True).text(landing)
+    # By default Spark starts one task per file just to list them, which takes longer than reading small ones.
+    listing = {"spark.sql.sources.parallelPartitionDiscovery.parallelism": 2 * spark.sparkContext.defaultParallelism}
+    lines = session_with(spark, listing).readStream.options(lineSep="\n", recursiveFileLookup=True).text(landing)
     return lines.select("value", "_metadata.file_path", "_metadata.file_block_start")
 
 

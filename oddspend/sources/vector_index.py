@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from oddspend.functions.matrices import PACKED_VECTOR, from_matrix, pack_like, squared_norms, to_matrix, unit_rows
 from oddspend.functions.vectors import EMBEDDING, unpacked, vector_fault
 from oddspend.operators.ordering import with_position
-from oddspend.operators.relational import attach, require_columns
+from oddspend.operators.relational import require_columns
 from oddspend.operators.search.distances import check_metric
 from oddspend.operators.search.joins import knn_join
 from oddspend.operators.search.kmeans import learn_centres, with_cell, with_code
@@ -25,12 +25,12 @@ from oddspend.operators.search.points import (
     LISTED_IDS,
     VECTOR_KEY,
     Points,
+    Queries,
     as_points,
     as_queries,
-    distinct_vectors,
     gather_points,
     infer_dimension,
-    split_off_vectors,
+    with_owners,
 )
 from oddspend.session import concurrently
 from oddspend.sources import files
@@ -110,10 +110,10 @@ class VectorIndex:
         settings = self.settings
         require_columns(vectors, [settings.id_column, EMBEDDING])
         if not self._vectors.has(batch):
-            rows, packed = self._take_in(vectors, batch)
+            rows = self._take_in(vectors, batch)
             if settings.index_type != "flat" and not self._saved_centres.exists():
-                self._train(gather_points(rows.distinct(), packed, settings.id_column, listed=1))
-            self._store(rows, packed, batch, order_by)
+                self._train(gather_points(rows, settings.id_column, listed=1))
+            self._store(rows, batch, order_by)
         if not self.is_trained:
             self._publish()
 
@@ -151,22 +151,23 @@ class VectorIndex:
 
     def entries(self, *vector_columns: Column | str) -> DataFrame:
         """The entries, with the given columns or expressions of their stored vectors."""
-        vectors = self._vectors.read()
+        points = self.points()
+        vectors = points.vectors
         if self.settings.index_type != "pq":
             vectors = vectors.withColumn(EMBEDDING, unpacked(EMBEDDING))
         described = vectors.select(VECTOR_KEY, *vector_columns).dropDuplicates([VECTOR_KEY])
-        return attach(self._entries.read(), described, [VECTOR_KEY]).drop(VECTOR_KEY)
+        return points.spread(described)
 
     def rejected(self) -> DataFrame:
         """The rows that were not indexed, with their ``reason``."""
         return self._rejected.read()
 
-    def _take_in(self, vectors: DataFrame, batch: str) -> tuple[DataFrame, DataFrame]:
-        """Set the unusable rows aside, and give the others apart from their vectors."""
+    def _take_in(self, vectors: DataFrame, batch: str) -> Queries:
+        """Set the unusable rows aside, and give the others."""
         dimension = self.settings.dimension
         faulty = vectors.withColumn("reason", vector_fault(vectors, dimension)).filter("reason is not null")
         usable, _ = concurrently(
-            self.spark, lambda: split_off_vectors(vectors, dimension), lambda: self._rejected.add(faulty, batch)
+            self.spark, lambda: as_queries(vectors, dimension), lambda: self._rejected.add(faulty, batch)
         )
         return usable
 
@@ -200,13 +201,15 @@ class VectorIndex:
         rows = self._saved_centres.read().toArrow().sort_by([("piece", "ascending"), ("number", "ascending")])
         return to_matrix(rows["centre"]).reshape(pieces, -1, width)
 
-    def _store(self, rows: DataFrame, packed: DataFrame, batch: str, order_by: str | None) -> None:
-        settings = self.settings
-        if settings.index_type == "pq":
-            codes = with_code(packed, self._centres, settings.metric, "code").drop(EMBEDDING)
-            rows = attach(rows, codes.dropDuplicates([VECTOR_KEY]), [VECTOR_KEY])
-            rows = rows.drop(VECTOR_KEY).withColumnRenamed("code", VECTOR_KEY)
-        entries = rows.distinct()
+    def _store(self, rows: Queries, batch: str, order_by: str | None) -> None:
+        settings, entries, vectors = self.settings, rows.members, rows.vectors
+        is_compressed = settings.index_type == "pq"
+        if is_compressed:
+            codes = materialize(with_code(vectors, self._centres, settings.metric, "code").drop(EMBEDDING))
+            entries = rows.spread(codes).withColumnRenamed("code", VECTOR_KEY)
+            vectors = codes.select(F.col("code").alias(VECTOR_KEY)).distinct()
+
+        entries = entries.distinct()
         if settings.numbered:
             entries = with_position(entries, [], [order_by or settings.id_column], "slot")
             slot = F.col("slot") - 1 + self._entries.count()
@@ -214,9 +217,7 @@ class VectorIndex:
             entries = entries.withColumns({"slot": slot, settings.id_column: named})
         entries = self._entries.add(entries, batch).read_batch(batch)
 
-        is_compressed = settings.index_type == "pq"
-        keyed = entries.select(VECTOR_KEY) if is_compressed else packed
-        stored = distinct_vectors(keyed, entries, settings.id_column, settings.listed_ids)
+        stored = with_owners(vectors, entries, settings.id_column, settings.listed_ids)
         if settings.metric == "cosine" and not is_compressed:
             stored = _at_unit_length(stored)
         if settings.index_type == "ivf":

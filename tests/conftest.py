@@ -5,9 +5,9 @@ import os
 import pytest
 from pyspark.sql import SparkSession
 
-from oddspend.session import build_session
+from oddspend.session import build_session, session_with
 from tests.awkward_tables import awkward_rows, write_tables
-from tests.sessions import TIGHT_LIMITS, session_with
+from tests.sessions import TIGHT_LIMITS
 
 
 @pytest.fixture(scope="session")

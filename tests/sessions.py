@@ -1,10 +1,4 @@
-"""Sessions with settings of their own, which share the tests' Spark context."""
-
-from __future__ import annotations
-
-from collections.abc import Mapping
-
-from pyspark.sql import SparkSession
+"""Settings under which a few hundred rows take the paths that billions would."""
 
 from oddspend import limits
 
@@ -18,10 +12,3 @@ TIGHT_LIMITS = {
     "spark.sql.execution.arrow.maxRecordsPerBatch": 50,
     "spark.sql.session.timeZone": "America/New_York",
 }
-
-
-def session_with(spark: SparkSession, settings: Mapping[str, object]) -> SparkSession:
-    session = spark.newSession()
-    for name, value in settings.items():
-        session.conf.set(name, str(value))
-    return session

@@ -11,13 +11,14 @@ from datetime import datetime
 import pandas as pd
 
 from oddspend.queries.intake import ingest_csv_files
+from oddspend.session import session_with
 from oddspend.sources.csv_tables import export_with_sample, read_transactions, write_csv
 from oddspend.sources.csv_uploads import REQUIRED_FIELDS, land_uploads
 from oddspend.streaming.intake import CsvIngestion
 from tests.awkward_tables import write_tables
 from tests.building import payments, table_of
 from tests.comparing import assert_same_rows
-from tests.sessions import TIGHT_LIMITS, session_with
+from tests.sessions import TIGHT_LIMITS
 
 HEADER = "transaction_id,customer_id,merchant_id,date,amount,description,category,is_fraud"
 GOOD = "T1,C,M,2025-1-3 9:5:0,-1.50,tea,Dining,True"

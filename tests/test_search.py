@@ -13,10 +13,11 @@ from oddspend.operators.search.distances import METRICS, TileDistances
 from oddspend.operators.search.joins import knn_join, most_similar, radius_join, with_neighbors
 from oddspend.operators.search.kmeans import divide_into_cells, learn_centres
 from oddspend.operators.search.points import as_points, as_queries, infer_dimension
+from oddspend.session import session_with
 from tests import brute_force
 from tests.building import clumpy_vectors, points_of, table_of, vector_table, word_vectors
 from tests.comparing import by_key
-from tests.sessions import TIGHT_LIMITS, session_with
+from tests.sessions import TIGHT_LIMITS
 
 ROUTES = {
     "one tile": {},

@@ -9,12 +9,12 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from oddspend import limits
-from oddspend.operators.groups import Groups, hot_values
+from oddspend.operators.hot_keys import Groups, attach_salted, hot_values
 from oddspend.operators.ordering import consecutive_batches, with_lags, with_position, with_running_totals
 from oddspend.operators.quantiles import exact_quantiles
 from oddspend.operators.relational import attach, collect_small, first_per_group
+from oddspend.session import session_with
 from tests.comparing import assert_same_rows, by_key
-from tests.sessions import session_with
 
 ROWS = 30_000
 
@@ -98,6 +98,15 @@ def test_a_join_to_an_aggregate_splits_the_hot_key(skewed):
     assert largest_task_share(joined) < 0.2
 
 
+def test_a_salted_join_spreads_the_hot_key_without_adaptive_execution(skewed):
+    session = session_with(skewed.sparkSession, {"spark.sql.adaptive.enabled": False})
+    rows = session.createDataFrame(skewed.toArrow())
+    sizes = rows.groupBy("key").count()
+    joined = attach_salted(rows, sizes, "key")
+    assert_same_rows(joined, rows.join(sizes, "key", "left").select(joined.columns))
+    assert largest_task_share(joined) < 0.2 < largest_task_share(attach(rows, sizes, ["key"]))
+
+
 @pytest.mark.parametrize("count", [1, 200])
 def test_first_rows_per_group(skewed, count):
     expected = skewed.withColumn("place", F.row_number().over(in_order())).filter(F.col("place") <= count)
