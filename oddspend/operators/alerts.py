@@ -12,7 +12,7 @@ from oddspend.functions.numbers import finite, nan_to_null
 from oddspend.functions.times import epoch_seconds, moment
 from oddspend.operators.detectors.scores import preferred_verdict
 from oddspend.operators.hot_keys import attach_salted
-from oddspend.operators.relational import attach, column_or, first_per_group
+from oddspend.operators.relational import attach, column_or, first_per_group, matching
 from oddspend.sources import schemas
 
 # The statuses that an alert can have; the first two mean that it is still open.
@@ -136,7 +136,7 @@ def prioritize_alerts(
 
 def with_rejection_reason(updates: DataFrame, log: DataFrame) -> DataFrame:
     """Add ``reason``: why an update cannot be applied to the log, or null if it can."""
-    known = log.select("alert_id").distinct().withColumn("_known", F.lit(True))
+    known = matching(log.select("alert_id"), updates, ["alert_id"]).distinct().withColumn("_known", F.lit(True))
     valid_status = F.coalesce(F.col("status").isin(*STATUSES), F.lit(False))
     reason = F.when(F.isnull("_known"), "unknown_alert").when(~valid_status, "invalid_status")
     return attach_salted(updates, known, "alert_id").withColumn("reason", reason).drop("_known")

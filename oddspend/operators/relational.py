@@ -64,6 +64,20 @@ def attach(
     return rows.withColumn("_join_key", key).join(keyed_lookup, "_join_key", how).drop("_join_key")
 
 
+def matching(stored: DataFrame, batch: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The stored rows whose key occurs in a batch.
+
+    Spark broadcasts the keys of a batch that it measures as small, so a large stored table is then only
+    scanned. An outer or anti join of the batch to that table would shuffle all of it.
+    """
+    return stored.join(batch.select(*keys).distinct(), list(keys), "left_semi")
+
+
+def not_yet_in(stored: DataFrame, batch: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The rows of a batch, whose keys are unique, that have no stored row with their key."""
+    return batch.join(matching(stored.select(*keys), batch, keys), list(keys), "left_anti")
+
+
 def salt(df: DataFrame, count: Column | int) -> Column:
     """A number below ``count`` that follows from the row's content, so that a retried task draws the same."""
     hashable = [name for name, kind in df.dtypes if "map<" not in kind]

@@ -19,7 +19,7 @@ from oddspend.functions.matrices import PACKED_VECTOR, pack
 from oddspend.functions.vectors import DEFAULT_DIMENSION, EMBEDDING, vector_fault, vector_size
 from oddspend.operators.hot_keys import attach_salted, hot_threshold, hot_values
 from oddspend.operators.relational import first_per_group, most_frequent, require_columns
-from oddspend.sources.scratch import materialize_counted, materialize_summed
+from oddspend.sources.scratch import materialize, materialize_summed
 
 VECTOR_KEY = "vector_key"
 LISTED_IDS = 32
@@ -68,9 +68,10 @@ class Points(Queries):
         """These points with that many ids listed per vector."""
         if count <= self.listed:
             return replace(self, vectors=self.vectors.withColumn("ids", F.slice("ids", 1, count)), listed=count)
-        vectors = self.vectors.drop("weight", "ids").dropDuplicates([VECTOR_KEY])
-        vectors, distinct = materialize_counted(with_owners(vectors, self.members, self.id_column, count))
-        return replace(self, vectors=vectors, distinct=distinct, listed=count)
+        cut_short = self.vectors.filter(F.col("weight") > self.listed).drop("weight", "ids")
+        relisted = materialize(with_owners(cut_short.dropDuplicates([VECTOR_KEY]), self.members, self.id_column, count))
+        vectors = self.vectors.join(relisted, VECTOR_KEY, "left_anti").unionByName(relisted)
+        return replace(self, vectors=vectors, listed=count)
 
     def _hot_keys(self) -> list[bytes]:
         threshold = hot_threshold(self.members.sparkSession, self.count)

@@ -46,7 +46,8 @@ BOTH_WAYS = "both_ways"
 _HOME = "_home"
 _MIN_BLOCK_ROWS = 512
 _ROWS_AT_ONCE = 256
-_WORTHWHILE_SHARE = 0.75
+# Routing by bounds takes about this many times as long to set up as routing by shared elements.
+_BOUNDS_OVERHEAD = 40
 
 
 def compare(
@@ -64,21 +65,19 @@ def compare(
     A pair matters if it is at most ``reach`` apart and, given ``k``, among the query's ``k`` nearest. With
     ``probes`` the search is approximate: a query meets only the points of that many nearest cells.
     """
-    spark, stored = corpus.vectors.sparkSession, corpus.vectors.select(_tile_columns(corpus))
+    spark = corpus.vectors.sparkSession
     few_queries = 0 < queries.distinct <= limits.BROADCAST_QUERIES.of(spark)
     if probes is not None and corpus.distinct:
         routes = _by_cells(queries.vectors, corpus, metric, probes)
     elif few_queries and corpus.distinct > limits.TILE_ROWS.of(spark):
+        stored = corpus.vectors.select(_tile_columns(corpus))
         return compare_by_scan(queries.vectors, stored, corpus.distinct, function, schema)
-    elif shared := _by_shared_elements(queries, corpus, metric, reach):
-        routes = shared
-    elif queries.distinct * corpus.distinct <= limits.UNPRUNED_PAIRS.of(spark) or corpus.codebook is not None:
-        sides = (side.withColumn(BLOCK, F.lit(0)) for side in (queries.vectors, stored))
-        routes = Routes(*sides, np.array([queries.distinct]), np.array([corpus.distinct]))
     else:
-        rings = divide_into_rings(corpus, metric, k)
-        routed, query_counts = _routed(queries.vectors, rings.blocks_in_reach(F.lit(reach)), len(rings.block_sizes))
-        routes = Routes(routed, rings.vectors.select(*stored.columns, BLOCK), query_counts, rings.block_sizes)
+        routes = (
+            _by_shared_elements(queries, corpus, metric, reach)
+            or _by_bounds(queries, corpus, metric, k, reach)
+            or _all_pairs(queries, corpus)
+        )
     return compare_in_tiles(routes, function, schema)
 
 
@@ -90,33 +89,22 @@ def compare_with_each_other(
     Both sides bring their weight and smallest id. Of two blocks only one visits the other, which halves the
     work; ``both_ways`` marks the left rows whose pairs will therefore not come again with the sides swapped.
     """
-    spark, points, columns = points.vectors.sparkSession, points.listing(1), _tile_columns(points)
-    one_way = replace(points, vectors=points.vectors.select(*columns, F.lit(False).alias(BOTH_WAYS)))
+    points = points.listing(1)
+    one_way = replace(points, vectors=points.vectors.select(*_tile_columns(points), F.lit(False).alias(BOTH_WAYS)))
     if probes is not None and points.distinct:
-        return compare_in_tiles(_by_cells(one_way.vectors, points, metric, probes), function, schema).rows
-    if shared := _by_shared_elements(one_way, points, metric, radius):
-        return compare_in_tiles(shared, function, schema).rows
-
-    if points.distinct**2 // 2 < limits.UNPRUNED_PAIRS.of(spark) or not points.distinct:
-        busy_cores = min(spark.sparkContext.defaultParallelism, points.distinct // _MIN_BLOCK_ROWS)
-        count = max(math.ceil(points.distinct / limits.TILE_ROWS.of(spark)), busy_cores, 1)
-        in_blocks = points.vectors.select(*columns, F.pmod(F.hash(VECTOR_KEY), F.lit(count)).alias(BLOCK))
-        visits = F.filter(F.sequence(F.lit(0), F.lit(count - 1)), _is_own_visit)
-        routed = in_blocks.withColumnRenamed(BLOCK, _HOME).withColumn(BLOCK, F.explode(visits))
-        block_sizes = np.full(count, points.distinct / count)
-        query_counts = block_sizes * (count + 1) / 2
+        routes = _by_cells(one_way.vectors, points, metric, probes)
     else:
-        rings = divide_into_rings(points, metric)
-        in_blocks, block_sizes = rings.vectors.select(*columns, BLOCK), rings.block_sizes
-        visits = F.filter(rings.blocks_in_reach(F.lit(float(radius))), _is_own_visit)
-        routed, query_counts = _routed(in_blocks.withColumnRenamed(BLOCK, _HOME), visits, len(block_sizes))
-    routed = routed.withColumn(BOTH_WAYS, F.col(BLOCK) != F.col(_HOME)).drop(_HOME)
-    return compare_in_tiles(Routes(routed, in_blocks, query_counts, block_sizes), function, schema).rows
+        routes = (
+            _by_shared_elements(one_way, points, metric, radius)
+            or _mutually_by_bounds(points, metric, radius)
+            or _all_unordered_pairs(points)
+        )
+    return compare_in_tiles(routes, function, schema).rows
 
 
 def is_large_and_sparse(queries: Queries, corpus: Points, metric: str) -> bool:
-    """Whether this is a cosine search that is worth routing by shared elements, which is cheaper than by bounds."""
-    few_pairs = limits.UNPRUNED_PAIRS.of(corpus.vectors.sparkSession) / 10
+    """Whether this is a cosine search that is worth routing by shared elements."""
+    few_pairs = limits.UNPRUNED_PAIRS.of(corpus.vectors.sparkSession) / _BOUNDS_OVERHEAD
     if metric != "cosine" or corpus.codebook is not None or queries.distinct * corpus.distinct <= few_pairs:
         return False
     return corpus.vectors.select(F.col(EMBEDDING)["layout"]).first()[0] == SPARSE_LAYOUT
@@ -165,7 +153,7 @@ def _by_cells(queries: DataFrame, corpus: Points, metric: str, probes: Column |
 
 
 def _by_shared_elements(queries: Queries, corpus: Points, metric: str, reach: Column | float) -> Routes | None:
-    """One block per element, since vectors at a cosine distance below 1 share one; None if that saves little."""
+    """One block per element, since vectors at a cosine distance below 1 share one."""
     if isinstance(reach, Column) or reach >= 1 or not is_large_and_sparse(queries, corpus, metric):
         return None
 
@@ -180,9 +168,57 @@ def _by_shared_elements(queries: Queries, corpus: Points, metric: str, reach: Co
         routed.sparkSession, lambda: _rows_per_block(routed), lambda: _rows_per_block(in_blocks)
     )
     used = slice(min(len(query_counts), len(corpus_counts)))
-    if query_counts[used] @ corpus_counts[used] > queries.distinct * corpus.distinct * _WORTHWHILE_SHARE:
+    in_blocks = in_blocks.withColumn(SHARED_ELEMENT, F.col(BLOCK))
+    routes = Routes(routed, in_blocks, query_counts[used], corpus_counts[used])
+    return _if_worthwhile(routes, queries.distinct * corpus.distinct)
+
+
+def _by_bounds(queries: Queries, corpus: Points, metric: str, k: int | None, reach: Column | float) -> Routes | None:
+    pairs = queries.distinct * corpus.distinct
+    if pairs <= limits.UNPRUNED_PAIRS.of(corpus.vectors.sparkSession) or corpus.codebook is not None:
         return None
-    return Routes(routed, in_blocks.withColumn(SHARED_ELEMENT, F.col(BLOCK)), query_counts[used], corpus_counts[used])
+    rings = divide_into_rings(corpus, metric, k)
+    routed, query_counts = _routed(queries.vectors, rings.blocks_in_reach(F.lit(reach)), len(rings.block_sizes))
+    in_blocks = rings.vectors.select(*_tile_columns(corpus), BLOCK)
+    return _if_worthwhile(Routes(routed, in_blocks, query_counts, rings.block_sizes), pairs)
+
+
+def _mutually_by_bounds(points: Points, metric: str, radius: float) -> Routes | None:
+    pairs = points.distinct**2 / 2
+    if pairs <= limits.UNPRUNED_PAIRS.of(points.vectors.sparkSession):
+        return None
+    rings = divide_into_rings(points, metric)
+    in_blocks = rings.vectors.select(*_tile_columns(points), BLOCK)
+    visits = F.filter(rings.blocks_in_reach(F.lit(float(radius))), _is_own_visit)
+    routed, query_counts = _routed(in_blocks.withColumnRenamed(BLOCK, _HOME), visits, len(rings.block_sizes))
+    return _if_worthwhile(Routes(_with_both_ways(routed), in_blocks, query_counts, rings.block_sizes), pairs)
+
+
+def _all_pairs(queries: Queries, corpus: Points) -> Routes:
+    sides = (queries.vectors, corpus.vectors.select(_tile_columns(corpus)))
+    in_one_block = (side.withColumn(BLOCK, F.lit(0)) for side in sides)
+    return Routes(*in_one_block, np.array([queries.distinct]), np.array([corpus.distinct]))
+
+
+def _all_unordered_pairs(points: Points) -> Routes:
+    spark = points.vectors.sparkSession
+    # Pairs within a block come twice, so even a table that fits one tile is cut into a few blocks.
+    a_few = min(points.distinct // _MIN_BLOCK_ROWS, 8)
+    count = max(math.ceil(points.distinct / limits.TILE_ROWS.of(spark)), a_few, 1)
+    in_blocks = points.vectors.select(*_tile_columns(points), F.pmod(F.hash(VECTOR_KEY), F.lit(count)).alias(BLOCK))
+    visits = F.filter(F.sequence(F.lit(0), F.lit(count - 1)), _is_own_visit)
+    routed = in_blocks.withColumnRenamed(BLOCK, _HOME).withColumn(BLOCK, F.explode(visits))
+    block_sizes = np.full(count, points.distinct / count)
+    return Routes(_with_both_ways(routed), in_blocks, block_sizes * (count + 1) / 2, block_sizes)
+
+
+def _with_both_ways(routed: DataFrame) -> DataFrame:
+    return routed.withColumn(BOTH_WAYS, F.col(BLOCK) != F.col(_HOME)).drop(_HOME)
+
+
+def _if_worthwhile(routes: Routes, all_pairs: float) -> Routes | None:
+    share = limits.PRUNED_PERCENT.of(routes.corpus.sparkSession) / 100
+    return routes if routes.query_counts @ routes.corpus_counts <= all_pairs * share else None
 
 
 def _routed(queries: DataFrame, blocks: Column, block_count: int) -> tuple[DataFrame, np.ndarray]:

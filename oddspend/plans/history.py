@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from oddspend.functions.numbers import nan_to_null
 from oddspend.functions.times import parse_moment
-from oddspend.operators.relational import first_per_group
+from oddspend.operators.relational import first_per_group, matching
 from oddspend.operators.validation import DEFAULT_RULES, Rule, with_failed_rules
 from oddspend.sources.table import Table, add_to_each
 
@@ -40,7 +40,7 @@ class TransactionHistory:
         good, bad = checked.filter(F.size("failed_rules") == 0), checked.filter(F.size("failed_rules") > 0)
         good = good.withColumns({"txn_date": parse_moment("txn_date"), "amount": nan_to_null("amount")})
         latest = first_per_group(good, ["transaction_id"], [F.desc("arrival_no")])
-        stored = self.transactions.read()
+        stored = matching(self.transactions.read(), inbox, ["transaction_id"])
         versions = stored.select("transaction_id", F.struct("change", "arrival_no").alias("old"))
         newer = latest.join(versions, "transaction_id", "left").filter("coalesce(arrival_no > old.arrival_no, true)")
         change = F.when(F.col("old.change") != "inserted", "updated").otherwise("inserted")

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from oddspend.functions.numbers import finite
-from oddspend.operators.relational import first_per_group
+from oddspend.operators.relational import first_per_group, matching, not_yet_in
 from oddspend.session import concurrently
 from oddspend.sources.scratch import materialize, scratch_scope
 from oddspend.sources.table import Table, add_to_each
@@ -46,12 +46,13 @@ class CustomerProfiles:
         with scratch_scope(self.spark):
             first = first_per_group(arrivals.filter("transaction_id is not null"), ["transaction_id"], ["arrival_no"])
             first = first.select("transaction_id", *_PAIR, "amount")
-            counted = materialize(first.join(self._ids.read(without=batch), "transaction_id", "left_anti"))
-            new_pairs = _pairs(counted).join(self._pairs.read(without=batch), _PAIR, "left_anti")
+            known_ids = matching(self._ids.read(without=batch), arrivals, ["transaction_id"])
+            counted = materialize(first.join(known_ids, "transaction_id", "left_anti"))
+            new_pairs = not_yet_in(self._pairs.read(without=batch), _pairs(counted), _PAIR)
             add_to_each((self._ids, counted.select("transaction_id")), (self._pairs, new_pairs), batch=batch)
             # The profiles go last, because they mark the batch as done.
             added = _summaries(counted, self._pairs.read_batch(batch), are_new=True)
-            self._profiles.add(_combined(added, self._profiles.read()), batch)
+            self._profiles.add(_combined(added, matching(self._profiles.read(), counted, ["customer_id"])), batch)
         return self
 
     def read(self) -> DataFrame:

@@ -36,6 +36,8 @@ from oddspend.sources.model_registry import ModelRegistry
 from oddspend.sources.table import Table
 from oddspend.sources.vector_index import IndexSettings, VectorIndex
 
+# A cluster stays connected if most of its links are found, so clustering needs fewer probes than scoring.
+_CLUSTER_PROBES = 4
 _NEIGHBOR_VERDICT = ("avg_distance", "anomaly_score", "is_anomalous")
 _ALL_VERDICTS = (*_NEIGHBOR_VERDICT, *scores.VERDICTS["clustering"], *scores.VERDICTS["combined"])
 _RUN_SUMMARY = """
@@ -121,7 +123,7 @@ def dbscan_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
 def dbscan_approx(spark: SparkSession, data_dir: str) -> DataFrame:
     """Density clusters from each vector's nearest cells only, for tables too large for exact clustering."""
     points = divide_into_cells(stored_points(spark, data_dir, listed=1))
-    clusters = dbscan.dbscan(points, probes=DetectorSettings().probes_for(points))
+    clusters = dbscan.dbscan(points, probes=_CLUSTER_PROBES)
     return clusters.select("transaction_id", "cluster_no", (F.col("cluster_no") == dbscan.NOISE).alias("is_noise"))
 
 

@@ -17,7 +17,7 @@ from oddspend.functions.vectors import (
     packed,
 )
 from oddspend.operators import embedding
-from oddspend.operators.relational import attach
+from oddspend.operators.relational import attach, matching
 from oddspend.operators.search.distances import distance_between
 from oddspend.operators.search.joins import knn_join, most_similar, radius_join, similarity_of
 from oddspend.operators.search.kmeans import divide_into_cells
@@ -26,6 +26,7 @@ from oddspend.operators.search.recall import recall_by_probes
 from oddspend.queries.inputs import (
     COSINE_INDEX,
     history,
+    history_rows,
     new_and_stored_vectors,
     output_folder,
     save_embeddings,
@@ -171,9 +172,8 @@ def search_one(spark: SparkSession, data_dir: str) -> DataFrame:
     query = candidates.orderBy("arrival_no").first()
     vector, count = (query[EMBEDDING], 10) if query else ([], 0)
     found = most_similar(table(spark, data_dir, "txn_vectors"), vector, count)
-    details = table(spark, data_dir, "txn_history").select("transaction_id", "customer_id", "description", "is_fraud")
-    # The few ids are sent to the history, which is then neither shuffled nor freed of copies as a whole.
-    details = details.join(F.broadcast(found), "transaction_id", "left_semi").distinct()
+    booked = history_rows(spark, data_dir, "customer_id", "description", "is_fraud")
+    details = matching(booked, found, ["transaction_id"]).distinct()
     return found.join(details, "transaction_id", "left").select(*found.columns, *details.columns[1:])
 
 

@@ -12,7 +12,7 @@ from oddspend.operators.alerts import (
     summarize_updates,
     with_rejection_reason,
 )
-from oddspend.operators.relational import first_per_group
+from oddspend.operators.relational import first_per_group, matching
 from oddspend.sources import schemas
 from oddspend.sources.scratch import materialize
 from oddspend.sources.table import add_to_each
@@ -41,9 +41,7 @@ class AlertStatusTracker(StreamJob):
     def process(self, rows: DataFrame, batch: str) -> None:
         judged = materialize(with_rejection_reason(rows, self.log))
         valid, refused = judged.filter("reason is null"), judged.filter("reason is not null")
-        earlier = None
-        if self.summaries.exists():
-            earlier = self.summaries.read().join(valid.select("alert_id").distinct(), "alert_id", "left_semi")
+        earlier = matching(self.summaries.read(), valid, ["alert_id"]) if self.summaries.exists() else None
         add_to_each((self.summaries, summarize_updates(valid, earlier)), (self.rejected, refused), batch=batch)
 
     def statuses(self) -> DataFrame:

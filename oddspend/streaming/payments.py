@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from oddspend.functions.numbers import finite
 from oddspend.functions.times import hour_start, hours_between, moment, parse_moment
 from oddspend.operators.features import with_temporal_features, with_zscore_against
-from oddspend.operators.relational import attach
+from oddspend.operators.relational import attach, matching
 from oddspend.operators.velocity import EVENT_COLUMNS, VelocityLimit, decide_admissions
 from oddspend.session import concurrently
 from oddspend.sources.scratch import materialize, scratch_scope
@@ -121,9 +121,10 @@ class LiveFeatures(PaymentOrderJob):
         self.last_paid = self.table("last_paid", keys=["customer_id"], schema=_LAST_PAID)
 
     def release(self, ready: DataFrame, batch: str) -> None:
-        lagged = attach(with_temporal_features(ready), self.last_paid.read(without=batch), ["customer_id"])
+        paid_before = matching(self.last_paid.read(without=batch), ready, ["customer_id"])
+        lagged = attach(with_temporal_features(ready), paid_before, ["customer_id"])
         previous = F.coalesce("prev_tx_time", "last_paid")
-        features = with_zscore_against(lagged, self.profiles).select(
+        features = with_zscore_against(lagged, matching(self.profiles, ready, ["customer_id"])).select(
             *EVENT_COLUMNS,
             previous.alias("prev_tx_time"),
             hours_between(previous, "txn_date").alias("time_since_prev_tx"),

@@ -7,6 +7,7 @@ TIGHT_LIMITS = {
     limits.TILE_ROWS.setting: 40,
     limits.BROADCAST_QUERIES.setting: 0,
     limits.UNPRUNED_PAIRS.setting: 0,
+    limits.PRUNED_PERCENT.setting: 100_000,
     limits.TASK_ROWS.setting: 60,
     "spark.sql.autoBroadcastJoinThreshold": -1,
     "spark.sql.execution.arrow.maxRecordsPerBatch": 50,
