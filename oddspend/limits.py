@@ -26,7 +26,7 @@ TILE_ROWS = Limit("spark.oddspend.tileRows", 32_768)
 # Up to this many distinct query vectors are broadcast, so that the searched table is not shuffled.
 BROADCAST_QUERIES = Limit("spark.oddspend.broadcastQueries", 16_384)
 # An exact search over more pairs than this first rules out pairs by distance bounds.
-UNPRUNED_PAIRS = Limit("spark.oddspend.unprunedPairs", 20_000_000_000)
+UNPRUNED_PAIRS = Limit("spark.oddspend.unprunedPairs", 40_000_000_000)
 # Ruling out pairs copies more rows, so it is given up if it leaves more than this percentage of them.
 PRUNED_PERCENT = Limit("spark.oddspend.prunedPercent", 60)
 # A step that cannot be divided, such as a walk in time order, takes at most this many narrow rows at once.

@@ -7,7 +7,7 @@ work was divided.
 from __future__ import annotations
 
 import math
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import replace
 from functools import partial
 
@@ -48,9 +48,17 @@ def nearest(
 
     # Nearly every sparse vector has k neighbours with a positive cosine, and those are cheap to find.
     close = _nearest(queries, corpus, k, metric, reach=1 - 10.0**-PLACES)
-    settled = materialize(close.filter(F.get(HITS, k - 1)["rounded"] < 1))
+    is_settled = F.get(HITS, k - 1)["rounded"] < 1
+    return settle_or_retry(queries, close, is_settled, lambda others: _nearest(others, corpus, k, metric))
+
+
+def settle_or_retry(
+    queries: Queries, found: DataFrame, is_settled: Column, retry: Callable[[Queries], DataFrame]
+) -> DataFrame:
+    """The hits of a cheap search where they are good enough, and those of ``retry`` for all other queries."""
+    settled = materialize(found.filter(is_settled))
     others, count = materialize_counted(queries.vectors.join(settled, settled.drop(HITS).columns, "left_anti"))
-    return settled.union(_nearest(replace(queries, vectors=others, distinct=count), corpus, k, metric))
+    return settled.union(retry(replace(queries, vectors=others, distinct=count)))
 
 
 def with_neighbors(

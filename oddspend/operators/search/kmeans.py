@@ -24,6 +24,7 @@ from oddspend.sources.scratch import materialize
 # Centres are broadcast, so their number is bounded.
 _MAX_CENTRES = 16_384
 
+_SAMPLES_PER_CENTRE = 32
 _SAMPLE_RANGE = (256, 65_536)
 _SEEDING_STEPS = 32
 _MAX_PASSES = 20
@@ -41,7 +42,7 @@ def learn_centres(
     mean squared distance by under 1%.
     """
     count = min(_MAX_CENTRES, math.isqrt(points.distinct) + 1) if count is None else count
-    centres = seed_centres(points, count, seed, pieces, unit, samples_per_centre=32)
+    centres = seed_centres(points, count, seed, pieces, unit)
     for _ in range(_MAX_PASSES):
         centres, gain = _lloyd_pass(points.vectors, centres, unit)
         if gain < _SETTLED_GAIN:
@@ -49,16 +50,14 @@ def learn_centres(
     return centres
 
 
-def seed_centres(
-    points: Points, count: int, seed: int, pieces: int, unit: bool, samples_per_centre: int
-) -> np.ndarray:
+def seed_centres(points: Points, count: int, seed: int, pieces: int, unit: bool) -> np.ndarray:
     """Centres fitted to a bounded sample of the distinct vectors, one task per piece."""
     if not points.distinct:
         raise ValueError("There are no usable vectors to learn centres from")
     if not 1 <= count <= _MAX_CENTRES:
         raise ValueError(f"The number of centres must be from 1 to {_MAX_CENTRES}")
     count = min(count, points.distinct)
-    sample_size = int(np.clip(count * samples_per_centre, *_SAMPLE_RANGE))
+    sample_size = int(np.clip(count * _SAMPLES_PER_CENTRE, *_SAMPLE_RANGE))
 
     def fit(sample: pa.Table) -> pa.Table:
         sample = sample.sort_by(VECTOR_KEY)
@@ -67,13 +66,18 @@ def seed_centres(
         centres = fit_centres(matrix, sample["weight"].to_numpy(), count, np.random.default_rng([seed, piece]))
         return pa.table({"number": piece * count + np.arange(count), "centre": from_matrix(centres)})
 
-    sample = points.vectors.filter(uniform(seed, "centres", VECTOR_KEY) < sample_size / points.distinct)
-    by_piece = sample.select(VECTOR_KEY, EMBEDDING, "weight", F.explode(F.lit(list(range(pieces)))).alias("piece"))
+    by_piece = sample_vectors(points, sample_size, seed).withColumn("piece", F.explode(F.lit(list(range(pieces)))))
     fitted = by_piece.repartitionById(pieces, "piece").groupBy("piece")
     centres = fitted.applyInArrow(fit, "number long, centre array<double>").toArrow().sort_by("number")
     return _stable(to_matrix(centres["centre"]).reshape(pieces, count, -1))
 
 
+def sample_vectors(points: Points, size: int, seed: int) -> DataFrame:
+    """About ``size`` of the distinct vectors, with their keys and weights."""
+    is_drawn = uniform(seed, "centres", VECTOR_KEY) < size / points.distinct
+    return points.vectors.filter(is_drawn).select(VECTOR_KEY, EMBEDDING, "weight")
+
+
 def divide_into_cells(points: Points, cells: int | None = None, metric: str = "cosine", seed: int = 42) -> Points:
     """The points with learned centres and each vector's cell, ready for a search that probes cells."""
     if not points.distinct:

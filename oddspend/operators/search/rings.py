@@ -7,6 +7,7 @@ number of pivots is bounded and each has a few rings, so their description can b
 
 from __future__ import annotations
 
+import math
 from dataclasses import dataclass
 
 import numpy as np
@@ -16,10 +17,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from oddspend import limits
-from oddspend.functions.matrices import chunks, squared_norms, to_lists, to_matrix, unit_rows
+from oddspend.functions.matrices import chunks, from_matrix, squared_norms, to_lists, to_matrix, unit_rows
 from oddspend.functions.numbers import INFINITY
 from oddspend.functions.vectors import EMBEDDING
-from oddspend.operators.search.kmeans import fit_centres, nearest_centres, seed_centres
+from oddspend.operators.search.kmeans import fit_centres, sample_vectors, seed_centres, with_cell
 from oddspend.operators.search.points import Points
 from oddspend.operators.search.tiles import BLOCK
 from oddspend.sources.scratch import materialize
@@ -28,8 +29,9 @@ _VECTORS_PER_PIVOT = 24
 _MAX_PIVOTS = 8_192
 _RINGS_PER_DOUBLING = 2
 _MIN_BLOCKS = 24
-_REGIONS = 12
-_ROWS_AT_ONCE = 128
+_REGIONS = 16
+_SAMPLES_PER_PIVOT = 6
+_ROWS_AT_ONCE = 192
 # Bounds are widened by this share of the vectors' lengths, far more than arithmetic and ties can shift them.
 _BOUND_SLACK = 1e-4
 
@@ -89,18 +91,20 @@ def divide_into_rings(corpus: Points, metric: str, k: int | None = None) -> Ring
 
 
 def _choose_pivots(corpus: Points, metric: str) -> np.ndarray:
-    count = int(np.clip(corpus.distinct // _VECTORS_PER_PIVOT, 1, _MAX_PIVOTS))
-    (pivots,) = seed_centres(corpus, count, seed=0, pieces=1, unit=metric == "cosine", samples_per_centre=3)
-    return _near_ones_together(pivots)
+    """Pivots fitted to a sample, region by region. That keeps near ones together, and so in few blocks."""
+    count = int(np.clip(corpus.distinct // _VECTORS_PER_PIVOT, _REGIONS, _MAX_PIVOTS))
+    (regions,) = seed_centres(corpus, _REGIONS, seed=0, pieces=1, unit=metric == "cosine")
 
+    def fit_region(sample: pa.Table) -> pa.Table:
+        matrix, _ = _coordinates(sample[EMBEDDING], metric)
+        wanted = math.ceil(len(sample) / _SAMPLES_PER_PIVOT)
+        pivots = fit_centres(matrix, np.ones(len(sample)), wanted, np.random.default_rng(0))
+        return pa.table({"cell": sample["cell"][:wanted], "pivot": from_matrix(pivots)})
 
-def _near_ones_together(pivots: np.ndarray) -> np.ndarray:
-    """The pivots ordered by regions within regions, so that the rings near a query fall into few blocks."""
-    if len(pivots) <= 2 * _REGIONS:
-        return pivots
-    regions, _ = nearest_centres(pivots, fit_centres(pivots, np.ones(len(pivots)), _REGIONS, np.random.default_rng(0)))
-    parts = [pivots[regions == region] for region in np.unique(regions)]
-    return pivots if len(parts) == 1 else np.vstack([_near_ones_together(part) for part in parts])
+    sample = with_cell(sample_vectors(corpus, count * _SAMPLES_PER_PIVOT, seed=0), regions, metric)
+    by_region = sample.repartitionById(len(regions), "cell").groupBy("cell")
+    fitted = by_region.applyInArrow(fit_region, "cell int, pivot array<double>")
+    return to_matrix(fitted.toArrow().sort_by("cell")["pivot"])
 
 
 def _describe_rings(placed: DataFrame, block_rows: int, k: int | None) -> dict[str, np.ndarray]:
@@ -139,13 +143,18 @@ def _visits(distances: np.ndarray, lengths: np.ndarray, radii: np.ndarray, rings
 
 
 def _pivot_distances(vectors: pa.Array, pivots: np.ndarray, metric: str) -> tuple[np.ndarray, np.ndarray]:
-    """Euclidean distances to the pivots, and the vectors' lengths.
-
-    Under cosine all lengths are 1: a zero vector counts as a unit vector at right angles to all others.
-    """
-    matrix = unit_rows(to_matrix(vectors)) if metric == "cosine" else to_matrix(vectors)
-    norms = np.ones(len(matrix)) if metric == "cosine" else squared_norms(matrix)
+    """Euclidean distances to the pivots, and the vectors' lengths."""
+    matrix, norms = _coordinates(vectors, metric)
     squared = (-2 * matrix) @ pivots.T
     squared += norms[:, None]
     squared += squared_norms(pivots)
     return np.sqrt(np.maximum(squared, 0, out=squared), out=squared), np.sqrt(norms)
+
+
+def _coordinates(vectors: pa.Array, metric: str) -> tuple[np.ndarray, np.ndarray]:
+    """The vectors where the metric places them, and their squared lengths.
+
+    Under cosine all lengths are 1: a zero vector counts as a unit vector at right angles to all others.
+    """
+    matrix = to_matrix(vectors)
+    return (unit_rows(matrix), np.ones(len(matrix))) if metric == "cosine" else (matrix, squared_norms(matrix))

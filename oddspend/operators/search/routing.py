@@ -46,8 +46,8 @@ BOTH_WAYS = "both_ways"
 _HOME = "_home"
 _MIN_BLOCK_ROWS = 512
 _ROWS_AT_ONCE = 256
-# Routing by bounds takes about this many times as long to set up as routing by shared elements.
-_BOUNDS_OVERHEAD = 40
+# Routing by shared elements needs no pivots, so it pays for searches that are this many times smaller.
+_SPARSE_HEAD_START = 80
 
 
 def compare(
@@ -104,7 +104,7 @@ def compare_with_each_other(
 
 def is_large_and_sparse(queries: Queries, corpus: Points, metric: str) -> bool:
     """Whether this is a cosine search that is worth routing by shared elements."""
-    few_pairs = limits.UNPRUNED_PAIRS.of(corpus.vectors.sparkSession) / _BOUNDS_OVERHEAD
+    few_pairs = limits.UNPRUNED_PAIRS.of(corpus.vectors.sparkSession) / _SPARSE_HEAD_START
     if metric != "cosine" or corpus.codebook is not None or queries.distinct * corpus.distinct <= few_pairs:
         return False
     return corpus.vectors.select(F.col(EMBEDDING)["layout"]).first()[0] == SPARSE_LAYOUT

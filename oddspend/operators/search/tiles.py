@@ -26,7 +26,10 @@ BLOCK = "_block"
 TileFunction = Callable[[pa.Table, pa.Table], pa.Table]
 
 _TILE = "_tile"
-_MIN_PAIRS_PER_TASK = 1_000_000
+# Work is counted in pairs. Bringing a query to a tile and its results back costs as much as a few thousand.
+_PAIRS_PER_SECOND = 1e8
+_PAIRS_PER_VISIT = 3e3
+_MIN_PAIRS_PER_TASK = 4e6
 _MAX_TASKS = 200_000
 # A copy of a query costs this much more than one of a corpus vector, since its results must be merged.
 _QUERY_COST = 4
@@ -54,11 +57,8 @@ def compare_in_tiles(routes: Routes, compare: TileFunction, schema: StructType)
     """Shuffle both sides into tiles and apply ``compare`` to each tile's queries and corpus rows."""
     spark = routes.corpus.sparkSession
     tile_rows = limits.TILE_ROWS.of(spark)
-    pairs = routes.query_counts.astype(np.float64) * routes.corpus_counts
-    fair_share = max(pairs.sum() / spark.sparkContext.defaultParallelism, _MIN_PAIRS_PER_TASK)
-    pairs_per_task = min(tile_rows**2, fair_share)
-
-    shards, parts = _grids(routes, pairs / pairs_per_task, tile_rows)
+    loads = _task_loads(routes, tile_rows, spark.sparkContext.defaultParallelism)
+    shards, parts = _grids(routes, loads, tile_rows)
     tile_counts = parts * shards
     if tile_counts.sum() >= 2**31:
         raise ValueError("This search needs too many tiles; probe cells, or raise spark.oddspend.tileRows")
@@ -78,7 +78,7 @@ def compare_in_tiles(routes: Routes, compare: TileFunction, schema: StructType)
         numbered = df.withColumn(_TILE, tile).drop(BLOCK, "_own", "_other")
         return numbered.repartitionById(tasks, _TILE).groupBy(_TILE)
 
-    tasks = int(np.clip(min(tile_counts.sum(), 2 * math.ceil(pairs.sum() / pairs_per_task)), 1, _MAX_TASKS))
+    tasks = int(np.clip(min(tile_counts.sum(), 2 * math.ceil(round(loads.sum(), 6))), 1, _MAX_TASKS))
     arrow_schema = to_arrow_schema(schema)
 
     def compare_tile(queries: pa.Table, corpus: pa.Table) -> pa.Table:
@@ -112,6 +112,16 @@ def compare_by_scan(
     return TileResults(corpus.mapInArrow(compare_batches, schema), corpus_size // tile_rows + partitions + 1)
 
 
+def _task_loads(routes: Routes, tile_rows: int, cores: int) -> np.ndarray:
+    """Per block, how many tasks its work would fill."""
+    work = routes.query_counts * (routes.corpus_counts + _PAIRS_PER_VISIT) * (routes.corpus_counts > 0)
+    per_task = max(work.sum() / cores, _MIN_PAIRS_PER_TASK)
+    if len(work) > 1:
+        # Blocks are uneven, and smaller tasks even that out if they are long enough to be worth starting.
+        per_task = min(per_task, max(per_task / 3, _PAIRS_PER_SECOND))
+    return work / min(per_task, tile_rows * (tile_rows + _PAIRS_PER_VISIT))
+
+
 def _grids(routes: Routes, tasks: np.ndarray, tile_rows: int) -> tuple[np.ndarray, np.ndarray]:
     """Per block, into how many shards its queries are cut and into how many parts its corpus, to fill its tasks.
 
