@@ -28,8 +28,8 @@ def pack(vectors: pa.Array) -> pa.StructArray:
         layout = elements.dtype.name
     offsets = _offsets(lists.value_lengths().to_numpy() * elements.itemsize)
     buffers = [None, pa.py_buffer(offsets), pa.py_buffer(elements.tobytes())]
-    fields = [sizes, pa.repeat(layout, len(vectors)), pa.Array.from_buffers(pa.binary(), len(vectors), buffers)]
-    return pa.StructArray.from_arrays(fields, ["size", "layout", "bytes"])
+    runs = pa.Array.from_buffers(pa.binary(), len(vectors), buffers)
+    return struct_of(size=sizes, layout=pa.repeat(layout, len(vectors)), bytes=runs)
 
 
 def pack_like(matrix: np.ndarray, packed: pa.StructArray) -> pa.StructArray:
@@ -64,6 +64,10 @@ def stored_matrix(vectors: pa.Array | pa.ChunkedArray) -> np.ndarray:
     return matrix
 
 
+def struct_of(**fields: pa.Array | np.ndarray) -> pa.StructArray:
+    return pa.StructArray.from_arrays(list(fields.values()), list(fields))
+
+
 def to_lists(values: pa.Array | np.ndarray, lengths: np.ndarray) -> pa.ListArray:
     """``values`` cut into consecutive lists of the given lengths."""
     return pa.ListArray.from_arrays(_offsets(lengths), values)
@@ -76,9 +80,8 @@ def from_matrix(matrix: np.ndarray) -> pa.ListArray:
 def sparse_vectors(shape: tuple[int, int], rows: np.ndarray, indices: np.ndarray, values: np.ndarray) -> pa.StructArray:
     """The rows of a matrix that is given by its non-zero elements, ordered by row and index."""
     count, size = shape
-    lengths = np.bincount(rows, minlength=count)
-    fields = [np.full(count, size, np.int32), to_lists(indices.astype(np.int32), lengths), to_lists(values, lengths)]
-    return pa.StructArray.from_arrays(fields, ["size", "indices", "values"])
+    sizes, lengths = np.full(count, size, np.int32), np.bincount(rows, minlength=count)
+    return struct_of(size=sizes, indices=to_lists(indices.astype(np.int32), lengths), values=to_lists(values, lengths))
 
 
 def squared_norms(matrix: np.ndarray) -> np.ndarray:

@@ -9,7 +9,7 @@ emits its neighbour counts and only as many links as are needed to keep its poin
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from functools import partial
 
 import numpy as np
@@ -99,7 +99,7 @@ def _assign(points: Points, radii: Sequence[float], min_size: int, probes: int |
     return described.withColumns({"point_kind": kind, "root": root}).drop("component")
 
 
-def _summarise_tile(left: pa.Table, right: pa.Table, radii: Sequence[float], min_size: int) -> pa.Table:
+def _summarise_tile(left: pa.Table, right: pa.Table, radii: Sequence[float], min_size: int) -> Iterator[pa.Table]:
     """Rows without ``other`` count a node's neighbours in this tile. The other rows link two nodes."""
     names = pa.concat_arrays([first_ids(left), first_ids(right)])
     weights = np.concatenate([left["weight"].to_numpy(), right["weight"].to_numpy()]).astype(np.float64)
@@ -109,7 +109,7 @@ def _summarise_tile(left: pa.Table, right: pa.Table, radii: Sequence[float], min
         for number, graph in enumerate(graphs):
             inside = first_radius <= number
             graph.add_pairs(rows[inside], columns[inside] + len(left), both_ways[rows[inside]])
-    return pa.concat_tables(graph.findings(number, names) for number, graph in enumerate(graphs))
+    return (graph.findings(number, names) for number, graph in enumerate(graphs))
 
 
 class _TileGraph:

@@ -7,7 +7,7 @@ work was divided.
 from __future__ import annotations
 
 import math
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from dataclasses import replace
 from functools import partial
 
@@ -18,7 +18,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StructType
 
-from oddspend.functions.matrices import from_matrix, to_lists
+from oddspend.functions.matrices import from_matrix, struct_of, to_lists
 from oddspend.functions.numbers import INFINITY
 from oddspend.functions.vectors import EMBEDDING
 from oddspend.operators.search.distances import PLACES, TileDistances, check_metric, distance_to
@@ -120,24 +120,10 @@ def radius_join(points: Points, radius: float, metric: str = "cosine") -> DataFr
     A vector is named by its smallest id and comes with its number of rows, so copies are never paired up.
     """
     check_metric(metric)
-
-    def pairs_in_tile(left: pa.Table, right: pa.Table) -> pa.Table:
-        tile = TileDistances(left, right, metric)
-        left_ids, right_ids, right_weights = first_ids(left), first_ids(right), right["weight"].to_numpy()
-        ranks = pc.rank(pa.concat_arrays([left_ids, right_ids]), tiebreaker="dense").to_numpy()
-        met_once, found = left[BOTH_WAYS].to_numpy(), []
-        for rows, columns, _ in tile.within([radius]):
-            kept = met_once[rows] | (ranks[rows] <= ranks[len(left) + columns])
-            rows, columns = rows[kept], columns[kept]
-            partners = [right_ids.take(columns), right_weights[columns], tile.measure(rows, columns)]
-            lefts, partner_counts = np.unique(rows, return_counts=True)
-            lists = to_lists(pa.StructArray.from_arrays(partners, partner.names), partner_counts)
-            found.append(pa.table([left_ids.take(lefts), left["weight"].take(lefts), lists], schema.names))
-        return pa.concat_tables(found)
-
     partner = StructType().add("other_id", id_type(points)).add("other_count", "long").add("distance", "double")
     schema = StructType().add("id", id_type(points)).add("count", "long").add("partners", ArrayType(partner))
-    found = compare_with_each_other(points, radius, metric, pairs_in_tile, schema)
+    pair_up = partial(_pairs_in_tile, radius=radius, metric=metric)
+    found = compare_with_each_other(points, radius, metric, pair_up, schema)
 
     def in_id_order(first: str, second: str) -> Column:
         return F.when(F.col("id") <= F.col("other_id"), F.col(first)).otherwise(F.col(second))
@@ -208,7 +194,24 @@ def _nearest(
     return merged
 
 
-def _nearest_in_tile(queries: pa.Table, corpus: pa.Table, k: int, metric: str, codebook: np.ndarray | None) -> pa.Table:
+def _pairs_in_tile(left: pa.Table, right: pa.Table, radius: float, metric: str) -> Iterator[pa.Table]:
+    tile, met_once = TileDistances(left, right, metric), left[BOTH_WAYS].to_numpy()
+    left_ids, right_ids, right_weights = first_ids(left), first_ids(right), right["weight"].to_numpy()
+    ranks = pc.rank(pa.concat_arrays([left_ids, right_ids]), tiebreaker="dense").to_numpy()
+    for rows, columns, _ in tile.within([radius]):
+        kept = met_once[rows] | (ranks[rows] <= ranks[len(left) + columns])
+        rows, columns = rows[kept], columns[kept]
+        partners = struct_of(
+            other_id=right_ids.take(columns), other_count=right_weights[columns], distance=tile.measure(rows, columns)
+        )
+        lefts, partner_counts = np.unique(rows, return_counts=True)
+        lists = to_lists(partners, partner_counts)
+        yield pa.table({"id": left_ids.take(lefts), "count": left["weight"].take(lefts), "partners": lists})
+
+
+def _nearest_in_tile(
+    queries: pa.Table, corpus: pa.Table, k: int, metric: str, codebook: np.ndarray | None
+) -> Iterator[pa.Table]:
     listed = pc.list_slice(corpus["ids"], 0, k).combine_chunks()
     ids, copies = listed.flatten(), listed.value_lengths().to_numpy()
     first_copy = np.cumsum(copies) - copies
@@ -232,10 +235,9 @@ def _nearest_in_tile(queries: pa.Table, corpus: pa.Table, k: int, metric: str, c
         found.append((rows[pairs[kept]], members[kept], distances[pairs[kept]]))
 
     rows, members, distances = map(np.concatenate, zip(*found))
-    fields = {"rounded": distances.round(PLACES), "id": ids.take(members), "distance": distances}
-    hits = pa.StructArray.from_arrays(list(fields.values()), list(fields))
+    hits = struct_of(rounded=distances.round(PLACES), id=ids.take(members), distance=distances)
     hits_per_query = np.bincount(rows, minlength=len(queries))
-    return queries.drop_columns(EMBEDDING).append_column(HITS, to_lists(hits, hits_per_query))
+    yield queries.drop_columns(EMBEDDING).append_column(HITS, to_lists(hits, hits_per_query))
 
 
 def _kth_at_most(screen: np.ndarray, copies: np.ndarray, k: int) -> np.ndarray:

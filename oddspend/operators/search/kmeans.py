@@ -16,7 +16,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from oddspend.functions.draws import uniform
-from oddspend.functions.matrices import chunks, from_matrix, squared_norms, to_matrix, unit_rows, weighted_sums
+from oddspend.functions.matrices import (
+    chunks,
+    from_matrix,
+    squared_norms,
+    struct_of,
+    to_matrix,
+    unit_rows,
+    weighted_sums,
+)
 from oddspend.functions.vectors import EMBEDDING
 from oddspend.operators.search.points import VECTOR_KEY, Points
 from oddspend.sources.scratch import materialize
@@ -92,8 +100,8 @@ def with_cell(df: DataFrame, centres: np.ndarray, metric: str) -> DataFrame:
 
     @F.arrow_udf("cell int, centre_distance double")
     def place(vectors: pa.Array) -> pa.Array:
-        placed = nearest_centres(_pieces(vectors, 1, metric == "cosine")[0], shared.value)
-        return pa.StructArray.from_arrays(placed, ["cell", "centre_distance"])
+        cells, distances = nearest_centres(_pieces(vectors, 1, metric == "cosine")[0], shared.value)
+        return struct_of(cell=cells, centre_distance=distances)
 
     return df.withColumn("_placed", place(EMBEDDING)).select(*df.columns, "_placed.*")
 

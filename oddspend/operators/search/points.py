@@ -15,7 +15,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from oddspend.functions.matrices import PACKED_VECTOR, pack
+from oddspend.functions.matrices import PACKED_VECTOR, pack, struct_of
 from oddspend.functions.vectors import DEFAULT_DIMENSION, EMBEDDING, vector_fault, vector_size
 from oddspend.operators.hot_keys import attach_salted, hot_threshold, hot_values
 from oddspend.operators.relational import first_per_group, most_frequent, require_columns
@@ -145,6 +145,6 @@ def _key_and_pack(vector: str) -> Column:
             if len(seen) > _REMEMBERED_KEYS:
                 seen.clear()
             firsts = vectors.take(pa.array(np.arange(len(keys)), mask=np.array(is_repeat)))
-            yield pa.StructArray.from_arrays([pa.array(keys, pa.binary()), firsts], [VECTOR_KEY, EMBEDDING])
+            yield struct_of(vector_key=pa.array(keys, pa.binary()), embedding=firsts)
 
     return key_and_pack.asNondeterministic()(vector)

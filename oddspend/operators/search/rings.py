@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from oddspend import limits
-from oddspend.functions.matrices import chunks, from_matrix, squared_norms, to_lists, to_matrix, unit_rows
+from oddspend.functions.matrices import chunks, from_matrix, squared_norms, struct_of, to_lists, to_matrix, unit_rows
 from oddspend.functions.numbers import INFINITY
 from oddspend.functions.vectors import EMBEDDING
 from oddspend.operators.search.kmeans import fit_centres, sample_vectors, seed_centres, with_cell
@@ -76,7 +76,7 @@ def divide_into_rings(corpus: Points, metric: str, k: int | None = None) -> Ring
         for rows in chunks(len(vectors), _ROWS_AT_ONCE):
             distances, _ = _pivot_distances(vectors[rows], pivots.value, metric)
             nearest[rows], offsets[rows] = distances.argmin(axis=1), distances.min(axis=1)
-        return pa.StructArray.from_arrays([nearest, offsets], ["pivot", "offset"])
+        return struct_of(pivot=nearest, offset=offsets)
 
     level = F.floor(F.log2(F.greatest("offset", F.lit(1e-3))) * _RINGS_PER_DOUBLING)
     homed = corpus.vectors.withColumn("_home", nearest_pivot(EMBEDDING)).select(*corpus.vectors.columns, "_home.*")

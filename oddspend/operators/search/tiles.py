@@ -13,6 +13,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
@@ -21,16 +22,19 @@ from pyspark.sql.types import StructType
 from oddspend import limits
 from oddspend.functions.numbers import constant_array
 from oddspend.functions.vectors import EMBEDDING
+from oddspend.operators.relational import salt
 
 BLOCK = "_block"
-TileFunction = Callable[[pa.Table, pa.Table], pa.Table]
+# Takes a tile's queries and corpus rows, and gives its results a part at a time.
+TileFunction = Callable[[pa.Table, pa.Table], Iterator[pa.Table]]
 
 _TILE = "_tile"
+_IS_QUERY = "_is_query"
+_MAX_TASKS = 200_000
 # Work is counted in pairs. Bringing a query to a tile and its results back costs as much as a few thousand.
 _PAIRS_PER_SECOND = 1e8
 _PAIRS_PER_VISIT = 3e3
 _MIN_PAIRS_PER_TASK = 4e6
-_MAX_TASKS = 200_000
 # A copy of a query costs this much more than one of a corpus vector, since its results must be merged.
 _QUERY_COST = 4
 
@@ -59,37 +63,23 @@ def compare_in_tiles(routes: Routes, compare: TileFunction, schema: StructType)
     tile_rows = limits.TILE_ROWS.of(spark)
     loads = _task_loads(routes, tile_rows, spark.sparkContext.defaultParallelism)
     shards, parts = _grids(routes, loads, tile_rows)
-    tile_counts = parts * shards
-    if tile_counts.sum() >= 2**31:
+    if shards @ parts >= 2**31:
         raise ValueError("This search needs too many tiles; probe cells, or raise spark.oddspend.tileRows")
+    tasks = int(np.clip(min(shards @ parts, 2 * math.ceil(round(loads.sum(), 6))), 1, _MAX_TASKS))
+    arrow_schema, query_columns, corpus_columns = to_arrow_schema(schema), routes.queries.columns, routes.corpus.columns
 
-    def of_block(values: np.ndarray) -> Column:
-        return F.get(constant_array(values.astype(int).tolist(), "int"), F.col(BLOCK))
-
-    def spread(df: DataFrame, own: np.ndarray, other: np.ndarray) -> DataFrame:
-        """A row falls in one strip of its own side and is copied to every strip of the other."""
-        identity = [name for name in df.columns if name != EMBEDDING]
-        strip = F.pmod(F.xxhash64(*identity), of_block(own)).cast("int")
-        copies = F.explode(F.sequence(F.lit(0), of_block(other) - 1))
-        return df.filter(of_block(own) > 0).select("*", strip.alias("_own"), copies.alias("_other"))
-
-    def tiled(df: DataFrame, shard: str, part: str):
-        tile = of_block(np.cumsum(tile_counts) - tile_counts) + F.col(shard) * of_block(parts) + F.col(part)
-        numbered = df.withColumn(_TILE, tile).drop(BLOCK, "_own", "_other")
-        return numbered.repartitionById(tasks, _TILE).groupBy(_TILE)
-
-    tasks = int(np.clip(min(tile_counts.sum(), 2 * math.ceil(round(loads.sum(), 6))), 1, _MAX_TASKS))
-    arrow_schema = to_arrow_schema(schema)
-
-    def compare_tile(queries: pa.Table, corpus: pa.Table) -> pa.Table:
-        if not len(queries) or not len(corpus):
-            return arrow_schema.empty_table()
-        return compare(queries.drop_columns(_TILE), corpus.drop_columns(_TILE)).cast(arrow_schema)
+    def compare_tile(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        query_rows, corpus_rows = [], []
+        for batch in batches:
+            query_rows.append(batch.select(query_columns).filter(batch[_IS_QUERY]))
+            corpus_rows.append(batch.select(corpus_columns).filter(pc.invert(batch[_IS_QUERY])))
+        queries, corpus = (pa.Table.from_batches(side).drop_columns(BLOCK) for side in (query_rows, corpus_rows))
+        if len(queries) and len(corpus):
+            for found in compare(queries, corpus):
+                yield from found.cast(arrow_schema).to_batches()
 
-    query_tiles = tiled(spread(routes.queries, shards, parts), shard="_own", part="_other")
-    # Renaming gives the corpus attributes of its own, which a table compared with itself needs.
-    corpus_tiles = tiled(spread(routes.corpus.toDF(*routes.corpus.columns), parts, shards), "_other", "_own")
-    return TileResults(query_tiles.cogroup(corpus_tiles).applyInArrow(compare_tile, schema), int(parts.sum()))
+    tiles = _with_tile_numbers(routes, shards, parts).repartitionById(tasks, _TILE).groupBy(_TILE)
+    return TileResults(tiles.applyInArrow(compare_tile, schema), int(parts.sum()))
 
 
 def compare_by_scan(
@@ -103,7 +93,8 @@ def compare_by_scan(
 
     def compare_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            yield from compare(shared.value, pa.Table.from_batches([batch])).cast(arrow_schema).to_batches()
+            for found in compare(shared.value, pa.Table.from_batches([batch])):
+                yield from found.cast(arrow_schema).to_batches()
 
     partitions = corpus.rdd.getNumPartitions()
     useful_tasks = min(spark.sparkContext.defaultParallelism, math.ceil(corpus_size / tile_rows))
@@ -116,8 +107,8 @@ def _task_loads(routes: Routes, tile_rows: int, cores: int) -> np.ndarray:
     """Per block, how many tasks its work would fill."""
     work = routes.query_counts * (routes.corpus_counts + _PAIRS_PER_VISIT) * (routes.corpus_counts > 0)
     per_task = max(work.sum() / cores, _MIN_PAIRS_PER_TASK)
-    if len(work) > 1:
-        # Blocks are uneven, and smaller tasks even that out if they are long enough to be worth starting.
+    if work.min() < work.max():
+        # Smaller tasks even out unequal blocks, as long as they stay large enough to be worth starting.
         per_task = min(per_task, max(per_task / 3, _PAIRS_PER_SECOND))
     return work / min(per_task, tile_rows * (tile_rows + _PAIRS_PER_VISIT))
 
@@ -132,3 +123,22 @@ def _grids(routes: Routes, tasks: np.ndarray, tile_rows: int) -> tuple[np.ndarra
     parts = np.maximum(parts, np.ceil(routes.corpus_counts / tile_rows))
     shards = np.maximum(np.ceil(routes.query_counts / tile_rows), np.round(tasks / parts))
     return shards * (tasks > 0), parts * (tasks > 0)
+
+
+def _with_tile_numbers(routes: Routes, shards: np.ndarray, parts: np.ndarray) -> DataFrame:
+    """Both sides as one table. A row falls in one strip of its own side and is copied to every strip of the other."""
+
+    def of_block(values: np.ndarray) -> Column:
+        return F.get(constant_array(values.astype(int).tolist(), "int"), F.col(BLOCK))
+
+    strips = {"_shard": of_block(shards), "_part": of_block(parts)}
+
+    def spread(df: DataFrame, own: str, other: str) -> DataFrame:
+        placed = df.filter(strips[own] > 0).withColumn(own, salt(df.drop(EMBEDDING), strips[own]))
+        return placed.withColumn(other, F.explode(F.sequence(F.lit(0), strips[other] - 1)))
+
+    queries = spread(routes.queries, "_shard", "_part").withColumn(_IS_QUERY, F.lit(True))
+    corpus = spread(routes.corpus, "_part", "_shard").withColumn(_IS_QUERY, F.lit(False))
+    first_tile = of_block(np.cumsum(shards * parts) - shards * parts)
+    tile = first_tile + F.col("_shard") * strips["_part"] + F.col("_part")
+    return queries.unionByName(corpus, allowMissingColumns=True).withColumn(_TILE, tile).drop(*strips)

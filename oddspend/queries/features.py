@@ -85,7 +85,8 @@ def update_customer_profiles(
 
 def sample_rows(spark: SparkSession, data_dir: str, size: int | None = 1_000, seed: int = 42) -> DataFrame:
     """A repeatable random sample of transactions in random order; all of them without a size."""
-    return sampling.sample_rows(history(spark, data_dir, "customer_id", "txn_date", "description"), size, seed)
+    booked = history_rows(spark, data_dir, "customer_id", "txn_date", "description")
+    return sampling.sample_rows(booked.distinct(), size, seed, total=booked.count())
 
 
 def inject_fraud(spark: SparkSession, data_dir: str, output_dir: str | None = None, seed: int = 42) -> DataFrame:

@@ -14,7 +14,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from oddspend.functions.matrices import PACKED_VECTOR, from_matrix, pack_like, squared_norms, to_matrix, unit_rows
+from oddspend.functions.matrices import PACKED_VECTOR, from_matrix, pack_like, struct_of, to_matrix, unit_rows
 from oddspend.functions.vectors import EMBEDDING, unpacked, vector_fault
 from oddspend.operators.ordering import with_position
 from oddspend.operators.relational import require_columns
@@ -232,7 +232,6 @@ def _at_unit_length(vectors: DataFrame) -> DataFrame:
     @F.arrow_udf(f"input_norm double, {EMBEDDING} {PACKED_VECTOR}")
     def scale(packed: pa.Array) -> pa.Array:
         matrix = to_matrix(packed)
-        fields = [np.sqrt(squared_norms(matrix)), pack_like(unit_rows(matrix), packed)]
-        return pa.StructArray.from_arrays(fields, ["input_norm", EMBEDDING])
+        return struct_of(input_norm=np.linalg.norm(matrix, axis=1), embedding=pack_like(unit_rows(matrix), packed))
 
     return vectors.withColumn("_scaled", scale(EMBEDDING)).select(*vectors.drop(EMBEDDING).columns, "_scaled.*")
