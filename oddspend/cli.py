@@ -45,10 +45,14 @@ def generate(spark: SparkSession, options: argparse.Namespace) -> None:
 
 def detect(spark: SparkSession, options: argparse.Namespace) -> None:
     """Score transactions against each other, report and alert. Finished stages are not run again."""
-    index = IndexSettings(options.index_type, cells=options.cells)
-    job = DetectionJob(
-        spark, options.output, JobSettings(english_stop_words(), _encoder(options), index, _detector(options))
+    settings = JobSettings(
+        stop_words=english_stop_words(),
+        encoder=_encoder(options),
+        index=IndexSettings(options.index_type, cells=options.cells),
+        detector=_detector(options),
+        approximate_fills=options.approximate_fills,
     )
+    job = DetectionJob(spark, options.output, settings)
     transactions = read_transactions(spark, options.input, options.format) if options.input else None
     job.run(transactions, options.stages, options.rerun)
     if STAGES[-1] in options.stages:
@@ -133,6 +137,7 @@ def _parser() -> argparse.ArgumentParser:
 
     option([detect], "--stages", nargs="+", choices=STAGES, default=STAGES)
     option([detect], "--rerun", action="store_true", help="run the stages even if they are finished")
+    option([detect], "--approximate-fills", action="store_true", help="fill gaps with approximate medians and modes")
     option([detect], "--index-type", choices=INDEX_TYPES, default="flat")
     option([detect], "--cells", type=int, help="cells of an ivf index; by default they grow with the table")
     option([score], "--sample", type=int, help="score only a random sample of this size")

@@ -22,15 +22,17 @@ from oddspend.operators.components import connected_components, merge_labels
 from oddspend.operators.ordering import with_position
 from oddspend.operators.relational import attach
 from oddspend.operators.search.distances import TileDistances
-from oddspend.operators.search.joins import first_ids, id_type
 from oddspend.operators.search.points import VECTOR_KEY, Points
 from oddspend.operators.search.routing import BOTH_WAYS, compare_with_each_other
+from oddspend.operators.search.selection import first_ids
 from oddspend.sources.scratch import materialize
 
 NOISE = -1
 RADIUS = 0.3
 MIN_CLUSTER_SIZE = 5
 
+_NODE = ["graph", "node"]
+
 
 def dbscan(
     points: Points, radius: float = RADIUS, min_size: int = MIN_CLUSTER_SIZE, probes: int | None = None
@@ -69,34 +71,33 @@ def _assign(points: Points, radii: Sequence[float], min_size: int, probes: int |
     """One row per radius (``graph``) and distinct vector (``node``), with its cluster's smallest core id."""
     if not radii:
         raise ValueError("Give at least one radius")
-    node = id_type(points)
-    schema = StructType().add("graph", "integer").add("node", node).add("other", node)
+    schema = StructType().add("graph", "integer").add("node", points.id_type).add("other", points.id_type)
     schema.add("both_core", "boolean").add("found", "long")
     summarise = partial(_summarise_tile, radii=radii, min_size=min_size)
     findings = materialize(compare_with_each_other(points, radii[-1], "cosine", summarise, schema, probes))
 
-    counts = findings.filter("other is null").groupBy("graph", "node").agg(F.sum("found").alias("neighbor_count"))
-    cores = counts.filter(F.col("neighbor_count") >= min_size).select("graph", "node", F.lit(True).alias("is_core"))
-    links = findings.filter(F.col("other") != F.col("node"))
-    doubtful = links.filter("not both_core")
-    to_cores = attach(doubtful, cores.select("graph", F.col("node").alias("other")), ["graph", "other"], "inner")
-    to_cores = materialize(attach(to_cores, cores, ["graph", "node"]))
-
-    chained = links.filter("both_core").unionByName(to_cores.filter("is_core").drop("is_core"))
-    components = connected_components(chained.withColumnsRenamed({"node": "source", "other": "target"}))
-    from_outside = to_cores.filter("is_core is null")
-    borders = attach(from_outside, components.withColumnRenamed("node", "other"), ["graph", "other"])
-    reached = components.union(borders.select("graph", "node", F.coalesce("component", "other")))
-    reached = reached.groupBy("graph", "node").agg(F.min("component").alias("component"))
+    counts = findings.filter("other is null").groupBy(*_NODE).agg(F.sum("found").alias("neighbor_count"))
+    is_core = F.col("neighbor_count") >= min_size
+    roots = _roots(findings.filter("other != node"), counts.filter(is_core).select(*_NODE))
 
     graphs = F.explode(F.lit(list(range(len(radii))))).alias("graph")
     nodes = points.vectors.select(VECTOR_KEY, "weight", F.col("ids")[0].alias("node"), graphs)
-    described = nodes.join(counts, ["graph", "node"], "left").fillna(0, ["neighbor_count"])
-    described = described.join(reached, ["graph", "node"], "left")
-    is_core = F.col("neighbor_count") >= min_size
-    kind = F.when(is_core, "core").when(F.col("component").isNotNull(), "border").otherwise("noise")
-    root = F.coalesce("component", F.when(is_core, F.col("node")))
-    return described.withColumns({"point_kind": kind, "root": root}).drop("component")
+    described = nodes.join(counts, _NODE, "left").fillna(0, ["neighbor_count"]).join(roots, _NODE, "left")
+    kind = F.when(is_core, "core").when(F.isnotnull("root"), "border").otherwise("noise")
+    return described.withColumns({"point_kind": kind, "root": F.coalesce("root", F.when(is_core, F.col("node")))})
+
+
+def _roots(links: DataFrame, cores: DataFrame) -> DataFrame:
+    """Each node that is linked to a core, with the smallest core id of the first cluster that it reaches."""
+    other = ["graph", "other"]
+    to_cores = attach(links.filter("not both_core"), cores.toDF(*other), other, "inner")
+    to_cores = materialize(attach(to_cores, cores.withColumn("is_core", F.lit(True)), _NODE))
+
+    chained = links.filter("both_core").unionByName(to_cores.filter("is_core").drop("is_core"))
+    components = connected_components(chained.withColumnsRenamed({"node": "source", "other": "target"}))
+    borders = attach(to_cores.filter("is_core is null"), components.withColumnRenamed("node", "other"), other)
+    reached = components.union(borders.select(*_NODE, F.coalesce("component", "other")))
+    return reached.groupBy(*_NODE).agg(F.min("component").alias("root"))
 
 
 def _summarise_tile(left: pa.Table, right: pa.Table, radii: Sequence[float], min_size: int) -> Iterator[pa.Table]:

@@ -17,8 +17,9 @@ from oddspend.functions.vectors import EMBEDDING, packed
 from oddspend.operators.detectors.dbscan import MIN_CLUSTER_SIZE, NOISE, RADIUS, cluster_vectors
 from oddspend.operators.hot_keys import attach_salted
 from oddspend.operators.search.distances import distance_between
-from oddspend.operators.search.joins import HITS, nearest, only_vectors, settle_or_retry, similarity_of
+from oddspend.operators.search.joins import nearest, only_vectors, settle_or_retry, similarity_of
 from oddspend.operators.search.points import VECTOR_KEY, Points, Queries
+from oddspend.operators.search.selection import HITS
 from oddspend.session import concurrently
 from oddspend.sources.scratch import materialize
 

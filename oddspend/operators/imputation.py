@@ -20,15 +20,20 @@ def fill_gaps(
     numbers: Sequence[str] | None = None,
     texts: Sequence[str] | None = None,
     count_as: str | None = None,
+    approximate: bool = False,
 ) -> DataFrame:
     """Fill null, NaN and infinite numbers with the exact median, and null text with the mode.
 
     By default all numeric columns are filled, and all text columns except ``transaction_id``. Filled
     numeric columns become doubles. A column without values stays null. ``count_as`` names a column to add
-    with the number of fields filled in each row.
+    with the number of fields filled in each row. ``approximate`` uses :func:`approximate_fill_values`.
     """
     numbers, texts = _columns_to_fill(df, numbers, texts)
-    fills = fill_values(df, numbers, texts)
+    if approximate:
+        found = approximate_fill_values(df, numbers, texts).filter("present_count > 0").collect()
+        fills = {row.column_name: row.fill_text if row.fill_number is None else row.fill_number for row in found}
+    else:
+        fills = fill_values(df, numbers, texts)
     present = {name: _number(name) for name in numbers} | {name: F.col(name) for name in texts}
     filled = {name: F.coalesce(value, F.lit(fills.get(name))) for name, value in present.items()}
     if count_as:

@@ -7,30 +7,24 @@ work was divided.
 from __future__ import annotations
 
 import math
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import replace
 from functools import partial
 
 import numpy as np
-import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StructType
 
-from oddspend.functions.matrices import from_matrix, struct_of, to_lists
 from oddspend.functions.numbers import INFINITY
 from oddspend.functions.vectors import EMBEDDING
-from oddspend.operators.search.distances import PLACES, TileDistances, check_metric, distance_to
-from oddspend.operators.search.kmeans import decode
+from oddspend.operators.search.distances import PLACES, check_metric, distance_to
 from oddspend.operators.search.points import VECTOR_KEY, Points, Queries, usable_vectors
-from oddspend.operators.search.routing import BOTH_WAYS, compare, compare_with_each_other, is_large_and_sparse
+from oddspend.operators.search.routing import compare, compare_with_each_other, is_large_and_sparse
+from oddspend.operators.search.selection import BEFORE, HITS, nearest_in_tile, pairs_in_tile
 from oddspend.sources.scratch import materialize, materialize_counted
 
-HITS = "hits"
-
 _LISTS_PER_MERGE = 2_048
-_STRIPS_PER_NEIGHBOR = 16
 
 
 def nearest(
@@ -104,14 +98,14 @@ def nearest_earlier(points: Points, reaches: DataFrame, k: int, metric: str = "c
     """
     points = points.listing(k)
     rows = points.spread(points.vectors.select(VECTOR_KEY, EMBEDDING).join(reaches, VECTOR_KEY, "left"))
-    rows = rows.withColumnRenamed(points.id_column, "before")
+    rows = rows.withColumnRenamed(points.id_column, BEFORE)
     # Of equal vectors, only the first k can be among anyone's k nearest.
     firsts = points.vectors.withColumn("_id", F.explode("ids"))
     singles = firsts.withColumns({"ids": F.array("_id"), "weight": F.lit(1)}).drop("_id")
     corpus = replace(points, vectors=singles, distinct=singles.count())
     queries = replace(points, vectors=rows, distinct=points.count)
     found = _nearest(queries, corpus, k, metric, reach=F.coalesce("reach", F.lit(INFINITY)))
-    return found.select(F.col("before").alias(points.id_column), HITS)
+    return found.select(F.col(BEFORE).alias(points.id_column), HITS)
 
 
 def radius_join(points: Points, radius: float, metric: str = "cosine") -> DataFrame:
@@ -120,9 +114,9 @@ def radius_join(points: Points, radius: float, metric: str = "cosine") -> DataFr
     A vector is named by its smallest id and comes with its number of rows, so copies are never paired up.
     """
     check_metric(metric)
-    partner = StructType().add("other_id", id_type(points)).add("other_count", "long").add("distance", "double")
-    schema = StructType().add("id", id_type(points)).add("count", "long").add("partners", ArrayType(partner))
-    pair_up = partial(_pairs_in_tile, radius=radius, metric=metric)
+    partner = StructType().add("other_id", points.id_type).add("other_count", "long").add("distance", "double")
+    schema = StructType().add("id", points.id_type).add("count", "long").add("partners", ArrayType(partner))
+    pair_up = partial(pairs_in_tile, radius=radius, metric=metric)
     found = compare_with_each_other(points, radius, metric, pair_up, schema)
 
     def in_id_order(first: str, second: str) -> Column:
@@ -155,14 +149,6 @@ def only_vectors(queries: Queries) -> Queries:
     return replace(queries, vectors=queries.vectors.select(VECTOR_KEY, EMBEDDING))
 
 
-def first_ids(side: pa.Table) -> pa.Array:
-    return pc.list_element(side["ids"], 0).combine_chunks()
-
-
-def id_type(points: Points):
-    return points.vectors.schema["ids"].dataType.elementType
-
-
 def _nearest(
     queries: Queries,
     corpus: Points,
@@ -174,10 +160,10 @@ def _nearest(
     """Hits per row of ``queries.vectors``, whose other columns identify it. A column ``before`` limits ids."""
     check_metric(metric)
     identity = queries.vectors.drop(EMBEDDING).schema
-    hit = StructType().add("rounded", "double").add("id", id_type(corpus)).add("distance", "double")
+    hit = StructType().add("rounded", "double").add("id", corpus.id_type).add("distance", "double")
     schema = StructType(list(identity.fields)).add(HITS, ArrayType(hit))
-    search = partial(_nearest_in_tile, k=k, metric=metric, codebook=corpus.codebook)
-    visible = None if "before" in identity.names else k
+    search = partial(nearest_in_tile, k=k, metric=metric, codebook=corpus.codebook)
+    visible = None if BEFORE in identity.names else k
     found = compare(queries, corpus, metric, search, schema, visible, reach, probes)
 
     merged, lists = found.rows, found.tiles_per_query
@@ -192,70 +178,3 @@ def _nearest(
         branch = [F.pmod(F.xxhash64(F.get(HITS, 0)), F.lit(lists))] if lists > 1 else []
         merged = merged.groupBy(*identity.names, *branch).agg(best).select(*schema.names)
     return merged
-
-
-def _pairs_in_tile(left: pa.Table, right: pa.Table, radius: float, metric: str) -> Iterator[pa.Table]:
-    tile, met_once = TileDistances(left, right, metric), left[BOTH_WAYS].to_numpy()
-    left_ids, right_ids, right_weights = first_ids(left), first_ids(right), right["weight"].to_numpy()
-    ranks = pc.rank(pa.concat_arrays([left_ids, right_ids]), tiebreaker="dense").to_numpy()
-    for rows, columns, _ in tile.within([radius]):
-        kept = met_once[rows] | (ranks[rows] <= ranks[len(left) + columns])
-        rows, columns = rows[kept], columns[kept]
-        partners = struct_of(
-            other_id=right_ids.take(columns), other_count=right_weights[columns], distance=tile.measure(rows, columns)
-        )
-        lefts, partner_counts = np.unique(rows, return_counts=True)
-        lists = to_lists(partners, partner_counts)
-        yield pa.table({"id": left_ids.take(lefts), "count": left["weight"].take(lefts), "partners": lists})
-
-
-def _nearest_in_tile(
-    queries: pa.Table, corpus: pa.Table, k: int, metric: str, codebook: np.ndarray | None
-) -> Iterator[pa.Table]:
-    listed = pc.list_slice(corpus["ids"], 0, k).combine_chunks()
-    ids, copies = listed.flatten(), listed.value_lengths().to_numpy()
-    first_copy = np.cumsum(copies) - copies
-    id_ranks = pc.rank(ids, tiebreaker="first").to_numpy()
-    if codebook is not None:
-        corpus = corpus.append_column(EMBEDDING, from_matrix(decode(corpus[VECTOR_KEY], codebook)))
-    tile = TileDistances(queries, corpus, metric)
-
-    found = []
-    for chunk, screen in tile.screens():
-        if "before" in queries.column_names:
-            screen[ids.to_numpy(zero_copy_only=False) >= queries["before"].to_numpy()[chunk, None]] = np.inf
-        rows, columns = tile.candidates(chunk, screen, _kth_at_most(screen, copies, k))
-        distances = tile.measure(rows, columns)
-        kept = _first_k(rows, distances, id_ranks[first_copy[columns]], k)
-        # Each kept vector stands for its copies, which compete again by id.
-        repeats = copies[columns[kept]]
-        pairs = np.repeat(kept, repeats)
-        members = first_copy[columns[pairs]] + np.arange(len(pairs)) - np.repeat(np.cumsum(repeats) - repeats, repeats)
-        kept = _first_k(rows[pairs], distances[pairs], id_ranks[members], k)
-        found.append((rows[pairs[kept]], members[kept], distances[pairs[kept]]))
-
-    rows, members, distances = map(np.concatenate, zip(*found))
-    hits = struct_of(rounded=distances.round(PLACES), id=ids.take(members), distance=distances)
-    hits_per_query = np.bincount(rows, minlength=len(queries))
-    yield queries.drop_columns(EMBEDDING).append_column(HITS, to_lists(hits, hits_per_query))
-
-
-def _kth_at_most(screen: np.ndarray, copies: np.ndarray, k: int) -> np.ndarray:
-    """A close upper bound on each row's ``k``-th smallest value, far cheaper than selecting it.
-
-    The ``k``-th smallest of the minima of many strips is one. So is any vector that has ``k`` copies.
-    """
-    count, width = screen.shape
-    bound = screen[:, copies >= k].min(axis=1, initial=np.inf)
-    if width < k:
-        return bound
-    strips = min(width, _STRIPS_PER_NEIGHBOR * k)
-    minima = screen[:, : width - width % strips].reshape(count, -1, strips).min(axis=1)
-    return np.minimum(bound, np.partition(minima, k - 1, axis=1)[:, k - 1])
-
-
-def _first_k(rows: np.ndarray, distances: np.ndarray, id_ranks: np.ndarray, k: int) -> np.ndarray:
-    """The positions of each row's first ``k`` pairs, in neighbour order."""
-    order = np.lexsort((id_ranks, distances.round(PLACES), rows))
-    sorted_rows = rows[order]
-    return order[np.arange(len(order)) - np.searchsorted(sorted_rows, sorted_rows) < k]

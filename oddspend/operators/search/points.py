@@ -14,6 +14,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import DataType
 
 from oddspend.functions.matrices import PACKED_VECTOR, pack, struct_of
 from oddspend.functions.vectors import DEFAULT_DIMENSION, EMBEDDING, vector_fault, vector_size
@@ -64,6 +65,10 @@ class Points(Queries):
     centres: np.ndarray | None = None
     codebook: np.ndarray | None = None
 
+    @property
+    def id_type(self) -> DataType:
+        return self.members.schema[self.id_column].dataType
+
     def listing(self, count: int) -> Points:
         """These points with that many ids listed per vector."""
         if count <= self.listed:

@@ -69,15 +69,13 @@ def compare(
     few_queries = 0 < queries.distinct <= limits.BROADCAST_QUERIES.of(spark)
     if probes is not None and corpus.distinct:
         routes = _by_cells(queries.vectors, corpus, metric, probes)
+    elif shared := _by_shared_elements(queries, corpus, metric, reach):
+        routes = shared
     elif few_queries and corpus.distinct > limits.TILE_ROWS.of(spark):
         stored = corpus.vectors.select(_tile_columns(corpus))
         return compare_by_scan(queries.vectors, stored, corpus.distinct, function, schema)
     else:
-        routes = (
-            _by_shared_elements(queries, corpus, metric, reach)
-            or _by_bounds(queries, corpus, metric, k, reach)
-            or _all_pairs(queries, corpus)
-        )
+        routes = _by_bounds(queries, corpus, metric, k, reach) or _all_pairs(queries, corpus)
     return compare_in_tiles(routes, function, schema)
 
 
@@ -104,8 +102,10 @@ def compare_with_each_other(
 
 def is_large_and_sparse(queries: Queries, corpus: Points, metric: str) -> bool:
     """Whether this is a cosine search that is worth routing by shared elements."""
-    few_pairs = limits.UNPRUNED_PAIRS.of(corpus.vectors.sparkSession) / _SPARSE_HEAD_START
-    if metric != "cosine" or corpus.codebook is not None or queries.distinct * corpus.distinct <= few_pairs:
+    spark = corpus.vectors.sparkSession
+    many_pairs = queries.distinct * corpus.distinct * _SPARSE_HEAD_START > limits.UNPRUNED_PAIRS.of(spark)
+    many_queries = 2 * queries.distinct > limits.BROADCAST_QUERIES.of(spark)
+    if not (metric == "cosine" and corpus.codebook is None and many_pairs and many_queries):
         return False
     return corpus.vectors.select(F.col(EMBEDDING)["layout"]).first()[0] == SPARSE_LAYOUT
 

@@ -9,6 +9,7 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 
 from oddspend.functions.times import moment, utc_now
+from oddspend.functions.vectors import EMBEDDING
 from oddspend.operators.alerts import compact_alerts, select_flagged
 from oddspend.operators.detectors.scores import DetectorSettings, attach_scores, detect_anomalies
 from oddspend.operators.embedding import Encoder, HashingEncoder, embed_text
@@ -49,10 +50,10 @@ class BatchScorer:
         self.detector = detector or partial(detect_anomalies, settings=settings)
 
     def score(self, batch: DataFrame) -> DataFrame:
-        """The processed rows of a batch with unique ids, and their scores."""
+        """The processed rows of a batch, and their scores."""
         require_columns(batch, ["transaction_id", "description", "amount"])
         processed = self.preprocessor(batch)
-        vectors = embed_text(processed, encoder=self.encoder)
+        vectors = materialize(embed_text(processed, encoder=self.encoder).select("transaction_id", EMBEDDING))
         return attach_scores(processed, self.detector(self.index.align(vectors), self.index.points()))
 
     def run(self, batch: DataFrame, folder: str, run_time: datetime | None = None) -> DataFrame:

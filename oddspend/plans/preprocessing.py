@@ -21,7 +21,12 @@ SPENDING_FEATURES = ("amount", "day_of_week", "hour", "time_since_prev_tx", "amo
 FILLED_NUMBERS = (*SPENDING_FEATURES, "is_weekend", "customer_avg_amount", "customer_std_amount")
 
 
-def preprocess(transactions: DataFrame, stop_words: Collection[str] = (), clean_descriptions: bool = True) -> DataFrame:
+def preprocess(
+    transactions: DataFrame,
+    stop_words: Collection[str] = (),
+    clean_descriptions: bool = True,
+    approximate_fills: bool = False,
+) -> DataFrame:
     """Add cleaned text, time features and customer statistics, and then fill the gaps.
 
     Repeated rows count once. Features come from the values as given, so a filled value never shapes one.
@@ -35,7 +40,7 @@ def preprocess(transactions: DataFrame, stop_words: Collection[str] = (), clean_
         added = [name for name in featured.columns if name not in transactions.columns]
         featured = featured.select(*given, clean_text("description", stop_words).alias("cleaned_description"), *added)
     texts = [name for name in FILLED_TEXTS if name in transactions.columns]
-    return fill_gaps(featured, FILLED_NUMBERS, texts)
+    return fill_gaps(featured, FILLED_NUMBERS, texts, approximate=approximate_fills)
 
 
 def with_features(transactions: DataFrame) -> DataFrame:

@@ -12,8 +12,9 @@ from oddspend.functions.vectors import EMBEDDING
 from oddspend.operators.alerts import build_alerts, select_flagged
 from oddspend.operators.detectors.scores import DetectorSettings, neighbor_scores, score_distances
 from oddspend.operators.embedding import Encoder, HashingEncoder, embed_text
-from oddspend.operators.search.joins import HITS, nearest, nearest_earlier, only_vectors
+from oddspend.operators.search.joins import nearest, nearest_earlier, only_vectors
 from oddspend.operators.search.points import VECTOR_KEY, as_points, as_queries
+from oddspend.operators.search.selection import HITS
 from oddspend.sources import schemas
 from oddspend.sources.scratch import materialize
 from oddspend.sources.vector_index import VectorIndex

@@ -12,6 +12,7 @@ from oddspend.operators.detectors.one_class import one_class_svm
 from oddspend.operators.detectors.scores import DetectorSettings, detect_anomalies, score_distances
 from oddspend.operators.distribution import anomaly_report, score_histogram
 from oddspend.operators.evaluation import precision_recall_curve, ranking_quality
+from oddspend.operators.search.kmeans import divide_into_cells
 from tests import brute_force
 from tests.building import clumpy_vectors, points_of, table_of, vector_table, word_vectors
 from tests.comparing import by_key
@@ -39,6 +40,15 @@ def test_a_mean_distance_must_exceed_the_threshold_to_be_flagged(spark):
     assert in_id_order(scored, "is_anomalous") == [False, False, True, True]
 
 
+def test_stopping_at_the_own_cell_for_ordinary_rows_changes_no_flag(tight_spark):
+    matrix = clumpy_vectors(300)
+    points = divide_into_cells(points_of(tight_spark, matrix), 20)
+    scored = detect_anomalies(points, points, DetectorSettings(probes=20)).toPandas().sort_values("id")
+    exact = np.sort(brute_force.distances(matrix, matrix, "cosine"))[:, :10].mean(axis=1)
+    assert scored["is_anomalous"].tolist() == (exact > 0.05).tolist()
+    assert scored["avg_distance"][exact > 0.05].to_numpy() == pytest.approx(exact[exact > 0.05], abs=1e-6)
+
+
 def test_components_of_long_chains_and_stars(any_spark):
     chain = np.random.default_rng(0).permutation(400).tolist()
     edges = [(0, *pair) for pair in zip(chain, chain[1:])] + [(0, 599, leaf) for leaf in range(500, 599)]

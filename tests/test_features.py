@@ -73,6 +73,7 @@ def test_approximate_fills_keep_their_error_bound(tight_spark):
     assert found["number"][1:4] == (600, 5_400, pytest.approx(3_000, abs=300))
     assert found["text"][1:] == (514, 5_486, None, "common")
     assert found["void"][1:] == (6_000, 0, None, None)
+    assert fill_gaps(table, approximate=True).collect()[10] == (pytest.approx(3_000, abs=6), "common", None)
 
 
 def test_the_edge_of_the_velocity_window_counts_and_rejections_are_free(spark):

@@ -49,6 +49,12 @@ def test_sparse_vectors_find_the_exact_neighbours_even_if_few_share_an_element(t
     assert neighbor_lists(with_neighbors(points, points, k)) == brute_force.neighbors(matrix, matrix, k, "cosine")
 
 
+def test_a_search_stays_exact_when_pruning_is_given_up(tight_spark):
+    session, matrix = session_with(tight_spark, {limits.PRUNED_PERCENT.setting: 0}), word_vectors(100)
+    points = points_of(session, matrix, sparse=True)
+    assert neighbor_lists(with_neighbors(points, points, 3)) == brute_force.neighbors(matrix, matrix, 3, "cosine")
+
+
 def test_excluding_self_keeps_equal_vectors_under_other_ids(spark):
     points = points_of(spark, np.array([[1, 0], [1, 0], [1, 0], [1, 0], [0, 1]], float))
     found = with_neighbors(points, points, 2, exclude_self=True)
