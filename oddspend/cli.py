@@ -54,7 +54,7 @@ def detect(spark: SparkSession, options: argparse.Namespace) -> None:
     )
     job = DetectionJob(spark, options.output, settings)
     transactions = read_transactions(spark, options.input, options.format) if options.input else None
-    job.run(transactions, options.stages, options.rerun)
+    job.run(transactions, options.stages, options.rerun, source=options.input)
     if STAGES[-1] in options.stages:
         print(json.dumps(job.summary(), indent=2))
 

@@ -37,6 +37,15 @@ SELECT entry_no, l.alert_id, coalesce(c.status, l.status) AS status, coalesce(c.
        coalesce(c.last_note, notes[-1].note) AS last_note, coalesce(c.update_count, 0) AS update_count
 FROM alert_log l LEFT JOIN (SELECT entry_no, changes.* FROM alerts JOIN changes USING (alert_id)) c USING (entry_no)"""
 
+ALERT_NOTES = f"""
+WITH {_ALERTS}
+SELECT entry_no, generate_subscripts(notes, 1) AS note_no, unnest(notes, recursive := true) FROM alert_log
+UNION ALL
+SELECT entry_no, coalesce(len(notes), 0) + row_number() OVER (PARTITION BY entry_no ORDER BY u.updated_at, update_id),
+       u.updated_at, note
+FROM alerts JOIN (SELECT DISTINCT * FROM alert_updates) u USING (alert_id)
+WHERE note <> '' AND u.status IN ('new', 'investigating', 'resolved', 'false_positive')"""
+
 FILTER_ALERTS = """
 WITH busiest AS (
     SELECT customer_id FROM alert_log WHERE customer_id IS NOT NULL GROUP BY 1 ORDER BY count(*) DESC, 1 LIMIT 1)

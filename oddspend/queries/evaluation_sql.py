@@ -48,13 +48,17 @@ versions AS (
            'v' || version_no AS model_version
     FROM model_registrations)"""
 
-SCORE_DISTRIBUTION = f"""
-WITH {_SCORED}
+_SPREAD = """
 SELECT count(*) AS score_count, avg(score) AS mean, median(score) AS median, stddev_pop(score) AS std,
        min(score) AS min_score, max(score) AS max_score, quantile_cont(score, 0.9) AS p90,
        quantile_cont(score, 0.95) AS p95, quantile_cont(score, 0.99) AS p99
 FROM scored"""
 
+SCORE_DISTRIBUTION = f"WITH {_SCORED} {_SPREAD}"
+
+NEIGHBOR_DISTANCE_DISTRIBUTION = f"""
+WITH {POINTS}, {neighbor_scores()}, scored AS (SELECT avg_distance AS score FROM scores) {_SPREAD}"""
+
 SCORE_HISTOGRAM = f"""
 WITH {_SCORED},
 span AS (

@@ -29,6 +29,7 @@ SESSION_SETTINGS = {
 }
 # A local session runs its tasks in the JVM that it starts, which is then best tuned for throughput.
 LOCAL_SETTINGS = {
+    "spark.driver.memory": "4g",
     "spark.driver.defaultJavaOptions": (
         "-XX:+IgnoreUnrecognizedVMOptions -XX:+UseParallelGC -XX:+UseTransparentHugePages -XX:MetaspaceSize=512m"
     ),

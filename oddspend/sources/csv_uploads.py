@@ -93,14 +93,15 @@ def parse_uploads(lines: DataFrame) -> DataFrame:
 def _records(lines: DataFrame) -> DataFrame:
     """Join the lines of records that have quoted line breaks, and drop empty records.
 
-    A line that opens a quoted field would close it if one were open, so counting such lines tells which
-    lines lie inside one. A line that ends outside quotes either way restarts the count, which keeps a
-    stray quote from swallowing the rest of its file.
+    Each line is read twice: as if it began outside quotes, and as if inside. Counting the lines that flip
+    from one to the other then tells which lines lie inside a quoted field. A line that ends outside quotes
+    either way restarts the count, which keeps a stray quote from swallowing the rest of its file.
     """
-    has_quote = F.col("value").contains('"')
-    opens = has_quote & F.col("value").rlike(_ENDS_INSIDE_QUOTES)
-    closes = has_quote & ~F.concat(F.lit('"'), "value").rlike(_ENDS_INSIDE_QUOTES)
-    flips, restarts = (opens & closes).cast("int"), (~opens & closes).cast("int")
+    quotes = F.length("value") - F.length(F.replace("value", F.lit('"')))
+    opens = (quotes > 0) & F.col("value").rlike(_ENDS_INSIDE_QUOTES)
+    closes = (quotes > 0) & ~F.concat(F.lit('"'), "value").rlike(_ENDS_INSIDE_QUOTES)
+    # A line that ends inside quotes either way began outside them if it has an odd number of them.
+    flips, restarts = (opens & (closes | (quotes % 2 == 1))).cast("int"), (~opens & closes).cast("int")
 
     restarted = with_running_totals(lines, ["file_path"], ["position"], {"stretch": restarts})
     marked, count = materialize_counted(restarted.withColumns({"stretch": F.col("stretch") - restarts, "flips": flips}))

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import csv
 import io
+import random
 import re
 from collections import Counter
 from datetime import datetime
@@ -27,7 +28,7 @@ GOOD = "T1,C,M,2025-1-3 9:5:0,-1.50,tea,Dining,True"
 def typed_fields(texts: dict[str, str]) -> tuple:
     readers = {
         "date": lambda text: datetime.strptime(re.fullmatch(r"\S+ \S+", text)[0], "%Y-%m-%d %H:%M:%S"),
-        "amount": lambda text: float(re.fullmatch(r"-?\d+(\.\d+)?", text)[0]),
+        "amount": lambda text: float(re.fullmatch(r"-?[0-9]+(\.[0-9]+)?", text)[0]),
         "is_fraud": lambda text: {"True": True, "False": False}[text],
     }
     return tuple(readers.get(name, str)(texts[name]) if texts.get(name) else None for name in HEADER.split(","))
@@ -71,6 +72,18 @@ def test_awkward_uploads_are_read_as_python_reads_them_when_files_are_split(spar
     assert Counter(found.collect()) == read_plainly(uploads)
 
 
+def test_any_mix_of_quotes_commas_and_line_breaks_is_read_back(spark, tmp_path):
+    draw, content = random.Random(1), io.StringIO()
+
+    def text() -> str:
+        return "".join(draw.choices(['"', ",", "\n", "\r\n", "\\", "a"], k=draw.randrange(5)))
+
+    csv.writer(content).writerows([text(), text(), text(), "", "1", text(), text(), ""] for _ in range(3_000))
+    uploads = [("mixed.csv", f"{HEADER}\n{content.getvalue()}")]
+    found = ingest_csv_files(spark, write_tables(tmp_path, {"txn_csv_files": uploads}))
+    assert Counter(found.collect()) == read_plainly(uploads)
+
+
 def test_no_upload_is_loaded_twice(spark, folder):
     uploads = [("first.csv", f"{HEADER}\n{GOOD}\nbroken"), ("second.csv", f"{HEADER}\n{GOOD}")]
     for delivered in (uploads[:1], uploads, uploads):

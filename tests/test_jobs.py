@@ -72,6 +72,11 @@ def test_a_restart_repeats_only_what_was_cut_short_or_has_changed(spark, folder)
     retuned = DetectionJob(spark, folder, replace(SETTINGS, detector=DetectorSettings(use_clustering=True)))
     assert retuned.run() == list(STAGES[3:]) and logged_alerts(retuned) == ALERTS
 
+    for expected in (["preprocess"], []):
+        assert retuned.run(payments(spark, TEXTS[:5]), ["preprocess"], source="next month") == expected
+    with pytest.raises(StageNotReady, match="run the embed stage first"):
+        retuned.run(stages=["alert"])
+
 
 def test_lost_tasks_change_no_result(spark, folder, finished):
     def fail_first_attempt(batches):

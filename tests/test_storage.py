@@ -28,6 +28,15 @@ def test_added_rows_replace_those_with_their_key(spark, folder):
     assert (len(table.folders()), len(table.superseded())) == (1, 3)
 
 
+def test_a_keyed_table_compacts_itself(spark, folder, monkeypatch):
+    monkeypatch.setattr("oddspend.sources.table._UPSERTS_BETWEEN_COMPACTIONS", 2)
+    table = Table(spark, folder, keys=["key"])
+    for number in range(4):
+        table.add(table_of(spark, PAIRS, [(number % 3, str(number))]), f"batch_{number}")
+    assert by_key(table.read(), "key", "value") == {0: "3", 1: "1", 2: "2"} and len(table.folders()) == 2
+    assert by_key(table.read(without="batch_3"), "key", "value")[0] == "0"
+
+
 def test_a_batch_is_stored_once_even_after_compaction(spark, folder):
     table = Table(spark, f"{folder}/odd [name]").add(spark.range(3), "only").compact().add(spark.range(3), "only")
     assert table.read().count() == table.count() == 3
