@@ -5,7 +5,8 @@ Hot keys are found from a sample. They decide only how the work is divided, neve
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+import math
+from collections.abc import Collection, Hashable, Mapping, Sequence
 from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -16,8 +17,11 @@ from oddspend.operators.ordering import with_lags
 from oddspend.operators.relational import attach, salt
 from oddspend.sources.scratch import materialize
 
+# Each hot value with its load: its number of rows as a multiple of the threshold.
+HotValues = Mapping[Hashable, float]
+
 _SAMPLES_PER_HOT_VALUE = 64
-_SALTS_PER_TASK = 8
+_SALTS_PER_LOAD = 8
 
 
 @dataclass(frozen=True)
@@ -71,27 +75,35 @@ class Groups:
         return self.ordinary if self.hot is None else self.ordinary.unionByName(self.hot)
 
 
-def attach_salted(rows: DataFrame, lookup: DataFrame, key: str, hot: Sequence | None = None, **options) -> DataFrame:
-    """Like ``attach``, but the rows of a ``hot`` key are dealt over all tasks, which each get its lookup row.
+def attach_salted(
+    rows: DataFrame, lookup: DataFrame, key: str, hot: HotValues | None = None, nulls_match: bool = False
+) -> DataFrame:
+    """Like ``attach``, but the rows of a ``hot`` key are dealt over many tasks, which each get its lookup row.
 
     Adaptive execution splits a key only if it is large before the join. This also helps if its rows grow in it.
     """
     hot = hot_values(rows, key) if hot is None else hot
     if not hot:
-        return attach(rows, lookup, [key], **options)
-    salts = F.when(_is_among(key, hot), _SALTS_PER_TASK * limits.shuffle_partitions(rows.sparkSession)).otherwise(1)
+        return attach(rows, lookup, [key], nulls_match=nulls_match)
+    # A key gets salts in proportion to its rows, so the lookup grows by only a few rows per task.
+    doublings, salts = {value: math.ceil(math.log2(load)) for value, load in hot.items()}, F.lit(1)
+    for power in set(doublings.values()):
+        alike = [value for value in hot if doublings[value] == power]
+        salts = F.when(_is_among(key, alike), _SALTS_PER_LOAD * 2**power).otherwise(salts)
     copied = lookup.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
-    return attach(rows.withColumn("_salt", salt(rows, salts)), copied, [key, "_salt"], **options).drop("_salt")
+    dealt = rows.withColumn("_salt", salt(rows, salts))
+    return attach(dealt, copied, [key, "_salt"], nulls_match=nulls_match).drop("_salt")
 
 
-def hot_values(df: DataFrame, column: str) -> list:
+def hot_values(df: DataFrame, column: str) -> HotValues:
     """The values, null included, that have more rows than :func:`hot_threshold`, judged by a sample."""
     spark = df.sparkSession
     fraction = min(1.0, _SAMPLES_PER_HOT_VALUE / limits.SLICE_ROWS.of(spark))
     counts = df.select(column).sample(fraction, seed=0).rollup(column)
     counts = counts.agg(F.grouping(column).alias("is_total"), (F.count("*") / fraction).alias("rows"))
-    top = counts.orderBy(F.desc("is_total"), F.desc("rows")).limit(_most_hot_values(spark) + 1).collect()
-    return [group[column] for group in top[1:] if group.rows > hot_threshold(spark, top[0].rows)]
+    top = counts.orderBy(F.desc("is_total"), F.desc("rows")).limit(_most_hot_values(spark) + 1).toArrow().to_pylist()
+    threshold = hot_threshold(spark, top[0]["rows"] if top else 0)
+    return {group[column]: group["rows"] / threshold for group in top[1:] if group["rows"] > threshold}
 
 
 def hot_threshold(spark: SparkSession, total_rows: float) -> float:
@@ -103,6 +115,6 @@ def _most_hot_values(spark: SparkSession) -> int:
     return 2 * limits.shuffle_partitions(spark)
 
 
-def _is_among(column: str, values: Sequence) -> Column:
+def _is_among(column: str, values: Collection) -> Column:
     named = [value for value in values if value is not None]
     return F.when(F.isnull(column), None in values).otherwise(F.col(column).isin(named))

@@ -18,7 +18,7 @@ from pyspark.sql.types import DataType
 
 from oddspend.functions.matrices import PACKED_VECTOR, pack, struct_of
 from oddspend.functions.vectors import DEFAULT_DIMENSION, EMBEDDING, vector_fault, vector_size
-from oddspend.operators.hot_keys import attach_salted, hot_threshold, hot_values
+from oddspend.operators.hot_keys import HotValues, attach_salted, hot_threshold, hot_values
 from oddspend.operators.relational import first_per_group, most_frequent, require_columns
 from oddspend.sources.scratch import materialize, materialize_summed
 
@@ -46,9 +46,9 @@ class Queries:
         """Every row, with the columns that ``per_vector`` has for its ``vector_key``."""
         return attach_salted(self.members, per_vector, VECTOR_KEY, self._hot_keys()).drop(VECTOR_KEY)
 
-    def _hot_keys(self) -> list[bytes]:
+    def _hot_keys(self) -> HotValues:
         is_small = self.count <= hot_threshold(self.members.sparkSession, self.count)
-        return [] if is_small else hot_values(self.members, VECTOR_KEY)
+        return {} if is_small else hot_values(self.members, VECTOR_KEY)
 
 
 @dataclass(frozen=True)
@@ -78,11 +78,12 @@ class Points(Queries):
         vectors = self.vectors.join(relisted, VECTOR_KEY, "left_anti").unionByName(relisted)
         return replace(self, vectors=vectors, listed=count)
 
-    def _hot_keys(self) -> list[bytes]:
+    def _hot_keys(self) -> HotValues:
         threshold = hot_threshold(self.members.sparkSession, self.count)
         if self.count - self.distinct < threshold:
-            return []
-        return [row[0] for row in self.vectors.filter(F.col("weight") > threshold).select(VECTOR_KEY).collect()]
+            return {}
+        heavy = self.vectors.filter(F.col("weight") > threshold).select(VECTOR_KEY, "weight").collect()
+        return {bytes(key): weight / threshold for key, weight in heavy}
 
 
 def as_queries(df: DataFrame, dimension: int = DEFAULT_DIMENSION) -> Queries:

@@ -14,7 +14,7 @@ from pyspark.sql import Row, SparkSession
 
 def locate(spark: SparkSession, path: str):
     """The Hadoop file system that holds ``path``, and the path as a Hadoop object."""
-    location = spark._jvm.org.apache.hadoop.fs.Path(path)
+    location = _java_class(spark, "org.apache.hadoop.fs.Path")(path)
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
 
 
@@ -28,10 +28,15 @@ def literal(path: str) -> str:
     return re.sub(r"([\\*?\[\]{}])", r"\\\1", path)
 
 
-def find(spark: SparkSession, folder: str, pattern: str) -> list[str]:
-    """The sorted paths under ``folder`` that match a glob pattern; none if the folder is missing."""
-    system, location = locate(spark, f"{literal(folder)}/{pattern}")
-    return sorted(status.getPath().toString() for status in system.globStatus(location) or [])
+def names_in(spark: SparkSession, folder: str) -> list[str]:
+    """The sorted names of what a folder holds; none if it is missing."""
+    system, location = locate(spark, folder)
+    if not system.exists(location):
+        return []
+    # The paths come over as one text, since a call per path would be slow for thousands of them.
+    paths = _java_class(spark, "org.apache.hadoop.fs.FileUtil").stat2Paths(system.listStatus(location))
+    listing = _java_class(spark, "scala.Predef").genericWrapArray(paths).mkString("\n")
+    return sorted(path.rpartition("/")[2] for path in listing.splitlines())
 
 
 def read_json(spark: SparkSession, path: str) -> Any:
@@ -59,6 +64,10 @@ def write_json(spark: SparkSession, path: str, document: Any) -> None:
         raise OSError(f"Could not publish {path}")
 
 
+def _java_class(spark: SparkSession, name: str):
+    return getattr(spark._jvm, name)
+
+
 def _plain(value: Any) -> Any:
     """``value`` in the types that strict JSON has: times become ISO text, and so do NaN and infinity."""
     if isinstance(value, Row):

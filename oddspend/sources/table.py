@@ -1,7 +1,8 @@
 """A stored table whose writes are all-or-nothing and safe to repeat.
 
-Every write goes to a new numbered folder and counts only once its manifest exists, so a stopped job never
-damages what was there. Nothing is overwritten or removed. One job at a time may write to a table.
+Spark's own ``overwrite`` removes the old files first, and its ``append`` doubles a batch that is run again.
+Here every write goes to a new numbered folder and counts only once its manifest exists, so a stopped job
+never damages what was there. One job at a time may write to a table.
 """
 
 from __future__ import annotations
@@ -12,23 +13,22 @@ from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field
 from functools import partial
 
-from pyspark.sql import DataFrame, Observation, SparkSession, Window
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from oddspend.operators.relational import literal_table
+from oddspend.operators.relational import first_per_group, literal_table
 from oddspend.session import concurrently
 from oddspend.sources import files
 
 _PART = "table_part"
-_MANIFEST = "_manifest.json"
-_PART_NAME = re.compile(rf"{_PART}=(\d+)-(whole|added)-([\w.]*)-\w+$")
+_MANIFEST_NAME = re.compile(r"(?P<part>(?P<number>\d+)-(?P<kind>whole|added)-(?P<batch>[\w.]*)-\w+)\.json")
 _UPSERTS_BETWEEN_COMPACTIONS = 32
 
 
 @dataclass(frozen=True)
 class _Part:
-    folder: str
+    name: str
     number: int
     is_whole: bool
     batch: str
@@ -59,11 +59,13 @@ class Table:
 
     def replace(self, df: DataFrame, batch: str = "") -> Table:
         """Make ``df`` the table's whole content."""
-        return self._write(df, "whole", batch)
+        return self if batch and self.has(batch) else self._write(df, "whole", batch)
 
     def add(self, df: DataFrame, batch: str = "") -> Table:
         """Append ``df``, or upsert it if the table has keys. Keys must be unique in ``df`` and not null."""
-        if self.keys and len(self._live()) > _UPSERTS_BETWEEN_COMPACTIONS and not (batch and self.has(batch)):
+        if batch and self.has(batch):
+            return self
+        if self.keys and len(self._live()) > _UPSERTS_BETWEEN_COMPACTIONS:
             self.compact()
         return self._write(df, "added", batch)
 
@@ -78,40 +80,37 @@ class Table:
             if self.schema is None:
                 raise FileNotFoundError(f"No table is stored in {self.path}")
             return literal_table(self.spark, [], self.schema)
-        schema = StructType.fromJson(self._manifest(live[-1])["schema"])
         if not self.keys or len(live) == 1:
-            return self._scan(live, schema).select(*schema.names)
-        oldest, changes = self._scan(live[:1], schema), self._scan(live[1:], schema)
-        age = F.row_number().over(Window.partitionBy(*self.keys).orderBy(F.desc(_PART)))
-        newest = changes.withColumn("_age", age).filter("_age = 1")
+            return self._scan(live).drop(_PART)
+        oldest, changes = self._scan(live[:1]), self._scan(live[1:])
         unchanged = oldest.join(changes.select(*self.keys), list(self.keys), "left_anti")
-        return unchanged.select(*schema.names).union(newest.select(*schema.names))
+        return first_per_group(changes, self.keys, [F.desc(_PART)]).unionByName(unchanged).drop(_PART)
 
     def read_batch(self, batch: str) -> DataFrame:
         """The rows that one stored batch wrote."""
-        (part,) = (part for part in self._parts() if part.batch == batch)
-        schema = StructType.fromJson(self._manifest(part)["schema"])
-        return self._scan([part], schema).select(*schema.names)
+        return self._scan([part for part in self._parts() if part.batch == batch]).drop(_PART)
 
     def count(self) -> int:
         live = self._live()
-        if self.keys and len(live) > 1:
-            return self.read().count()
-        return sum(self._manifest(part)["rows"] for part in live)
+        return self.read().count() if self.keys and len(live) > 1 else self._stored_rows(live)
 
     def folders(self) -> list[str]:
         """The folders that hold the current rows."""
-        return [part.folder for part in self._live()]
+        return [self._folder(part.name) for part in self._live()]
 
     def superseded(self) -> list[str]:
         """Folders of earlier versions, which a retention policy may remove once no job reads them."""
-        live = self._live()
-        return [part.folder for part in self._parts() if part not in live]
+        live = set(self._live())
+        return [self._folder(part.name) for part in self._parts() if part not in live]
+
+    def _folder(self, name: str) -> str:
+        return f"{self.path}/{_PART}={name}"
 
     def _parts(self) -> list[_Part]:
-        manifests = files.find(self.spark, self.path, f"{_PART}=*/{_MANIFEST}")
-        names = (_PART_NAME.search(path.removesuffix(f"/{_MANIFEST}")) for path in manifests)
-        return [_Part(name.string, int(name[1]), name[2] == "whole", name[3]) for name in names]
+        names = map(_MANIFEST_NAME.fullmatch, files.names_in(self.spark, f"{self.path}/_manifests"))
+        return [
+            _Part(name["part"], int(name["number"]), name["kind"] == "whole", name["batch"]) for name in names if name
+        ]
 
     def _live(self, without: str | None = None) -> list[_Part]:
         parts = [part for part in self._parts() if not without or part.batch != without]
@@ -119,29 +118,31 @@ class Table:
         return parts[start:]
 
     def _manifest(self, part: _Part) -> dict:
-        return files.read_json(self.spark, f"{part.folder}/{_MANIFEST}")
+        return files.read_json(self.spark, f"{self.path}/_manifests/{part.name}.json")
 
-    def _scan(self, parts: Sequence[_Part], schema: StructType) -> DataFrame:
-        reader = self.spark.read.format(self.format).options(basePath=self.path, **self.options)
-        with_part = StructType(list(schema.fields)).add(_PART, "string")
-        return reader.schema(with_part).load([files.literal(part.folder) for part in parts])
+    def _stored_rows(self, parts: Sequence[_Part]) -> int:
+        return self._manifest(parts[-1])["stored_rows"] if parts else 0
+
+    def _scan(self, parts: Sequence[_Part]) -> DataFrame:
+        schema = StructType.fromJson(self._manifest(parts[-1])["schema"]).add(_PART, "string")
+        reader = self.spark.read.format(self.format).schema(schema).options(basePath=self.path, **self.options)
+        return reader.load([files.literal(self._folder(part.name)) for part in parts]).select(*schema.names)
 
     def _write(self, df: DataFrame, kind: str, batch: str) -> Table:
         if not re.fullmatch(r"[\w.]*", batch, re.ASCII):
             raise ValueError(f"A batch name may hold only letters, digits, '_' and '.': {batch!r}")
         parts = self._parts()
-        if batch and any(part.batch == batch for part in parts):
-            return self
-        number = parts[-1].number + 1 if parts else 0
-        folder = f"{self.path}/{_PART}={number:010d}-{kind}-{batch}-{uuid.uuid4().hex[:8]}"
+        name = f"{parts[-1].number + 1 if parts else 0:010d}-{kind}-{batch}-{uuid.uuid4().hex[:8]}"
         if self.partition_by:
             # Rebalancing gives few files per partition value and still splits a very large one.
             df = df.hint("rebalance", *self.partition_by)
         written = Observation()
         writer = df.observe(written, F.count("*").alias("rows")).write.format(self.format)
-        writer.options(**self.options).partitionBy(*self.partition_by).save(folder)
-        manifest = {"rows": written.get.get("rows", 0), "schema": df.schema.jsonValue()}
-        files.write_json(self.spark, f"{folder}/{_MANIFEST}", manifest)
+        writer.options(**self.options).partitionBy(*self.partition_by).save(self._folder(name))
+
+        stored_rows = written.get.get("rows", 0) + (self._stored_rows(parts) if kind == "added" else 0)
+        manifest = {"stored_rows": stored_rows, "schema": df.schema.jsonValue()}
+        files.write_json(self.spark, f"{self.path}/_manifests/{name}.json", manifest)
         return self
 
 

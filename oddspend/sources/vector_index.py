@@ -8,6 +8,7 @@ from __future__ import annotations
 
 import uuid
 from dataclasses import asdict, dataclass, replace
+from fnmatch import fnmatch
 
 import numpy as np
 import pyarrow as pa
@@ -95,7 +96,7 @@ class VectorIndex:
 
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> VectorIndex:
-        manifests = files.find(spark, path, "manifest-*.json")
+        manifests = _manifests(spark, path)
         if not manifests:
             raise FileNotFoundError(f"No vector index is saved in {path}; build it first")
         manifest = files.read_json(spark, manifests[-1])
@@ -173,7 +174,7 @@ class VectorIndex:
 
     def _publish(self) -> None:
         self.is_trained = self.settings.index_type == "flat" or self._saved_centres.exists()
-        earlier = files.find(self.spark, self.path, "manifest-*.json")
+        earlier = _manifests(self.spark, self.path)
         manifest = {
             "version": files.read_json(self.spark, earlier[-1])["version"] + 1 if earlier else 1,
             "build": self._build,
@@ -226,6 +227,10 @@ class VectorIndex:
         self._vectors.add(stored, batch)
 
 
+def _manifests(spark: SparkSession, path: str) -> list[str]:
+    return [f"{path}/{name}" for name in files.names_in(spark, path) if fnmatch(name, "manifest-*.json")]
+
+
 def _at_unit_length(vectors: DataFrame) -> DataFrame:
     """Packed vectors divided by their length, which is kept as ``input_norm``. Zero vectors stay zero."""
 

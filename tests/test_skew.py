@@ -74,8 +74,8 @@ def test_a_whole_table_is_numbered_by_many_tasks(skewed):
 
 
 def test_hot_values_are_found_even_if_null(skewed):
-    assert hot_values(skewed, "key") == ["hot", None]
-    assert hot_values(skewed, "id") == []
+    assert hot_values(skewed, "key") == pytest.approx({"hot": 32 / 3, None: 32 * 2 / 21}, rel=0.15)
+    assert hot_values(skewed, "id") == {}
 
 
 def test_hot_and_ordinary_groups_get_the_same_features(skewed):
