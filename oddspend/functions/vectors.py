@@ -43,7 +43,7 @@ def packed(vector: Column | str) -> Column:
 
 
 def unpacked(vector: Column | str) -> Column:
-    """A packed vector as an array of doubles."""
+    """A packed or sparse vector, which must not be null, as an array of doubles."""
 
     @F.arrow_udf("array<double>")
     def unpack_vectors(vectors: pa.Array) -> pa.Array:

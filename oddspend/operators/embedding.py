@@ -17,7 +17,16 @@ from pyspark.sql import functions as F
 
 from oddspend.functions.matrices import chunks, from_matrix, sparse_vectors
 from oddspend.functions.numbers import INFINITY, finite
-from oddspend.functions.vectors import DEFAULT_DIMENSION, EMBEDDING, SPARSE_VECTOR, all_zero, fingerprint, has_gap
+from oddspend.functions.vectors import (
+    DEFAULT_DIMENSION,
+    EMBEDDING,
+    SPARSE_VECTOR,
+    all_zero,
+    fingerprint,
+    has_gap,
+    is_sparse,
+    unpacked,
+)
 from oddspend.operators.hot_keys import attach_salted
 from oddspend.operators.relational import require_columns, side_by_side
 from oddspend.sources.scratch import materialize
@@ -84,11 +93,14 @@ def embed_text(
 
 
 def embedding_profile(df: DataFrame, dimension: int = DEFAULT_DIMENSION) -> DataFrame:
-    """One row that describes a column of dense embeddings: shape, bad values, statistics and duplicates.
+    """One row that describes a column of embeddings: shape, bad values, statistics and duplicates.
 
     Only vectors of the given dimension are described. A null element counts as NaN.
     """
     require_columns(df, [EMBEDDING])
+    if is_sparse(df):
+        given, missing = df.filter(F.isnotnull(EMBEDDING)), df.filter(F.isnull(EMBEDDING))
+        df = given.select(unpacked(EMBEDDING).alias(EMBEDDING)).union(missing.select(F.lit(None)))
     vector = F.when(F.array_size(EMBEDDING) == dimension, F.col(EMBEDDING))
     gaps_as_nan = F.transform(vector, lambda x: F.coalesce(x, F.lit(float("nan")).cast("float")))
     key = F.when(vector.isNotNull(), fingerprint(F.when(has_gap(vector), gaps_as_nan).otherwise(vector)))

@@ -79,10 +79,7 @@ def knn_join(
     exclude_self: bool = False,
 ) -> DataFrame:
     """One row per query row and neighbour, with ``neighbor_rank`` from 1, ``neighbor_id`` and ``distance``."""
-    return explode_hits(with_neighbors(queries, corpus, k, metric, probes, exclude_self))
-
-
-def explode_hits(found: DataFrame) -> DataFrame:
+    found = with_neighbors(queries, corpus, k, metric, probes, exclude_self)
     return found.select("*", F.posexplode(HITS).alias("_place", "_hit")).select(
         *found.drop(HITS).columns,
         (F.col("_place") + 1).alias("neighbor_rank"),
@@ -132,7 +129,7 @@ def radius_join(points: Points, radius: float, metric: str = "cosine") -> DataFr
 
 
 def most_similar(df: DataFrame, vector: Sequence[float], k: int = 10, id_column: str = "transaction_id") -> DataFrame:
-    """The ``k`` ids whose dense embedding has the highest cosine ``similarity`` to one vector, in one scan."""
+    """The ``k`` ids whose embedding has the highest cosine ``similarity`` to one vector, in one scan."""
     similarity = similarity_of(distance_to(EMBEDDING, vector, "cosine"))
     scored = usable_vectors(df, len(vector)).select(id_column, similarity.alias("similarity")).distinct()
     best = scored.orderBy(F.desc("similarity"), id_column).limit(k).toArrow()
@@ -141,11 +138,12 @@ def most_similar(df: DataFrame, vector: Sequence[float], k: int = 10, id_column:
 
 
 def similarity_of(cosine_distance: Column) -> Column:
-    """Both have 9 places, so scaling rounds away the error of subtraction, far faster than ``round`` would."""
+    """The cosine, to 9 places like the distance. ``rint`` does that far faster than ``round``."""
     return F.rint((1 - cosine_distance) * 10**PLACES) / 10**PLACES
 
 
 def only_vectors(queries: Queries) -> Queries:
+    """The queries without what points carry besides, so that only keys and vectors travel to the tiles."""
     return replace(queries, vectors=queries.vectors.select(VECTOR_KEY, EMBEDDING))
 
 

@@ -8,7 +8,7 @@ import numpy as np
 import pytest
 
 from oddspend.functions.matrices import to_matrix
-from oddspend.operators.embedding import HashingEncoder, ModelEncoder, embed_text
+from oddspend.operators.embedding import HashingEncoder, ModelEncoder, embed_text, embedding_profile
 from oddspend.queries.search import embed_with_sentence_model
 from oddspend.sources.embeddings import EmbeddingStore
 from oddspend.sources.sentence_models import SentenceTransformerModel
@@ -28,6 +28,11 @@ def test_hashed_vectors_follow_their_definition(spark):
     assert to_matrix(embedded.toArrow().sort_by("transaction_id")["embedding"]) == pytest.approx(expected)
 
 
+def test_hashed_vectors_can_be_profiled(spark):
+    profile = embedding_profile(embed_text(payments(spark, ["tea", "tea", "tea cake", ""]), "description")).first()
+    assert (profile.vector_count, profile.zero_vectors_count, profile.duplicate_vectors_count) == (4, 1, 1)
+
+
 def test_a_model_sees_each_distinct_text_once_and_in_batches(spark):
     encoded = spark.sparkContext.accumulator(0)
 
