@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Collection
+from string import ascii_lowercase, ascii_uppercase
 
 from pyspark.ml.feature import StopWordsRemover
 from pyspark.sql import Column
@@ -24,8 +25,10 @@ def english_stop_words() -> tuple[str, ...]:
 def words(text: Column | str, keep_digits: bool = False) -> Column:
     """The runs of a-z (and of digits, if kept) in the lower-cased text, with contractions taken apart."""
     letters = "a-z0-9" if keep_digits else "a-z"
-    contraction_start = rf"(?=(?:{'|'.join(CONTRACTIONS)})(?![{letters}]))..."
-    lowered = F.lower(F.coalesce(text, F.lit("")))
+    # Testing the initial first spares most words the comparison with every contraction.
+    initials = "".join(word[0] for word in CONTRACTIONS)
+    contraction_start = rf"(?=[{initials}])(?=(?:{'|'.join(CONTRACTIONS)})(?![{letters}]))..."
+    lowered = _lower_to_ascii(F.coalesce(text, F.lit("")))
     return F.regexp_extract_all(lowered, F.lit(f"{contraction_start}|[{letters}]+"), 0)
 
 
@@ -37,3 +40,12 @@ def remove_stop_words(tokens: Column | str, stop_words: Collection[str]) -> Colu
 def clean_text(text: Column | str, stop_words: Collection[str] = (), keep_digits: bool = False) -> Column:
     """Lower-case words joined by single spaces, without stop words. Null gives empty text."""
     return F.array_join(remove_stop_words(words(text, keep_digits), stop_words), " ")
+
+
+def _lower_to_ascii(text: Column) -> Column:
+    """Lower-case just the letters that Unicode maps into a-z; ``lower`` takes seconds to load its tables.
+
+    Outside ASCII those are the Kelvin sign, and the dotted capital I, whose dot stays behind and ends the word.
+    """
+    undotted = F.replace(text, F.lit("\N{LATIN CAPITAL LETTER I WITH DOT ABOVE}"), F.lit("i "))
+    return F.translate(undotted, ascii_uppercase + "\N{KELVIN SIGN}", ascii_lowercase + "k")

@@ -194,7 +194,7 @@ def _statement_text(draw: _Draw) -> Column:
     """A template of the row's category around a name of letters only, which text cleaning leaves whole."""
     by_category = F.map_from_arrays(F.lit(list(TEMPLATES)), F.lit(list(TEMPLATES.values())))
     templates = F.coalesce(F.try_element_at(by_category, "category"), by_category["Sundry"])
-    name = F.initcap(F.translate(F.hex(F.crc32("merchant_id")), "0123456789", "GHIKLMNORU"))
+    name = F.translate(F.hex(F.crc32("merchant_id")), "0123456789", "GHIKLMNORU")
     return F.replace(draw.choice("template", templates), F.lit("*"), name)
 
 

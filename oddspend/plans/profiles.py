@@ -31,12 +31,9 @@ class CustomerProfiles:
         """Replace the profiles by those of a table with unique ids."""
         with scratch_scope(self.spark):
             counted = materialize(history.select("transaction_id", *_PAIR, "amount"))
-            concurrently(
-                self.spark,
-                lambda: self._ids.replace(counted.select("transaction_id")),
-                lambda: self._pairs.replace(_pairs(counted)),
-                lambda: self._profiles.replace(_summaries(counted, _pairs(counted), are_new=False)),
-            )
+            ids, pairs = counted.select("transaction_id"), _pairs(counted)
+            concurrently(self.spark, lambda: self._ids.replace(ids), lambda: self._pairs.replace(pairs))
+            self._profiles.replace(_summaries(counted, self._pairs.read(), are_new=False))
         return self
 
     def merge(self, arrivals: DataFrame, batch: str) -> CustomerProfiles:

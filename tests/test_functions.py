@@ -1,5 +1,7 @@
 from __future__ import annotations
 
+import re
+import sys
 from datetime import datetime
 
 import numpy as np
@@ -39,6 +41,12 @@ def test_cleaning_can_keep_digits_and_reads_whole_texts(spark):
     assert found == ["gate 7b cannot2 can not", "word " * 50_000 + "end"]
 
 
+def test_cleaning_lower_cases_every_character_as_unicode_does(spark):
+    characters = [chr(point) for point in range(sys.maxunicode + 1) if not 0xD800 <= point < 0xE000]
+    text = " ".join(f"a{character}b" for character in characters)
+    assert evaluate(spark, "string", [text], clean_text)[0].split() == re.findall("[a-z]+", text.lower())
+
+
 def test_masking_counts_code_points(spark):
     masked = {"123456789": "*****6789", "1234": "****", "": "", None: None, "a😀b😀c😀": "**b😀c😀"}
     assert evaluate(spark, "string", list(masked), mask) == list(masked.values())
