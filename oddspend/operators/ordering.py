@@ -24,9 +24,16 @@ _JSON_OPTIONS = {"timestampNTZFormat": ISO_MICROS, "timestampFormat": f"{ISO_MIC
 
 
 def with_lags(
-    df: DataFrame, keys: Sequence[str], order: Sequence[str], lags: Mapping[str, tuple[str, int]]
+    df: DataFrame,
+    keys: Sequence[str],
+    order: Sequence[str],
+    lags: Mapping[str, tuple[str, int]],
+    slice_rows: int | None = None,
 ) -> DataFrame:
-    """Add, for each ``name: (column, steps)``, the column's value that many rows earlier in the group."""
+    """Add, for each ``name: (column, steps)``, the column's value that many rows earlier in the group.
+
+    Wide rows call for fewer ``slice_rows`` than the session's limit allows.
+    """
     depth = max(steps for _, steps in lags.values())
     if depth > _SAMPLES_PER_SLICE:
         raise ValueError(f"A lag may reach back at most {_SAMPLES_PER_SLICE} rows")
@@ -36,7 +43,7 @@ def with_lags(
         return rows.withColumns({name: F.lag(*lag).over(window) for name, lag in lags.items()})
 
     sort_columns = [*keys, *order]
-    slice_number = _slice_number(df, sort_columns)
+    slice_number = _slice_number(df, sort_columns, slice_rows)
     if slice_number is None:
         return lagged(df, *keys)
     sliced = df.withColumn(_SLICE, slice_number)
@@ -109,7 +116,7 @@ def consecutive_batches(df: DataFrame, column: str, count: int) -> list[DataFram
     return [df.filter(batch_number == number) for number in range(count)]
 
 
-def _slice_number(df: DataFrame, columns: Sequence[str]) -> Column | None:
+def _slice_number(df: DataFrame, columns: Sequence[str], slice_rows: int | None = None) -> Column | None:
     """An expression that never falls along the order of ``columns``; None if one slice is enough.
 
     Cuts are rows of a bounded sample, so every slice but the last holds at least as many rows as were
@@ -117,7 +124,8 @@ def _slice_number(df: DataFrame, columns: Sequence[str]) -> Column | None:
     """
     spark = df.sparkSession
     key = F.struct(*columns)
-    stride = max(1, limits.SLICE_ROWS.of(spark) // _SAMPLES_PER_SLICE)
+    allowed = limits.SLICE_ROWS.of(spark)
+    stride = max(1, min(allowed, slice_rows or allowed) // _SAMPLES_PER_SLICE)
     sample_size = _SAMPLES_PER_SLICE * min(_MAX_SLICES, 4 * limits.shuffle_partitions(spark))
     thinned = df.filter(F.pmod(F.xxhash64(F.lit("thin"), key), F.lit(stride)) == 0).select(key.alias("key"))
     sample = thinned.groupBy(F.pmod(F.xxhash64(F.lit("bin"), "key"), F.lit(sample_size))).agg(
