@@ -16,9 +16,10 @@ Batches = Iterable[pa.RecordBatch]
 
 
 def blocks(batches: Batches, column: str, size: int = 1 << 19) -> Iterator[pa.RecordBatch]:
-    """The rows in runs that hold about ``size`` bytes of ``column``, which bounds a task's working memory."""
+    """The rows in runs with about ``size`` bytes or list elements of ``column``, which bounds working memory."""
     for batch in batches:
-        ends = np.cumsum(pc.binary_length(batch[column]).to_numpy())
+        values = batch[column]
+        ends = np.cumsum(list_lengths(values) if pa.types.is_nested(values.type) else pc.binary_length(values))
         cuts = np.flatnonzero(np.diff(ends // size, prepend=-1))
         for start, stop in pairwise([*cuts, len(batch)]):
             yield batch.slice(start, stop - start)

@@ -2,7 +2,8 @@
 
 Spark splits the texts into words, and the tokenizer sees each distinct word once. The most frequent words are
 broadcast and replaced by their numbers where they stand, so no common word is ever a shuffle key. The other words are
-joined to the table and put back by position.
+joined to the table and put back by position. The two broadcast joins, of words to numbers and of ids to pieces, run on
+whole Arrow arrays: that keeps each text's elements in order, where a row per element would have to be gathered again.
 """
 
 from __future__ import annotations
@@ -24,7 +25,7 @@ from tokenizers import Tokenizer
 
 from oddspend.llm import arrays
 from oddspend.llm.arrays import Batches
-from oddspend.llm.corpus import keyed_texts, settle, unpacked
+from oddspend.llm.corpus import KEY_TYPE, keyed_texts, settle, unpacked
 from oddspend.sources.scratch import release
 
 # At most this many words, each of at most this many bytes, are broadcast.
@@ -35,6 +36,8 @@ _FREQUENT_WORD_BYTES = 32
 _BEFORE_STOP = r"(?=[.,])(?<=[a-zA-Z\xDF-\xF6\xF8-\xFF])"
 _CUTS_DROPPING_SPACE = rf"[\x20\x09-\x0D]+|{_BEFORE_STOP}"
 _CUTS_KEEPING_SPACE = rf"(?=[\x20\x0A])(?<=[!-~\p{{L}}])|{_BEFORE_STOP}"
+_BLOCK_WORDS = 1 << 20
+_RARE_WORDS = f"key {KEY_TYPE}, place int, word string"
 _PROBE = ("It's", ",", " say", " 12", " o'clock", ".", "\nYes", "...", "  no")
 
 
@@ -82,19 +85,19 @@ def encode(
     words = F.split("text", vocabulary.cuts)
     table = settle(_word_table(texts.select(F.explode(words).alias("word")), vocabulary))
     is_frequent = _frequency_test(table, frequent_words)
-    ranked = table.filter(is_frequent).coalesce(1).sortWithinPartitions(F.desc("count"), "word")
-    frequent = settle(ranked.select("word", "ids", (F.monotonically_increasing_id() + 1).cast("int").alias("number")))
+    listed = table.filter(is_frequent).toArrow().sort_by([("count", "descending"), ("word", "ascending")])
+    context = docs.sparkSession.sparkContext
+    frequent, frequent_ids = (context.broadcast(listed[name].combine_chunks()) for name in ("word", "ids"))
 
-    placed = texts.select("key", F.posexplode(words).alias("place", "word"))
-    rare = placed.join(F.broadcast(frequent.select("word")), "word", "left_anti")
+    split = texts.select("key", "document", words.alias("words"))
+    rare = split.drop("document").mapInArrow(lambda batches: _rare_words(batches, frequent.value), _RARE_WORDS)
     rare = settle(rare.join(table.filter(~is_frequent), "word").select("key", "place", "ids"))
     release(table)
     rare = rare.repartition("key").groupBy("key").agg(F.collect_list(F.struct("place", "ids")).alias("rare"))
 
-    numbers = _look_up(texts, F.struct("key", "document"), words, frequent.select("word", "number"))
-    numbered = numbers.mapInArrow(_pack_numbers, _extended(texts.select("key", "document"), "numbers binary"))
-    listed = frequent.select("number", "ids").toArrow().sort_by("number")
-    frequent_ids = docs.sparkSession.sparkContext.broadcast(listed["ids"].combine_chunks())
+    numbered = split.mapInArrow(
+        lambda batches: _pack_numbers(batches, frequent.value), _extended(split.drop("words"), "numbers binary")
+    )
     encoded = numbered.join(rare, "key", "left").mapInArrow(
         lambda batches: _splice(batches, frequent_ids.value),
         _extended(texts.select("document"), "token_ids array<int>"),
@@ -109,18 +112,19 @@ def decode(encoded: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     number is fixed by the tokenizer.
     """
     pieces = pa.table({"id": pa.array(vocabulary.pieces, pa.int32()), "piece": list(vocabulary.pieces.values())})
-    packed = encoded.select(F.struct("*").alias("document"))
-    ids = F.coalesce(F.col("document.token_ids"), F.array())
-    joined = _look_up(packed, F.col("document"), ids, encoded.sparkSession.createDataFrame(pieces))
-    separator = vocabulary.separator
+    shared, separator = encoded.sparkSession.sparkContext.broadcast(pieces), vocabulary.separator
 
-    def concatenate(batches: Batches) -> Iterator[pa.RecordBatch]:
-        for documents, counts, found in _regrouped(batches):
-            known = arrays.sums_within(found.is_valid().to_numpy(zero_copy_only=False), counts)
-            texts = pc.binary_join(arrays.as_lists(known, found.drop_null()), pa.scalar(separator, found.type))
-            yield pa.record_batch({"document": documents, "decoded": texts})
+    def join_pieces(batches: Batches) -> Iterator[pa.RecordBatch]:
+        with_ids = (batch.append_column("ids", pc.struct_field(batch["document"], "token_ids")) for batch in batches)
+        for block in arrays.blocks(with_ids, "ids"):
+            partners = _partners(block["ids"], shared.value["id"].combine_chunks())
+            counts = arrays.sums_within(partners >= 0, arrays.list_lengths(block["ids"]))
+            found = shared.value["piece"].take(partners[partners >= 0]).combine_chunks()
+            texts = pc.binary_join(arrays.as_lists(counts, found), separator)
+            yield pa.record_batch({"document": block["document"], "decoded": texts})
 
-    decoded = joined.mapInArrow(concatenate, _extended(packed, "decoded binary"))
+    packed = encoded.select(F.struct("*").alias("document"))
+    decoded = packed.mapInArrow(join_pieces, _extended(packed, "decoded binary"))
     return unpacked(decoded, {"decoded": F.make_valid_utf8(F.col("decoded").cast("string"))})
 
 
@@ -149,45 +153,29 @@ def _frequency_test(table: DataFrame, at_most: int) -> Column:
     return is_short & (grade > first_left_out)
 
 
-def _look_up(rows: DataFrame, header: Column, elements: Column, lookup: DataFrame) -> DataFrame:
-    """Join each element of an array to a bounded ``(key, value)`` table, giving ``header`` and ``value``.
+def _partners(lists: pa.ListArray, keys: pa.Array) -> np.ndarray:
+    """A left hash join of the lists' elements to unique keys: each element's row among the keys, or -1."""
+    return pc.index_in(lists.flatten(), keys).fill_null(-1).to_numpy()
 
-    Only an array's first element has the header, and an empty array gives one null element. A broadcast join leaves
-    rows in their task and in their order, so :func:`_regrouped` can restore the arrays without a shuffle.
-    """
-    zipped = F.arrays_zip(F.array(header), elements)
-    exploded = rows.select(F.inline_outer(zipped).alias("header", "element"))
-    return exploded.join(F.broadcast(lookup.toDF("element", "value")), "element", "left").select("header", "value")
-
-
-def _regrouped(batches: Batches) -> Iterator[tuple[pa.StructArray, np.ndarray, pa.Array]]:
-    """The headers, lengths and values of whole arrays, which may have been spread over several batches."""
-
-    def whole(parts: list[pa.RecordBatch]) -> tuple[pa.StructArray, np.ndarray, pa.Array]:
-        rows = pa.concat_batches(parts)
-        starts = pc.indices_nonzero(rows["header"].is_valid()).to_numpy().astype(np.int64)
-        return rows["header"].take(starts), np.diff(starts, append=len(rows)), rows["value"]
-
-    waiting: list[pa.RecordBatch] = []
-    for batch in batches:
-        starts = pc.indices_nonzero(batch["header"].is_valid())
-        if len(starts) and (waiting or len(starts) > 1):
-            yield whole([*waiting, batch.slice(0, starts[-1].as_py())])
-            waiting, batch = [], batch.slice(starts[-1].as_py())
-        waiting.append(batch)
-    if waiting:
-        yield whole(waiting)
-
-
-def _pack_numbers(batches: Batches) -> Iterator[pa.RecordBatch]:
-    """Each text as its word numbers, 0 for a rare word, in seven bits a byte: a third of the text's size."""
-    for headers, counts, found in _regrouped(batches):
-        digits = found.fill_null(0).to_numpy()[:, None] >> np.arange(0, 28, 7, dtype=np.int32)
+
+def _rare_words(batches: Batches, frequent: pa.Array) -> Iterator[pa.RecordBatch]:
+    for block in arrays.blocks(batches, "words", _BLOCK_WORDS):
+        rare = np.flatnonzero(_partners(block["words"], frequent) < 0)
+        bounds = arrays.bounds_of(arrays.list_lengths(block["words"]))
+        owner = np.searchsorted(bounds, rare, side="right") - 1
+        place, word = (rare - bounds[owner]).astype(np.int32), block["words"].flatten().take(rare)
+        yield pa.record_batch({"key": block["key"].take(owner), "place": place, "word": word})
+
+
+def _pack_numbers(batches: Batches, frequent: pa.Array) -> Iterator[pa.RecordBatch]:
+    """Each text as its words' ranks, 0 for a rare word, in seven bits a byte: a third of the text's size."""
+    for block in arrays.blocks(batches, "words", _BLOCK_WORDS):
+        digits = (_partners(block["words"], frequent) + 1)[:, None] >> np.arange(0, 28, 7, dtype=np.int32)
         used = digits > 0
         used[:, 0] = True
         data = (digits.astype(np.uint8) & 127 | (digits > 127).view(np.uint8) << 7)[used]
-        packed = arrays.as_binary(arrays.sums_within(used.sum(axis=1), counts), data)
-        yield pa.RecordBatch.from_struct_array(headers).append_column("numbers", packed)
+        sizes = arrays.sums_within(used.sum(axis=1), arrays.list_lengths(block["words"]))
+        yield block.drop_columns("words").append_column("numbers", arrays.as_binary(sizes, data))
 
 
 def _unpack_numbers(packed: pa.Array) -> tuple[np.ndarray, np.ndarray]:
