@@ -56,7 +56,7 @@ def _phone(value: Column, cipher: Cipher) -> Column:
     def replaced(digits: Column) -> Column:
         fixed = F.greatest(F.size(digits) - 9, F.length(F.regexp_extract(value, r"^\+(\d{1,3})\D", 1)), F.lit(1))
         new = F.concat(F.slice(digits, 1, fixed), _permuted_digits(F.slice(digits, fixed + 1, 9), cipher))
-        return F.when(F.size(digits).between(8, 15), _laid_out(value, new))
+        return _laid_out(value, new)
 
     return let(_digits(value), replaced)
 
@@ -137,13 +137,13 @@ KINDS = (
     Kind("email", r"(?<![\w.%+-])[\w.%+-]{1,64}+@(?:[A-Za-z0-9-]{1,63}\.){1,8}[A-Za-z]{2,24}\b", _email),
     Kind("secret", rf"""(?<!\w){_TOKEN_PREFIX}[A-Za-z0-9-]{{16,}}|{_SECRET_LABEL}[!#-&(-+\--:<-~]{{6,}}""", _secret),
     Kind("iban", _number(r"[A-Z]{2}\d\d(?:[A-Z\d]{11,30}|(?: [A-Z\d]{4}){2,7}(?: \d{1,3})?)"), _iban),
-    Kind("card", _number(r"\d{13,19}|\d{4}(?:[ -]\d{4}){3}|\d{4}[ -]\d{6}[ -]\d{5}"), _card),
+    Kind("card", _number(r"[2-6]\d{3}(?:\d{9,15}|(?:[ -]\d{4}){3}|[ -]\d{6}[ -]\d{5})"), _card),
     Kind("ssn", _number(r"\d{3}-\d\d-\d{4}"), _social_security_number),
     Kind("date", r"(?<![\w./-])(?:\d{4}-\d\d-\d\d|\d\d\.\d\d\.\d{4}|\d\d/\d\d/\d{4})(?!\d)", _date),
     Kind("ip_address", r"(?<!\w)(?<!\d\.)\d{1,3}(?:\.\d{1,3}){3}(?!\w|\.\d)", _ip_address),
     Kind(
         "phone",
-        _number(r"(?:\+?1[ .-]?)?(?:\(\d{3}\) ?|\d{3}[.-])\d{3}[.-]\d{4}|\+\d{8,15}|\+\d{1,3}(?:[ -]\d{1,8}){2,5}"),
+        _number(r"(?:\+?1[ .-]?)?(?:\(\d{3}\) ?|\d{3}[.-])\d{3}[.-]\d{4}|\+(?:\d[ -]?){7,14}\d"),
         _phone,
     ),
 )
