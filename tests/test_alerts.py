@@ -10,7 +10,7 @@ from oddspend.functions.times import moment
 from oddspend.operators.alerts import build_alerts, compact_alerts, filter_alerts, select_flagged
 from oddspend.queries import alerts_sql
 from oddspend.queries.inputs import table
-from oddspend.sources import alert_log, schemas
+from oddspend.sources import schemas
 from oddspend.sources.alert_files import export_alert_files, import_alert_files
 from oddspend.sources.alert_log import AlertLog
 from tests.building import START, payments, table_of
@@ -56,13 +56,23 @@ def test_one_status_can_be_changed_by_hand(spark, folder):
     assert log.read().select("status", "notes").collect() == [("resolved", [(later, "Called the holder")])]
 
 
-def test_notes_beyond_what_one_row_holds_are_all_kept(spark, folder, monkeypatch):
-    monkeypatch.setattr(alert_log, "NOTES_IN_ENTRY", 2)
-    updates = [(number, "alert_1704067200_T000", "new", f"note {number}", START) for number in range(1, 6)]
+def test_the_later_of_two_changes_by_hand_wins_a_tie(spark, folder):
+    log = AlertLog(spark, folder).append(alerts_on(spark, 1))
+    for status in ("investigating", "resolved", "false_positive"):
+        assert log.update_status("alert_1704067200_T000", status, updated_at=START)
+        assert log.read().first().status == status
+
+
+def test_an_alert_with_very_many_notes_reads_back_whole(spark, folder, capsys):
+    notes = {number: f"note {number}" for number in range(1, 10_051)}
+    updates = [(number, "alert_1704067200_T000", "new", note, START) for number, note in notes.items()]
     log = AlertLog(spark, folder).append(alerts_on(spark, 1))
     log.merge_updates(table_of(spark, schemas.ALERT_UPDATES, updates))
-    assert by_key(log.notes(), "note_no", "note") == {number: f"note {number}" for number in range(1, 6)}
-    assert log.read().select("note_count", "last_note").collect() == [(5, "note 5")]
+    assert by_key(log.notes(), "note_no", "note") == notes
+    entries = log.read().select("note_count", "last_note", "notes.note")
+    assert entries.collect() == [(10_050, "note 10050", list(notes.values()))]
+    entries.drop("note").explain()
+    assert "collect_list" not in capsys.readouterr().out
 
 
 def test_an_age_filter_skips_older_days_of_a_divided_log(spark, folder, capsys):
