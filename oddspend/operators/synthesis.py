@@ -41,8 +41,6 @@ USUAL_MERCHANTS = (5, 20)
 USUAL_MERCHANT_SHARE = 0.8
 RECENT_SHARE = 0.3
 
-_TEXTS_PER_MERCHANT = 16
-
 
 @dataclass(frozen=True)
 class _Draw:
@@ -121,11 +119,12 @@ def fraud_cases(transactions: DataFrame, count: int, seed: int = 42, profiles: D
     """``count`` labelled fraud rows that fit a table: its customers, its merchants and its last months.
 
     A case is a tiny or a very large payment at a merchant whom the customer never paid. Customers need a
-    spread of amounts to be drawn; ``profiles`` may supply that in place of the table.
+    spread of amounts to be drawn; ``profiles`` may supply that in place of the table. The text is that of
+    any of the merchant's rows, all equally likely.
     """
     profiles = amount_profiles(transactions) if profiles is None else profiles
     customers, customer_count = _numbered(profiles.dropna(), "customer_id", "customer_no")
-    shops, shop_count = _numbered(_merchant_samples(transactions, seed), "merchant_id", "merchant_no")
+    shops, shop_count = _numbered(_merchants_of(transactions, seed), "merchant_id", "merchant_no")
     size, start, end = transactions.agg(F.count("*"), F.min("txn_date"), F.max("txn_date")).first()
     # The table's size enters the ids, so that cases added to an earlier result get new ones.
     draw = _Draw(seed, f"fraud after {size}")
@@ -133,11 +132,15 @@ def fraud_cases(transactions: DataFrame, count: int, seed: int = 42, profiles: D
     cases = materialize(_rows_with_customers(count, customers, customer_count, draw))
     chosen = _unfamiliar_merchants(cases, transactions, shops, shop_count, draw)
     cases = attach(cases.join(chosen, "row_no"), shops, ["merchant_no"])
+    cases = cases.withColumn("text_no", draw.number("text", F.col("merchant_rows")))
+    texts = transactions.select("merchant_id", "transaction_id", F.coalesce("description", F.lit("")).alias("text"))
+    texts = with_position(materialize(texts), ["merchant_id"], ["transaction_id", "text"], "text_no", at_most=size)
+    cases = attach(cases, texts.drop("transaction_id"), ["merchant_id", "text_no"])
 
     large = F.col("customer_avg_amount") + F.col("customer_std_amount") * draw.uniform("large", *LARGE_ZSCORES)
     amount = F.when(draw.uniform("kind") < 0.5, draw.uniform("tiny", *TINY_AMOUNTS)).otherwise(large)
     time = draw.time(moment(start), moment(end), RECENT_SHARE) if end else F.lit(None).cast("timestamp_ntz")
-    text, marker = draw.choice("text", F.col("texts")), draw.choice("marker", F.lit(FRAUD_MARKERS))
+    text, marker = F.col("text"), draw.choice("marker", F.lit(FRAUD_MARKERS))
     return _as_transactions(cases.withColumn("amount", F.round(amount, 2)), draw, time, text, marker)
 
 
@@ -152,16 +155,11 @@ def _rows_with_customers(count: int, customers: DataFrame, customer_count: int,
     return attach(drawn, customers, ["customer_no"], "inner")
 
 
-def _merchant_samples(transactions: DataFrame, seed: int) -> DataFrame:
-    """Each merchant with the category of one random row and the texts of a few."""
-    ticket = draws.uniform(seed, "merchant sample", "transaction_id")
-    picks = transactions.groupBy("merchant_id", F.floor(ticket * _TEXTS_PER_MERCHANT).alias("pick")).agg(
-        F.min_by(F.coalesce("description", F.lit("")), ticket).alias("text"),
-        F.min_by("category", F.when(F.col("category").isNotNull(), ticket)).alias("category"),
-    )
-    return picks.groupBy("merchant_id").agg(
-        F.sort_array(F.collect_list("text")).alias("texts"),
-        F.min_by("category", F.when(F.col("category").isNotNull(), F.col("pick"))).alias("category"),
+def _merchants_of(transactions: DataFrame, seed: int) -> DataFrame:
+    """Each merchant with its number of rows and the category of a random one."""
+    ticket = F.when(F.col("category").isNotNull(), draws.uniform(seed, "merchant sample", "transaction_id"))
+    return transactions.groupBy("merchant_id").agg(
+        F.count("*").alias("merchant_rows"), F.min_by("category", ticket).alias("category")
     )
 
 
