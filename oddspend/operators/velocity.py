@@ -2,20 +2,23 @@
 
 Only admitted transactions use quota, so each decision depends on earlier ones and no window function can
 make it. Counting settles nearly all rows, though: nothing is rejected unless two adjacent windows together
-exceed the limit. Only such bursts are walked in time order, each on its own and in legs of bounded length.
+exceed the limit. Only such bursts are walked in time order, each on its own, after all tasks have sorted and
+packed their instants. The walk jumps over rejected instants, so its steps are bounded by the quota, not the rows.
 """
 
 from __future__ import annotations
 
 from bisect import bisect_right
 from collections import deque
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
+from functools import partial
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from oddspend import limits
 from oddspend.functions.times import MICROS_PER_SECOND, epoch_micros, hour_start
 from oddspend.operators.ordering import with_position
 from oddspend.operators.relational import attach, first_per_group, require_columns
@@ -112,42 +115,47 @@ def _contested_periods(timed: DataFrame, limit: VelocityLimit) -> DataFrame:
 
 
 def _grants(requests: DataFrame, limit: VelocityLimit) -> DataFrame:
-    """The instants at which anything is admitted, with ``_count`` lowered to the number admitted.
-
-    All bursts walk their next leg at the same time. A leg starts by replaying the last grants of the one
-    before, which restores the quota, as they fit the limit among themselves.
-    """
-    leg_length = limits.TASK_ROWS.of(requests.sparkSession)
-    requests, count = materialize_counted(requests)
-
-    def walk(instants: DataFrame) -> DataFrame:
-        return instants.groupBy(*_BURST).applyInArrow(lambda burst: _walk(burst, limit), requests.schema)
-
-    if count <= leg_length:
-        return walk(requests)
-    numbered = with_position(requests, _BURST, ["_time"], "_number")
-    legs = materialize(numbered.select(*requests.columns, _whole_steps(F.col("_number") - 1, leg_length).alias("_leg")))
-    granted = latest = materialize(walk(legs.filter("_leg = 0").drop("_leg")))
-    for leg in range(1, legs.agg(F.max("_leg")).first()[0] + 1):
-        replayed = first_per_group(latest, _BURST, [F.desc("_time")], limit.max_transactions)
-        latest = materialize(walk(legs.filter(F.col("_leg") == leg).drop("_leg").unionByName(replayed)))
-        granted = granted.unionByName(latest)
-    return granted.distinct()
-
-
-def _walk(burst: pa.Table, limit: VelocityLimit) -> pa.Table:
-    burst = burst.sort_by("_time")
-    times, wanted = burst["_time"].to_pylist(), burst["_count"].to_pylist()
-    expiries, rows, granted = deque(), [], []
+    """The instants at which anything is admitted, with ``_count`` lowered to the number admitted."""
+    leg_schema = requests.drop("_count").withColumn("_instants", F.lit(None).cast("binary")).schema
+    legs = requests.orderBy(*_BURST, "_time").mapInArrow(_pack, leg_schema)
+    in_order = legs.repartition(*_BURST).sortWithinPartitions(*_BURST, "_time")
+    return in_order.mapInArrow(partial(_walk, limit=limit), requests.schema)
+
+
+def _pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """A *leg* for each burst of each batch: one row with its first time, and all its times and counts as bytes."""
+    for batch in batches:
+        instants = np.stack([batch["_time"].to_numpy(), batch["_count"].to_numpy()])
+        bursts = np.stack([batch[name].dictionary_encode().indices.to_numpy() for name in _BURST])
+        starts = np.flatnonzero(np.diff(bursts, prepend=-1).any(axis=0))
+        legs = pa.array([leg.tobytes() for leg in np.hsplit(instants, starts[1:])], pa.binary())
+        yield batch.take(starts).drop_columns("_count").append_column("_instants", legs)
+
+
+def _walk(batches: Iterator[pa.RecordBatch], limit: VelocityLimit) -> Iterator[pa.RecordBatch]:
+    """Go through the legs in order. Only the expiries of the quota in use pass from one leg to the next."""
+    burst, expiries = None, deque()
+    for batch in batches:
+        grants = []
+        for number, leg in enumerate(batch.to_pylist()):
+            if burst != (burst := [leg[name] for name in _BURST]):
+                expiries.clear()
+            times, wanted = np.frombuffer(leg["_instants"], np.int64).reshape(2, -1)
+            grants += [(number, *grant) for grant in _walk_leg(times.data, wanted.data, expiries, limit)]
+        legs, times, counts = np.array(grants, np.int64).reshape(-1, 3).T
+        yield pa.record_batch({name: batch[name].take(legs) for name in _BURST} | {"_time": times, "_count": counts})
+
+
+def _walk_leg(
+    times: Sequence[int], wanted: Sequence[int], expiries: deque[int], limit: VelocityLimit
+) -> Iterator[tuple[int, int]]:
     row = 0
     while row < len(times):
         while expiries and expiries[0] < times[row]:
             expiries.popleft()
-        if free := limit.max_transactions - len(expiries):
-            rows.append(row)
-            granted.append(min(free, wanted[row]))
-            expiries.extend([times[row] + limit.window_micros] * granted[-1])
+        if granted := min(limit.max_transactions - len(expiries), wanted[row]):
+            yield times[row], granted
+            expiries.extend([times[row] + limit.window_micros] * granted)
             row += 1
         else:
             row = bisect_right(times, expiries[0], row)
-    return burst.take(rows).drop_columns("_count").append_column("_count", pa.array(granted, pa.int64()))
