@@ -44,7 +44,7 @@ def generate(spark: SparkSession, options: argparse.Namespace) -> None:
 
 
 def detect(spark: SparkSession, options: argparse.Namespace) -> None:
-    """Score transactions against each other, report and alert. Finished stages are not run again."""
+    """Score transactions against each other, report and alert. Stages run again only if their input changed."""
     settings = JobSettings(
         stop_words=english_stop_words(),
         encoder=_encoder(options),
@@ -54,7 +54,7 @@ def detect(spark: SparkSession, options: argparse.Namespace) -> None:
     )
     job = DetectionJob(spark, options.output, settings)
     transactions = read_transactions(spark, options.input, options.format) if options.input else None
-    job.run(transactions, options.stages, options.rerun, source=options.input)
+    job.run(transactions, options.stages, options.rerun)
     if STAGES[-1] in options.stages:
         print(json.dumps(job.summary(), indent=2))
 
@@ -81,7 +81,7 @@ def compare(spark: SparkSession, options: argparse.Namespace) -> None:
 def validate(spark: SparkSession, options: argparse.Namespace) -> None:
     """Check transactions against a list of rules and write a report."""
     rules = load_rules(spark, options.rules) if options.rules else DEFAULT_RULES
-    rows = read_transactions(spark, options.input, options.format)
+    rows = read_transactions(spark, options.input, options.format, typed=False)
     report = write_validation_report(rows, options.row_id, rules, f"{options.output}/validation_report.json")
     report.select("field", "rule_type", "failure_count").show(len(rules), truncate=False)
 

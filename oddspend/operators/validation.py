@@ -20,7 +20,7 @@ from oddspend.sources.scratch import materialize
 log = logging.getLogger(__name__)
 
 _SUITED_TYPES = {
-    "range": NumericType,
+    "range": (NumericType, StringType),
     "string_length": StringType,
     "datetime": (StringType, DateType, TimestampType, TimestampNTZType),
 }
@@ -163,8 +163,12 @@ def _row_fails(rule: Rule, value: Column, is_text: bool) -> Column:
     if rule.rule_type == "datetime":
         return ~is_moment(value, rule.parameter("format", DEFAULT_FORMAT))
     if rule.rule_type in ("range", "string_length"):
-        measured = F.length(value) if is_text else value
-        return ~measured.between(_bound(rule.parameter("min", -INFINITY)), _bound(rule.parameter("max", INFINITY)))
+        bounds = _bound(rule.parameter("min", -INFINITY)), _bound(rule.parameter("max", INFINITY))
+        if rule.rule_type == "range" and is_text:
+            # Text that is no number fails, but NaN is a missing value here too.
+            number = value.try_cast("double")
+            return (value.isNotNull() & number.isNull()) | ~nan_to_null(number).between(*bounds)
+        return ~(F.length(value) if is_text else value).between(*bounds)
     log.warning("Skipping the rule on %s: its type %r is unknown", rule.field, rule.rule_type)
     return F.lit(False)
 

@@ -7,6 +7,7 @@ lines are joined into records, and fields are matched to each file's header by n
 
 from __future__ import annotations
 
+from collections.abc import Mapping
 from functools import reduce
 from operator import and_, or_
 
@@ -15,10 +16,11 @@ from pyspark.sql import functions as F
 
 from oddspend.functions.times import parse_moment
 from oddspend.operators.ordering import with_running_totals
-from oddspend.operators.relational import attach
+from oddspend.operators.relational import attach, not_yet_in
 from oddspend.session import session_with
 from oddspend.sources import files
 from oddspend.sources.scratch import materialize, materialize_counted
+from oddspend.sources.table import Table
 
 # The declared schema: each header name, its column, and how its text is read. Unreadable text gives null.
 FIELDS = {
@@ -32,6 +34,7 @@ FIELDS = {
     "is_fraud": ("is_fraud", lambda text: F.when(text.isin("True", "False"), text == "True")),
 }
 REQUIRED_FIELDS = ("transaction_id", "customer_id", "merchant_id", "date", "amount", "description")
+CONTINUATION = "continuation"
 
 _OPEN_QUOTE = r'"(?:[^"]++|"")*+'
 _FIELD = rf'{_OPEN_QUOTE}"|[^,"][^,]*+|'
@@ -39,21 +42,29 @@ _ENDS_INSIDE_QUOTES = rf"\A(?:(?:{_FIELD}),)*+{_OPEN_QUOTE}\z"
 
 
 def land_uploads(uploads: DataFrame, landing: str) -> None:
-    """Write each ``(file_name, content)`` row as a file in a folder of its name, unless it is there already."""
+    """Write each ``(file_name, content)`` row as a file, unless it is there already.
+
+    Not every name can be a path, so a file's folder is named after a hash, and the names are kept in a table.
+    """
     spark = uploads.sparkSession
-    new = uploads.select("file_name", "content")
+    new, names = uploads.select(F.md5("file_name").alias("upload"), "file_name", "content"), landed_names(spark, landing)
     tasks = max(new.rdd.getNumPartitions(), spark.sparkContext.defaultParallelism)
     if files.exists(spark, landing):
-        listing = spark.read.format("binaryFile").load(landing)
-        new = new.join(listing.select(_file_name(F.col("_metadata.file_path"))), "file_name", "left_anti")
-    new.repartition(tasks, "file_name").write.mode("append").partitionBy("file_name").text(landing)
+        listing = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(landing)
+        new = new.join(listing.select(_upload(F.col("_metadata.file_path"))), "upload", "left_anti")
+    names.add(not_yet_in(names.read(), new.drop("content"), ["upload"]))
+    new.drop("file_name").repartition(tasks, "upload").write.mode("append").partitionBy("upload").text(landing)
+
 
+def landed_names(spark: SparkSession, landing: str) -> Table:
+    return Table(spark, f"{landing}/_names", schema="upload string, file_name string")
 
-def stream_lines(spark: SparkSession, landing: str) -> DataFrame:
+
+def stream_lines(spark: SparkSession, landing: str, options: Mapping[str, str]) -> DataFrame:
     """The lines of the files that appear in a folder, with the file and the part of it that they are from."""
     # By default Spark starts one task per file just to list them, which takes longer than reading small ones.
     listing = {"spark.sql.sources.parallelPartitionDiscovery.parallelism": 2 * spark.sparkContext.defaultParallelism}
-    lines = session_with(spark, listing).readStream.options(lineSep="\n", recursiveFileLookup=True).text(landing)
+    lines = session_with(spark, listing).readStream.options(lineSep="\n", **options).text(landing)
     return lines.select("value", "_metadata.file_path", "_metadata.file_block_start")
 
 
@@ -63,16 +74,21 @@ def number_lines(lines: DataFrame) -> DataFrame:
     return lines.select("file_path", position.alias("position"), "value")
 
 
-def parse_uploads(lines: DataFrame) -> DataFrame:
+def parse_uploads(lines: DataFrame, names: DataFrame) -> DataFrame:
     """One row per record after a header, with its ``file_name``, ``outcome``, ``record`` text and typed fields.
 
     The outcome is ``missing_column`` if the header lacks a required name, ``malformed`` if the record has
     the wrong number of fields or an unreadable one, and ``ok`` otherwise. Only ok rows have typed fields.
+    A quote that is never closed makes one malformed record, whose further lines are rows with the outcome
+    ``continuation``. A file that is not among the landed ``names`` goes by its own.
     """
     records = materialize(_records(lines))
     headers = records.groupBy("file_path").agg(
         _fields(F.min_by("record", "position")).alias("names"), F.min("position").alias("header_position")
     )
+    own_name = F.url_decode(F.replace(F.substring_index("file_path", "/", -1), F.lit("+"), F.lit("%2B")))
+    headers = attach(headers.select("*", _upload(F.col("file_path"))), names, ["upload"])
+    headers = headers.withColumn("file_name", F.coalesce("file_name", own_name))
     body = attach(records, headers, ["file_path"]).filter(F.col("position") != F.col("header_position"))
     body = body.withColumn("fields", _fields(F.col("record")))
 
@@ -84,10 +100,11 @@ def parse_uploads(lines: DataFrame) -> DataFrame:
     complete = reduce(and_, (F.array_contains("names", name) for name in REQUIRED_FIELDS))
     unreadable = reduce(or_, (F.isnotnull(f"_{column}") & F.isnull(column) for column, _ in FIELDS.values()))
     misshapen = ~F.array_size("fields").eqNullSafe(F.array_size("names"))
-    outcome = F.when(~complete.eqNullSafe(True), "missing_column").when(misshapen | unreadable, "malformed")
+    outcome = F.when(F.col("continues"), CONTINUATION).when(~complete.eqNullSafe(True), "missing_column")
+    outcome = outcome.when(misshapen | unreadable, "malformed")
     typed = (F.when(F.col("outcome") == "ok", F.col(column)).alias(column) for column, _ in FIELDS.values())
     judged = body.withColumn("outcome", outcome.otherwise("ok"))
-    return judged.select(_file_name(F.col("file_path")), "outcome", "record", *typed)
+    return judged.select("file_name", "outcome", "record", *typed)
 
 
 def _records(lines: DataFrame) -> DataFrame:
@@ -104,18 +121,22 @@ def _records(lines: DataFrame) -> DataFrame:
     flips, restarts = (opens & (closes | (quotes % 2 == 1))).cast("int"), (~opens & closes).cast("int")
 
     restarted = with_running_totals(lines, ["file_path"], ["position"], {"stretch": restarts})
-    marked, count = materialize_counted(restarted.withColumns({"stretch": F.col("stretch") - restarts, "flips": flips}))
-    stretch = ["file_path", "stretch"]
-    flipped = with_running_totals(marked, stretch, ["position"], {"flipped": F.col("flips")}, at_most=count)
+    marks = {"stretch": F.col("stretch") - restarts, "flips": flips, "restarts": restarts}
+    marked, count = materialize_counted(restarted.withColumns(marks))
+    stretch, totals = ["file_path", "stretch"], {"all_flips": F.col("flips"), "all_restarts": F.col("restarts")}
+    flipped = with_running_totals(marked, stretch, ["position"], {"flipped": F.col("flips")}, totals, count)
     before = F.col("flipped") - F.col("flips")
-    is_partial = (before % 2 == 1) | (F.col("flips") == 1)
+    never_closed = F.expr("all_restarts = 0 and flipped = all_flips and flipped % 2 = 1")
+    is_partial = ((before % 2 == 1) | (F.col("flips") == 1)) & ~never_closed
 
-    whole = flipped.filter(~is_partial).select("file_path", "position", "value")
+    continues = (never_closed & (F.col("flips") == 0)).alias("continues")
+    whole = flipped.filter(~is_partial).select("file_path", "position", "value", continues)
     parts = flipped.filter(is_partial).groupBy(*stretch, F.shiftright(before, 1))
     text = F.array_join(F.sort_array(F.collect_list(F.struct("position", "value")))["value"], "\n")
-    joined = parts.agg(F.min("position").alias("position"), text.alias("value")).select(*whole.columns)
+    joined = parts.agg(F.min("position").alias("position"), text.alias("value"), F.lit(False).alias("continues"))
     record = F.regexp_replace("value", r"\r\z", "").alias("record")
-    return whole.union(joined).select("file_path", "position", record).filter(F.col("record") != "")
+    records = whole.union(joined.select(*whole.columns)).select("file_path", "position", record, "continues")
+    return records.filter("record != '' or continues")
 
 
 def _fields(record: Column) -> Column:
@@ -130,12 +151,6 @@ def _fields(record: Column) -> Column:
     return F.when(~record.contains('"'), F.split(record, ",")).when(well_quoted, F.transform(raw, unquoted))
 
 
-def _file_name(path: Column) -> Column:
-    """The name given to :func:`land_uploads`, or else the file's own."""
-
-    def decoded(text: Column) -> Column:
-        return F.url_decode(F.replace(text, F.lit("+"), F.lit("%2B")))
-
-    landed = F.regexp_extract(path, "/file_name=([^/]+)/[^/]+$", 1)
-    own = decoded(F.substring_index(path, "/", -1))
-    return F.when(landed != "", decoded(decoded(landed))).otherwise(own).alias("file_name")
+def _upload(path: Column) -> Column:
+    """The hash under which :func:`land_uploads` wrote a file; null for any other file."""
+    return F.nullif(F.regexp_extract(path, "/upload=([0-9a-f]{32})/[^/]+$", 1), F.lit("")).alias("upload")

@@ -22,17 +22,24 @@ from oddspend.session import concurrently
 from oddspend.sources import files
 
 _PART = "table_part"
-_MANIFEST_NAME = re.compile(r"(?P<part>(?P<number>\d+)-(?P<kind>whole|added)-(?P<batch>[\w.]*)-\w+)\.json")
+_MANIFEST_NAME = re.compile(r"(?P<part>(?P<number>\d+)-(?P<kind>whole|added|since\d+)-(?P<batch>[\w.]*)-\w+)\.json")
 _UPSERTS_BETWEEN_COMPACTIONS = 32
 
+_folders_of_this_run: set[str] = set()
+
 
 @dataclass(frozen=True)
 class _Part:
     name: str
     number: int
-    is_whole: bool
+    kind: str
     batch: str
 
+    @property
+    def replaces_from(self) -> int:
+        """The part takes the place of all earlier ones from this number on."""
+        return self.number if self.kind == "added" else 0 if self.kind == "whole" else int(self.kind[len("since") :])
+
 
 @dataclass(frozen=True)
 class Table:
@@ -73,6 +80,25 @@ class Table:
         """Rewrite the current rows as one folder."""
         return self.replace(self.read())
 
+    def tidy(self) -> None:
+        """Keep the number of folders logarithmic in the rows, for a table that is written batch after batch.
+
+        The newest folders are merged as far back as they outweigh the one before them. Folders that this run
+        wrote, and that were superseded before this call, are removed and their batches forgotten. So call it
+        only when no stored batch can come again.
+        """
+        for part in set(self._parts()) - set(live := self._live()):
+            if (folder := self._folder(part.name)) in _folders_of_this_run:
+                _folders_of_this_run.remove(folder)
+                for made in (self._manifest_path(part.name), folder):
+                    system, location = files.locate(self.spark, made)
+                    system.delete(location, True)
+        totals = [0, *(self._manifest(part)["stored_rows"] for part in live)]
+        light = [place for place in range(len(live) - 1) if 2 * totals[place + 1] <= totals[place] + totals[-1]]
+        if light and not self.keys:
+            merged = live[light[0] :]
+            self._write(self._scan(merged).drop(_PART).hint("rebalance"), f"since{merged[0].replaces_from}", "")
+
     def read(self, without: str | None = None) -> DataFrame:
         """The current rows. A batch that is run again passes its name to see what it saw the first time."""
         live = self._live(without)
@@ -94,6 +120,9 @@ class Table:
         live = self._live()
         return self.read().count() if self.keys and len(live) > 1 else self._stored_rows(live)
 
+    def count_batch(self, batch: str) -> int:
+        return sum(self._manifest(part)["rows"] for part in self._parts() if part.batch == batch)
+
     def folders(self) -> list[str]:
         """The folders that hold the current rows."""
         return [self._folder(part.name) for part in self._live()]
@@ -108,17 +137,22 @@ class Table:
 
     def _parts(self) -> list[_Part]:
         names = map(_MANIFEST_NAME.fullmatch, files.names_in(self.spark, f"{self.path}/_manifests"))
-        return [
-            _Part(name["part"], int(name["number"]), name["kind"] == "whole", name["batch"]) for name in names if name
-        ]
+        return [_Part(name["part"], int(name["number"]), name["kind"], name["batch"]) for name in names if name]
 
     def _live(self, without: str | None = None) -> list[_Part]:
-        parts = [part for part in self._parts() if not without or part.batch != without]
-        start = max((place for place, part in enumerate(parts) if part.is_whole), default=0)
-        return parts[start:]
+        live: list[_Part] = []
+        for part in self._parts():
+            if not without or part.batch != without:
+                while live and live[-1].number >= part.replaces_from:
+                    live.pop()
+                live.append(part)
+        return live
 
     def _manifest(self, part: _Part) -> dict:
-        return files.read_json(self.spark, f"{self.path}/_manifests/{part.name}.json")
+        return files.read_json(self.spark, self._manifest_path(part.name))
+
+    def _manifest_path(self, name: str) -> str:
+        return f"{self.path}/_manifests/{name}.json"
 
     def _stored_rows(self, parts: Sequence[_Part]) -> int:
         return self._manifest(parts[-1])["stored_rows"] if parts else 0
@@ -140,9 +174,11 @@ class Table:
         writer = df.observe(written, F.count("*").alias("rows")).write.format(self.format)
         writer.options(**self.options).partitionBy(*self.partition_by).save(self._folder(name))
 
-        stored_rows = written.get.get("rows", 0) + (self._stored_rows(parts) if kind == "added" else 0)
-        manifest = {"stored_rows": stored_rows, "schema": df.schema.jsonValue()}
-        files.write_json(self.spark, f"{self.path}/_manifests/{name}.json", manifest)
+        rows, before = written.get.get("rows", 0), 0 if kind == "whole" else self._stored_rows(parts)
+        stored_rows = before if kind.startswith("since") else before + rows
+        manifest = {"rows": rows, "stored_rows": stored_rows, "schema": df.schema.jsonValue()}
+        files.write_json(self.spark, self._manifest_path(name), manifest)
+        _folders_of_this_run.add(self._folder(name))
         return self
 
 

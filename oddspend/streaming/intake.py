@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from oddspend.functions.times import parse_moment
 from oddspend.operators.validation import DEFAULT_RULES, Rule, with_failed_rules
 from oddspend.sources import schemas
-from oddspend.sources.csv_uploads import number_lines, parse_uploads, stream_lines
+from oddspend.sources.csv_uploads import CONTINUATION, landed_names, number_lines, parse_uploads, stream_lines
 from oddspend.sources.scratch import materialize
 from oddspend.sources.table import add_to_each
 from oddspend.streaming.job import FirstArrivalJob, StreamJob
@@ -51,13 +51,14 @@ class CsvIngestion(StreamJob):
         self.quarantine = self.table("quarantine", schema="file_name string, reason string, record string")
 
     def read(self, landing: str) -> DataFrame:
-        return stream_lines(self.spark, landing)
+        self._names = landed_names(self.spark, landing)
+        return stream_lines(self.spark, landing, self.source_options())
 
     def receive(self, micro_batch: DataFrame) -> DataFrame:
         return super().receive(number_lines(micro_batch))
 
     def process(self, rows: DataFrame, batch: str) -> None:
-        records, is_ok = materialize(parse_uploads(rows)), F.col("outcome") == "ok"
+        records, is_ok = materialize(parse_uploads(rows, self._names.read())), F.col("outcome") == "ok"
         refused = records.filter(~is_ok).select("file_name", F.col("outcome").alias("reason"), "record")
         loaded = records.filter(is_ok).drop("outcome", "record")
         add_to_each((self.transactions, loaded), (self.quarantine, refused), batch=batch)
@@ -66,4 +67,4 @@ class CsvIngestion(StreamJob):
         """Every record that was read, with its file and outcome, and its fields if it was loaded."""
         loaded = self.transactions.read().withColumn("outcome", F.lit("ok"))
         refused = self.quarantine.read().select("file_name", F.col("reason").alias("outcome"))
-        return refused.unionByName(loaded, allowMissingColumns=True)
+        return refused.filter(F.col("outcome") != CONTINUATION).unionByName(loaded, allowMissingColumns=True)

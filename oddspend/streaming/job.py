@@ -2,7 +2,11 @@
 
 A job reads Parquet files from a landing folder. Deliveries must land whole and in arrival order; where one
 micro-batch ends and the next begins then makes no difference. Every table that a batch writes to records the
-batch's name, so a batch that Spark runs again after a failure is not stored twice.
+batch's name, so a batch that Spark runs again after a failure is not stored twice. Every few batches a job
+merges its tables' small folders and removes those that it has superseded.
+
+The setting ``spark.oddspend.maxBatchBytes`` cuts a backlog into batches of that size. A batch may then end
+inside a delivery, so the files themselves must have been written in arrival order.
 """
 
 from __future__ import annotations
@@ -19,6 +23,10 @@ from oddspend.sources import schemas
 from oddspend.sources.scratch import materialize, scratch_scope
 from oddspend.sources.table import Table
 
+MAX_BATCH_BYTES = "spark.oddspend.maxBatchBytes"
+
+_BATCHES_BETWEEN_TIDYING = 8
+
 
 class StreamJob(ABC):
     """A job that keeps its checkpoint and tables in ``folder``. Starting it there again resumes it."""
@@ -29,6 +37,7 @@ class StreamJob(ABC):
     def __init__(self, spark: SparkSession, folder: str):
         self.spark = spark
         self.folder = folder
+        self._tables: list[Table] = []
 
     def start(self, landing: str, **trigger) -> StreamingQuery:
         """Start the stream. ``trigger`` takes the arguments of ``DataStreamWriter.trigger``."""
@@ -49,7 +58,11 @@ class StreamJob(ABC):
         self.finish()
 
     def read(self, landing: str) -> DataFrame:
-        return self.spark.readStream.schema(self.schema).option("recursiveFileLookup", True).parquet(landing)
+        return self.spark.readStream.schema(self.schema).options(**self.source_options()).parquet(landing)
+
+    def source_options(self) -> dict[str, str]:
+        bound = self.spark.conf.get(MAX_BATCH_BYTES, None)
+        return {"recursiveFileLookup": "true"} | ({"maxBytesPerTrigger": bound} if bound else {})
 
     @abstractmethod
     def process(self, rows: DataFrame, batch: str) -> None:
@@ -58,16 +71,25 @@ class StreamJob(ABC):
     def finish(self) -> None:
         """Settle whatever still waits for later rows. Call it only when no more will come."""
 
+    def tidy(self) -> None:
+        """Bound what the job keeps on disk. All stored batches are committed when this is called."""
+        for table in self._tables:
+            table.tidy()
+
     def table(self, name: str, **options) -> Table:
-        return Table(self.spark, f"{self.folder}/{name}", **options)
+        self._tables.append(Table(self.spark, f"{self.folder}/{name}", **options))
+        return self._tables[-1]
 
     def receive(self, micro_batch: DataFrame) -> DataFrame:
         """Run the streaming plan once, and hand its rows to the job's session, which plans adaptively."""
         return materialize(micro_batch, self.spark)
 
     def _run_batch(self, micro_batch: DataFrame, batch_id: int) -> None:
+        batch, is_due = f"batch_{batch_id}", (batch_id + 1) % _BATCHES_BETWEEN_TIDYING == 0
         with scratch_scope(self.spark):
-            self.process(self.receive(micro_batch), f"batch_{batch_id}")
+            if is_due and not any(table.has(batch) for table in self._tables):
+                self.tidy()
+            self.process(self.receive(micro_batch), batch)
 
 
 class FirstArrivalJob(StreamJob):

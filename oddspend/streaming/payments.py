@@ -8,7 +8,7 @@ kept in a table and not in a customer's state entry, because one customer may ow
 from __future__ import annotations
 
 from abc import abstractmethod
-from datetime import timedelta
+from datetime import datetime, timedelta
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -41,13 +41,18 @@ def counted_payments(rows: DataFrame, lateness: timedelta) -> DataFrame:
 
 
 class PaymentOrderJob(FirstArrivalJob):
-    """Holds customers' timely transactions back until no earlier one can arrive, and then releases them."""
+    """Holds customers' timely transactions back until no earlier one can arrive, and then releases them.
+
+    A batch only adds its own rows to those that wait, and moves the ``mark`` before which all are released.
+    Released rows are cleared away once they are half of the table.
+    """
 
     def __init__(self, spark: SparkSession, folder: str, lateness: timedelta = LATENESS):
         super().__init__(spark, folder)
         self.lateness = lateness
         self.untimely = self.table("untimely")
         self.waiting = self.table("waiting", schema=f"{_EVENTS}, amount double")
+        self.progress = self.table("progress", schema="mark timestamp_ntz")
 
     @abstractmethod
     def release(self, ready: DataFrame, batch: str) -> None:
@@ -60,19 +65,34 @@ class PaymentOrderJob(FirstArrivalJob):
             lambda: self.untimely.add(payments.filter("not is_timely").drop("is_timely"), batch),
             payments.agg(F.max("received_at")).first,
         )
-        if received_up_to is None:
-            return
-        earlier = self.waiting.read(without=batch)
-        pending = earlier.union(payments.filter("is_timely").select(*earlier.columns))
-        self._settle(pending, F.col("txn_date") < moment(received_up_to - self.lateness), batch)
+        if received_up_to is not None:
+            self._settle(payments.filter("is_timely"), received_up_to - self.lateness, batch)
 
     def finish(self) -> None:
         with scratch_scope(self.spark):
-            self._settle(self.waiting.read(without="end"), F.lit(True), "end")
+            nothing = self.waiting.read().limit(0)
+            self._settle(nothing, datetime.max, "end")
+            self.waiting.replace(nothing)
+
+    def tidy(self) -> None:
+        unreleased = self.waiting.read().filter(F.col("txn_date") >= moment(self._mark()))
+        if 2 * unreleased.count() < self.waiting.count():
+            self.waiting.replace(unreleased)
+        super().tidy()
+
+    def _settle(self, arrived: DataFrame, mark: datetime, batch: str) -> None:
+        earlier_mark, earlier = self._mark(without=batch), self.waiting.read(without=batch)
+        arrived, mark = arrived.select(*earlier.columns), moment(max(mark, earlier_mark))
+        pending = earlier.filter(F.col("txn_date") >= moment(earlier_mark)).union(arrived)
+        concurrently(
+            self.spark,
+            lambda: self.release(pending.filter(F.col("txn_date") < mark), batch),
+            lambda: self.waiting.add(arrived.filter(F.col("txn_date") >= mark), batch),
+            lambda: self.progress.replace(self.spark.range(0, 1, 1, 1).select(mark.alias("mark")), batch),
+        )
 
-    def _settle(self, pending: DataFrame, is_ready: Column, batch: str) -> None:
-        ready, waiting = pending.filter(is_ready), pending.filter(~is_ready)
-        concurrently(self.spark, lambda: self.release(ready, batch), lambda: self.waiting.replace(waiting, batch))
+    def _mark(self, without: str | None = None) -> datetime:
+        return max((row.mark for row in self.progress.read(without).collect()), default=datetime.min)
 
 
 class VelocityControl(PaymentOrderJob):

@@ -29,3 +29,14 @@ def test_generated_payments_go_through_every_command(spark, folder, capsys):
 def test_a_query_is_run_by_name(spark, folder, small_tables):
     main(["query", "run_metrics_summary", "--data", small_tables, "--output", f"{folder}/summary"])
     assert spark.read.parquet(f"{folder}/summary").count() == 10
+
+
+def test_csv_files_are_validated_as_they_were_written(spark, tmp_path):
+    # Made-up records with deliberately bad dates and amounts.
+    records = ["1,2025,abc", '2,2025-01-03T09:05,"2,000,000"', "3,junk,-1", "4,2025-01-03 09:05:00,NaN"]
+    (tmp_path / "rows.csv").write_text("\n".join(["row,date,amount", *records]))
+    main(f"validate --input {tmp_path}/rows.csv --format csv --row-id row --output {tmp_path}".split())
+    results = json.loads((tmp_path / "validation_report.json").read_text())["results"]
+    failures = {result["field"]: [failure["value"] for failure in result["failures"]] for result in results}
+    assert failures["amount"] == ["abc", "2,000,000", "-1"]
+    assert failures["txn_date"] == ["2025", "2025-01-03T09:05", "junk"]

@@ -8,6 +8,8 @@ import random
 import re
 from collections import Counter
 from datetime import datetime
+from itertools import product
+from pathlib import Path
 
 import pandas as pd
 
@@ -63,6 +65,8 @@ def test_awkward_uploads_are_read_as_python_reads_them_when_files_are_split(spar
         ("a b/ü+%=:.csv", f"\r\n{HEADER}\r\n\r\n{quoted}\r\n,,,,,,,\r\n"),
         ("_reordered", "extra,description,amount,date,merchant_id,customer_id,transaction_id\nx, a ,1,,M,C,T\n"),
         (".lacking", "transaction_id,amount\nT,1\nT\n"),
+        ("", f"{HEADER}\n{GOOD}"),
+        ("long" * 100, f"{HEADER}\n{GOOD}"),
         ("header.csv", HEADER),
         ("empty.csv", ""),
         ("long.csv", "\n".join([HEADER, *[quoted, *faulty, GOOD.replace("tea", '5" nail'), GOOD] * 40])),
@@ -94,11 +98,24 @@ def test_no_upload_is_loaded_twice(spark, folder):
     assert job.quarantine.read().collect() == [("first.csv", "malformed", "broken")]
 
 
+def test_an_unclosed_quote_is_one_malformed_record_whose_lines_are_quarantined_apart(spark, folder):
+    lines = ['T2,"never closed', *[GOOD] * 3]
+    uploads = [("open.csv", "\n".join([HEADER, GOOD, *lines]))]
+    land_uploads(table_of(spark, "file_name string, content string", uploads), f"{folder}/landing")
+    job = CsvIngestion(spark, folder)
+    job.catch_up(f"{folder}/landing")
+    assert sorted(row.outcome for row in job.outcomes().collect()) == ["malformed", "ok"]
+    assert sorted(row.record for row in job.quarantine.read().collect()) == sorted(lines)
+
+
 def test_an_export_replaces_the_table_and_its_sample(spark, folder):
     export_with_sample(payments(spark, ["earlier"] * 3), folder)
-    rows = payments(spark, [f' "text",\n{number}\\' for number in range(30)])
+    texts = ["".join(characters) for length in range(1, 5) for characters in product('"\0\\,\n a', repeat=length)]
+    rows = payments(spark, texts)
     export_with_sample(rows, folder, sample_size=10)
     assert_same_rows(read_transactions(spark, f"{folder}/table", "csv"), rows)
+    assert spark.read.csv(f"{folder}/table", header=True, multiLine=True, escape='"').count() == len(texts)
+    assert not any("earlier" in path.read_text() for path in Path(folder).rglob("*.csv"))
     sample = read_transactions(spark, f"{folder}/sample", "csv").collect()
     assert len(set(sample)) == 10 and set(sample) <= set(rows.collect())
 

@@ -84,3 +84,13 @@ def test_the_registry_numbers_ranks_and_looks_up_versions(spark, folder):
     assert registry.version("forest", "v1").metrics == entries[0][1]
     assert by_key(registry.versions("forest"), "model_version", "is_latest") == {"v1": False, "v2": True}
     assert registry.models().count() == 2 and registry.latest("absent") is None
+
+
+def test_tidying_leaves_the_folders_of_earlier_runs_alone(spark, folder, monkeypatch):
+    table = Table(spark, folder).replace(table_of(spark, PAIRS, [(1, "earlier run")]))
+    earlier = table.folders()
+    monkeypatch.setattr("oddspend.sources.table._folders_of_this_run", set())
+    for value in ("superseded", "current"):
+        table.replace(table_of(spark, PAIRS, [(1, value)]))
+    table.tidy()
+    assert table.superseded() == earlier and table.read().collect() == [(1, "current")]
