@@ -32,12 +32,14 @@ def pack(vectors: pa.Array) -> pa.StructArray:
     return struct_of(size=sizes, layout=pa.repeat(layout, len(vectors)), bytes=runs)
 
 
-def pack_like(matrix: np.ndarray, packed: pa.StructArray) -> pa.StructArray:
-    """The rows of a matrix in packed form, sparse if the vectors that they were made from are."""
-    if packed.field("layout")[0].as_py() != SPARSE_LAYOUT:
-        return pack(from_matrix(matrix))
-    rows, indices = np.nonzero(matrix)
-    return pack(sparse_vectors(matrix.shape, rows, indices, matrix[rows, indices]))
+def nonzero_places(packed: pa.StructArray) -> pa.ListArray:
+    """The places of each packed vector's non-zero elements. Sparse vectors are not expanded for that."""
+    if pc.unique(packed.field("layout")).to_pylist() == [SPARSE_LAYOUT]:
+        rows, elements = _sparse_elements(packed)
+        rows, places = rows[elements["value"] != 0], elements["index"][elements["value"] != 0]
+    else:
+        rows, places = np.nonzero(stored_matrix(packed))
+    return to_lists(places.astype(np.int32), np.bincount(rows, minlength=len(packed)))
 
 
 def to_matrix(vectors: pa.Array | pa.ChunkedArray) -> np.ndarray:
@@ -120,12 +122,20 @@ def _offsets(lengths: np.ndarray) -> np.ndarray:
 
 def _unpack(packed: pa.StructArray, layout: str) -> np.ndarray:
     shape = (len(packed), packed.field("size")[0].as_py())
-    runs = packed.field("bytes").cast(pa.large_binary())
-    offsets = np.frombuffer(runs.buffers()[1], np.int64, len(runs) + 1, 8 * runs.offset)
-    content = (runs.buffers()[2] or b"")[offsets[0] : offsets[-1]]
     if layout != SPARSE_LAYOUT:
-        return np.frombuffer(content, layout).reshape(shape)
-    elements, matrix = np.frombuffer(content, _SPARSE_ELEMENT), np.zeros(shape)
-    rows = np.repeat(np.arange(len(runs)), np.diff(offsets) // _SPARSE_ELEMENT.itemsize)
+        return np.frombuffer(_content(packed), layout).reshape(shape)
+    (rows, elements), matrix = _sparse_elements(packed), np.zeros(shape)
     matrix[rows, elements["index"]] = elements["value"]
     return matrix
+
+
+def _sparse_elements(packed: pa.StructArray) -> tuple[np.ndarray, np.ndarray]:
+    """The stored elements of all vectors, after the row of each."""
+    counts = pc.binary_length(packed.field("bytes")).to_numpy() // _SPARSE_ELEMENT.itemsize
+    return np.repeat(np.arange(len(packed)), counts), np.frombuffer(_content(packed), _SPARSE_ELEMENT)
+
+
+def _content(packed: pa.StructArray) -> pa.Buffer | bytes:
+    runs = packed.field("bytes").cast(pa.large_binary())
+    offsets = np.frombuffer(runs.buffers()[1], np.int64, len(runs) + 1, 8 * runs.offset)
+    return (runs.buffers()[2] or b"")[offsets[0] : offsets[-1]]

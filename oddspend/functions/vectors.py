@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from oddspend.functions.matrices import PACKED_VECTOR, from_matrix, pack, to_matrix
+from oddspend.functions.matrices import PACKED_VECTOR, from_matrix, pack, to_matrix, unit_rows
 from oddspend.functions.numbers import INFINITY
 
 EMBEDDING = "embedding"
@@ -42,12 +42,12 @@ def packed(vector: Column | str) -> Column:
     return pack_vectors(vector)
 
 
-def unpacked(vector: Column | str) -> Column:
-    """A packed or sparse vector, which must not be null, as an array of doubles."""
+def unpacked(vector: Column | str, unit: bool = False) -> Column:
+    """A packed or sparse vector, which must not be null, as an array of doubles; if ``unit``, of length 1 or 0."""
 
     @F.arrow_udf("array<double>")
     def unpack_vectors(vectors: pa.Array) -> pa.Array:
-        return from_matrix(to_matrix(vectors))
+        return from_matrix(unit_rows(to_matrix(vectors)) if unit else to_matrix(vectors))
 
     return unpack_vectors(vector)
 

@@ -4,20 +4,18 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from dataclasses import dataclass
-from functools import partial
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from oddspend import limits
 from oddspend.functions.matrices import to_matrix, weighted_sums
 from oddspend.functions.vectors import EMBEDDING, packed
 from oddspend.operators.detectors.dbscan import MIN_CLUSTER_SIZE, NOISE, RADIUS, cluster_vectors
 from oddspend.operators.hot_keys import attach_salted
 from oddspend.operators.search.distances import distance_between
-from oddspend.operators.search.joins import nearest, only_vectors, settle_or_retry, similarity_of
+from oddspend.operators.search.joins import nearest, only_vectors, similarity_of
 from oddspend.operators.search.points import VECTOR_KEY, Points, Queries
 from oddspend.operators.search.selection import HITS
 from oddspend.session import concurrently
@@ -57,10 +55,6 @@ class DetectorSettings:
         if min(self.anomaly_threshold, self.cluster_threshold) <= 0:
             raise ValueError("Thresholds must be positive")
 
-    @property
-    def distance_threshold(self) -> float:
-        return self.anomaly_threshold if self.measure == "distance" else 1 - self.anomaly_threshold
-
     def probes_for(self, points: Points) -> int | None:
         """Only points that are divided into cells are searched approximately."""
         return None if points.centres is None else self.probes
@@ -137,14 +131,7 @@ def preferred_verdict(scored: DataFrame) -> tuple[Column, Column]:
 
 
 def _neighbor_verdicts(queries: Queries, corpus: Points, settings: DetectorSettings) -> DataFrame:
-    search = partial(nearest, corpus=corpus, k=settings.neighbors, probes=settings.probes_for(corpus))
-    queries = only_vectors(queries)
-    if corpus.centres is None or corpus.distinct <= limits.TILE_ROWS.of(corpus.vectors.sparkSession):
-        found = search(queries)
-    else:
-        # Most rows have close neighbours in their own cell. Probing further could not change their flag.
-        is_ordinary = F.get(HITS, settings.neighbors - 1)["distance"] <= settings.distance_threshold
-        found = settle_or_retry(queries, search(queries, probes=1), is_ordinary, search)
+    found = nearest(only_vectors(queries), corpus, settings.neighbors, probes=settings.probes_for(corpus))
     evidence = found.withColumn("nearest_neighbors", F.col(HITS)["id"])
     return score_distances(evidence, F.col(HITS)["distance"], settings).drop(HITS)
 

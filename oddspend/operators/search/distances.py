@@ -29,40 +29,83 @@ _PICKING_COST = 40
 _PENALTY = 4.0
 
 
+class PlainCorpus:
+    """The corpus side of a tile, prepared once for any number of queries.
+
+    Rows with the column ``shared_element`` are one element's block; a pair that shares an earlier element
+    belongs to that one's block, and is left out here.
+    """
+
+    def __init__(self, rows: pa.Table, metric: str):
+        self._matrix = stored_matrix(rows[EMBEDDING])
+        self.squared_norms = squared_norms(self._matrix)
+        self.earlier = slice(rows[SHARED_ELEMENT][0].as_py() if SHARED_ELEMENT in rows.column_names else 0)
+        self._screened = self._matrix
+        if metric == "cosine":
+            lengths, shape = _lengths(self.squared_norms), self._matrix.shape
+            self._screened = np.divide(self._matrix, lengths[:, None], out=np.empty(shape, np.float32))
+            self._screened[:, self.earlier] = self._matrix[:, self.earlier] != 0
+
+    def vectors(self, rows: np.ndarray) -> np.ndarray:
+        return self._matrix[rows]
+
+    def products(self, queries: np.ndarray, out: np.ndarray) -> np.ndarray:
+        """The dot products with all vectors, which for the cosine are taken at length 1."""
+        return np.matmul(queries, self._screened.astype(queries.dtype, copy=False).T, out=out)
+
+
+class CodedCorpus:
+    """A corpus side of product-quantised vectors. Only the few that pass the screen are ever decoded."""
+
+    earlier = slice(0)
+
+    def __init__(self, codes: pa.ChunkedArray, codebook: np.ndarray, metric: str):
+        self._codes = np.frombuffer(b"".join(codes.to_pylist()), np.uint8).reshape(len(codes), -1).T
+        self._codebook = codebook
+        self.squared_norms = sum(squared_norms(centres)[own] for centres, own in zip(codebook, self._codes))
+        self._lengths = _lengths(self.squared_norms) if metric == "cosine" else np.ones(len(codes))
+
+    def vectors(self, rows: np.ndarray) -> np.ndarray:
+        return np.hstack([centres[own[rows]] for centres, own in zip(self._codebook, self._codes)])
+
+    def products(self, queries: np.ndarray, out: np.ndarray) -> np.ndarray:
+        """Each product is a sum of one entry per piece, from a table of the queries' products with the centres."""
+        pieces = zip(self._codebook, np.hsplit(queries, len(self._codebook)))
+        tables = [(centres @ piece.T).astype(queries.dtype) for centres, piece in pieces]
+        for rows in chunks(len(self._lengths), _MEASURED_AT_ONCE):
+            out[:, rows] = sum(table[own[rows]] for table, own in zip(tables, self._codes)).T
+        return np.divide(out, self._lengths.astype(out.dtype), out=out)
+
+
 class TileDistances:
-    """Screens a tile's pairs with a single-precision matrix product, and measures the close ones exactly.
+    """Screens a tile's pairs in single precision, and measures the close ones exactly.
 
-    A screen value is the cosine or squared distance, less a term that is fixed per query. A corpus with the
-    column ``shared_element`` is one element's block; a pair that shares an earlier element belongs to that
-    one's block, and is left out here.
+    A screen value is the cosine or squared distance, less a term that is fixed per query.
     """
 
-    def __init__(self, left: pa.Table, right: pa.Table, metric: str):
-        queries, corpus = stored_matrix(left[EMBEDDING]), stored_matrix(right[EMBEDDING])
-        self.queries, self.corpus, self.metric = queries, corpus, metric
-        self.earlier = slice(right[SHARED_ELEMENT][0].as_py() if SHARED_ELEMENT in right.column_names else 0)
-        self.is_cosine = metric == "cosine"
+    def __init__(self, left: pa.Table, right: pa.Table | PlainCorpus | CodedCorpus, metric: str):
+        self.queries, self.metric, self.is_cosine = stored_matrix(left[EMBEDDING]), metric, metric == "cosine"
+        self.corpus = PlainCorpus(right, metric) if isinstance(right, pa.Table) else right
+        corpus_terms = self.corpus.squared_norms
+        self.width = len(corpus_terms)
         if self.is_cosine:
-            self.query_divisors, self.corpus_divisors = divisors(queries), divisors(corpus)
-            self.query_terms, self.precision = np.ones(len(queries)), np.float32
-            self.screened = np.divide(corpus, self.corpus_divisors[:, None], out=np.empty(corpus.shape, np.float32))
-            self.screened[:, self.earlier] = corpus[:, self.earlier] != 0
+            self.query_divisors, self.corpus_divisors = divisors(self.queries), _lengths(corpus_terms)
+            self.query_terms, self.precision = np.ones(len(self.queries)), np.float32
         else:
-            self.query_terms, corpus_terms = squared_norms(queries), squared_norms(corpus)
+            self.query_terms = squared_norms(self.queries)
             self.precision = np.float32 if max(self.query_terms.max(), corpus_terms.max()) < 1e30 else np.float64
             self.corpus_terms = corpus_terms.astype(self.precision)
-            self.screened = corpus.astype(self.precision, copy=False)
 
     def screens(self) -> Iterator[tuple[slice, np.ndarray]]:
         """A few queries at a time, with their screen values. The next step overwrites those."""
-        space = np.empty((min(len(self.queries), _QUERIES_AT_ONCE), len(self.corpus)), self.precision)
+        space = np.empty((min(len(self.queries), _QUERIES_AT_ONCE), self.width), self.precision)
         for chunk in chunks(len(self.queries), _QUERIES_AT_ONCE):
             queries = self.queries[chunk] / (-self.query_divisors[chunk, None] if self.is_cosine else np.float64(-0.5))
-            queries[:, self.earlier] = _PENALTY * (queries[:, self.earlier] != 0)
-            screen = np.matmul(queries.astype(self.precision), self.screened.T, out=space[: len(queries)])
+            queries[:, self.corpus.earlier] = _PENALTY * (queries[:, self.corpus.earlier] != 0)
+            screen = self.corpus.products(queries.astype(self.precision), space[: len(queries)])
             if not self.is_cosine:
                 screen += self.corpus_terms
-            for part in chunks(len(screen), max(1, _SCREENED_AT_ONCE // len(self.corpus))):
+            for part in chunks(len(screen), max(1, _SCREENED_AT_ONCE // self.width)):
                 yield slice(chunk.start + part.start, chunk.start + part.stop), screen[part]
 
     def candidates(self, chunk: slice, screen: np.ndarray, bound: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -77,10 +120,10 @@ class TileDistances:
         if not self.is_cosine:
             squared = self._pair_by_pair(_squared_distances, rows, columns)
             return np.sqrt(squared) if self.metric == "l2" else squared
-        is_used = np.bincount(columns, minlength=len(self.corpus)) > 0
+        is_used = np.bincount(columns, minlength=self.width) > 0
         queries = self.queries[rows[0] : rows[-1] + 1] if len(rows) else ()
         if len(rows) * _PICKING_COST > len(queries) * is_used.sum():
-            products = queries.astype(np.float64) @ self.corpus[is_used].astype(np.float64, copy=False).T
+            products = queries.astype(np.float64) @ self.corpus.vectors(is_used).astype(np.float64, copy=False).T
             dots = products[rows - rows[0], np.cumsum(is_used)[columns] - 1]
         else:
             dots = self._pair_by_pair(_dots, rows, columns)
@@ -107,12 +150,12 @@ class TileDistances:
         """Per query, the most by which arithmetic and rounding can shift a screen value up to the bound."""
         terms = self.query_terms[chunk]
         scale = terms if self.is_cosine else 5 * terms + 4 * np.abs(bound + terms)
-        return (self.corpus.shape[1] + 4) * float(np.finfo(self.precision).eps) * scale + 2 * 10.0**-PLACES
+        return (self.queries.shape[1] + 4) * float(np.finfo(self.precision).eps) * scale + 2 * 10.0**-PLACES
 
     def _pair_by_pair(self, function, rows: np.ndarray, columns: np.ndarray) -> np.ndarray:
         values = np.empty(len(rows))
         for pairs in chunks(len(rows), _MEASURED_AT_ONCE):
-            values[pairs] = function(self.queries[rows[pairs]], self.corpus[columns[pairs]])
+            values[pairs] = function(self.queries[rows[pairs]], self.corpus.vectors(columns[pairs]))
         return values
 
 
@@ -151,6 +194,10 @@ def _row_by_row(left: np.ndarray, right: np.ndarray, metric: str) -> np.ndarray:
     return np.sqrt(squared) if metric == "l2" else squared
 
 
+def _lengths(squared: np.ndarray) -> np.ndarray:
+    return np.sqrt(np.where(squared > 0, squared, 1.0))
+
+
 def _dots(left: np.ndarray, right: np.ndarray) -> np.ndarray:
     return np.einsum("ij,ij->i", left, right, dtype=np.float64)
 

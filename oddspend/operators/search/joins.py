@@ -7,11 +7,12 @@ work was divided.
 from __future__ import annotations
 
 import math
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from dataclasses import replace
 from functools import partial
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StructType
@@ -21,7 +22,15 @@ from oddspend.functions.vectors import EMBEDDING
 from oddspend.operators.search.distances import PLACES, check_metric, distance_to
 from oddspend.operators.search.points import VECTOR_KEY, Points, Queries, usable_vectors
 from oddspend.operators.search.routing import compare, compare_with_each_other, is_large_and_sparse
-from oddspend.operators.search.selection import BEFORE, HITS, nearest_in_tile, pairs_in_tile
+from oddspend.operators.search.selection import (
+    BEFORE,
+    HITS,
+    SearchedRows,
+    counts_in_tile,
+    nearest_in_tile,
+    nearest_of_both,
+    pairs_in_tile,
+)
 from oddspend.sources.scratch import materialize, materialize_counted
 
 _LISTS_PER_MERGE = 2_048
@@ -43,10 +52,10 @@ def nearest(
     # Nearly every sparse vector has k neighbours with a positive cosine, and those are cheap to find.
     close = _nearest(queries, corpus, k, metric, reach=1 - 10.0**-PLACES)
     is_settled = F.get(HITS, k - 1)["rounded"] < 1
-    return settle_or_retry(queries, close, is_settled, lambda others: _nearest(others, corpus, k, metric))
+    return _settle_or_retry(queries, close, is_settled, lambda others: _nearest(others, corpus, k, metric))
 
 
-def settle_or_retry(
+def _settle_or_retry(
     queries: Queries, found: DataFrame, is_settled: Column, retry: Callable[[Queries], DataFrame]
 ) -> DataFrame:
     """The hits of a cheap search where they are good enough, and those of ``retry`` for all other queries."""
@@ -79,7 +88,10 @@ def knn_join(
     exclude_self: bool = False,
 ) -> DataFrame:
     """One row per query row and neighbour, with ``neighbor_rank`` from 1, ``neighbor_id`` and ``distance``."""
-    found = with_neighbors(queries, corpus, k, metric, probes, exclude_self)
+    return row_per_hit(with_neighbors(queries, corpus, k, metric, probes, exclude_self))
+
+
+def row_per_hit(found: DataFrame) -> DataFrame:
     return found.select("*", F.posexplode(HITS).alias("_place", "_hit")).select(
         *found.drop(HITS).columns,
         (F.col("_place") + 1).alias("neighbor_rank"),
@@ -128,13 +140,49 @@ def radius_join(points: Points, radius: float, metric: str = "cosine") -> DataFr
     )
 
 
+def count_within(queries: Queries, corpus: Points, radius: float, metric: str = "cosine") -> DataFrame:
+    """Each distinct query that has points at most ``radius`` away, with their ``count``. No pair is listed."""
+    check_metric(metric)
+    schema = StructType().add(VECTOR_KEY, "binary").add("count", "long")
+    count = partial(counts_in_tile, radius=radius, metric=metric)
+    found = compare(only_vectors(queries), corpus, metric, count, schema, reach=radius)
+    return found.rows.groupBy(VECTOR_KEY).agg(F.sum("count").alias("count"))
+
+
+class ResidentCorpus:
+    """A corpus, whose size the caller has checked, that is broadcast once and stays prepared in the workers."""
+
+    def __init__(self, corpus: Points, metric: str):
+        self.corpus, self.metric = corpus, metric
+        self._shared = corpus.vectors.sparkSession.sparkContext.broadcast({"rows": corpus.vectors.toArrow()})
+
+    def nearest(self, rows: DataFrame, k: int) -> DataFrame:
+        """The rows, whose embeddings must be usable, with exact ``hits``. ``k`` ids must be listed per vector."""
+        shared, metric, codebook = self._shared, self.metric, self.corpus.codebook
+        schema = _with_hits(rows.drop(EMBEDDING).schema, self.corpus)
+
+        def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            held = shared.value
+            if "prepared" not in held:
+                held["prepared"], held["rows"] = SearchedRows(held["rows"], metric, codebook), None
+            for batch in batches:
+                yield from held["prepared"].nearest(pa.table(batch), k).to_batches()
+
+        cores = rows.sparkSession.sparkContext.defaultParallelism
+        return (rows.repartition(cores) if rows.rdd.getNumPartitions() < cores else rows).mapInArrow(search, schema)
+
+
 def most_similar(df: DataFrame, vector: Sequence[float], k: int = 10, id_column: str = "transaction_id") -> DataFrame:
     """The ``k`` ids whose embedding has the highest cosine ``similarity`` to one vector, in one scan."""
-    similarity = similarity_of(distance_to(EMBEDDING, vector, "cosine"))
-    scored = usable_vectors(df, len(vector)).select(id_column, similarity.alias("similarity")).distinct()
+    similarity = similarity_of(distance_to(EMBEDDING, vector, "cosine")).alias("similarity")
+    return top_similarities(usable_vectors(df, len(vector)).select(id_column, similarity).distinct(), k, id_column)
+
+
+def top_similarities(scored: DataFrame, k: int, id_column: str) -> DataFrame:
+    """The ``k`` rows with the highest ``similarity``, the smaller id first on ties, after a ``neighbor_rank``."""
     best = scored.orderBy(F.desc("similarity"), id_column).limit(k).toArrow()
     ranks = np.arange(1, len(best) + 1, dtype=np.int32)
-    return df.sparkSession.createDataFrame(best.add_column(0, "neighbor_rank", [ranks]))
+    return scored.sparkSession.createDataFrame(best.add_column(0, "neighbor_rank", [ranks]))
 
 
 def similarity_of(cosine_distance: Column) -> Column:
@@ -155,14 +203,13 @@ def _nearest(
     probes: Column | int | None = None,
     reach: Column | float = INFINITY,
 ) -> DataFrame:
-    """Hits per row of ``queries.vectors``, whose other columns identify it. A column ``before`` limits ids."""
+    """Hits per row of ``queries.vectors``, whose other columns identify it. A column ``BEFORE`` limits ids."""
     check_metric(metric)
     identity = queries.vectors.drop(EMBEDDING).schema
-    hit = StructType().add("rounded", "double").add("id", corpus.id_type).add("distance", "double")
-    schema = StructType(list(identity.fields)).add(HITS, ArrayType(hit))
+    schema = _with_hits(identity, corpus)
     search = partial(nearest_in_tile, k=k, metric=metric, codebook=corpus.codebook)
     visible = None if BEFORE in identity.names else k
-    found = compare(queries, corpus, metric, search, schema, visible, reach, probes)
+    found = compare(queries, corpus, metric, search, schema, visible, reach, probes, partial(nearest_of_both, k=k))
 
     merged, lists = found.rows, found.tiles_per_query
     if probes is not None or not corpus.distinct:
@@ -176,3 +223,8 @@ def _nearest(
         branch = [F.pmod(F.xxhash64(F.get(HITS, 0)), F.lit(lists))] if lists > 1 else []
         merged = merged.groupBy(*identity.names, *branch).agg(best).select(*schema.names)
     return merged
+
+
+def _with_hits(fields: StructType, corpus: Points) -> StructType:
+    hit = StructType().add("rounded", "double").add("id", corpus.id_type).add("distance", "double")
+    return StructType(list(fields)).add(HITS, ArrayType(hit))

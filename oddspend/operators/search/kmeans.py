@@ -1,12 +1,13 @@
 """K-means over weighted distinct vectors: cells for inverted lists, codebooks for product quantisation.
 
-Centres are seeded from a bounded sample and then improved by Lloyd passes over the whole table. They
+Centres are seeded from a sample, region by region, and then improved by Lloyd passes over the whole table. They
 depend on the seed and the data, not on how the table is split. All pieces of a vector are trained at once.
 """
 
 from __future__ import annotations
 
 import math
+import warnings
 from collections.abc import Iterator
 from dataclasses import replace
 
@@ -15,6 +16,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from oddspend import limits
 from oddspend.functions.draws import uniform
 from oddspend.functions.matrices import (
     chunks,
@@ -26,14 +28,13 @@ from oddspend.functions.matrices import (
     weighted_sums,
 )
 from oddspend.functions.vectors import EMBEDDING
+from oddspend.operators.ordering import with_position
 from oddspend.operators.search.points import VECTOR_KEY, Points
-from oddspend.sources.scratch import materialize
-
-# Centres are broadcast, so their number is bounded.
-_MAX_CENTRES = 16_384
+from oddspend.sources.scratch import materialize, materialize_counted
 
 _SAMPLES_PER_CENTRE = 32
-_SAMPLE_RANGE = (256, 65_536)
+_MIN_SAMPLES = 256
+_CENTRES_PER_TASK = 256
 _SEEDING_STEPS = 32
 _MAX_PASSES = 20
 _SETTLED_GAIN = 0.01
@@ -49,37 +50,54 @@ def learn_centres(
     of the table. ``unit`` scales vectors to length 1 first. Passes stop when moving the centres lowers the
     mean squared distance by under 1%.
     """
-    count = min(_MAX_CENTRES, math.isqrt(points.distinct) + 1) if count is None else count
+    count = math.isqrt(points.distinct) + 1 if count is None else count
     centres = seed_centres(points, count, seed, pieces, unit)
     for _ in range(_MAX_PASSES):
         centres, gain = _lloyd_pass(points.vectors, centres, unit)
         if gain < _SETTLED_GAIN:
-            break
+            return centres
+    warnings.warn(f"The centres were still moving after {_MAX_PASSES} passes", stacklevel=2)
     return centres
 
 
 def seed_centres(points: Points, count: int, seed: int, pieces: int, unit: bool) -> np.ndarray:
-    """Centres fitted to a bounded sample of the distinct vectors, one task per piece."""
+    """Centres fitted to a sample of the distinct vectors. No task fits more than a few hundred of them."""
     if not points.distinct:
         raise ValueError("There are no usable vectors to learn centres from")
-    if not 1 <= count <= _MAX_CENTRES:
-        raise ValueError(f"The number of centres must be from 1 to {_MAX_CENTRES}")
+    if not 1 <= count <= limits.BROADCAST_CENTRES.of(points.vectors.sparkSession):
+        raise ValueError(f"Cannot learn {count} centres; give at least 1, or raise {limits.BROADCAST_CENTRES.setting}")
     count = min(count, points.distinct)
-    sample_size = int(np.clip(count * _SAMPLES_PER_CENTRE, *_SAMPLE_RANGE))
 
     def fit(sample: pa.Table) -> pa.Table:
         sample = sample.sort_by(VECTOR_KEY)
-        piece = sample["piece"][0].as_py()
-        matrix = _pieces(sample[EMBEDDING], pieces, unit)[piece]
-        centres = fit_centres(matrix, sample["weight"].to_numpy(), count, np.random.default_rng([seed, piece]))
-        return pa.table({"number": piece * count + np.arange(count), "centre": from_matrix(centres)})
-
-    by_piece = sample_vectors(points, sample_size, seed).withColumn("piece", F.explode(F.lit(list(range(pieces)))))
-    fitted = by_piece.repartitionById(pieces, "piece").groupBy("piece")
+        piece, first, wanted = (sample[name][0].as_py() for name in ("piece", "first", "wanted"))
+        matrix, random = _pieces(sample[EMBEDDING], pieces, unit)[piece], np.random.default_rng([seed, piece, first])
+        centres = fit_centres(matrix, sample["weight"].to_numpy(), wanted, random)
+        return pa.table({"number": piece * count + first + np.arange(wanted), "centre": from_matrix(centres)})
+
+    by_piece = _dealt_sample(points, count, seed, unit).withColumn("piece", F.explode(F.lit(list(range(pieces)))))
+    by_task = by_piece.withColumn("task", (F.col("first") / _CENTRES_PER_TASK * pieces + F.col("piece")).cast("int"))
+    fitted = by_task.repartitionById(pieces * math.ceil(count / _CENTRES_PER_TASK), "task").groupBy("task")
     centres = fitted.applyInArrow(fit, "number long, centre array<double>").toArrow().sort_by("number")
     return _stable(to_matrix(centres["centre"]).reshape(pieces, count, -1))
 
 
+def _dealt_sample(points: Points, count: int, seed: int, unit: bool) -> DataFrame:
+    """A sample in groups, each with the number of the ``first`` centre that it is to yield and how many are ``wanted``.
+
+    The sample is ordered by the nearest of a few coarse centres and then cut evenly, so a group covers one or two
+    regions, and a dense region gets many groups.
+    """
+    sample = sample_vectors(points, max(count * _SAMPLES_PER_CENTRE, _MIN_SAMPLES), seed)
+    if count <= _CENTRES_PER_TASK:
+        return sample.withColumns({"first": F.lit(0), "wanted": F.lit(count)})
+    (regions,) = seed_centres(points, math.ceil(4 * count / _CENTRES_PER_TASK), seed, 1, unit)
+    placed, size = materialize_counted(with_cell(sample, regions, "cosine" if unit else "l2"))
+    ordered = with_position(placed, [], ["cell", "centre_distance", VECTOR_KEY], "place", at_most=size)
+    first = F.floor((F.col("place") - 1) * count / (size * _CENTRES_PER_TASK)) * _CENTRES_PER_TASK
+    return ordered.withColumns({"first": first, "wanted": F.least(count - first, F.lit(_CENTRES_PER_TASK))})
+
+
 def sample_vectors(points: Points, size: int, seed: int) -> DataFrame:
     """About ``size`` of the distinct vectors, with their keys and weights."""
     is_drawn = uniform(seed, "centres", VECTOR_KEY) < size / points.distinct
@@ -132,12 +150,6 @@ def nearest_centres(matrix: np.ndarray, centres: np.ndarray) -> tuple[np.ndarray
     return cells, distances
 
 
-def decode(codes: pa.ChunkedArray, codebook: np.ndarray) -> np.ndarray:
-    """The vectors that the codes stand for."""
-    numbers = np.frombuffer(b"".join(codes.to_pylist()), np.uint8).reshape(len(codes), len(codebook))
-    return np.hstack([centres[numbers[:, piece]] for piece, centres in enumerate(codebook)])
-
-
 def _lloyd_pass(vectors: DataFrame, centres: np.ndarray, unit: bool) -> tuple[np.ndarray, float]:
     """Move each centre to the mean of its vectors. Also gives the share of squared distance that saves."""
     shared = vectors.sparkSession.sparkContext.broadcast(centres)
@@ -160,7 +172,7 @@ def _lloyd_pass(vectors: DataFrame, centres: np.ndarray, unit: bool) -> tuple[np
 
 
 def fit_centres(matrix: np.ndarray, weights: np.ndarray, count: int, random: np.random.Generator) -> np.ndarray:
-    """K-means++ seeding, several centres per step, and then Lloyd steps until they gain little."""
+    """K-means++ seeding, several centres per step, and then a few Lloyd steps to improve the seeds."""
     norms = squared_norms(matrix)
     chosen, gaps = [], np.full(len(matrix), np.inf)
     odds = weights.astype(np.float64)

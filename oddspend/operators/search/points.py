@@ -6,18 +6,18 @@ the distinct vectors only, in packed form, and their results are joined back to
 
 from __future__ import annotations
 
-import hashlib
 from collections.abc import Iterator
 from dataclasses import dataclass, replace
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType
 
-from oddspend.functions.matrices import PACKED_VECTOR, pack, struct_of
-from oddspend.functions.vectors import DEFAULT_DIMENSION, EMBEDDING, vector_fault, vector_size
+from oddspend.functions.matrices import PACKED_VECTOR, pack
+from oddspend.functions.vectors import DEFAULT_DIMENSION, EMBEDDING, fingerprint, vector_fault, vector_size
 from oddspend.operators.hot_keys import HotValues, attach_salted, hot_threshold, hot_values
 from oddspend.operators.relational import first_per_group, most_frequent, require_columns
 from oddspend.sources.scratch import materialize, materialize_summed
@@ -25,8 +25,7 @@ from oddspend.sources.scratch import materialize, materialize_summed
 VECTOR_KEY = "vector_key"
 LISTED_IDS = 32
 
-_KEY_BYTES = 16
-_REMEMBERED_KEYS = 500_000
+_REMEMBERED_KEYS = 100_000
 
 
 @dataclass(frozen=True)
@@ -88,8 +87,8 @@ class Points(Queries):
 
 def as_queries(df: DataFrame, dimension: int = DEFAULT_DIMENSION) -> Queries:
     """The rows of ``df`` whose embedding is ``dimension`` finite numbers. ``df`` is read only once."""
-    usable = usable_vectors(df, dimension).withColumn("_keyed", _key_and_pack(EMBEDDING))
-    keyed = usable.select(*df.drop(EMBEDDING).columns, "_keyed.*")
+    usable = usable_vectors(df, dimension).withColumn(VECTOR_KEY, fingerprint(EMBEDDING))
+    keyed = usable.withColumn(EMBEDDING, _packed_once(VECTOR_KEY, EMBEDDING))
     keyed, (kept, count) = materialize_summed(keyed, F.isnotnull(EMBEDDING).cast("int"), F.lit(1))
     vectors = keyed.select(VECTOR_KEY, EMBEDDING).dropna().dropDuplicates([VECTOR_KEY])
     return Queries(keyed.drop(EMBEDDING), vectors, kept, count)
@@ -136,21 +135,17 @@ def infer_dimension(df: DataFrame) -> int:
     return most_frequent(sizes, "size").collect()[0][0] or DEFAULT_DIMENSION
 
 
-def _key_and_pack(vector: str) -> Column:
-    """The vector's key and its packed form. The latter is null if the task has just passed on an equal one."""
-
-    @F.arrow_udf(f"{VECTOR_KEY} binary, {EMBEDDING} {PACKED_VECTOR}")
-    def key_and_pack(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        seen = set()
-        for vectors in map(pack, batches):
-            keys, is_repeat = [], []
-            for content in vectors.field("bytes").to_numpy(zero_copy_only=False):
-                keys.append(key := hashlib.sha256(content).digest()[:_KEY_BYTES])
-                is_repeat.append(key in seen)
-                seen.add(key)
-            if len(seen) > _REMEMBERED_KEYS:
-                seen.clear()
-            firsts = vectors.take(pa.array(np.arange(len(keys)), mask=np.array(is_repeat)))
-            yield struct_of(vector_key=pa.array(keys, pa.binary()), embedding=firsts)
-
-    return key_and_pack.asNondeterministic()(vector)
+def _packed_once(key: str, vector: str) -> Column:
+    """The vector's packed form, or null if the task has lately passed on one with the same key."""
+
+    @F.arrow_udf(PACKED_VECTOR)
+    def pack_new(batches: Iterator[tuple[pa.Array, pa.Array]]) -> Iterator[pa.Array]:
+        seen = pa.array([], pa.binary())
+        for keys, vectors in batches:
+            keys = keys.cast(seen.type)
+            known = pa.concat_arrays([seen, keys])
+            is_new = pc.index_in(keys, known).to_numpy() == np.arange(len(seen), len(known))
+            seen = pa.concat_arrays([seen, keys.filter(is_new)])[-_REMEMBERED_KEYS:]
+            yield pack(vectors.filter(is_new)).take(pa.array(np.cumsum(is_new) - 1, mask=~is_new))
+
+    return pack_new.asNondeterministic()(key, vector)

@@ -20,8 +20,8 @@ from oddspend.functions.matrices import (
     SPARSE_LAYOUT,
     chunks,
     from_matrix,
+    nonzero_places,
     squared_norms,
-    to_lists,
     to_matrix,
     unit_rows,
 )
@@ -32,6 +32,7 @@ from oddspend.operators.search.points import VECTOR_KEY, Points, Queries
 from oddspend.operators.search.rings import divide_into_rings
 from oddspend.operators.search.tiles import (
     BLOCK,
+    MergeFunction,
     Routes,
     TileFunction,
     TileResults,
@@ -59,6 +60,7 @@ def compare(
     k: int | None = None,
     reach: Column | float = INFINITY,
     probes: Column | int | None = None,
+    merge: MergeFunction | None = None,
 ) -> TileResults:
     """Apply ``function`` to tiles that together hold every pair that can matter.
 
@@ -73,7 +75,7 @@ def compare(
         routes = shared
     elif few_queries and corpus.distinct > limits.TILE_ROWS.of(spark):
         stored = corpus.vectors.select(_tile_columns(corpus))
-        return compare_by_scan(queries.vectors, stored, corpus.distinct, function, schema)
+        return compare_by_scan(queries.vectors, stored, corpus.distinct, function, schema, merge)
     else:
         routes = _by_bounds(queries, corpus, metric, k, reach) or _all_pairs(queries, corpus)
     return compare_in_tiles(routes, function, schema)
@@ -119,12 +121,16 @@ def nearest_cells(corpus: Points, metric: str, probes: Column | int) -> Column:
     @F.arrow_udf("array<int>")
     def rank_cells(vectors: pa.Array, wanted: pa.Array) -> pa.Array:
         matrix = unit_rows(to_matrix(vectors)) if metric == "cosine" else to_matrix(vectors)
-        half_norms, most = squared_norms(shared.value) / 2, wanted.to_numpy().max()
-        ranked = [
-            np.argsort(half_norms - matrix[rows] @ shared.value.T, axis=1, kind="stable")[:, :most].astype(np.int32)
-            for rows in chunks(len(matrix), _ROWS_AT_ONCE)
-        ]
-        return from_matrix(np.vstack(ranked))
+        half_norms, most = squared_norms(shared.value) / 2, min(wanted.to_numpy().max(), len(shared.value))
+        ranked = np.empty((len(matrix), most), np.int32)
+        for rows in chunks(len(matrix), _ROWS_AT_ONCE):
+            gaps = half_norms - matrix[rows] @ shared.value.T
+            best = np.sort(np.argpartition(gaps, most - 1, axis=1)[:, :most], axis=1)
+            order = np.argsort(np.take_along_axis(gaps, best, axis=1), axis=1, kind="stable")
+            ranked[rows] = np.take_along_axis(best, order, axis=1)
+            # Of equal centres only the first has any vectors, and the partition may have chosen others.
+            ranked[rows, 0] = gaps.argmin(axis=1)
+        return from_matrix(ranked)
 
     return F.slice(rank_cells(EMBEDDING, F.lit(probes)), 1, probes)
 
@@ -159,8 +165,7 @@ def _by_shared_elements(queries: Queries, corpus: Points, metric: str, reach: Co
 
     @F.arrow_udf("array<int>")
     def elements(vectors: pa.Array) -> pa.Array:
-        is_set = to_matrix(vectors) != 0
-        return to_lists(np.nonzero(is_set)[1].astype(np.int32), is_set.sum(axis=1))
+        return nonzero_places(vectors)
 
     routed = queries.vectors.withColumn(BLOCK, F.explode(elements(EMBEDDING)))
     in_blocks = corpus.vectors.select(*_tile_columns(corpus), F.explode(elements(EMBEDDING)).alias(BLOCK))

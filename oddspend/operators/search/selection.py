@@ -8,51 +8,76 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-from oddspend.functions.matrices import from_matrix, struct_of, to_lists
+from oddspend.functions.matrices import struct_of, to_lists
 from oddspend.functions.vectors import EMBEDDING
-from oddspend.operators.search.distances import PLACES, TileDistances
-from oddspend.operators.search.kmeans import decode
+from oddspend.operators.search.distances import PLACES, CodedCorpus, PlainCorpus, TileDistances
 from oddspend.operators.search.points import VECTOR_KEY
 from oddspend.operators.search.routing import BOTH_WAYS
 
 HITS = "hits"
-BEFORE = "before"
+BEFORE = "_before"
 
 _STRIPS_PER_NEIGHBOR = 16
 
 
+class SearchedRows:
+    """Corpus rows, prepared once for any number of nearest-neighbour searches."""
+
+    def __init__(self, corpus: pa.Table, metric: str, codebook: np.ndarray | None = None):
+        corpus = corpus.take(pc.sort_indices(first_ids(corpus)))
+        id_lists = corpus["ids"].combine_chunks()
+        self.metric, self.ids, self.copies = metric, id_lists.flatten(), id_lists.value_lengths().to_numpy()
+        self.sorted_ids = self.ids.sort()
+        self.rank_lists = to_lists(pc.rank(self.ids, tiebreaker="first").to_numpy() - 1, self.copies)
+        is_coded = codebook is not None
+        self.side = CodedCorpus(corpus[VECTOR_KEY], codebook, metric) if is_coded else PlainCorpus(corpus, metric)
+
+    def nearest(self, queries: pa.Table, k: int) -> pa.Table:
+        """The queries with their ``k`` nearest ``hits`` in place of their embedding.
+
+        Queries that have the column ``BEFORE`` see only smaller ids; each corpus row must then list just one.
+        """
+        tile, copies, found = TileDistances(queries, self.side, self.metric), self.copies, []
+        for chunk, screen in tile.screens():
+            if BEFORE in queries.column_names:
+                screen[self.ids.to_numpy(zero_copy_only=False) >= queries[BEFORE].to_numpy()[chunk, None]] = np.inf
+            rows, columns = tile.candidates(chunk, screen, _kth_at_most(screen, copies, k))
+            distances = tile.measure(rows, columns)
+            # A query's candidates come in order of id, which the sort keeps among equal distances.
+            best = _first_k(rows, k, distances.round(PLACES))
+            # Each of the best vectors stands for its copies, which compete again by id.
+            pairs = np.repeat(best, copies[columns[best]])
+            id_ranks = self.rank_lists.take(columns[best]).flatten().to_numpy()
+            kept = _first_k(rows[pairs], k, distances[pairs].round(PLACES), id_ranks)
+            found.append((rows[pairs[kept]], id_ranks[kept], distances[pairs[kept]]))
+
+        rows, id_ranks, distances = map(np.concatenate, zip(*found))
+        hits = struct_of(rounded=distances.round(PLACES), id=self.sorted_ids.take(id_ranks), distance=distances)
+        hits_per_query = np.bincount(rows, minlength=len(queries))
+        return queries.drop_columns(EMBEDDING).append_column(HITS, to_lists(hits, hits_per_query))
+
+
 def nearest_in_tile(
     queries: pa.Table, corpus: pa.Table, k: int, metric: str, codebook: np.ndarray | None = None
 ) -> Iterator[pa.Table]:
-    """The queries with their ``k`` nearest ``hits`` in place of their embedding.
+    yield SearchedRows(corpus, metric, codebook).nearest(queries, k)
 
-    Queries that have the column ``before`` see only smaller ids; each corpus row must then list just one.
-    """
-    corpus = corpus.take(pc.sort_indices(first_ids(corpus)))
-    if codebook is not None:
-        corpus = corpus.append_column(EMBEDDING, from_matrix(decode(corpus[VECTOR_KEY], codebook)))
-    id_lists = corpus["ids"].combine_chunks()
-    ids, copies = id_lists.flatten(), id_lists.value_lengths().to_numpy()
-    rank_lists = to_lists(pc.rank(ids, tiebreaker="first").to_numpy() - 1, copies)
-    tile = TileDistances(queries, corpus, metric)
-
-    found = []
-    for chunk, screen in tile.screens():
-        if BEFORE in queries.column_names:
-            screen[ids.to_numpy(zero_copy_only=False) >= queries[BEFORE].to_numpy()[chunk, None]] = np.inf
-        rows, columns = tile.candidates(chunk, screen, _kth_at_most(screen, copies, k))
-        distances = tile.measure(rows, columns)
-        # A query's candidates come in order of id, which the sort keeps among equal distances.
-        best = _first_k(rows, k, distances.round(PLACES))
-        # Each of the best vectors stands for its copies, which compete again by id.
-        pairs, id_ranks = np.repeat(best, copies[columns[best]]), rank_lists.take(columns[best]).flatten().to_numpy()
-        kept = _first_k(rows[pairs], k, distances[pairs].round(PLACES), id_ranks)
-        found.append((rows[pairs[kept]], id_ranks[kept], distances[pairs[kept]]))
-
-    rows, id_ranks, distances = map(np.concatenate, zip(*found))
-    hits = struct_of(rounded=distances.round(PLACES), id=ids.sort().take(id_ranks), distance=distances)
-    hits_per_query = np.bincount(rows, minlength=len(queries))
-    yield queries.drop_columns(EMBEDDING).append_column(HITS, to_lists(hits, hits_per_query))
+
+def nearest_of_both(first: pa.Table, second: pa.Table, k: int) -> pa.Table:
+    """Merge the hits that the same queries have in two parts of a corpus."""
+    lists = pa.concat_tables([first, second])[HITS].combine_chunks()
+    hits, rows = lists.flatten(), pc.list_parent_indices(lists).to_numpy() % len(first)
+    kept = _first_k(rows, k, hits.field("rounded").to_numpy(), pc.rank(hits.field("id")).to_numpy())
+    best = to_lists(hits.take(kept), np.bincount(rows[kept], minlength=len(first)))
+    return first.drop_columns(HITS).append_column(HITS, best)
+
+
+def counts_in_tile(queries: pa.Table, corpus: pa.Table, radius: float, metric: str) -> Iterator[pa.Table]:
+    """The queries that have points within the radius, with the ``count`` of those."""
+    counts, weights = np.zeros(len(queries), np.int64), corpus["weight"].to_numpy()
+    for rows, columns, _ in TileDistances(queries, corpus, metric).within([radius]):
+        np.add.at(counts, rows, weights[columns])
+    yield queries.drop_columns(EMBEDDING).append_column("count", [counts]).filter(counts > 0)
 
 
 def pairs_in_tile(left: pa.Table, right: pa.Table, radius: float, metric: str) -> Iterator[pa.Table]:

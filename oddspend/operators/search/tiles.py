@@ -10,6 +10,7 @@ from __future__ import annotations
 import math
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -27,6 +28,8 @@ from oddspend.operators.relational import salt
 BLOCK = "_block"
 # Takes a tile's queries and corpus rows, and gives its results a part at a time.
 TileFunction = Callable[[pa.Table, pa.Table], Iterator[pa.Table]]
+# Combines the results of the same queries for two parts of the corpus.
+MergeFunction = Callable[[pa.Table, pa.Table], pa.Table]
 
 _TILE = "_tile"
 _IS_QUERY = "_is_query"
@@ -83,18 +86,26 @@ def compare_in_tiles(routes: Routes, compare: TileFunction, schema: StructType)
 
 
 def compare_by_scan(
-    queries: DataFrame, corpus: DataFrame, corpus_size: int, compare: TileFunction, schema: StructType
+    queries: DataFrame,
+    corpus: DataFrame,
+    corpus_size: int,
+    compare: TileFunction,
+    schema: StructType,
+    merge: MergeFunction | None = None,
 ) -> TileResults:
-    """Broadcast the queries, whose number the caller has checked, and read the corpus where it lies."""
+    """Broadcast the queries, whose number the caller has checked, and read the corpus where it lies.
+
+    With ``merge``, a task keeps one running result instead of emitting one for each batch that it reads.
+    """
     spark = corpus.sparkSession
     tile_rows = limits.TILE_ROWS.of(spark)
     shared = spark.sparkContext.broadcast(queries.toArrow())
     arrow_schema = to_arrow_schema(schema)
 
     def compare_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for found in compare(shared.value, pa.Table.from_batches([batch])):
-                yield from found.cast(arrow_schema).to_batches()
+        results = (found for batch in batches for found in compare(shared.value, pa.Table.from_batches([batch])))
+        for found in results:
+            yield from (reduce(merge, results, found) if merge else found).cast(arrow_schema).to_batches()
 
     partitions = corpus.rdd.getNumPartitions()
     useful_tasks = min(spark.sparkContext.defaultParallelism, math.ceil(corpus_size / tile_rows))

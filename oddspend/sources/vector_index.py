@@ -7,6 +7,7 @@ once. Each build has a folder of its own and replaces the earlier one only when
 from __future__ import annotations
 
 import uuid
+from collections.abc import Sequence
 from dataclasses import asdict, dataclass, replace
 from fnmatch import fnmatch
 
@@ -15,12 +16,13 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from oddspend.functions.matrices import PACKED_VECTOR, from_matrix, pack_like, struct_of, to_matrix, unit_rows
+from oddspend import limits
+from oddspend.functions.matrices import from_matrix, squared_norms, stored_matrix, to_matrix
 from oddspend.functions.vectors import EMBEDDING, unpacked, vector_fault
 from oddspend.operators.ordering import with_position
-from oddspend.operators.relational import require_columns
-from oddspend.operators.search.distances import check_metric
-from oddspend.operators.search.joins import knn_join
+from oddspend.operators.relational import literal_table, require_columns
+from oddspend.operators.search.distances import check_metric, distance_to
+from oddspend.operators.search.joins import ResidentCorpus, knn_join, row_per_hit, similarity_of, top_similarities
 from oddspend.operators.search.kmeans import learn_centres, with_cell, with_code
 from oddspend.operators.search.points import (
     LISTED_IDS,
@@ -31,6 +33,7 @@ from oddspend.operators.search.points import (
     as_queries,
     gather_points,
     infer_dimension,
+    usable_vectors,
     with_owners,
 )
 from oddspend.session import concurrently
@@ -47,7 +50,8 @@ _CODES_PER_PIECE = 256
 class IndexSettings:
     """What kind of index to build.
 
-    Without a ``dimension`` the most frequent one is taken. A cosine index stores vectors at length 1.
+    Without a ``dimension`` the most frequent one is taken. A cosine index holds vectors of length 1, each
+    stored as its given numbers and their norm, which is exact and for floats half the size of the quotients.
     ``cells`` applies to ``ivf``, where None lets their number grow with the table, and ``pieces``, the bytes
     per vector, to ``pq``. A ``numbered`` index gives each entry a ``slot`` from 0 without gaps, which also
     serves as the id of an entry that has none.
@@ -85,6 +89,7 @@ class VectorIndex:
         self._vectors = Table(spark, f"{folder}/vectors", partition_by=["cell"] * (settings.index_type == "ivf"))
         self._rejected = Table(spark, f"{folder}/rejected")
         self._centres = None if settings.index_type == "flat" else self._load_centres()
+        self._resident: ResidentCorpus | None = None
 
     @classmethod
     def build(cls, vectors: DataFrame, path: str, settings: IndexSettings = IndexSettings()) -> VectorIndex:
@@ -108,7 +113,7 @@ class VectorIndex:
         Centres are learned from the first usable vectors and never again. In a numbered index the new slots
         follow ``order_by``, a column of unique values, or else the ids.
         """
-        settings = self.settings
+        settings, self._resident = self.settings, None
         require_columns(vectors, [settings.id_column, EMBEDDING])
         if not self._vectors.has(batch):
             rows = self._take_in(vectors, batch)
@@ -122,12 +127,39 @@ class VectorIndex:
         """Whether anything was appended since the index was built."""
         return len(self._vectors.folders()) > 1
 
-    def search(self, queries: DataFrame, k: int = 10, probes: int = 10) -> DataFrame:
-        """The ``k`` nearest entries for each usable query row. ``probes`` applies to an ``ivf`` index."""
+    def search(self, queries: DataFrame | Sequence[float], k: int = 10, probes: int = 10) -> DataFrame:
+        """The ``k`` nearest entries for each usable query row, or for one vector. ``probes`` applies to ``ivf``."""
+        if not isinstance(queries, DataFrame):
+            queries = literal_table(self.spark, [{EMBEDDING: self._fitting(queries)}], f"{EMBEDDING} array<double>")
+        if self._resident and 1 <= k <= self._resident.corpus.listed:
+            return row_per_hit(self._resident.nearest(usable_vectors(queries, self.settings.dimension), k))
         corpus = self.points()
         asked = as_queries(queries, self.settings.dimension)
         return knn_join(asked, corpus, k, self.settings.metric, None if corpus.centres is None else probes)
 
+    def keep_in_memory(self, max_k: int = LISTED_IDS) -> bool:
+        """Broadcast the index, so that repeated searches for up to ``max_k`` neighbours need not read it.
+
+        Results stay the same. Says whether it was done: an index of cells, or one that exceeds the setting
+        ``spark.oddspend.residentBytes``, is still searched where it lies. Appending to the index undoes it.
+        """
+        corpus = self.points().listing(max_k)
+        stored = F.col(EMBEDDING)["bytes"] if corpus.codebook is None else F.col(VECTOR_KEY)
+        (size,) = corpus.vectors.agg(F.sum(F.length(stored) + F.length(F.col("ids").cast("string")))).first()
+        fits = corpus.centres is None and 0 < (size or 0) <= limits.RESIDENT_BYTES.of(self.spark)
+        self._resident = ResidentCorpus(corpus, self.settings.metric) if fits else None
+        return fits
+
+    def most_similar(self, vector: Sequence[float], k: int = 10, places: int = 6) -> DataFrame:
+        """The ``k`` entries with the highest cosine ``similarity``, so rounded, to one vector, in one scan."""
+        corpus = self.points().listing(k)
+        if corpus.codebook is not None:
+            raise ValueError("A compressed index has no exact similarities; use search instead")
+        similarity = F.round(similarity_of(distance_to(EMBEDDING, self._fitting(vector), "cosine")), places)
+        scored = corpus.vectors.select("ids", similarity.alias("similarity"))
+        named = scored.select(F.explode("ids").alias(corpus.id_column), "similarity")
+        return top_similarities(named, k, corpus.id_column)
+
     def points(self) -> Points:
         """The index as a corpus to search. A vector that came in several batches has a row for each."""
         settings = self.settings
@@ -155,7 +187,7 @@ class VectorIndex:
         points = self.points()
         vectors = points.vectors
         if self.settings.index_type != "pq":
-            vectors = vectors.withColumn(EMBEDDING, unpacked(EMBEDDING))
+            vectors = vectors.withColumn(EMBEDDING, unpacked(EMBEDDING, unit=self.settings.metric == "cosine"))
         described = vectors.select(VECTOR_KEY, *vector_columns).dropDuplicates([VECTOR_KEY])
         return points.spread(described)
 
@@ -163,6 +195,12 @@ class VectorIndex:
         """The rows that were not indexed, with their ``reason``."""
         return self._rejected.read()
 
+    def _fitting(self, vector: Sequence[float]) -> list[float]:
+        numbers = np.array(vector, np.float64)
+        if numbers.shape != (self.settings.dimension,) or not np.isfinite(numbers).all():
+            raise ValueError(f"This index can be searched only with {self.settings.dimension} finite numbers")
+        return numbers.tolist()
+
     def _take_in(self, vectors: DataFrame, batch: str) -> Queries:
         """Set the unusable rows aside, and give the others."""
         dimension = self.settings.dimension
@@ -220,7 +258,7 @@ class VectorIndex:
 
         stored = with_owners(vectors, entries, settings.id_column, settings.listed_ids)
         if settings.metric == "cosine" and not is_compressed:
-            stored = _at_unit_length(stored)
+            stored = stored.withColumn("input_norm", _length_of(EMBEDDING))
         if settings.index_type == "ivf":
             stored = with_cell(stored, self._centres[0], settings.metric)
         # The vectors go last, because they make the batch searchable and mark it as done.
@@ -231,12 +269,9 @@ def _manifests(spark: SparkSession, path: str) -> list[str]:
     return [f"{path}/{name}" for name in files.names_in(spark, path) if fnmatch(name, "manifest-*.json")]
 
 
-def _at_unit_length(vectors: DataFrame) -> DataFrame:
-    """Packed vectors divided by their length, which is kept as ``input_norm``. Zero vectors stay zero."""
-
-    @F.arrow_udf(f"input_norm double, {EMBEDDING} {PACKED_VECTOR}")
-    def scale(packed: pa.Array) -> pa.Array:
-        matrix = to_matrix(packed)
-        return struct_of(input_norm=np.linalg.norm(matrix, axis=1), embedding=pack_like(unit_rows(matrix), packed))
+def _length_of(packed: str) -> Column:
+    @F.arrow_udf("double")
+    def length(vectors: pa.Array) -> pa.Array:
+        return pa.array(np.sqrt(squared_norms(stored_matrix(vectors))))
 
-    return vectors.withColumn("_scaled", scale(EMBEDDING)).select(*vectors.drop(EMBEDDING).columns, "_scaled.*")
+    return length(packed)

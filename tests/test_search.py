@@ -136,3 +136,12 @@ def test_screening_misses_no_pair_that_lies_exactly_on_the_radius(matrix, offset
     radius = distances[0, -1]
     ((rows, columns, _),) = TileDistances(side, side, metric).within([radius])
     assert np.array_equal([rows, columns], np.nonzero(distances <= radius))
+
+
+def test_many_centres_are_seeded_region_by_region_and_too_many_are_refused(spark):
+    grid = np.indices((20, 30)).reshape(2, -1).T
+    matrix = np.repeat(grid, 4, axis=0) + np.random.default_rng(0).normal(0, 0.01, (2_400, 2))
+    (centres,) = learn_centres(points_of(spark, matrix), 600)
+    assert centres.shape == (600, 2) and len(np.unique(centres.round(), axis=0)) > 540
+    with pytest.raises(ValueError, match="broadcastCentres"):
+        learn_centres(points_of(session_with(spark, {limits.BROADCAST_CENTRES.setting: 40}), matrix))

@@ -3,6 +3,8 @@ from __future__ import annotations
 import numpy as np
 import pytest
 
+from oddspend import limits
+from oddspend.session import session_with
 from oddspend.sources.vector_index import IndexSettings, VectorIndex
 from tests import brute_force
 from tests.building import clumpy_vectors, table_of, vector_table
@@ -78,3 +80,26 @@ def test_a_rebuild_replaces_the_index_only_once_it_is_complete(spark, folder):
 def test_unsupported_indexes_are_refused(setting):
     with pytest.raises(ValueError):
         IndexSettings(**setting)
+
+
+@pytest.mark.parametrize(("index_type", "metric"), [("flat", "cosine"), ("pq", "l2")])
+def test_an_index_kept_in_memory_finds_the_same_until_it_grows(spark, folder, index_type, metric):
+    corpus, asked = clumpy_vectors(200), clumpy_vectors(30, seed=1)
+    index = VectorIndex.build(vector_table(spark, corpus), folder, IndexSettings(index_type, metric, id_column="id"))
+    assert index.keep_in_memory(max_k=40)
+    for k in (3, 40, 41):
+        assert found_ids(index, asked, k) == brute_force.neighbors(asked, corpus, k, metric)
+    index.append(vector_table(spark, corpus[2:3], first_id=-1), "later")
+    assert found_ids(index, corpus[2:3], 1) == [[-1]]
+    assert not VectorIndex.load(session_with(spark, {limits.RESIDENT_BYTES.setting: 100}), folder).keep_in_memory()
+
+
+def test_a_saved_index_is_searched_with_one_vector_of_its_dimension(spark, folder):
+    corpus = clumpy_vectors(100)
+    index = VectorIndex.build(vector_table(spark, corpus), folder, IndexSettings(id_column="id"))
+    (expected,) = brute_force.neighbors(corpus[2:3], corpus, 5, "cosine")
+    assert [row.neighbor_id for row in sorted(index.search(corpus[2], 5).collect())] == expected
+    assert [row.id for row in sorted(index.most_similar(corpus[2], 5).collect())] == expected
+    for unfit in ([1.0], [float("nan")] * 16):
+        with pytest.raises(ValueError, match="16 finite numbers"):
+            index.most_similar(unfit)
