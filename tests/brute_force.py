@@ -55,9 +55,10 @@ def isolation_scores(training: np.ndarray, scored: np.ndarray, trees: int = 600)
     return 2 ** (-total / trees / expected(size))
 
 
-def one_class_scores(matrix: np.ndarray, nu: float, steps: int = 4_000) -> np.ndarray:
+def one_class_scores(matrix: np.ndarray, nu: float, kind: str = "rbf", steps: int = 4_000) -> np.ndarray:
     """The negated decision values up to a constant, by the Frank-Wolfe method on the whole kernel matrix."""
-    kernel = np.exp(-distances(matrix, matrix, "squared_l2") / matrix.shape[1])
+    dots, gaussian = matrix @ matrix.T, np.exp(-distances(matrix, matrix, "squared_l2") / matrix.shape[1])
+    kernel = {"rbf": gaussian, "linear": dots, "poly": (dots / matrix.shape[1]) ** 3}[kind]
     weights = np.full(len(matrix), 1 / len(matrix))
     shares = np.diff(np.minimum(np.arange(len(matrix) + 1) / (nu * len(matrix)), 1))
     for step in range(steps):

@@ -4,18 +4,20 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from oddspend import limits
 from oddspend.operators.components import connected_components
 from oddspend.operators.detectors import forest
 from oddspend.operators.detectors.dbscan import dbscan
 from oddspend.operators.detectors.local_density import local_outlier_factor
-from oddspend.operators.detectors.one_class import one_class_svm
-from oddspend.operators.detectors.scores import DetectorSettings, detect_anomalies, score_distances
+from oddspend.operators.detectors.one_class import SvmSettings, one_class_svm
+from oddspend.operators.detectors.scores import DetectorSettings, detect_anomalies, neighbor_scores, score_distances
 from oddspend.operators.distribution import anomaly_report, score_histogram
 from oddspend.operators.evaluation import precision_recall_curve, ranking_quality
 from oddspend.operators.search.kmeans import divide_into_cells
+from oddspend.session import session_with
 from tests import brute_force
 from tests.building import clumpy_vectors, points_of, table_of, vector_table, word_vectors
-from tests.comparing import by_key
+from tests.comparing import assert_same_rows, by_key
 
 
 def in_id_order(df, column: str) -> list:
@@ -108,10 +110,13 @@ def test_a_pile_of_equal_vectors_has_outlier_factor_one(spark):
     assert (scored[0], scored[120]) == ((1, False), (pytest.approx(5e10), True))
 
 
-@pytest.mark.parametrize(("session", "landmarks", "agreement"), [("spark", 1_024, 0.99), ("tight_spark", 24, 0.9)])
-def test_the_one_class_boundary_ranks_like_the_exact_solution(request, session, landmarks, agreement):
-    matrix = cloud_with_outliers()
-    scored = one_class_svm(points_of(request.getfixturevalue(session), matrix), nu=0.05, landmarks=landmarks)
+@pytest.mark.parametrize(
+    ("session", "shard_rows", "landmarks", "agreement"),
+    [("spark", 600, 1_024, 0.99), ("tight_spark", 600, 24, 0.9), ("spark", 200, 1_024, 0.9)],
+)
+def test_the_one_class_boundary_ranks_like_the_exact_solution(request, session, shard_rows, landmarks, agreement):
+    matrix, settings = cloud_with_outliers(), SvmSettings(nu=0.05, shard_rows=shard_rows, landmarks=landmarks)
+    scored = one_class_svm(points_of(request.getfixturevalue(session), matrix), settings)
     scores, flags = np.array(in_id_order(scored, "anomaly_score")), in_id_order(scored, "is_anomalous")
     assert brute_force.rank_correlation(scores, brute_force.one_class_scores(matrix, nu=0.05)) > agreement
     assert flags[:3] == [True] * 3
@@ -119,6 +124,42 @@ def test_the_one_class_boundary_ranks_like_the_exact_solution(request, session,
     assert sum(flags) == (scores > 0).sum() <= 30 <= (scores >= 0).sum()
 
 
+@pytest.mark.parametrize("kernel", ["linear", "poly"])
+def test_other_kernels_rank_like_their_exact_solutions(spark, kernel):
+    matrix = cloud_with_outliers() + 0.5
+    scores = in_id_order(one_class_svm(points_of(spark, matrix), SvmSettings(kernel, nu=0.05)), "anomaly_score")
+    assert brute_force.rank_correlation(scores, brute_force.one_class_scores(matrix, 0.05, kernel)) > 0.99
+    with pytest.raises(ValueError, match="Unknown kernel"):
+        SvmSettings("sigmoid")
+
+
+def test_no_plane_parts_the_origin_from_points_around_it(spark):
+    scored = one_class_svm(points_of(spark, on_circle(range(0, 360, 7))), SvmSettings("linear", nu=0.1))
+    assert set(in_id_order(scored, "anomaly_score")) == {0}
+
+
+def test_memory_limits_change_no_approximate_score(spark, tight_spark):
+    roomy, tight = (points_of(session, cloud_with_outliers()) for session in (spark, tight_spark))
+    assert_same_rows(*(one_class_svm(points, SvmSettings(shard_rows=250, landmarks=8)) for points in (roomy, tight)))
+    assert_same_rows(*(neighbor_scores(points, points) for points in map(divide_into_cells, (roomy, tight))))
+
+
+def test_a_dense_cloud_larger_than_a_tile_is_searched_in_all_the_cells_asked_for(spark):
+    matrix = np.column_stack([np.ones(3_000), np.random.default_rng(0).normal(0, 0.05, (3_000, 16))])
+    points = divide_into_cells(points_of(session_with(spark, {limits.TILE_ROWS.setting: 2_999}), matrix))
+    directions = matrix / np.linalg.norm(matrix, axis=1, keepdims=True)
+    exact = np.sort(1 - directions @ directions.T, axis=1)[:, :10].mean(axis=1)
+    excess = np.array(in_id_order(neighbor_scores(points, points), "avg_distance")) - exact
+    assert excess.min() > -1e-6 and np.mean(excess <= 0.005) > 0.99
+
+
+def test_outlier_factors_from_a_few_cells_are_close_to_the_exact_ones(spark):
+    points = points_of(spark, cloud_with_outliers())
+    probed = local_outlier_factor(divide_into_cells(points, 16, "l2"), probes=6)
+    factors = (in_id_order(scored, "outlier_factor") for scored in (probed, local_outlier_factor(points)))
+    assert brute_force.rank_correlation(*factors) > 0.98
+
+
 def test_tied_scores_enter_the_curves_together(spark):
     rows = [(0.9, True), (0.9, False), (0.5, True), (0.1, False), (0.7, None), (None, True)]
     labelled = table_of(spark, "score double, is_fraud boolean", rows)
