@@ -18,6 +18,7 @@ from oddspend.operators.search.points import Points
 from oddspend.plans.preprocessing import preprocess
 from oddspend.session import concurrently
 from oddspend.sources.csv_tables import write_csv
+from oddspend.sources.run_log import RunClock, RunLog
 from oddspend.sources.scratch import materialize
 from oddspend.sources.table import Table
 from oddspend.sources.vector_index import VectorIndex
@@ -30,7 +31,8 @@ class BatchScorer:
     """Neighbours come from the index, which is left unchanged; features and clusters from the batch alone.
 
     A ``preprocessor`` must add ``cleaned_description``, and the ``encoder`` must be the one that the index
-    was built with. A ``detector`` takes the batch's points and the index's, and gives scores per id.
+    was built with. A ``detector`` takes the batch's points and the index's, and gives scores per id. Each
+    :meth:`run` is recorded in ``run_log``, or else in a log in its folder.
     """
 
     def __init__(
@@ -42,28 +44,39 @@ class BatchScorer:
         preprocessor: Preprocessor | None = None,
         encoder: Encoder = HashingEncoder(),
         detector: Detector | None = None,
+        run_log: RunLog | None = None,
     ):
         self.spark = spark
         self.index = VectorIndex.load(spark, index_path)
         self.preprocessor = preprocessor or partial(preprocess, stop_words=stop_words)
         self.encoder = encoder
         self.detector = detector or partial(detect_anomalies, settings=settings)
+        self.run_log = run_log
 
     def score(self, batch: DataFrame) -> DataFrame:
         """The processed rows of a batch, and their scores."""
-        require_columns(batch, ["transaction_id", "description", "amount"])
-        processed = self.preprocessor(batch)
-        vectors = materialize(embed_text(processed, encoder=self.encoder).select("transaction_id", EMBEDDING))
-        return attach_scores(processed, self.detector(self.index.align(vectors), self.index.points()))
+        return self._score(batch, RunClock())
 
     def run(self, batch: DataFrame, folder: str, run_time: datetime | None = None) -> DataFrame:
         """Score a batch, write the results as CSV, and store a compact alert for each row unlike history."""
-        results = materialize(self.score(batch))
+        clock = RunClock()
+        results = self._score(batch, clock)
         flagged = select_flagged(results, "is_anomalous" if "is_anomalous" in results.columns else None)
         alerts = compact_alerts(flagged, moment(run_time or utc_now()))
-        concurrently(
+        exported, alerted = concurrently(
             self.spark,
-            lambda: write_csv(results, f"{folder}/detection_results"),
-            lambda: Table(self.spark, f"{folder}/alerts").replace(alerts),
+            lambda: write_csv(results, f"{folder}/detection_results").count(),
+            lambda: Table(self.spark, f"{folder}/alerts").replace(alerts).count(),
         )
+        run_log = self.run_log or RunLog(self.spark, f"{folder}/run_metrics")
+        run_log.add(clock.readings(transactions=exported, anomalies=alerted, alerts=alerted))
         return results
+
+    def _score(self, batch: DataFrame, clock: RunClock) -> DataFrame:
+        require_columns(batch, ["transaction_id", "description", "amount"])
+        with clock.stage("preprocessing"):
+            processed = self.preprocessor(batch)
+        with clock.stage("embedding"):
+            vectors = materialize(embed_text(processed, encoder=self.encoder).select("transaction_id", EMBEDDING))
+        with clock.stage("detection"):
+            return materialize(attach_scores(processed, self.detector(self.index.align(vectors), self.index.points())))

@@ -21,6 +21,12 @@ ALERT_LOG = f"""
 
 ALERT_UPDATES = "update_id long, alert_id string, status string, note string, updated_at timestamp_ntz"
 
+RUN_METRICS = """
+    run_id long, recorded_at timestamp_ntz,
+    preprocessing_time double, embedding_time double, detection_time double, total_time double,
+    transactions_processed long, anomalies_detected long, alerts_generated long,
+    cpu_percent double, memory_percent double, disk_usage_percent double"""
+
 MODEL_REGISTRATIONS = """
     registration_no long, model_id string, model_type string, created_at timestamp_ntz,
     metrics map<string, double>, parameters map<string, string>, artifacts_path string, description string"""

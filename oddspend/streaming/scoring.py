@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Collection
 
 from pyspark.sql import DataFrame, SparkSession
@@ -16,7 +17,8 @@ from oddspend.operators.search.joins import nearest, nearest_earlier, only_vecto
 from oddspend.operators.search.points import VECTOR_KEY, as_points, as_queries
 from oddspend.operators.search.selection import HITS
 from oddspend.sources import schemas
-from oddspend.sources.scratch import materialize
+from oddspend.sources.run_log import RunClock, RunLog
+from oddspend.sources.scratch import materialize, materialize_counted
 from oddspend.sources.vector_index import VectorIndex
 from oddspend.streaming.job import FirstArrivalJob, StreamJob
 
@@ -24,7 +26,8 @@ from oddspend.streaming.job import FirstArrivalJob, StreamJob
 class LiveAlerts(FirstArrivalJob):
     """Appends to ``alerts`` one alert for each arriving transaction whose text is unlike the index's.
 
-    An alert is dated by the time at which its transaction was received. The index is left unchanged.
+    An alert is dated by the time at which its transaction was received. The index is left unchanged. Each
+    batch is recorded once in ``run_log``, or else in a log in the job's folder.
     """
 
     def __init__(
@@ -35,6 +38,7 @@ class LiveAlerts(FirstArrivalJob):
         stop_words: Collection[str] = (),
         encoder: Encoder = HashingEncoder(),
         settings: DetectorSettings = DetectorSettings(),
+        run_log: RunLog | None = None,
     ):
         super().__init__(spark, folder)
         self.index = VectorIndex.load(spark, index_path)
@@ -42,13 +46,25 @@ class LiveAlerts(FirstArrivalJob):
         self.encoder = encoder
         self.settings = settings
         self.alerts = self.table("alerts")
+        self.run_log = run_log or RunLog(spark, f"{folder}/run_metrics")
 
     def process(self, rows: DataFrame, batch: str) -> None:
-        counted = rows.filter("is_first and transaction_id is not null")
-        cleaned = counted.withColumn("cleaned_description", clean_text("description", self.stop_words))
-        queries = as_queries(materialize(embed_text(cleaned, encoder=self.encoder)), self.index.settings.dimension)
-        scored = neighbor_scores(queries, self.index.points(), self.settings)
-        self.alerts.add(build_alerts(select_flagged(scored), F.col("received_at")), batch)
+        clock, cleaning = RunClock(), clean_text("description", self.stop_words)
+        with clock.stage("preprocessing"):
+            counted = rows.filter("is_first and transaction_id is not null")
+            cleaned, count = materialize_counted(counted.withColumn("cleaned_description", cleaning))
+        with clock.stage("embedding"):
+            queries = as_queries(materialize(embed_text(cleaned, encoder=self.encoder)), self.index.settings.dimension)
+        with clock.stage("detection"):
+            flagged = select_flagged(neighbor_scores(queries, self.index.points(), self.settings))
+            alerted = self.alerts.add(build_alerts(flagged, F.col("received_at")), batch).count_batch(batch)
+        # Other streams may share the log, and their batches have the same names.
+        own_batch = f"{uuid.uuid5(uuid.NAMESPACE_URL, self.folder).hex}_{batch}"
+        self.run_log.add(clock.readings(transactions=count, anomalies=alerted, alerts=alerted), own_batch)
+
+    def tidy(self) -> None:
+        super().tidy()
+        self.run_log.tidy()
 
 
 class GrowingIndex(StreamJob):

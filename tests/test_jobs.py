@@ -4,12 +4,13 @@ import json
 from dataclasses import replace
 from pathlib import Path
 
+import numpy as np
 import pytest
 from pyspark import TaskContext
 from pyspark.sql import functions as F
 
 from oddspend.operators.detectors.scores import DetectorSettings
-from oddspend.operators.embedding import HashingEncoder
+from oddspend.operators.embedding import HashingEncoder, ModelEncoder
 from oddspend.operators.run_metrics import summarize_runs
 from oddspend.operators.search.points import as_points
 from oddspend.plans.batch_scoring import BatchScorer
@@ -73,11 +74,35 @@ def test_a_restart_repeats_only_what_was_cut_short_or_has_changed(spark, folder)
     assert retuned.run() == list(STAGES[3:]) and logged_alerts(retuned) == ALERTS
 
     for expected in (["preprocess"], []):
-        assert retuned.run(payments(spark, TEXTS[:5]), ["preprocess"], source="next month") == expected
+        assert retuned.run(payments(spark, TEXTS[:5]), ["preprocess"]) == expected
     with pytest.raises(StageNotReady, match="run the embed stage first"):
         retuned.run(stages=["alert"])
 
 
+def test_a_file_added_to_the_input_is_scored_and_nobody_is_alerted_twice(spark, folder):
+    def run(texts, prefix: str, day: int) -> DetectionJob:
+        payments(spark, texts, prefix).write.mode("append").parquet(f"{folder}/input")
+        job = DetectionJob(spark, folder, replace(SETTINGS, run_time=START.replace(day=day)))
+        assert job.run(spark.read.parquet(f"{folder}/input")) == (list(STAGES) if texts else [])
+        return job
+
+    run(TEXTS, "T", day=1)
+    job = run(["yacht hire", "fuel stop"], "U", day=2)
+    assert logged_alerts(run([], "V", day=2)) == ALERTS | {"U000": "alert_1704153600_U000"}
+    assert job.summary().items() >= {"total_transactions": 26, "anomalies_detected": 3, "alerts_generated": 1}.items()
+    assert sorted(row.run_id for row in job.run_metrics.read().collect()) == [1, 2]
+
+
+def test_the_main_job_runs_with_a_sentence_model(spark, folder):
+    def load_model():
+        """A made-up model to which a text is about food, about fuel, or strange in a way of its own."""
+        return lambda texts: np.array([["bakery" in text, "fuel" in text, "gold" in text, not text] for text in texts])
+
+    job = DetectionJob(spark, folder, replace(SETTINGS, encoder=ModelEncoder(load_model)))
+    job.run(payments(spark, [*TEXTS, "bakery on the high street"]))
+    assert logged_alerts(job) == ALERTS
+
+
 def test_lost_tasks_change_no_result(spark, folder, finished):
     def fail_first_attempt(batches):
         yield from batches

@@ -3,7 +3,10 @@
 from __future__ import annotations
 
 from datetime import timedelta
+from pathlib import Path
 
+import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
@@ -13,9 +16,11 @@ from oddspend.operators.ordering import consecutive_batches
 from oddspend.operators.velocity import VelocityLimit
 from oddspend.queries import search_sql, streams_sql
 from oddspend.queries.inputs import history, save_numbered_index, save_text_index, stop_words, table
+from oddspend.session import session_with
 from oddspend.sources import schemas
 from oddspend.streaming.alerts import AlertGate, AlertStatusTracker
 from oddspend.streaming.intake import InboxValidation
+from oddspend.streaming.job import MAX_BATCH_BYTES, StreamJob
 from oddspend.streaming.payments import HourlyMonitor, LiveFeatures, VelocityControl
 from oddspend.streaming.scoring import GrowingIndex, LiveAlerts
 from tests.building import START, table_of
@@ -58,12 +63,16 @@ def test_every_row_is_routed_once(spark, folder, run_with_crash, assert_as_state
     assert dict(job.accepted.read().dtypes)["txn_date"] == "timestamp_ntz"
 
 
-def test_no_alert_is_lost_or_doubled(spark, folder, awkward_tables, run_with_crash, assert_as_stated):
+@pytest.mark.parametrize("unfinished", ["alerts", "run_metrics"])
+def test_no_alert_is_lost_or_doubled(spark, folder, awkward_tables, run_with_crash, assert_as_stated, unfinished):
     with pytest.raises(FileNotFoundError):
         LiveAlerts(spark, folder, f"{folder}/index")
     index_path = save_text_index(spark, awkward_tables, f"{folder}/index")
     job = LiveAlerts(spark, folder, index_path, stop_words(spark, awkward_tables))
-    run_with_crash(job, "txn_inbox", "alerts")
+    run_with_crash(job, "txn_inbox", unfinished)
+    recorded = job.run_log.read().agg(F.sum("transactions_processed"), F.sum("alerts_generated")).first()
+    arrived = table(spark, awkward_tables, "txn_inbox").select("transaction_id").dropna().distinct()
+    assert recorded == (arrived.count(), job.alerts.count())
     assert_as_stated(job.alerts.read().select("*", "evidence.avg_distance"), streams_sql.STREAM_SCORE_AND_ALERT)
 
 
@@ -126,3 +135,26 @@ def test_the_days_count_stays_intact(spark, folder, run_with_crash, assert_as_st
     assert_as_stated(decisions, streams_sql.STREAM_ALERT_CAP.replace("1000", "4"))
     assert job.outgoing.count() == decisions.filter("decision = 'passed'").count()
     assert not decisions.filter("decision = 'over_cap'").isEmpty()
+
+
+def test_a_backlog_is_cut_into_batches_that_leave_few_folders(spark, tmp_path):
+    class Tally(StreamJob):
+        schema = "number long"
+
+        def __init__(self, *arguments):
+            super().__init__(*arguments)
+            self.every, self.latest = self.table("every"), self.table("latest")
+
+        def process(self, rows, batch: str) -> None:
+            self.every.add(rows, batch)
+            self.latest.replace(rows, batch)
+
+    (tmp_path / "landing").mkdir()
+    for number in range(50):
+        pq.write_table(pa.table({"number": [number]}), tmp_path / "landing" / f"{number}.parquet")
+    job = Tally(session_with(spark, {MAX_BATCH_BYTES: 1}), str(tmp_path))
+    job.catch_up(f"{tmp_path}/landing")
+    assert sorted(row.number for row in job.every.read().collect()) == list(range(job.every.count())) == list(range(50))
+    assert job.latest.has("batch_49") and job.latest.count() == 1
+    for table_path in (job.every.path, job.latest.path):
+        assert len([*Path(table_path).glob("table_part=*")]) == len([*Path(table_path).glob("_manifests/*.json")]) < 16
