@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from oddspend.functions.numbers import finite
 from oddspend.functions.times import hours_between, month_label
-from oddspend.operators.alerts import OPEN_STATUSES, STATUSES, UNKNOWN, first_entries, summarize_updates
+from oddspend.operators.alerts import OPEN_STATUSES, UNKNOWN, current_alerts, first_entries
 from oddspend.operators.hot_keys import attach_salted
 from oddspend.operators.privacy import mask_columns
 from oddspend.operators.quantiles import exact_quantiles
@@ -17,10 +17,8 @@ from oddspend.sources.scratch import materialize
 
 def outcomes_by_merchant(log: DataFrame, updates: DataFrame) -> DataFrame:
     """Each merchant's alerts by current status, and the share of the closed ones that were false alarms."""
-    changes = summarize_updates(updates.filter(F.col("status").isin(*STATUSES)))
-    status = F.coalesce("last_change.status", "status")
+    alerts, status = current_alerts(log, updates), F.col("status")
     resolved, false_positive = F.count_if(status == "resolved"), F.count_if(status == "false_positive")
-    alerts = first_entries(log).join(changes, "alert_id", "left")
     return alerts.groupBy(F.coalesce("merchant", F.lit(UNKNOWN)).alias("merchant")).agg(
         F.count("*").alias("alert_count"),
         F.count_if(status.isin(*OPEN_STATUSES)).alias("open_count"),

@@ -43,11 +43,14 @@ def with_transaction_details(flagged: DataFrame, transactions: DataFrame) -> Dat
     return attach(flagged, details, ["transaction_id"]).withColumns(filled).drop("_found")
 
 
-def build_alerts(flagged: DataFrame, raised_at: Column, cite_labels: bool = False) -> DataFrame:
+def build_alerts(
+    flagged: DataFrame, raised_at: Column, cite_labels: bool = False, keep: Sequence[str] = ()
+) -> DataFrame:
     """One new alert per row, with its neighbours as evidence. Columns that are absent get placeholders.
 
     The id is made from the time and the transaction, so a retried job raises the same alerts again and the
-    log can recognise them. With ``cite_labels``, known fraud is named as the reason.
+    log can recognise them. With ``cite_labels``, known fraud is named as the reason. The columns in
+    ``keep`` follow the alert's own.
     """
 
     def detail(name: str) -> Column:
@@ -75,6 +78,7 @@ def build_alerts(flagged: DataFrame, raised_at: Column, cite_labels: bool = Fals
         reason.alias("reason"),
         F.lit(STATUSES[0]).alias("status"),
         evidence.cast(schemas.EVIDENCE).alias("evidence"),
+        *keep,
     )
 
 
@@ -120,6 +124,13 @@ def first_entries(log: DataFrame) -> DataFrame:
     return first_per_group(log, ["alert_id"], ["entry_no"])
 
 
+def current_alerts(log: DataFrame, updates: DataFrame) -> DataFrame:
+    """Each alert once, with the ``status`` of its last valid update if it has any."""
+    changes = summarize_updates(updates.filter(F.col("status").isin(*STATUSES))).select("alert_id", "last_change")
+    alerts = first_entries(log).join(changes, "alert_id", "left")
+    return alerts.withColumn("status", F.coalesce("last_change.status", "status")).drop("last_change")
+
+
 def is_confident(min_confidence: float = MIN_CONFIDENCE) -> Column:
     return F.coalesce(nan_to_null("anomaly_score") >= min_confidence, F.lit(False))
 

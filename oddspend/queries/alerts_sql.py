@@ -1,6 +1,14 @@
 """The results of :mod:`oddspend.queries.alerts` in DuckDB SQL."""
 
-from oddspend.queries.inputs_sql import HISTORY, NEW_VECTORS, POINTS, neighbor_scores
+from oddspend.queries.inputs_sql import (
+    HISTORY,
+    NEW_TRANSACTIONS,
+    NEW_VECTORS,
+    POINTS,
+    cosine_distance,
+    hashed_texts,
+    neighbor_scores,
+)
 from oddspend.queries.intake_sql import masked
 
 _ALERTS = "alerts AS (FROM alert_log QUALIFY entry_no = min(entry_no) OVER (PARTITION BY alert_id))"
@@ -107,3 +115,19 @@ cases AS (
     FROM alerts WHERE status IN ('new', 'investigating') AND customer_id <> 'unknown' GROUP BY customer_id)
 SELECT cases.*, {masked("credit_card")}, {masked("account_number")}
 FROM cases LEFT JOIN account_records USING (customer_id)"""
+
+HOLD_LIKELY_FALSE_ALARMS = f"""
+WITH {HISTORY}, {NEW_TRANSACTIONS}, {_ALERTS}, {ALERT_CHANGES},
+{hashed_texts("indexed", "history")}, {hashed_texts("batch", "new_transactions")}, {neighbor_scores("batch", "indexed")},
+verdicts AS (
+    SELECT transaction_id AS id, bool_or(coalesce(c.status, a.status) = 'resolved') AS confirmed
+    FROM alerts a LEFT JOIN changes c USING (alert_id)
+    WHERE coalesce(c.status, a.status) IN ('resolved', 'false_positive') GROUP BY id),
+alike AS (
+    SELECT n.id, confirmed FROM (FROM batch JOIN scores USING (id) WHERE is_anomalous) n,
+         (FROM indexed JOIN verdicts USING (id)) o
+    WHERE round(1 - {cosine_distance("n.vector", "o.vector")}, 6) >= 0.8)
+SELECT id AS transaction_id, avg_distance, count(*) FILTER (confirmed) AS confirmed_count,
+       count(*) FILTER (NOT confirmed) AS dismissed_count,
+       if(dismissed_count > 0 AND confirmed_count = 0, 'held', 'raised') AS decision
+FROM scores LEFT JOIN alike USING (id) WHERE is_anomalous GROUP BY id, avg_distance"""

@@ -3,15 +3,17 @@
 from __future__ import annotations
 
 from dataclasses import replace
+from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from oddspend.functions.times import parse_moment
 from oddspend.functions.vectors import DEFAULT_DIMENSION
 from oddspend.operators.detectors import dbscan, forest, local_density, one_class, scores
 from oddspend.operators.detectors.scores import DetectorSettings
 from oddspend.operators.patterns import cluster_profiles
-from oddspend.operators.relational import literal_table
+from oddspend.operators.relational import literal_table, not_yet_in
 from oddspend.operators.search.kmeans import divide_into_cells
 from oddspend.plans import registered_forest
 from oddspend.plans.batch_scoring import BatchScorer
@@ -32,6 +34,7 @@ from oddspend.queries.inputs import (
     table,
     working_alert_log,
 )
+from oddspend.sources.csv_tables import read_transactions
 from oddspend.sources.model_registry import ModelRegistry
 from oddspend.sources.table import Table
 from oddspend.sources.vector_index import IndexSettings, VectorIndex
@@ -67,6 +70,27 @@ def resume_stopped_run(spark: SparkSession, data_dir: str, output_dir: str | Non
     return literal_table(spark, [restarted.summary()], _RUN_SUMMARY)
 
 
+def refresh_detection(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """The main job's results a day later, after the inbox's transactions were added to its input folder."""
+    folder, booked = output_folder(spark, output_dir), table(spark, data_dir, "txn_history")
+    landing, job = f"{folder}/input", _detection_job(spark, data_dir, folder, COSINE_INDEX)
+    booked.write.parquet(landing)
+    job.run(read_transactions(spark, landing))
+    renamed = "avg_distance as previous_distance", "is_anomalous as was_flagged"
+    before = job.scores.read().selectExpr("transaction_id", *renamed)
+
+    new = new_transactions(spark, data_dir).withColumn("txn_date", parse_moment("txn_date"))
+    not_yet_in(booked, new, ["transaction_id"]).to(booked.schema).write.mode("append").parquet(landing)
+    job = DetectionJob(spark, folder, replace(job.settings, run_time=RUN_TIME + timedelta(days=1)), job.alert_log)
+    job.run(read_transactions(spark, landing))
+
+    both = job.results().join(before, "transaction_id", "left")
+    change = F.when(F.isnull("was_flagged"), "new").when(F.col("was_flagged") & ~F.col("is_anomalous"), "cleared")
+    return both.select(
+        "transaction_id", "previous_distance", *_NEIGHBOR_VERDICT, change.otherwise("kept").alias("change"), "alert_id"
+    )
+
+
 def detect_from_saved_index(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Every transaction, with the score of its stored embedding against the saved index if it has one."""
     folder, vectors = output_folder(spark, output_dir), table(spark, data_dir, "txn_vectors")

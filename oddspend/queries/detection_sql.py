@@ -21,6 +21,19 @@ SELECT id AS transaction_id, avg_distance, anomaly_score, is_anomalous,
        CASE WHEN is_anomalous THEN 'alert_1736899200_' || id END AS alert_id
 FROM scores"""
 
+REFRESH_DETECTION = f"""
+WITH {HISTORY}, {NEW_TRANSACTIONS},
+together AS (
+    SELECT transaction_id, description FROM history
+    UNION ALL SELECT transaction_id, description FROM new_transactions ANTI JOIN history USING (transaction_id)),
+first_run AS (WITH {hashed_texts("points", "history")}, {neighbor_scores()} FROM scores),
+second_run AS (WITH {hashed_texts("points", "together")}, {neighbor_scores()} FROM scores)
+SELECT id AS transaction_id, f.avg_distance AS previous_distance, s.avg_distance, s.anomaly_score, s.is_anomalous,
+       CASE WHEN f.id IS NULL THEN 'new' WHEN f.is_anomalous > s.is_anomalous THEN 'cleared' ELSE 'kept' END AS change,
+       CASE WHEN f.is_anomalous THEN 'alert_1736899200_' WHEN s.is_anomalous THEN 'alert_1736985600_' END || id
+           AS alert_id
+FROM second_run s LEFT JOIN first_run f USING (id)"""
+
 DETECT_FROM_SAVED_INDEX = f"""
 WITH {HISTORY}, {POINTS}, {neighbor_scores()}
 SELECT transaction_id, customer_id, description, avg_distance, anomaly_score, is_anomalous

@@ -7,6 +7,8 @@ from oddspend.queries.inputs_sql import (
     POINTS,
     ZSCORE,
     cluster_verdicts,
+    cosine_distance,
+    hashed_texts,
     neighbor_scores,
     profiles_of,
 )
@@ -149,3 +151,30 @@ SELECT metric, count(x) AS value_count, avg(x) AS mean, stddev_pop(x) FILTER (NO
        min(x) FILTER (NOT is_count) AS min_value, max(x) FILTER (NOT is_count) AS max_value,
        (sum(x) FILTER (is_count))::BIGINT AS total
 FROM measures GROUP BY metric"""
+
+BACKTEST_BY_MONTH = f"""
+WITH {HISTORY}, {hashed_texts("hashed", "history")},
+dated AS (
+    SELECT id, vector, strftime(txn_date, '%Y-%m') AS txn_month, is_fraud
+    FROM hashed JOIN history ON id = transaction_id WHERE txn_date IS NOT NULL),
+piles AS (
+    SELECT vector, min(id) AS name, list(DISTINCT txn_month) AS months, list(txn_month ORDER BY txn_month)[:10] AS oldest
+    FROM dated GROUP BY vector),
+gaps AS (SELECT a.name, a.months, o.oldest, {cosine_distance("a.vector", "o.vector")} AS distance FROM piles a, piles o),
+nearest AS (
+    SELECT name, txn_month, unnest(min(distance, 10)) AS distance
+    FROM (SELECT *, unnest(oldest) AS seen FROM (SELECT name, unnest(months) AS txn_month, oldest, distance FROM gaps))
+    WHERE seen < txn_month GROUP BY name, txn_month),
+flags AS (SELECT name, txn_month, {MEAN_DISTANCE} > 0.05 AS is_far FROM nearest GROUP BY ALL),
+judged AS (
+    SELECT txn_month, is_fraud, coalesce(is_far, true) AS flagged
+    FROM dated JOIN piles USING (vector) LEFT JOIN flags USING (name, txn_month)),
+months AS (
+    SELECT txn_month, count(*) AS txn_count, count(*) FILTER (flagged) AS flagged_count,
+           if(count(is_fraud) > 0, {_share("flagged AND is_fraud", "flagged AND is_fraud IS NOT NULL")}, NULL) AS p,
+           if(count(is_fraud) > 0, {_share("flagged AND is_fraud", "is_fraud")}, NULL) AS r,
+           if(count(is_fraud) > 0, {_share("flagged AND NOT is_fraud", "NOT is_fraud")}, NULL) AS false_positive_rate
+    FROM judged GROUP BY txn_month)
+SELECT txn_month, (sum(txn_count) OVER (ORDER BY txn_month) - txn_count)::BIGINT AS index_size, txn_count,
+       flagged_count, p AS precision, r AS recall, if(p + r = 0, 0, 2 * p * r / (p + r)) AS f1_score, false_positive_rate
+FROM months"""

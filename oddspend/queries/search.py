@@ -2,11 +2,12 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from oddspend.functions.text import clean_text
 from oddspend.functions.vectors import (
     DEFAULT_DIMENSION,
     EMBEDDING,
@@ -15,6 +16,7 @@ from oddspend.functions.vectors import (
     nonzero_elements,
     norm,
     packed,
+    unpacked,
 )
 from oddspend.operators import embedding
 from oddspend.operators.relational import attach, matching
@@ -31,6 +33,8 @@ from oddspend.queries.inputs import (
     output_folder,
     save_embeddings,
     save_numbered_index,
+    save_text_index,
+    stop_words,
     stored_points,
     table,
 )
@@ -171,10 +175,24 @@ def search_one(spark: SparkSession, data_dir: str) -> DataFrame:
     candidates = usable_vectors(table(spark, data_dir, "inbox_vectors")).filter(~all_zero(F.col(EMBEDDING)))
     query = candidates.orderBy("arrival_no").first()
     vector, count = (query[EMBEDDING], 10) if query else ([], 0)
-    found = most_similar(table(spark, data_dir, "txn_vectors"), vector, count)
-    booked = history_rows(spark, data_dir, "customer_id", "description", "is_fraud")
-    details = matching(booked, found, ["transaction_id"]).distinct()
-    return found.join(details, "transaction_id", "left").select(*found.columns, *details.columns[1:])
+    return _with_details(most_similar(table(spark, data_dir, "txn_vectors"), vector, count), data_dir)
+
+
+def search_index_by_text(
+    spark: SparkSession,
+    data_dir: str,
+    wanted: str | Sequence[float] = "Weekly basket from the market, CARD ABSENT",
+    index_path: str | None = None,
+) -> DataFrame:
+    """The ten past transactions most like a typed description, or like a vector, with their details.
+
+    They are looked up in the saved index of history's descriptions, which is built first unless its path is given.
+    """
+    index = VectorIndex.load(spark, index_path or save_text_index(spark, data_dir, output_folder(spark, None)))
+    if isinstance(wanted, str):
+        cleaned = clean_text(F.lit(wanted), stop_words(spark, data_dir)).alias("cleaned_description")
+        (wanted,) = embedding.embed_text(spark.range(0, 1, 1, 1).select(cleaned)).select(unpacked(EMBEDDING)).first()
+    return _with_details(index.most_similar(wanted), data_dir)
 
 
 def radius_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -184,3 +202,9 @@ def radius_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _with_similarity(pairs: DataFrame) -> DataFrame:
     return pairs.withColumn("similarity", similarity_of(F.col("distance"))).drop("distance")
+
+
+def _with_details(found: DataFrame, data_dir: str) -> DataFrame:
+    booked = history_rows(found.sparkSession, data_dir, "customer_id", "description", "is_fraud")
+    details = matching(booked, found, ["transaction_id"]).distinct()
+    return found.join(details, "transaction_id", "left").select(*found.columns, *details.columns[1:])

@@ -108,3 +108,12 @@ FROM (SELECT a.name AS left_id, b.name AS right_id, a.size AS left_count, b.size
              {cosine_distance("a.vector", "b.vector")} AS distance
       FROM piles a JOIN piles b ON a.name <= b.name)
 WHERE distance <= 0.3"""
+
+SEARCH_INDEX_BY_TEXT = f"""
+WITH {HISTORY}, typed AS (SELECT '' AS transaction_id, 'Weekly basket from the market, CARD ABSENT' AS description),
+{hashed_texts("indexed", "history")}, {hashed_texts("wanted", "typed")}
+SELECT row_number() OVER (ORDER BY similarity DESC, transaction_id)::INTEGER AS neighbor_rank, transaction_id,
+       similarity, customer_id, description, is_fraud
+FROM (SELECT i.id AS transaction_id, round(1 - {cosine_distance("i.vector", "w.vector")}, 6) AS similarity
+      FROM indexed i, wanted w) JOIN history USING (transaction_id)
+QUALIFY neighbor_rank <= 10"""

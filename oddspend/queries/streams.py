@@ -6,7 +6,19 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from oddspend.operators.features import amount_profiles
-from oddspend.queries.inputs import history, output_folder, save_numbered_index, save_text_index, stop_words, table
+from oddspend.operators.run_metrics import COUNTERS, TIMINGS
+from oddspend.plans.batch_scoring import BatchScorer
+from oddspend.queries.inputs import (
+    RUN_TIME,
+    history,
+    new_transactions,
+    output_folder,
+    save_numbered_index,
+    save_text_index,
+    stop_words,
+    table,
+)
+from oddspend.sources.run_log import RunLog
 from oddspend.sources.table import Table
 from oddspend.streaming.alerts import AlertGate, AlertStatusTracker
 from oddspend.streaming.intake import InboxValidation
@@ -23,6 +35,26 @@ def stream_score_and_alert(spark: SparkSession, data_dir: str, output_dir: str |
     return raised.select("alert_id", "transaction_id", "raised_at", "customer_id", "evidence.avg_distance", "status")
 
 
+def monitored_scoring(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Totals of the timings and counts that are recorded when the inbox is scored as a batch and as a stream."""
+    folder, ignored = output_folder(spark, output_dir), stop_words(spark, data_dir)
+    index_path = save_text_index(spark, data_dir, f"{folder}/index")
+    run_log = RunLog(spark, f"{folder}/run_metrics").start_from(table(spark, data_dir, "run_metrics"))
+    before_batch = run_log.last_run_id()
+    scorer = BatchScorer(spark, index_path, ignored, run_log=run_log)
+    scorer.run(new_transactions(spark, data_dir), f"{folder}/batch", RUN_TIME)
+    before_stream = run_log.last_run_id()
+    stream = LiveAlerts(spark, f"{folder}/stream", index_path, ignored, run_log=run_log)
+    stream.replay(table(spark, data_dir, "txn_inbox"))
+
+    def totals(mode: str, records: DataFrame) -> DataFrame:
+        sums = (F.zeroifnull(F.sum(name)).alias(name) for name in (*COUNTERS, *TIMINGS))
+        return records.agg(F.lit(mode).alias("mode"), F.count("*").alias("record_count"), *sums)
+
+    added, is_streamed = run_log.read().filter(F.col("run_id") > before_batch), F.col("run_id") > before_stream
+    return totals("batch", added.filter(~is_streamed)).union(totals("stream", added.filter(is_streamed)))
+
+
 def stream_validate(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Whether each arriving row was accepted or quarantined, and which default rules it failed."""
     job = InboxValidation(spark, output_folder(spark, output_dir))
