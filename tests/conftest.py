@@ -38,13 +38,18 @@ def any_spark(request) -> SparkSession:
 
 
 @pytest.fixture(scope="session")
-def small_tables() -> str:
-    return f"{os.environ['TEST_DATA_DIR']}/sf0.001"
+def sample_tables() -> str:
+    return os.environ.get("TEST_DATA_DIR") or pytest.fail("Set TEST_DATA_DIR to the folder with sf0.001 and sf0.01")
 
 
 @pytest.fixture(scope="session")
-def medium_tables() -> str:
-    return f"{os.environ['TEST_DATA_DIR']}/sf0.01"
+def small_tables(sample_tables) -> str:
+    return f"{sample_tables}/sf0.001"
+
+
+@pytest.fixture(scope="session")
+def medium_tables(sample_tables) -> str:
+    return f"{sample_tables}/sf0.01"
 
 
 @pytest.fixture(scope="session")
