@@ -3,12 +3,13 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Mapping
+from contextvars import copy_context
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from oddspend.operators.relational import first_per_group, require_columns
-from oddspend.sources.scratch import materialize
+from oddspend.sources.scratch import materialize, scratch_scope
 
 WORD = r"[^\x20\x09-\x0D]+"
 KEY_TYPE = "struct<doc_id: bigint, version: bigint>"
@@ -74,3 +75,10 @@ def settle(df: DataFrame) -> DataFrame:
         return materialize(df)
     finally:
         settings.set(_SHUFFLE_CLEANUP, before)
+
+
+def distil(spark: SparkSession, build: Callable[[], DataFrame]) -> DataFrame:
+    """Settle the table that ``build`` returns, and then remove all those that it settled on the way."""
+    outside = copy_context()
+    with scratch_scope(spark):
+        return outside.run(settle, build())

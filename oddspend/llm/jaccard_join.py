@@ -110,10 +110,11 @@ def shingle_sets(texts: pa.Array, width: int) -> tuple[np.ndarray, np.ndarray]:
 
 
 def _classes(docs: DataFrame, similarity: Similarity) -> DataFrame:
-    profiles, sets = _profiles_and_sets(docs, similarity)
-    components = linked_components(_blocks(sets), sets, similarity.links)
-    release(sets)
-    return with_classes(profiles, components)
+    def classified() -> DataFrame:
+        profiles, sets = _profiles_and_sets(docs, similarity)
+        return with_classes(profiles, linked_components(_blocks(sets), sets, similarity.links))
+
+    return distil(docs.sparkSession, classified)
 
 
 def _profiles_and_sets(docs: DataFrame, similarity: Similarity) -> tuple[DataFrame, DataFrame]:

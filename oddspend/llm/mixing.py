@@ -38,7 +38,7 @@ class Mix:
 
     def training_rows(self, with_positions: bool = True) -> DataFrame:
         """The documents in training order, each as often as it is taken, with ``epoch`` and ``position`` if wanted."""
-        drawn = settle(keyed_documents(self.docs).join(self.draws, "key")).orderBy("position", "key", "epoch")
+        drawn = keyed_documents(self.docs).join(self.draws, "key").orderBy("position", "key", "epoch")
         return unpacked(drawn, {name: F.col(name) for name in ("epoch", "position") if with_positions})
 
 

@@ -15,7 +15,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from oddspend.llm.corpus import settle, unpacked, whole_text
+from oddspend.llm.corpus import document_key, keyed_texts, settle, unpacked
 from oddspend.llm.text_statistics import text_counts, text_ratios
 from oddspend.operators.relational import collect_small
 
@@ -107,19 +107,19 @@ def judge_quality(docs: DataFrame, rules: Sequence[Rule] = DEFAULT_RULES, thresh
     half of them are in repeated windows. Any other is kept if ``quality``, its posterior probability of being good,
     is at least ``threshold``. Repeated rows each vote, and get equal results.
     """
-    judged = _judged(docs, F.struct("doc_id"), rules, threshold)
-    return judged.select("document.doc_id", "counts.*", "votes", "quality", "base_failed", "kept")
+    return _judged(docs, rules, threshold).select("key.doc_id", "counts.*", "votes", "quality", "base_failed", "kept")
 
 
 def keep_good(docs: DataFrame, rules: Sequence[Rule] = DEFAULT_RULES, threshold: float = 0.5) -> DataFrame:
     """The rows that :func:`judge_quality` keeps, with their columns unchanged."""
-    return unpacked(_judged(docs, F.struct("*"), rules, threshold).filter("kept"))
+    rows = docs.select(document_key().alias("key"), F.struct("*").alias("document"))
+    return unpacked(rows.join(_judged(docs, rules, threshold).filter("kept"), "key", "left_semi"))
 
 
-def _judged(docs: DataFrame, document: Column, rules: Sequence[Rule], threshold: float) -> DataFrame:
+def _judged(docs: DataFrame, rules: Sequence[Rule], threshold: float) -> DataFrame:
     if not rules:
         raise ValueError("At least one rule is needed")
-    counted = settle(docs.select(document.alias("document"), text_counts(whole_text()).alias("counts")))
+    counted = settle(keyed_texts(docs).select("key", text_counts(F.col("text")).alias("counts")))
     counts = F.col("counts")
     voted = counted.withColumns(text_ratios(counts)).withColumn("votes", F.array(*(rule.vote() for rule in rules)))
     # However large the corpus, r rules can vote in only 3 ** r ways.
