@@ -10,13 +10,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from oddspend.llm import bpe
-from oddspend.llm.corpus import settle
 from oddspend.llm.jaccard_join import drop_near_duplicates
 from oddspend.llm.line_dedup import drop_repeated_lines
 from oddspend.llm.mixing import cyclic_curriculum, plan_mix
 from oddspend.llm.quality_rules import keep_good
 from oddspend.llm.queries import word_vocabulary
-from oddspend.queries.inputs import table
+from oddspend.queries.inputs import output_folder, table
+from oddspend.sources.scratch import scratch_scope
 
 
 def filter_by_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -62,9 +62,14 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the stages to the table ``documents``. Each result is written as Parquet and read by the next stage."""
-    docs = table(spark, sf_dir, "documents")
-    for _, stage in STAGES:
-        docs = settle(stage(spark, docs, sf_dir))
+def run(spark: SparkSession, sf_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Apply the stages to the table ``documents``. Each result is written as Parquet and read by the next stage.
+
+    The results go to ``output_dir``, or else to a new folder under ``spark.checkpoint.dir``.
+    """
+    docs, folder = table(spark, sf_dir, "documents"), output_folder(spark, output_dir)
+    for name, stage in STAGES:
+        with scratch_scope(spark):
+            stage(spark, docs, sf_dir).write.parquet(f"{folder}/{name}")
+        docs = spark.read.parquet(f"{folder}/{name}")
     return docs
