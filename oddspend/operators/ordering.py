@@ -61,15 +61,17 @@ def with_running_totals(
     running: Mapping[str, Column],
     overall: Mapping[str, Column] | None = None,
     at_most: int | None = None,
+    slice_rows: int | None = None,
 ) -> DataFrame:
     """Add sums up to and including each row (``running``) and over its whole group (``overall``).
 
     ``at_most`` is a known bound on the row count; a table that fits one slice is then not sampled.
+    ``slice_rows`` allows smaller slices than the session's limit does.
     """
     overall = overall or {}
     sums = {**running, **overall}
     fits_one_slice = at_most is not None and at_most <= limits.SLICE_ROWS.of(df.sparkSession)
-    slice_number = None if fits_one_slice else _slice_number(df, [*keys, *order])
+    slice_number = None if fits_one_slice else _slice_number(df, [*keys, *order], slice_rows)
     piece = F.struct((F.lit(0) if slice_number is None else slice_number).alias(_SLICE), *keys)
     pieces = df.withColumn("_piece", piece)
 

@@ -118,7 +118,8 @@ FROM cases LEFT JOIN account_records USING (customer_id)"""
 
 HOLD_LIKELY_FALSE_ALARMS = f"""
 WITH {HISTORY}, {NEW_TRANSACTIONS}, {_ALERTS}, {ALERT_CHANGES},
-{hashed_texts("indexed", "history")}, {hashed_texts("batch", "new_transactions")}, {neighbor_scores("batch", "indexed")},
+{hashed_texts("indexed", "history")}, {hashed_texts("batch", "new_transactions")},
+{neighbor_scores("batch", "indexed")},
 verdicts AS (
     SELECT transaction_id AS id, bool_or(coalesce(c.status, a.status) = 'resolved') AS confirmed
     FROM alerts a LEFT JOIN changes c USING (alert_id)

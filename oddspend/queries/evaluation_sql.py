@@ -158,9 +158,11 @@ dated AS (
     SELECT id, vector, strftime(txn_date, '%Y-%m') AS txn_month, is_fraud
     FROM hashed JOIN history ON id = transaction_id WHERE txn_date IS NOT NULL),
 piles AS (
-    SELECT vector, min(id) AS name, list(DISTINCT txn_month) AS months, list(txn_month ORDER BY txn_month)[:10] AS oldest
+    SELECT vector, min(id) AS name, list(DISTINCT txn_month) AS months,
+           list(txn_month ORDER BY txn_month)[:10] AS oldest
     FROM dated GROUP BY vector),
-gaps AS (SELECT a.name, a.months, o.oldest, {cosine_distance("a.vector", "o.vector")} AS distance FROM piles a, piles o),
+gaps AS (
+    SELECT a.name, a.months, o.oldest, {cosine_distance("a.vector", "o.vector")} AS distance FROM piles a, piles o),
 nearest AS (
     SELECT name, txn_month, unnest(min(distance, 10)) AS distance
     FROM (SELECT *, unnest(oldest) AS seen FROM (SELECT name, unnest(months) AS txn_month, oldest, distance FROM gaps))
@@ -176,5 +178,6 @@ months AS (
            if(count(is_fraud) > 0, {_share("flagged AND NOT is_fraud", "NOT is_fraud")}, NULL) AS false_positive_rate
     FROM judged GROUP BY txn_month)
 SELECT txn_month, (sum(txn_count) OVER (ORDER BY txn_month) - txn_count)::BIGINT AS index_size, txn_count,
-       flagged_count, p AS precision, r AS recall, if(p + r = 0, 0, 2 * p * r / (p + r)) AS f1_score, false_positive_rate
+       flagged_count, p AS precision, r AS recall, if(p + r = 0, 0, 2 * p * r / (p + r)) AS f1_score,
+       false_positive_rate
 FROM months"""

@@ -47,7 +47,8 @@ def land_uploads(uploads: DataFrame, landing: str) -> None:
     Not every name can be a path, so a file's folder is named after a hash, and the names are kept in a table.
     """
     spark = uploads.sparkSession
-    new, names = uploads.select(F.md5("file_name").alias("upload"), "file_name", "content"), landed_names(spark, landing)
+    names = landed_names(spark, landing)
+    new = uploads.select(F.md5("file_name").alias("upload"), "file_name", "content")
     tasks = max(new.rdd.getNumPartitions(), spark.sparkContext.defaultParallelism)
     if files.exists(spark, landing):
         listing = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(landing)

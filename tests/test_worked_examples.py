@@ -162,9 +162,15 @@ def test_validation_by_file(spark, ledger):
 
 
 def test_reattach_embeddings(spark, ledger):
-    attached = [("T1", "attached", "bread", 2, 5), ("T2", "attached", "cake", 0, None), ("T3", "attached", "fuel", 1, None)]
-    alone = [("T4", "no_vector", "buns"), ("T5", "no_vector", "wash"), ("X", "no_transaction", None)]
-    assert_rows(search.reattach_embeddings(spark, ledger), attached + [(*row, None, None) for row in alone])
+    expected = [
+        ("T1", "attached", "bread", 2, 5),
+        ("T2", "attached", "cake", 0, None),
+        ("T3", "attached", "fuel", 1, None),
+        ("T4", "no_vector", "buns", None, None),
+        ("T5", "no_vector", "wash", None, None),
+        ("X", "no_transaction", None, None, None),
+    ]
+    assert_rows(search.reattach_embeddings(spark, ledger), expected)
 
 
 def test_cluster_profile(spark, compass):
@@ -225,7 +231,7 @@ def test_refresh_detection(spark, statements):
 
 
 def test_search_index_by_text(spark, statements, folder):
-    found = search.search_index_by_text(spark, statements, "COINS, gold!").select("neighbor_rank", "transaction_id", "similarity")
+    found = search.search_index_by_text(spark, statements, "COINS, gold!").drop("customer_id", "description", "is_fraud")
     assert_rows(found, [(1, "T21", 1), (2, "T20", 0.5), *((3 + n, f"T0{n}", 0) for n in range(8))])
     with pytest.raises(FileNotFoundError):
         search.search_index_by_text(spark, statements, index_path=folder)
@@ -235,5 +241,5 @@ def test_monitored_scoring(spark, statements, folder):
     totals = streams.monitored_scoring(spark, statements, folder)
     assert_rows(totals.select(totals.columns[:5]), [("batch", 1, 5, 4, 4), ("stream", 2, 5, 4, 4)])
     assert totals.filter("total_time >= preprocessing_time + embedding_time + detection_time").count() == 2
-    records = RunLog(spark, f"{folder}/run_metrics").read()
-    assert_rows(records.selectExpr("run_id", "disk_usage_percent > 0"), [(7, None)] * 2 + [(n, True) for n in (8, 9, 10)])
+    records = RunLog(spark, f"{folder}/run_metrics").read().selectExpr("run_id", "disk_usage_percent > 0")
+    assert_rows(records, [(7, None)] * 2 + [(n, True) for n in (8, 9, 10)])
