@@ -52,7 +52,8 @@ def scan_licenses(
     # Ancestors are listed per directory, not per file, so a crowded directory costs no more than any other.
     directories = located.select("directory").dropna().distinct()
     depths = directories.withColumn("depth", F.explode(F.sequence(F.lit(0), F.size("directory"))))
-    above = attach(depths.withColumn("ancestor", F.slice("directory", 1, F.col("depth"))), grants, ["ancestor"], "inner")
+    ancestors = depths.withColumn("ancestor", F.slice("directory", 1, F.col("depth")))
+    above = attach(ancestors, grants, ["ancestor"], "inner")
     nearest = above.groupBy("directory").agg(F.max_by("inherited", "depth").alias("inherited"))
 
     has_own = F.isnotnull("license")

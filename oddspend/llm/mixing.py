@@ -18,6 +18,9 @@ from oddspend.operators.ordering import with_position, with_running_totals
 from oddspend.operators.relational import attach, require_columns
 from oddspend.sources.scratch import materialize_counted
 
+# A source's running total of words is taken over slices of at least about this many documents.
+_SLICE_ROWS = 512
+
 
 @dataclass(frozen=True)
 class Mix:
@@ -60,7 +63,7 @@ def plan_mix(docs: DataFrame, schedules: DataFrame, share: float = 1.0, max_epoc
     targets = settle(_targets(sized, schedules, share, max_epochs))
 
     queued = sized.filter("size > 0").withColumn("lot", F.xxhash64(F.lit(seed), "key"))
-    queued = with_running_totals(queued, ["source"], ["lot", "key"], {"read": F.col("size")})
+    queued = with_running_totals(queued, ["source"], ["lot", "key"], {"read": F.col("size")}, slice_rows=_SLICE_ROWS)
     passes = attach(queued, targets, ["source"], nulls_match=True)
     passes = passes.withColumn("epoch", F.explode(F.sequence(F.lit(0), F.lit(max_epochs - 1))))
     midpoint = F.col("epoch") * F.col("source_size") + F.col("read") - F.col("size") / 2

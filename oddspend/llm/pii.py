@@ -68,7 +68,8 @@ def _iban(value: Column, cipher: Cipher) -> Column:
         check = 98 - _iban_remainder(_laid_out(value, F.concat(F.lit([0, 0]), account)))
         return _laid_out(value, F.concat(let(check, lambda pair: F.array(F.floor(pair / 10), pair % 10)), account))
 
-    return F.when(_iban_remainder(value) == 1, let(_permuted_digits(F.slice(_digits(value), 3, 30), cipher), with_check))
+    new_account = _permuted_digits(F.slice(_digits(value), 3, F.length(value)), cipher)
+    return F.when(_iban_remainder(value) == 1, let(new_account, with_check))
 
 
 def _social_security_number(value: Column, cipher: Cipher) -> Column:
@@ -78,7 +79,8 @@ def _social_security_number(value: Column, cipher: Cipher) -> Column:
     new = cipher(F.array(area - 1 - (area > 666).cast("int"), group - 1, serial - 1), F.lit([898, 99, 9999]))
 
     def written(parts: Column) -> Column:
-        return F.format_string("%03d-%02d-%04d", parts[0] + 1 + (parts[0] > 664).cast("int"), parts[1] + 1, parts[2] + 1)
+        new_area = parts[0] + 1 + (parts[0] + 1 >= 666).cast("int")
+        return F.format_string("%03d-%02d-%04d", new_area, parts[1] + 1, parts[2] + 1)
 
     return F.when(is_valid, let(new, written))
 
@@ -116,10 +118,9 @@ def _date(value: Column, cipher: Cipher) -> Column:
 
 def _email(value: Column, cipher: Cipher) -> Column:
     """Keeps the top-level domain. Addresses at one domain still share one."""
-    parts = (F.regexp_extract(value, r"^(.+)(@.+)(\.\w+)$", group) for group in (1, 2, 3))
-    return F.array_join(
-        F.transform(F.array(*parts), lambda part, place: F.when(place < 2, _characters(part, cipher)).otherwise(part)), ""
-    )
+    parts = F.array(*(F.regexp_extract(value, r"^(.+)(@.+)\.", group) for group in (1, 2)))
+    changed = F.array_join(F.transform(parts, lambda part: _characters(part, cipher)), "")
+    return F.concat_ws(".", changed, F.substring_index(value, ".", -1))
 
 
 def _secret(value: Column, cipher: Cipher) -> Column:

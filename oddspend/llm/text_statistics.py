@@ -28,6 +28,7 @@ RATIOS = {
     "words_per_line": ("n_words", "n_lines"),
 }
 
+_SENTENCE_END = r"""[.?。]["')”]?\s*$"""
 _PLACE_MASK = 2**31 - 1
 
 
@@ -71,7 +72,7 @@ def _counts(words: Column, lines: Column, marks: Column) -> Column:
         "n_capitals": capitals,
         "n_exclamations": marks_among("!"),
         "n_lines": F.size(lines),
-        "n_sentence_lines": F.size(F.filter(lines, lambda line: F.right(line, F.lit(4)).rlike(r"[.?。][\"')”]?\s*$"))),
+        "n_sentence_lines": F.size(F.filter(lines, lambda line: F.right(line, F.lit(4)).rlike(_SENTENCE_END))),
     }
     return F.struct(*(count.cast("long").alias(name) for name, count in counts.items()))
 

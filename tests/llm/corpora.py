@@ -23,9 +23,9 @@ ODD_TEXTS = [
     "same line\r\nsame line\r\n\nsame line\nsame line",
 ]
 # Names that operators use for their own columns, and one that needs quoting.
-CLASHING_NAMES = """key document version node word words ids place line lines size counts votes kept quality score position
-    epoch target taken head offset label block file directory license findings n_words n_lines token_ids decoded
-    component_id fingerprint _salt _join_key dotted.name""".split()
+CLASHING_NAMES = """key document version node word words ids place line lines size counts votes kept quality score
+    position epoch target taken head offset label block file directory license findings n_words n_lines token_ids
+    decoded component_id fingerprint _salt _join_key dotted.name""".split()
 
 _SYLLABLES = "ba den fi gor hul ja kel mon nur pa ques ril sto tur ven wi zel ño ßa é".split()
 _FUNCTION_WORDS = "the of and a to in is it".split()

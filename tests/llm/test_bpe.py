@@ -6,7 +6,7 @@ import pytest
 from tokenizers import Tokenizer, pre_tokenizers
 
 from oddspend.llm import bpe
-from oddspend.operators.relational import literal_table
+from tests.building import table_of
 from tests.llm.corpora import ODD_TEXTS, corpus, documents, prose, with_clashing_columns
 
 WORD_ENDS, BYTE_LEVEL = "word_bpe_49k.json", "byte_bpe_50k.json"
@@ -46,7 +46,7 @@ def test_decoding_skips_unknown_ids_and_mends_broken_characters(spark, tokenizer
     tokenizer = Tokenizer.from_file(path)
     cut_emoji = tokenizer.encode("a😀").ids[:-1]
     lists = [None, [], [10**6, None, -1], cut_emoji]
-    rows = literal_table(spark, [{"no": no, "token_ids": ids} for no, ids in enumerate(lists)], "no int, token_ids array<int>")
+    rows = table_of(spark, "no int, token_ids array<int>", enumerate(lists))
     decoded = bpe.decode(rows, bpe.Vocabulary.load(path)).orderBy("no")
     assert [row.decoded for row in decoded.collect()] == ["", "", "", tokenizer.decode(cut_emoji)]
 

@@ -30,7 +30,7 @@ def test_notices_are_found_anywhere_and_told_apart(spark):
         f"/* Copyright 2020 Nobody\n *\n{comment}\n */\n\n{prose(4)}": "LGPL-2.1",
         f"All rights reserved.\n\n{textwrap.fill(GRANTS['BSD-3-Clause'])}": "BSD-3-Clause",
         "Copyright 2020 Nobody. All rights reserved.": RESERVED,
-        "The driver lost their license under the seat, and asked permission to look.": None,
+        "An angler lost their license in the boat, and asked permission to look.": None,
         **dict.fromkeys(ODD_TEXTS),
     }
     scanned = scan(spark, [(f"file{place}", text) for place, text in enumerate(notices)])
@@ -53,7 +53,8 @@ def test_files_inherit_from_the_nearest_licence_file_above_them(either_spark):
         None: ("code", (None, "none", None)),
     }
     scanned = scan(either_spark, [(path, text) for path, (text, _) in files.items()])
-    assert by_key(scanned, "path", "license", "origin", "inherited_from") == {p: found for p, (_, found) in files.items()}
+    expected = {path: found for path, (_, found) in files.items()}
+    assert by_key(scanned, "path", "license", "origin", "inherited_from") == expected
 
 
 def test_a_licence_at_the_root_covers_repeated_rows_and_null_ids(spark):

@@ -6,7 +6,7 @@ import numpy as np
 import pytest
 
 from oddspend.llm.mixing import cyclic_curriculum, plan_mix
-from oddspend.operators.relational import literal_table
+from tests.building import table_of
 from tests.llm.corpora import ODD_TEXTS, documents, with_clashing_columns, words_in
 
 SOURCE_ROWS = {"B": 150, "a": 2, "a1": 30, "": 40, "é": 1, "￿": 25, "😀": 6, None: 20}
@@ -30,7 +30,7 @@ def plain_targets(sizes: Counter) -> dict:
 
 
 def schedules(spark, *rows):
-    return literal_table(spark, [dict(zip(("source", "weights"), row)) for row in rows], "source string, weights array<double>")
+    return table_of(spark, "source string, weights array<double>", rows)
 
 
 def test_each_source_comes_near_its_capped_target_however_the_work_is_divided(spark, divided_spark):

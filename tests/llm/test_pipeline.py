@@ -34,8 +34,8 @@ def test_every_stage_takes_effect_on_what_the_one_before_it_kept(spark, folder,
     times = Counter(row.doc_id for row in mixed)
     assert [times[doc_id] for doc_id in range(3)] == [3, 3, 3] and len(times) < 30
     tokenizer = Tokenizer.from_file(f"{tokenizer_dir}/word_bpe_49k.json")
-    in_order = sorted(encoded, key=lambda row: row.training_order)
-    assert [(row.doc_id, row.token_ids) for row in in_order] == [(r.doc_id, tokenizer.encode(r.text).ids) for r in mixed]
+    in_order = [(row.doc_id, row.token_ids) for row in sorted(encoded, key=lambda row: row.training_order)]
+    assert in_order == [(row.doc_id, tokenizer.encode(row.text).ids) for row in mixed]
 
 
 def test_no_documents_give_no_rows(spark, folder):

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from oddspend.llm.quality_classifier import classify, fit_classifier
 from oddspend.llm.rule_ensemble import RuleEnsemble, Training
-from oddspend.operators.relational import literal_table
+from tests.building import table_of
 from tests.comparing import by_key
 from tests.llm.corpora import ODD_TEXTS, corpus, documents, junk, prose, with_clashing_columns
 
@@ -17,7 +17,7 @@ TEXTS = [junk(seed, 60 + seed) if seed % 4 == 0 else prose(seed, 60 + seed) for
 
 
 def labels(spark, pairs):
-    return literal_table(spark, [dict(zip(("doc_id", "quality"), pair)) for pair in pairs], "doc_id long, quality int")
+    return table_of(spark, "doc_id long, quality int", pairs)
 
 
 def test_a_few_compiled_rules_learn_an_interaction_among_noise(spark):

@@ -26,7 +26,8 @@ def plain_counts(text: str | None) -> tuple:
 def test_counts_equal_a_plain_count(spark):
     draw = random.Random(0)
     jumbles = ["".join(draw.choices(["a", "b#", " ", " ", "\n", "é"], k=200)) for _ in range(40)]
-    texts = [*ODD_TEXTS, *jumbles, *map(junk, range(3)), "a a a", "a a a a", prose(1, 49), prose(1, 50), prose(2, 80_000)]
+    texts = [*ODD_TEXTS, *jumbles, *map(junk, range(3)), "a a a", "a a a a"]
+    texts += [prose(1, words) for words in (49, 50, 80_000)]
     judged = judge_quality(with_clashing_columns(corpus(spark, texts)))
     assert by_key(judged, "doc_id", *COUNTS) == dict(enumerate(map(plain_counts, texts)))
     assert judged.filter("base_failed and kept").isEmpty()
@@ -48,7 +49,7 @@ def test_junk_goes_and_prose_stays_with_all_its_columns(spark):
     docs = with_clashing_columns(documents(spark, good + [(100 + seed, junk(seed)) for seed in range(15)]))
     kept = keep_good(docs)
     assert kept.dtypes == docs.dtypes
-    assert Counter((row.doc_id, row.text, row.kept) for row in kept.collect()) == Counter((*row, "mine") for row in good)
+    assert Counter(kept.select("doc_id", "text", "kept").collect()) == Counter((*row, "mine") for row in good)
 
 
 def test_a_rule_that_objects_at_random_is_outvoted(spark):

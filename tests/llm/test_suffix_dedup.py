@@ -26,20 +26,21 @@ def plain_removal(rows, width: int) -> Counter:
 
 
 def found(result) -> Counter:
-    return Counter((row.doc_id, row.n_bytes, tuple(map(tuple, row.removed)), bytes(row.kept)) for row in result.collect())
+    return Counter((doc_id, size, tuple(spans), bytes(kept)) for doc_id, size, spans, kept in result.collect())
 
 
 def texts_with_repeats() -> list[str | None]:
     draw = random.Random(5)
     digits = ["".join(draw.choices("0123456789", k=length)) for length in (199, 200, 201, 300)]
     passage, original = prose(1, 70), prose(2, 400)
+    quotes = [passage[draw.randrange(60) : -draw.randrange(1, 60)] for _ in range(60)]
     return [
         *ODD_TEXTS,
         *(f"{mark}{run}{mark}" for run in digits[:3] for mark in "<>"),
         digits[3][:150],
         digits[3][150:],
         digits[3],
-        *(f"{prose(seed, 8)} {passage[draw.randrange(60) : -draw.randrange(1, 60)]} {prose(-seed, 8)}" for seed in range(10, 70)),
+        *(f"{prose(seed, 8)} {quote} {prose(100 + seed, 8)}" for seed, quote in enumerate(quotes, 10)),
         *(mistyped(original, edits, draw) for edits in (0, 0, 1, 4, 12, 30)),
         f"{prose(3, 60)} between {prose(3, 60)}",
         "a" * 200,
