@@ -73,7 +73,8 @@ def compare(spark: SparkSession, options: argparse.Namespace) -> None:
     """Compare five detectors on the embeddings and labels that an earlier detect command saved."""
     job = DetectionJob(spark, options.job)
     index = VectorIndex.load(spark, job.index_path)
-    comparison = compare_detectors(index.align(job.processed.vectors.read()), job.processed.rows.read(), index)
+    points, rows = index.align(job.processed.vectors.read()), job.processed.rows.read()
+    comparison = compare_detectors(points, rows, index, one_by_one=options.one_by_one)
     write_comparison(comparison, options.output)
     comparison.show(truncate=False)
 
@@ -149,6 +150,7 @@ def _parser() -> argparse.ArgumentParser:
         kind = {"action": "store_true"} if default is False else {"type": type(default)}
         option([detect, score], f"--{name.replace('_', '-')}", default=default, help="default: %(default)s", **kind)
 
+    option([compare], "--one-by-one", action="store_true", help="run the detectors in turn, to compare their times")
     option([validate], "--row-id", required=True, help="column of unique values that orders and names the rows")
     option([validate], "--rules", help="JSON file of rules; by default the six standard ones")
     option([query], "name", choices=named_queries(), metavar="NAME")

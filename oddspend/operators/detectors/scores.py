@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from oddspend.functions.matrices import to_matrix, weighted_sums
 from oddspend.functions.vectors import EMBEDDING, packed
 from oddspend.operators.detectors.dbscan import MIN_CLUSTER_SIZE, NOISE, RADIUS, cluster_vectors
-from oddspend.operators.hot_keys import attach_salted
+from oddspend.operators.hot_keys import attach_salted, hot_threshold
 from oddspend.operators.search.distances import distance_between
 from oddspend.operators.search.joins import nearest, only_vectors, similarity_of
 from oddspend.operators.search.points import VECTOR_KEY, Points, Queries
@@ -143,8 +143,8 @@ def _cluster_verdicts(points: Points, settings: DetectorSettings) -> DataFrame:
     labelled = materialize(labelled.hint("rebalance", "cluster_no").sortWithinPartitions("cluster_no"))
 
     is_noise, distance = F.col("cluster_no") == NOISE, distance_between(EMBEDDING, "centroid", "cosine")
-    sizes = labelled.groupBy("cluster_no").agg(F.sum("weight").alias("cluster_size"))
-    measured = attach_salted(labelled, sizes.join(_centroids(labelled), "cluster_no"), "cluster_no").select(
+    hot = {} if points.distinct <= hot_threshold(labelled.sparkSession, points.distinct) else None
+    measured = attach_salted(labelled, _centroids(labelled), "cluster_no", hot).select(
         VECTOR_KEY,
         "cluster_no",
         "cluster_size",
@@ -156,12 +156,13 @@ def _cluster_verdicts(points: Points, settings: DetectorSettings) -> DataFrame:
 
 
 def _centroids(labelled: DataFrame) -> DataFrame:
-    """Each cluster's weighted sum of vectors, which points the same way as their mean."""
+    """Each cluster's size and its weighted sum of vectors, which points the same way as their mean."""
 
     def partial_sums(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             weights, numbers = batch["weight"].to_numpy(), batch["cluster_no"].to_numpy()
-            clusters, sums = weighted_sums(to_matrix(batch[EMBEDDING]), weights, numbers)
+            # A leading 1 in every vector sums to the cluster's size.
+            clusters, sums = weighted_sums(np.insert(to_matrix(batch[EMBEDDING]), 0, 1, axis=1), weights, numbers)
             rows, places = np.divmod(np.arange(sums.size), sums.shape[1])
             yield pa.record_batch({"cluster_no": clusters[rows], "place": places, "total": sums.ravel()})
 
@@ -169,7 +170,9 @@ def _centroids(labelled: DataFrame) -> DataFrame:
     partial = partial.mapInArrow(partial_sums, "cluster_no long, place long, total double")
     sums = partial.groupBy("cluster_no", "place").agg(F.sum("total").alias("total"))
     gathered = sums.groupBy("cluster_no").agg(F.sort_array(F.collect_list(F.struct("place", "total"))).alias("sums"))
-    return gathered.select("cluster_no", packed("sums.total").alias("centroid"))
+    totals = F.col("sums.total")
+    centroid = packed(F.slice(totals, 2, F.size(totals))).alias("centroid")
+    return gathered.select("cluster_no", totals[0].cast("long").alias("cluster_size"), centroid)
 
 
 def _capped_share(column: str, threshold: float) -> Column:

@@ -2,13 +2,15 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from oddspend import limits
 from oddspend.operators.ordering import with_running_totals
-from oddspend.sources.scratch import materialize_counted
+from oddspend.sources.scratch import materialize_counted, materialize_summed
 
 
 def exact_quantiles(
@@ -25,9 +27,21 @@ def exact_quantiles(
     return _ranked_values(df, column, keys).groupBy(*keys).agg(*wanted)
 
 
-def exact_quantile(df: DataFrame, column: str, fraction: float) -> float | None:
-    """One interpolated quantile of a whole column; None if it has no values."""
-    return exact_quantiles(df, column, {"quantile": fraction}).collect()[0][0]
+def stored_with_quantile(df: DataFrame, column: str, fraction: float) -> tuple[DataFrame, float | None]:
+    """``df`` computed once, and one interpolated quantile of a column; None if that has no values.
+
+    A quantile that lies within a slice of either end needs only that many values from the end, not a sort.
+    """
+    table, (count,) = materialize_summed(df, F.isnotnull(column).cast("int"))
+    if not count:
+        return table, None
+    position, is_high = (count - 1) * fraction, fraction > 0.5
+    depths = [count - 1 - rank if is_high else rank for rank in (math.floor(position), math.ceil(position))]
+    if max(depths) >= limits.SLICE_ROWS.of(df.sparkSession):
+        return table, exact_quantiles(table, column, {"quantile": fraction}).collect()[0][0]
+    end = table.select(column).filter(F.isnotnull(column)).orderBy(column, ascending=not is_high).head(max(depths) + 1)
+    low, high = (end[depth][0] for depth in depths)
+    return table, low if low == high else low + (high - low) * (position - math.floor(position))
 
 
 def equal_count_cuts(df: DataFrame, column: str, bins: int) -> list[float]:

@@ -10,8 +10,6 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from oddspend.functions.times import ISO_MICROS
-
 # Up to this many rows per group, Spark's own map-side limit keeps a hot group small enough for one task.
 _UNSALTED_LIMIT = 128
 _SALTS = 64
@@ -52,7 +50,8 @@ def collect_small(df: DataFrame, at_most: int, what: str) -> list[Row]:
 
 def digest_of(df: DataFrame) -> str:
     """A text that changes with any of a table's values, rows or columns, but not with the order of its rows."""
-    row = F.xxhash64(F.to_json(F.struct("*"), {"timestampNTZFormat": ISO_MICROS, "timestampFormat": ISO_MICROS}))
+    values = [F.to_json(df[place]) if "<" in kind else df[place] for place, (_, kind) in enumerate(df.dtypes)]
+    row = F.xxhash64(*values, *map(F.isnull, values))
     rows, total = df.agg(F.count("*"), F.sum(row.cast("decimal(28, 0)"))).collect()[0]
     return f"{rows} rows of {df.schema.simpleString()} that sum to {total}"
 

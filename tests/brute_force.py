@@ -55,16 +55,23 @@ def isolation_scores(training: np.ndarray, scored: np.ndarray, trees: int = 600)
     return 2 ** (-total / trees / expected(size))
 
 
-def one_class_scores(matrix: np.ndarray, nu: float, kind: str = "rbf", steps: int = 4_000) -> np.ndarray:
+def one_class_scores(
+    matrix: np.ndarray, nu: float, kind: str = "rbf", scored: np.ndarray | None = None, steps: int = 4_000
+) -> np.ndarray:
     """The negated decision values up to a constant, by the Frank-Wolfe method on the whole kernel matrix."""
-    dots, gaussian = matrix @ matrix.T, np.exp(-distances(matrix, matrix, "squared_l2") / matrix.shape[1])
-    kernel = {"rbf": gaussian, "linear": dots, "poly": (dots / matrix.shape[1]) ** 3}[kind]
+
+    def kernel_with(rows: np.ndarray) -> np.ndarray:
+        if kind == "rbf":
+            return np.exp(-distances(rows, matrix, "squared_l2") / matrix.shape[1])
+        return rows @ matrix.T if kind == "linear" else (rows @ matrix.T / matrix.shape[1]) ** 3
+
+    kernel = kernel_with(matrix)
     weights = np.full(len(matrix), 1 / len(matrix))
     shares = np.diff(np.minimum(np.arange(len(matrix) + 1) / (nu * len(matrix)), 1))
     for step in range(steps):
         corner = shares[np.argsort(np.argsort(kernel @ weights))]
         weights += (corner - weights) * 2 / (step + 2)
-    return -kernel @ weights
+    return -(kernel if scored is None else kernel_with(scored)) @ weights
 
 
 def admissions(times: list[float], limit: int, window: float) -> list[bool]:

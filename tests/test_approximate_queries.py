@@ -117,6 +117,20 @@ def test_the_one_class_boundary_ranks_the_stored_vectors_like_the_exact_one(run,
     assert 0 < found["is_anomalous"].mean() <= 0.02
 
 
+def test_the_kernel_with_the_best_f1_score_is_chosen(run, stored, new, medium_tables):
+    found = run(evaluation.select_svm_kernel, "kernel", "arrival_no")
+    labels = pd.read_parquet(f"{medium_tables}/txn_inbox.parquet").set_index("arrival_no")["is_fraud"].dropna()
+    f1_scores = {}
+    for kernel in ("rbf", "linear", "poly"):
+        own = found.loc[kernel]
+        expected = brute_force.one_class_scores(stored.to_numpy(), 0.01, kernel, new.to_numpy())
+        assert brute_force.rank_correlation(own["anomaly_score"], expected) >= 0.9
+        flags, fraud = own["is_anomalous"].align(labels.astype(bool), join="inner")
+        f1_scores[kernel] = 2 * (flags & fraud).sum() / max(flags.sum() + fraud.sum(), 1)
+        assert own["f1_score"].to_numpy() == pytest.approx(f1_scores[kernel])
+    assert found[found["is_best"]].index.unique("kernel").tolist() == [max(f1_scores, key=f1_scores.get)]
+
+
 def test_the_comparison_repeats_each_detectors_own_result(run, exact, stored):
     compared = run(evaluation.compare_detectors, "method")
     expected = exact(evaluation_sql.DETECTION_METRICS, "method", "metric")["metric_value"].unstack()
