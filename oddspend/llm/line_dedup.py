@@ -20,9 +20,20 @@ from pyspark.sql import functions as F
 from oddspend.limits import Limit
 from oddspend.llm import arrays
 from oddspend.llm.arrays import Batches
-from oddspend.llm.corpus import KEY_TYPE, WORD, keyed_documents, keyed_texts, let, places_where, settle, unpacked
+from oddspend.llm.corpus import (
+    KEY_TYPE,
+    WORD,
+    distil,
+    keyed_documents,
+    keyed_texts,
+    let,
+    places_where,
+    settle,
+    unpacked,
+)
 from oddspend.llm.edit_distance import within_edits
 from oddspend.operators.relational import first_per_group
+from oddspend.sources.scratch import release
 
 MAX_EDITS = 2
 MIN_CHARS = 20
@@ -55,12 +66,7 @@ def drop_repeated_lines(docs: DataFrame, max_edits: int = MAX_EDITS, min_chars:
 def _shortened(docs: DataFrame, max_edits: int, min_chars: int) -> DataFrame:
     if not 0 <= max_edits < min_chars:
         raise ValueError("The number of edits must be at least 0 and below min_chars")
-    texts, scheme = keyed_texts(docs), _Scheme(max_edits, min_chars)
-    copies = texts.mapInArrow(scheme.lines, _LINES).groupBy("line", "check")
-    firsts = settle(copies.agg(F.min("place").alias("place"), F.first("probes").alias("probes")))
-    staying = firsts.select("place").join(_near_repeats(firsts, texts, max_edits), "place", "left_anti")
-    staying = settle(staying.groupBy("place.key").agg(F.collect_list("place.line_no").alias("staying")))
-
+    staying = distil(docs.sparkSession, lambda: _staying_lines(keyed_texts(docs), _Scheme(max_edits, min_chars)))
     rows = keyed_documents(docs).join(staying, "key", "left").withColumn("staying", F.coalesce("staying", F.array()))
     rows = rows.withColumn("lines", F.split(F.col("document.text").cast("string"), "\n"))
     rows = rows.withColumn("blanks", places_where(F.col("lines"), lambda line, _: ~line.rlike(WORD)))
@@ -70,13 +76,26 @@ def _shortened(docs: DataFrame, max_edits: int, min_chars: int) -> DataFrame:
     return rows.withColumns({"text": F.array_join(remaining, "\n"), **counts})
 
 
-def _near_repeats(firsts: DataFrame, texts: DataFrame, max_edits: int) -> DataFrame:
-    """The places of those distinct lines that are within ``max_edits`` of an earlier one."""
-    probes = firsts.select("line", F.posexplode("probes").alias("number", "segment"))
+def _staying_lines(texts: DataFrame, scheme: _Scheme) -> DataFrame:
+    """The numbers of each document's lines that repeat no earlier one."""
+    copies = texts.mapInArrow(scheme.lines, _LINES).groupBy("line", "check")
+    probing = settle(copies.agg(F.min("place").alias("place"), F.first("probes").alias("probes")))
+    firsts, hits = settle(probing.select("line", "place")), settle(_hits(probing, scheme.max_edits))
+    release(probing)
+    staying = firsts.join(_near_repeats(firsts, hits, texts, scheme.max_edits), "place", "left_anti")
+    return staying.groupBy("place.key").agg(F.collect_list("place.line_no").alias("staying"))
+
+
+def _hits(lines: DataFrame, max_edits: int) -> DataFrame:
+    """The probes for indexed segments that more than one probe asks for, with the size of that ``crowd``."""
+    probes = lines.select("line", F.posexplode("probes").alias("number", "segment"))
     probes = probes.select("line", "segment", (F.col("number") <= max_edits).alias("indexed"))
     crowds = probes.groupBy("segment").agg(F.count("*").alias("crowd"), F.max("indexed").alias("in_index"))
-    shared = settle(crowds.filter("crowd > 1 and in_index").drop("in_index"))
-    hits = settle(probes.join(shared, "segment"))
+    return probes.join(settle(crowds.filter("crowd > 1 and in_index").drop("in_index")), "segment")
+
+
+def _near_repeats(firsts: DataFrame, hits: DataFrame, texts: DataFrame, max_edits: int) -> DataFrame:
+    """The places of those distinct lines that are within ``max_edits`` of an earlier one."""
     contents = settle(_contents(firsts.join(hits, "line", "left_semi"), texts))
     members = settle(hits.join(contents.drop("content"), "line").drop("line"))
     index = members.filter("indexed")
