@@ -93,7 +93,7 @@ def encode(
     rare = split.drop("document").mapInArrow(lambda batches: _rare_words(batches, frequent.value), _RARE_WORDS)
     rare = settle(rare.join(table.filter(~is_frequent), "word").select("key", "place", "ids"))
     release(table)
-    rare = rare.repartition("key").groupBy("key").agg(F.collect_list(F.struct("place", "ids")).alias("rare"))
+    rare = rare.repartition("key").groupBy("key").agg(F.collect_set(F.struct("place", "ids")).alias("rare"))
 
     numbered = split.mapInArrow(
         lambda batches: _pack_numbers(batches, frequent.value), _extended(split.drop("words"), "numbers binary")

@@ -74,7 +74,7 @@ def _passages(texts: DataFrame, cues: str) -> DataFrame:
     whole = F.when(is_license_file, F.array(text)).otherwise(F.array())
     passages = F.array_distinct(F.concat(F.filter(parts, lambda part: part.rlike(cues)), whole))
     relevant = texts.filter(is_license_file | text.rlike(cues))
-    return relevant.select("file", F.posexplode_outer(passages).alias("passage", "wording"))
+    return relevant.select("file", F.posexplode_outer(passages).alias("passage", "wording")).distinct()
 
 
 def _best_matches(passages: DataFrame, templates: Sequence[tuple[str, str]], threshold: float) -> DataFrame:

@@ -115,7 +115,8 @@ def _contents(wanted: DataFrame, texts: DataFrame) -> DataFrame:
     def picked(lines: Column) -> Column:
         return F.transform("wanted", lambda request: request.withField("content", lines[request["place"]["line_no"]]))
 
-    contents = texts.join(requests, "key").select(F.inline_outer(let(F.split("text", "\n"), picked)))
+    asked = texts.join(requests, "key").dropDuplicates(["key"])
+    contents = asked.select(F.inline_outer(let(F.split("text", "\n"), picked)))
     return contents.withColumns({"length": F.length("content"), "sketch": F.arrow_udf(_sketch, "bigint")("content")})
 
 

@@ -60,7 +60,7 @@ def remove_indexed_repeats(docs: DataFrame, index: SuffixIndex) -> DataFrame:
     echoes = index.suffixes().filter("echo > 0")
     periodic = echoes.selectExpr("key", "offset - before as start", "offset + after + echo as stop")
     spans = inside.unionByName(across).unionByName(periodic).repartition("key")
-    spans = settle(spans.groupBy("key").agg(F.collect_list(F.struct("start", "stop")).alias("spans")))
+    spans = settle(spans.groupBy("key").agg(F.collect_set(F.struct("start", "stop")).alias("spans")))
     return texts.join(spans, "key", "left").mapInArrow(_cut, _RESULT)
 
 

@@ -60,7 +60,8 @@ def test_files_inherit_from_the_nearest_licence_file_above_them(either_spark):
 def test_a_licence_at_the_root_covers_repeated_rows_and_null_ids(spark):
     rows = [(1, GRANTS["MIT"], "LICENSE")] * 2 + [(None, "code", "a/b.py")] * 2
     scanned = scan_licenses(documents(spark, rows, "path")).collect()
-    assert Counter((row.doc_id, row.license) for row in scanned) == {(1, "MIT"): 2, (None, "MIT"): 2}
+    found = Counter((row.doc_id, row.license, row.similarity) for row in scanned)
+    assert found == {(1, "MIT", 1): 2, (None, "MIT", 1): 2}
 
 
 def test_the_similarity_is_the_cosine_of_tf_idf_vectors(spark):
