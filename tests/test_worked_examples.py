@@ -231,8 +231,9 @@ def test_refresh_detection(spark, statements):
 
 
 def test_search_index_by_text(spark, statements, folder):
-    found = search.search_index_by_text(spark, statements, "COINS, gold!").drop("customer_id", "description", "is_fraud")
-    assert_rows(found, [(1, "T21", 1), (2, "T20", 0.5), *((3 + n, f"T0{n}", 0) for n in range(8))])
+    found = search.search_index_by_text(spark, statements, "COINS, gold!")
+    ranked = found.select("neighbor_rank", "transaction_id", "similarity")
+    assert_rows(ranked, [(1, "T21", 1), (2, "T20", 0.5), *((3 + n, f"T0{n}", 0) for n in range(8))])
     with pytest.raises(FileNotFoundError):
         search.search_index_by_text(spark, statements, index_path=folder)
 
