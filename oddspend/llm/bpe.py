@@ -36,6 +36,7 @@ _FREQUENT_WORD_BYTES = 32
 _BEFORE_STOP = r"(?=[.,])(?<=[a-zA-Z\xDF-\xF6\xF8-\xFF])"
 _CUTS_DROPPING_SPACE = rf"[\x20\x09-\x0D]+|{_BEFORE_STOP}"
 _CUTS_KEEPING_SPACE = rf"(?=[\x20\x0A])(?<=[!-~\p{{L}}])|{_BEFORE_STOP}"
+_BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
 _BLOCK_WORDS = 1 << 20
 _RARE_WORDS = f"key {KEY_TYPE}, place int, word string"
 _PROBE = ("It's", ",", " say", " 12", " o'clock", ".", "\nYes", "...", "  no")
@@ -80,7 +81,12 @@ def encode(
 
     The ids are those that the tokenizer gives for the whole text without added special tokens; a null or empty text
     has none. ``frequent_words`` bounds the broadcast and never changes the result.
+
+    Lists of words take several times their size while they cross from the JVM to Python, so this lowers the session's
+    Arrow batches from 64 to 8 MB unless their size has been set.
     """
+    settings = docs.sparkSession.conf
+    settings.set(_BATCH_BYTES, settings.get(_BATCH_BYTES, "8m"))
     texts = keyed_texts(docs, F.struct("doc_id", *carry).alias("document"))
     words = F.split("text", vocabulary.cuts)
     table = settle(_word_table(texts.select(F.explode(words).alias("word")), vocabulary))
