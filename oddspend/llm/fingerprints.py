@@ -19,11 +19,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from oddspend.llm import arrays
-from oddspend.llm.corpus import keyed_texts, settle
+from oddspend.llm.corpus import distil, keyed_texts, settle
 from oddspend.llm.edit_distance import within_edits
 from oddspend.llm.linking import Classes, linked_components, with_classes
+from oddspend.sources.scratch import release
 
 _END = 255
+_PAIR_BINS = 509
 _STEPS_AT_ONCE = 128
 _BLOCK_BYTES = 1 << 25
 _HEX_DIGITS = np.frombuffer(b"0123456789abcdef", np.uint8)
@@ -124,29 +126,44 @@ def near_duplicates(docs: DataFrame, max_edits: int = 8, embedding: EditEmbeddin
     texts = keyed_texts(docs)
     node, fingerprint = F.unhex(F.md5("text")).alias("node"), embedding.fingerprint(F.col("text")).alias("fingerprint")
     printed = settle(texts.select("key", node, fingerprint))
-    distinct = settle(printed.groupBy("node", "fingerprint").agg(F.min("key").alias("key")))
+    components = distil(docs.sparkSession, lambda: _components(printed, texts, embedding, max_edits))
+    classes = with_classes(printed, components)
+    named = F.col("first.doc_id").alias("class_id"), F.col("class_rows").alias("class_size")
+    return classes.select("key.doc_id", F.col("key.version").alias("text_hash"), "fingerprint", *named)
+
 
-    banded = distinct.select("node", F.explode(embedding.bands(F.col("fingerprint"))).alias("band"))
+def _components(printed: DataFrame, texts: DataFrame, embedding: EditEmbedding, max_edits: int) -> DataFrame:
+    """Band the distinct texts' fingerprints, fetch the texts that share a band, and link those that are close."""
+    bands = embedding.bands(F.col("fingerprint")).alias("bands")
+    distinct = settle(printed.groupBy("node", bands).agg(F.min("key").alias("key")))
+    banded = distinct.select("node", F.explode("bands").alias("band"))
     buckets = banded.groupBy("band").agg(F.count("*").alias("texts"), F.min(F.xxhash64("node")).alias("block"))
     members = settle(banded.join(settle(buckets.filter("texts > 1")), "band").select("block", "node").distinct())
-    suspects = texts.join(distinct.join(members, "node", "left_semi"), "key").dropDuplicates(["key"])
-    bands = embedding.bands(F.col("fingerprint")).alias("bands")
-    suspects = settle(suspects.select("node", "text", bands, F.octet_length("text").alias("bytes")))
+    wanted = settle(distinct.join(members, "node", "left_semi"))
+    release(distinct)
 
-    classes = with_classes(printed, linked_components(members, suspects, partial(_verified, max_edits=max_edits)))
-    named = F.col("first.doc_id").alias("class_id"), F.col("class_rows").alias("class_size")
-    return classes.select("key.doc_id", F.col("key.version").alias("text_hash"), "fingerprint", *named)
+    suspects = texts.join(wanted, "key").dropDuplicates(["key"])
+    suspects = settle(suspects.select("node", "text", "bands", F.octet_length("text").alias("bytes")))
+    return linked_components(members, suspects, partial(_verified, max_edits=max_edits))
 
 
 def _verified(tile: pa.Table, classes: Classes, max_edits: int) -> Iterator[tuple[int, int]]:
-    texts, bands = tile["text"].to_pylist(), [set(own) for own in tile["bands"].to_pylist()]
+    """An edit changes the counts of a text's character pairs by at most four, which rules out most candidates."""
+    texts, bands = tile["text"].to_pylist(), np.array(tile["bands"].to_pylist())
+    pair_counts = np.array([_pair_counts(text) for text in texts], np.int32)
     for row, text in enumerate(texts):
-        for other in range(row):
-            is_open = not bands[row].isdisjoint(bands[other]) and not classes.same(row, other)
-            if is_open and within_edits(text, texts[other], max_edits):
+        candidates = np.flatnonzero((bands[:row] == bands[row]).any(axis=1))
+        changes = np.abs(pair_counts[candidates] - pair_counts[row]).sum(axis=1)
+        for other in candidates[changes <= 4 * max_edits].tolist():
+            if not classes.same(row, other) and within_edits(text, texts[other], max_edits):
                 yield other, row
 
 
+def _pair_counts(text: str) -> np.ndarray:
+    points = np.frombuffer(text.encode("utf-32-le"), "<u4")
+    return np.bincount((points[:-1] * 131 + points[1:]) % _PAIR_BINS, minlength=_PAIR_BINS)
+
+
 def _symbols(block: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
     """The texts as one byte per character with an end mark after each, and their lengths."""
     symbols, lengths = [], []

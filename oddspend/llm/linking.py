@@ -13,7 +13,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from oddspend.limits import Limit
+from oddspend.limits import Limit, shuffle_partitions
 from oddspend.llm.corpus import settle
 from oddspend.operators.components import connected_components
 from oddspend.operators.relational import attach, most_frequent
@@ -126,7 +126,9 @@ def _links(dealt: DataFrame, items: DataFrame, find_links: LinkFinder, spanning:
         ends = {"source": pairs[::2], "target": pairs[1::2]}
         return pa.table({end: tile["node"].take(pa.array(rows, pa.int64())) for end, rows in ends.items()})
 
-    return dealt.join(items, "node").groupBy("block", "tile").applyInArrow(link_tile, "source binary, target binary")
+    # Tiles take long for their bytes, so their number of tasks is fixed rather than adapted to their size.
+    tiles = dealt.join(items, "node").repartition(shuffle_partitions(items.sparkSession), "block", "tile")
+    return tiles.groupBy("block", "tile").applyInArrow(link_tile, "source binary, target binary")
 
 
 def _components(links: DataFrame) -> DataFrame:
