@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+_PIECE_CHARS = 10
+_DRIFT_CHARS = 32
+
 
 def within_edits(first: str, second: str, limit: int) -> bool:
     """Whether at most ``limit`` insertions, deletions and substitutions of code points turn one into the other.
@@ -40,6 +43,28 @@ def within_edits(first: str, second: str, limit: int) -> bool:
     return True
 
 
+def greedy_edits(first: str, second: str) -> int:
+    """The edits of an alignment that is quick to find: never fewer than the edit distance, and close for near copies.
+
+    Pieces of the first text are looked up in order, near where the second should have them. The gaps are rewritten.
+    """
+    edits = done = other_done = 0
+    for start in range(0, len(first) - _PIECE_CHARS + 1, _PIECE_CHARS):
+        farthest = other_done + 2 * (start - done) + _DRIFT_CHARS
+        found = second.find(first[start : start + _PIECE_CHARS], other_done, farthest)
+        if found >= 0:
+            if start > done or found > other_done:
+                edits += _rewritten(first[done:start], second[other_done:found])
+            done, other_done = start + _PIECE_CHARS, found + _PIECE_CHARS
+    return edits + _rewritten(first[done:], second[other_done:])
+
+
+def _rewritten(first: str, second: str) -> int:
+    """The edits that replace all but the common start and end."""
+    shared = _common_prefix(first, second)
+    return max(len(first), len(second)) - shared - _common_prefix(first[shared:][::-1], second[shared:][::-1])
+
+
 def _common_prefix(first: str, second: str) -> int:
     low, high = 0, min(len(first), len(second))
     while low < high:

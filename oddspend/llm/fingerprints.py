@@ -4,6 +4,10 @@ A walk reads a text from its start. At every step it writes down the character t
 depends on the step and on that character says whether it moves on. All texts share the coins, so two walks that an
 edit has put out of step soon fall into step again: edit distance becomes Hamming distance. A fingerprint holds four
 bits of the character at each of some sampled steps, for several independent walks.
+
+Over many edits hardly any walk stays in step throughout, so the fingerprint's own bands lose the near copies of long
+texts. The search therefore adds bands of min-hashed *grams*, short runs of characters. Whether those agree depends on
+the share of a text that was edited, not on its length.
 """
 
 from __future__ import annotations
@@ -11,21 +15,26 @@ from __future__ import annotations
 from collections import defaultdict
 from collections.abc import Iterator
 from dataclasses import dataclass
-from functools import partial
+from functools import cache, partial
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from oddspend.llm import arrays
 from oddspend.llm.corpus import distil, keyed_texts, settle
-from oddspend.llm.edit_distance import within_edits
-from oddspend.llm.linking import Classes, linked_components, with_classes
+from oddspend.llm.edit_distance import greedy_edits, within_edits
+from oddspend.llm.linking import Classes, LinkFinder, linked_components, with_classes
 from oddspend.sources.scratch import release
 
 _END = 255
-_PAIR_BINS = 509
+_GRAM_BANDS = 24
+_GRAMS_PER_BAND = 3
+_BAND_GRAM_CHARS = 10
+_SCREEN_GRAM_CHARS = 6
+_HASH_BASE = np.uint64(0x9E3779B97F4A7C15)
 _STEPS_AT_ONCE = 128
 _BLOCK_BYTES = 1 << 25
 _HEX_DIGITS = np.frombuffer(b"0123456789abcdef", np.uint8)
@@ -116,25 +125,32 @@ class _Sampler:
         return draws.astype(np.uint8) & 15
 
 
-def near_duplicates(docs: DataFrame, max_edits: int = 8, embedding: EditEmbedding = EditEmbedding()) -> DataFrame:
+def near_duplicates(
+    docs: DataFrame, max_edits: int = 8, embedding: EditEmbedding = EditEmbedding(), edit_percent: int = 10
+) -> DataFrame:
     """Every row, repeated ones too, as ``doc_id``, ``text_hash``, ``fingerprint``, ``class_id`` and ``class_size``.
 
-    Texts are linked if a band of their fingerprints is equal and they prove to be within ``max_edits`` edits. A class
-    is named after the smallest id that links lead to. Equal texts, null and empty ones included, are always in one
-    class and no link is false. A link may be missed, the more likely the denser the edits are; more walks miss fewer.
+    Texts are linked if they share a band and prove to be within ``max_edits`` edits, or ``edit_percent`` of the longer
+    one's length if that is more. A class is named after the smallest id that links lead to. Equal texts, null and empty
+    ones included, are always in one class and no link is false. A link may be missed, the more likely the denser and
+    the more evenly scattered the edits are.
     """
+    if max_edits < 0 or not 0 <= edit_percent <= 100:
+        raise ValueError("max_edits must be at least 0, and edit_percent from 0 to 100")
     texts = keyed_texts(docs)
     node, fingerprint = F.unhex(F.md5("text")).alias("node"), embedding.fingerprint(F.col("text")).alias("fingerprint")
-    printed = settle(texts.select("key", node, fingerprint))
-    components = distil(docs.sparkSession, lambda: _components(printed, texts, embedding, max_edits))
-    classes = with_classes(printed, components)
+    gram_bands = F.arrow_udf(_gram_bands, "array<bigint>")("text").alias("gram_bands")
+    printed = settle(texts.select("key", node, fingerprint, gram_bands))
+    verify = partial(_verified, max_edits=max_edits, edit_percent=edit_percent)
+    components = distil(docs.sparkSession, lambda: _components(printed, texts, embedding, verify))
+    classes = with_classes(printed.drop("gram_bands"), components)
     named = F.col("first.doc_id").alias("class_id"), F.col("class_rows").alias("class_size")
     return classes.select("key.doc_id", F.col("key.version").alias("text_hash"), "fingerprint", *named)
 
 
-def _components(printed: DataFrame, texts: DataFrame, embedding: EditEmbedding, max_edits: int) -> DataFrame:
-    """Band the distinct texts' fingerprints, fetch the texts that share a band, and link those that are close."""
-    bands = embedding.bands(F.col("fingerprint")).alias("bands")
+def _components(printed: DataFrame, texts: DataFrame, embedding: EditEmbedding, verify: LinkFinder) -> DataFrame:
+    """Band the distinct texts, fetch the ones that share a band, and link those that are close."""
+    bands = F.concat(embedding.bands(F.col("fingerprint")), "gram_bands").alias("bands")
     distinct = settle(printed.groupBy("node", bands).agg(F.min("key").alias("key")))
     banded = distinct.select("node", F.explode("bands").alias("band"))
     buckets = banded.groupBy("band").agg(F.count("*").alias("texts"), F.min(F.xxhash64("node")).alias("block"))
@@ -144,24 +160,56 @@ def _components(printed: DataFrame, texts: DataFrame, embedding: EditEmbedding,
 
     suspects = texts.join(wanted, "key").dropDuplicates(["key"])
     suspects = settle(suspects.select("node", "text", "bands", F.octet_length("text").alias("bytes")))
-    return linked_components(members, suspects, partial(_verified, max_edits=max_edits))
+    return linked_components(members, suspects, verify)
 
 
-def _verified(tile: pa.Table, classes: Classes, max_edits: int) -> Iterator[tuple[int, int]]:
-    """An edit changes the counts of a text's character pairs by at most four, which rules out most candidates."""
+def _verified(tile: pa.Table, classes: Classes, max_edits: int, edit_percent: int) -> Iterator[tuple[int, int]]:
+    """An edit spoils only the grams that overlap it, so counting shared grams rules out most false candidates."""
     texts, bands = tile["text"].to_pylist(), np.array(tile["bands"].to_pylist())
-    pair_counts = np.array([_pair_counts(text) for text in texts], np.int32)
+    grams = cache(lambda row: _numbered_grams(texts[row]))
     for row, text in enumerate(texts):
-        candidates = np.flatnonzero((bands[:row] == bands[row]).any(axis=1))
-        changes = np.abs(pair_counts[candidates] - pair_counts[row]).sum(axis=1)
-        for other in candidates[changes <= 4 * max_edits].tolist():
-            if not classes.same(row, other) and within_edits(text, texts[other], max_edits):
+        for other in np.flatnonzero((bands[:row] == bands[row]).any(axis=1)).tolist():
+            shorter, longer = sorted((len(text), len(texts[other])))
+            limit = max(max_edits, longer * edit_percent // 100)
+            if longer - shorter > limit or classes.same(row, other):
+                continue
+            shared = np.intersect1d(grams(row), grams(other), assume_unique=True).size
+            if longer - shared > _SCREEN_GRAM_CHARS * limit:
+                continue
+            if greedy_edits(text, texts[other]) <= limit or within_edits(text, texts[other], limit):
                 yield other, row
 
 
-def _pair_counts(text: str) -> np.ndarray:
+def _gram_bands(texts: pa.Array) -> pa.Array:
+    """For each band, a hash of the grams of a text that come first in a few random orders of all grams."""
+    factors = arrays.scramble(np.arange(_GRAM_BANDS * _GRAMS_PER_BAND)).astype(np.uint32) | 1
+    parts = [np.zeros(0, np.uint64)]
+    for block in arrays.blocks([pa.record_batch({"text": pc.utf8_rpad(texts, 1)})], "text"):
+        points, bounds = arrays.code_points_of(block["text"])
+        grams = _grams(points, bounds, _BAND_GRAM_CHARS).astype(np.uint32)
+        bands = np.zeros((_GRAM_BANDS, len(block)), np.uint64)
+        for orders in factors.reshape(_GRAM_BANDS, -1).T:
+            bands = arrays.scramble(bands) + np.stack([np.minimum.reduceat(grams * by, bounds[:-1]) for by in orders])
+        parts.append(bands.T.ravel())
+    return arrays.as_lists(np.full(len(texts), _GRAM_BANDS), np.concatenate(parts).view(np.int64))
+
+
+def _numbered_grams(text: str) -> np.ndarray:
+    """A text's grams, in which the first, second and later occurrences of one are told apart."""
     points = np.frombuffer(text.encode("utf-32-le"), "<u4")
-    return np.bincount((points[:-1] * 131 + points[1:]) % _PAIR_BINS, minlength=_PAIR_BINS)
+    grams = np.sort(_grams(points, np.array([0, len(points)]), _SCREEN_GRAM_CHARS).view(np.int64))
+    return grams + (np.arange(len(grams)) - np.searchsorted(grams, grams))
+
+
+def _grams(points: np.ndarray, bounds: np.ndarray, chars: int) -> np.ndarray:
+    """For each character, a hash of the ``chars`` that start there, or of as many as its text has left."""
+    gaps = np.repeat(bounds[1:], chars)
+    spaced = np.insert(points.astype(np.uint64), gaps, 0)
+    hashes = np.zeros(len(spaced), np.uint64)
+    for offset in range(chars):
+        hashes *= _HASH_BASE
+        hashes[: len(spaced) - offset] += spaced[offset:]
+    return arrays.scramble(np.delete(hashes, gaps + np.arange(len(gaps))))
 
 
 def _symbols(block: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:

@@ -3,11 +3,13 @@ from __future__ import annotations
 import random
 from statistics import mean
 
+import pytest
 from pyspark.sql import functions as F
 
+from oddspend.llm.edit_distance import greedy_edits
 from oddspend.llm.fingerprints import EditEmbedding, near_duplicates
 from tests.comparing import by_key
-from tests.llm.corpora import ODD_TEXTS, corpus, documents, mistyped, prose, with_clashing_columns
+from tests.llm.corpora import ODD_TEXTS, corpus, documents, edit_distance, mistyped, prose, with_clashing_columns
 
 EMBEDDING = EditEmbedding()
 
@@ -45,17 +47,37 @@ def test_the_end_of_a_very_long_text_counts(spark):
     assert 0.65 < likeness < 0.95
 
 
-def test_nearly_all_close_copies_are_found_and_nothing_else(either_spark):
+@pytest.mark.parametrize("percent", [0, 10])
+def test_nearly_all_close_copies_are_found_and_nothing_else(either_spark, percent):
     draw, originals = random.Random(2), [prose(seed, 400) for seed in range(60)]
     close = [mistyped(text, draw.randint(1, 8), draw) for text in originals]
-    too_far = [f"{text}{'#' * 20}" for text in originals]
+    too_far = [text + "#" * (20 + len(text) * percent // (100 - percent)) for text in originals]
     family = [mistyped(originals[0], 1, draw) for _ in range(20)]
-    classes = by_key(near_duplicates(corpus(either_spark, originals + close + too_far + family)), "doc_id", "class_id")
+    docs = corpus(either_spark, originals + close + too_far + family)
+    classes = by_key(near_duplicates(docs, edit_percent=percent), "doc_id", "class_id")
     assert mean(classes[60 + doc_id] == doc_id for doc_id in range(60)) >= 0.9
     assert all(classes[doc_id] == doc_id for doc_id in [*range(60), *range(120, 180)])
     assert {classes[doc_id] for doc_id in range(180, 200)} == {0}
 
 
+def test_the_edits_allowed_grow_with_the_length(spark):
+    # Made up for the test: in each copy every fortieth word is deliberately replaced.
+    originals = [prose(seed, 100 + 150 * seed) for seed in range(20)]
+    copies = [" ".join("typo" if n % 40 == 9 else word for n, word in enumerate(text.split(" "))) for text in originals]
+    first, second = (prose(seed, 300)[:900] for seed in (20, 21))
+    at_the_limit = [first, first + "#" * 100, second, second + "#" * 101]
+    classes = by_key(near_duplicates(corpus(spark, originals + copies + at_the_limit)), "doc_id", "class_id")
+    assert classes == dict(enumerate([*range(20), *range(20), 40, 40, 42, 43]))
+
+
+def test_the_quick_alignment_never_understates_the_distance():
+    draw = random.Random(4)
+    for seed in range(300):
+        text = prose(seed, seed % 12) * draw.randint(1, 2)
+        copy = mistyped(text[draw.randrange(9) :], draw.randrange(9), draw)
+        assert min(greedy_edits(text, copy), greedy_edits(copy, text)) >= edit_distance(text, copy)
+
+
 def test_equal_texts_share_a_class_whatever_their_rows_look_like(spark):
     rows = [(1, None), (2, ""), (3, prose(1)), (3, prose(1)), (4, prose(1)), (4, prose(2)), (None, prose(3))]
     classes = near_duplicates(with_clashing_columns(documents(spark, rows))).select("doc_id", "class_id", "class_size")
