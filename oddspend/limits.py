@@ -25,8 +25,8 @@ SLICE_ROWS = Limit("spark.oddspend.sliceRows", 16_384)
 TILE_ROWS = Limit("spark.oddspend.tileRows", 32_768)
 # Up to this many distinct query vectors are broadcast, so that the searched table is not shuffled.
 BROADCAST_QUERIES = Limit("spark.oddspend.broadcastQueries", 16_384)
-# An index of up to this many bytes of vectors and ids can be kept in the workers' memory.
-RESIDENT_BYTES = Limit("spark.oddspend.residentBytes", 256 * 2**20)
+# An index of up to this many bytes of vectors and ids can be cached. By default any can, as the cache spills.
+RESIDENT_BYTES = Limit("spark.oddspend.residentBytes", 2**63 - 1)
 # Centres are broadcast, so learning more than this many is refused. By default they serve 17 billion vectors.
 BROADCAST_CENTRES = Limit("spark.oddspend.broadcastCentres", 131_072)
 # An exact search over more pairs than this first rules out pairs by distance bounds.

@@ -22,7 +22,7 @@ from oddspend.functions.vectors import EMBEDDING, unpacked, vector_fault
 from oddspend.operators.ordering import with_position
 from oddspend.operators.relational import literal_table, require_columns
 from oddspend.operators.search.distances import check_metric, distance_to
-from oddspend.operators.search.joins import ResidentCorpus, knn_join, row_per_hit, similarity_of, top_similarities
+from oddspend.operators.search.joins import knn_join, similarity_of, top_similarities
 from oddspend.operators.search.kmeans import learn_centres, with_cell, with_code
 from oddspend.operators.search.points import (
     LISTED_IDS,
@@ -33,7 +33,6 @@ from oddspend.operators.search.points import (
     as_queries,
     gather_points,
     infer_dimension,
-    usable_vectors,
     with_owners,
 )
 from oddspend.session import concurrently
@@ -89,7 +88,7 @@ class VectorIndex:
         self._vectors = Table(spark, f"{folder}/vectors", partition_by=["cell"] * (settings.index_type == "ivf"))
         self._rejected = Table(spark, f"{folder}/rejected")
         self._centres = None if settings.index_type == "flat" else self._load_centres()
-        self._resident: ResidentCorpus | None = None
+        self._resident: Points | None = None
 
     @classmethod
     def build(cls, vectors: DataFrame, path: str, settings: IndexSettings = IndexSettings()) -> VectorIndex:
@@ -113,7 +112,8 @@ class VectorIndex:
         Centres are learned from the first usable vectors and never again. In a numbered index the new slots
         follow ``order_by``, a column of unique values, or else the ids.
         """
-        settings, self._resident = self.settings, None
+        settings = self.settings
+        self._free_memory()
         require_columns(vectors, [settings.id_column, EMBEDDING])
         if not self._vectors.has(batch):
             rows = self._take_in(vectors, batch)
@@ -131,23 +131,22 @@ class VectorIndex:
         """The ``k`` nearest entries for each usable query row, or for one vector. ``probes`` applies to ``ivf``."""
         if not isinstance(queries, DataFrame):
             queries = literal_table(self.spark, [{EMBEDDING: self._fitting(queries)}], f"{EMBEDDING} array<double>")
-        if self._resident and 1 <= k <= self._resident.corpus.listed:
-            return row_per_hit(self._resident.nearest(usable_vectors(queries, self.settings.dimension), k))
-        corpus = self.points()
+        corpus = self._resident if self._resident and k <= self._resident.listed else self.points()
         asked = as_queries(queries, self.settings.dimension)
         return knn_join(asked, corpus, k, self.settings.metric, None if corpus.centres is None else probes)
 
     def keep_in_memory(self, max_k: int = LISTED_IDS) -> bool:
-        """Broadcast the index, so that repeated searches for up to ``max_k`` neighbours need not read it.
+        """Cache the index's partitions, so that repeated searches for up to ``max_k`` neighbours need not read it.
 
-        Results stay the same. Says whether it was done: an index of cells, or one that exceeds the setting
-        ``spark.oddspend.residentBytes``, is still searched where it lies. Appending to the index undoes it.
+        Results stay the same. Says whether it was done: an index that exceeds ``spark.oddspend.residentBytes``, if
+        that is set, is still searched where it lies. Appending to the index undoes it.
         """
+        self._free_memory()
         corpus = self.points().listing(max_k)
         stored = F.col(EMBEDDING)["bytes"] if corpus.codebook is None else F.col(VECTOR_KEY)
         (size,) = corpus.vectors.agg(F.sum(F.length(stored) + F.length(F.col("ids").cast("string")))).first()
-        fits = corpus.centres is None and 0 < (size or 0) <= limits.RESIDENT_BYTES.of(self.spark)
-        self._resident = ResidentCorpus(corpus, self.settings.metric) if fits else None
+        if fits := 0 < (size or 0) <= limits.RESIDENT_BYTES.of(self.spark):
+            self._resident = replace(corpus, vectors=corpus.vectors.persist())
         return fits
 
     def most_similar(self, vector: Sequence[float], k: int = 10, places: int = 6) -> DataFrame:
@@ -195,6 +194,11 @@ class VectorIndex:
         """The rows that were not indexed, with their ``reason``."""
         return self._rejected.read()
 
+    def _free_memory(self) -> None:
+        if self._resident:
+            self._resident.vectors.unpersist()
+        self._resident = None
+
     def _fitting(self, vector: Sequence[float]) -> list[float]:
         numbers = np.array(vector, np.float64)
         if numbers.shape != (self.settings.dimension,) or not np.isfinite(numbers).all():

@@ -94,6 +94,16 @@ def test_an_index_kept_in_memory_finds_the_same_until_it_grows(spark, folder, in
     assert not VectorIndex.load(session_with(spark, {limits.RESIDENT_BYTES.setting: 100}), folder).keep_in_memory()
 
 
+def test_an_index_kept_in_memory_stays_in_its_partitions(spark, folder):
+    corpus = clumpy_vectors(100)
+    index = VectorIndex.build(vector_table(spark, corpus), folder, IndexSettings(id_column="id"))
+    vectors = index.points().listing(5).vectors
+    assert index.keep_in_memory(max_k=5) and vectors.storageLevel.useMemory
+    assert found_ids(index, corpus[:3], 5) == brute_force.neighbors(corpus[:3], corpus, 5, "cosine")
+    index.append(vector_table(spark, corpus[2:3], first_id=-1), "later")
+    assert not vectors.storageLevel.useMemory
+
+
 def test_a_saved_index_is_searched_with_one_vector_of_its_dimension(spark, folder):
     corpus = clumpy_vectors(100)
     index = VectorIndex.build(vector_table(spark, corpus), folder, IndexSettings(id_column="id"))
