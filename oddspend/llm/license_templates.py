@@ -27,7 +27,7 @@ _NAMES = {
     "MIT": ["MIT License"],
     "MPL-2.0": ["Mozilla Public License, version 2.0"],
 }
-_NOTICES = ("Licensed under the {}", "Released under the {}", "This work is licensed under the {}")
+_NOTICES = ("Licensed under the {}", "Released under the {}", "Available under the {}", "This work is licensed under the {}")
 
 # The standard headers of the licences, or the paragraphs in which they make their grant.
 _GNU_HEADER = (

@@ -7,9 +7,12 @@ words. Inverse frequencies come from the templates, so a file's own result does
 from __future__ import annotations
 
 import math
-from collections.abc import Sequence
+import re
+from collections import Counter, defaultdict
+from collections.abc import Callable, Sequence
+from itertools import groupby
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, Row, SparkSession, Window
 from pyspark.sql import functions as F
 
 from oddspend.llm.corpus import keyed_texts, let, places_where, settle
@@ -17,32 +20,41 @@ from oddspend.llm.license_templates import RESERVED, TEMPLATES
 from oddspend.operators.relational import attach, first_per_group, literal_table, require_columns
 
 LICENSE_FILE = r"(?i)(?:^|/)(?:(?:un)?licen[cs]e|copying)(?:[-_][^/.]*(?:\.\d+)*)?(?:\.(?:txt|md|rst|lesser))?$"
-# A passage can be a notice only if it has one of these words.
-NOTICE_CUES = r"(?i)licen[cs]|copyright|rights reserved|permission|redistribut|public domain|released under"
 
 _BLANK_LINE = r"\n[\s#/*;-]*\n"
 _TERM = r"\d+(?:\.\d+)?|[\p{L}\d]+"
+_SHORT_WORD_CHARS = 5
+_FUNCTION_WORDS = frozenset("a and any are as at be by for if in is it not of or that the this to was with".split())
 
 
 def scan_licenses(
     files: DataFrame,
     templates: Sequence[tuple[str, str]] = TEMPLATES,
     threshold: float = 0.6,
-    cues: str = NOTICE_CUES,
+    cues: str | None = None,
 ) -> DataFrame:
     """One row per input row, repeated ones too: ``doc_id``, ``path``, ``license``, ``similarity`` and its ``origin``.
 
-    Every sentence, line and paragraph with one of the ``cues``, wherever it stands, and the whole of every licence
-    file is compared with the ``(license, wording)`` templates. The best match that reaches ``threshold`` wins, the
-    first by name on ties, but any licence beats a bare reservation of rights. The origin is then ``notice`` or
-    ``license_file``. A file without a match has the origin ``inherited`` if there is a recognised licence file in
-    its directory or above, and ``inherited_from`` is the nearest one's path; otherwise it has ``none``. Paths are
-    separated by slashes. A file with a null path neither inherits a licence nor passes one on.
+    Every sentence, line and paragraph, wherever it stands, and the whole of every licence file is compared with the
+    ``(license, wording)`` templates. The best match that reaches ``threshold`` wins, the first by name on ties, but any
+    licence beats a bare reservation of rights. The origin is then ``notice`` or ``license_file``. A file without a
+    match has the origin ``inherited`` if there is a recognised licence file in its directory or above, and
+    ``inherited_from`` is the nearest one's path; otherwise it has ``none``. Paths are separated by slashes. A file with
+    a null path neither inherits a licence nor passes one on.
+
+    Only passages that provably cannot reach the threshold are skipped, unless ``cues`` gives a pattern to match.
     """
     require_columns(files, ["path"])
     texts = keyed_texts(files, F.col("path").cast("string"))
     texts = texts.select(F.struct("key", "path").alias("file"), "text")
-    own = settle(_best_matches(_passages(texts, cues), templates, threshold))
+    if cues is None:
+        postings = _inverted_index(files.sparkSession, templates).select("term", F.inline("postings")).collect()
+        pattern = _cues(postings, threshold)
+        passages = _passages(texts, lambda part: F.lower(part).rlike(pattern))
+        passages = passages.filter(_can_reach(F.col("wording"), postings, threshold))
+    else:
+        passages = _passages(texts, lambda part: part.rlike(cues))
+    own = settle(_best_matches(passages.distinct(), templates, threshold))
     located = settle(texts.select("file", _directory(F.col("file.path")).alias("directory")))
 
     is_license_file = F.col("file.path").rlike(LICENSE_FILE)
@@ -68,13 +80,59 @@ def scan_licenses(
     )
 
 
-def _passages(texts: DataFrame, cues: str) -> DataFrame:
+def _can_reach(wording: Column, postings: Sequence[Row], threshold: float) -> Column:
+    """Terms that no template has weigh the most, so a squared cosine is at most the share of the other terms."""
+    known, needed = sorted({posting.term for posting in postings}), max(threshold - 1e-6, 0.0) ** 2
+
+    def add(surplus: Column, entry: Column) -> Column:
+        return surplus + entry["frequency"] * entry["frequency"] * (entry["term"].isin(known).cast("int") - needed)
+
+    return F.aggregate(_term_frequencies(wording), F.lit(0.0), add) >= 0
+
+
+def _cues(postings: Sequence[Row], threshold: float) -> str:
+    """A pattern that is found in the lower case of every passage that reaches ``threshold``.
+
+    A cosine is at most the length of the part of the template's unit vector that the passage shares. So cues are taken
+    from each template until its other terms fall short. Terms common in any text are taken last.
+    """
+    vectors, cues = defaultdict(dict), set()
+    for posting in postings:
+        vectors[posting.template][posting.term] = posting.share**2
+    for _, squares in sorted(vectors.items()):
+        while left := {term: square for term, square in squares.items() if cues.isdisjoint([term, *term.split()])}:
+            # Similarities are rounded to six places before they meet the threshold.
+            if math.sqrt(sum(left.values())) < threshold - 1e-6:
+                break
+            covered = Counter()
+            for term, square in sorted(left.items()):
+                covered.update(dict.fromkeys([term, *term.split()], square))
+            cues.add(min(covered, key=lambda cue: (_commonness(cue), -covered[cue])))
+
+    def spelt(cue: str) -> str:
+        words = cue.split()
+        return r"[^\p{L}\d]*".join(map(re.escape, words)) + (r"(?!\d)" if words[-1][0].isdigit() else r"(?!\p{L})")
+
+    # Grouped by their first character, only a few cues are tried at each word.
+    groups = groupby(sorted(map(spelt, cues)), key=lambda cue: cue[0])
+    branches = (f"{first}(?:{'|'.join(cue[1:] for cue in group)})" for first, group in groups)
+    return r"(?<!\p{L})(?:" + "|".join(branches) + ")"
+
+
+def _commonness(cue: str) -> int:
+    """A guess at how often ordinary text has a cue. It bears on speed alone."""
+    if _FUNCTION_WORDS.issuperset(cue.split()):
+        return 3
+    return 1 if " " in cue else 2 if len(cue) <= _SHORT_WORD_CHARS else 0
+
+
+def _passages(texts: DataFrame, has_cue: Callable[[Column], Column]) -> DataFrame:
     text, is_license_file = F.col("text"), F.col("file.path").rlike(LICENSE_FILE)
     parts = F.concat(*(F.split(text, ends) for ends in (r"\n|\. ", r"\n", _BLANK_LINE)))
     whole = F.when(is_license_file, F.array(text)).otherwise(F.array())
-    passages = F.array_distinct(F.concat(F.filter(parts, lambda part: part.rlike(cues)), whole))
-    relevant = texts.filter(is_license_file | text.rlike(cues))
-    return relevant.select("file", F.posexplode_outer(passages).alias("passage", "wording")).distinct()
+    passages = F.array_distinct(F.concat(F.filter(parts, has_cue), whole))
+    relevant = texts.filter(is_license_file | has_cue(text))
+    return relevant.select("file", F.posexplode_outer(passages).alias("passage", "wording"))
 
 
 def _best_matches(passages: DataFrame, templates: Sequence[tuple[str, str]], threshold: float) -> DataFrame:

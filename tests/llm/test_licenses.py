@@ -37,6 +37,24 @@ def test_notices_are_found_anywhere_and_told_apart(spark):
     assert by_key(scanned, "doc_id", "license") == dict(enumerate(notices.values()))
 
 
+def test_a_notice_may_do_no_more_than_name_its_licence(spark):
+    notices = {"CC BY-NC 4.0": "CC-BY-NC-4.0", "Available under CC BY-SA 4.0": "CC-BY-SA-4.0", "GPL-2.0": "GPL-2.0"}
+    files = [(notice, f"{prose(1)}\n{notice}\n{prose(2)}") for notice in notices]
+    scanned = scan(spark, [("LICENSE", GRANTS["MIT"]), *files]).filter("origin = 'notice'")
+    assert by_key(scanned, "path", "license") == notices
+
+
+@pytest.mark.parametrize("threshold", [0.3, 0.6])
+def test_skipping_passages_loses_no_match(spark, threshold):
+    templates = [*TEMPLATES, ("own", "Do as you like, año 2b")]
+    wordings = [wording.split() for _, wording in templates]
+    pieces = {" ".join(words[start : start + size]) for words in wordings for start in (0, 2, 4) for size in (2, 4, 30)}
+    files = [(f"file{place}", piece) for place, piece in enumerate(sorted(pieces))]
+    found = scan(spark, files, templates=templates, threshold=threshold)
+    expected = scan(spark, files, templates=templates, threshold=threshold, cues="")
+    assert by_key(found, "path", "license", "similarity") == by_key(expected, "path", "license", "similarity")
+
+
 def test_files_inherit_from_the_nearest_licence_file_above_them(either_spark):
     files = {
         "a/LICENSE": (textwrap.fill(GRANTS["MIT"]), ("MIT", "license_file", None)),
