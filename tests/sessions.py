@@ -13,3 +13,10 @@ TIGHT_LIMITS = {
     "spark.sql.execution.arrow.maxRecordsPerBatch": 50,
     "spark.sql.session.timeZone": "America/New_York",
 }
+
+
+def shuffled_bytes(spark) -> int:
+    """What the tasks of a local session have written to shuffles so far."""
+    context = spark.sparkContext._jsc.sc()
+    context.listenerBus().waitUntilEmpty()
+    return context.statusStore().executorList(True).head().totalShuffleWrite()

@@ -17,13 +17,15 @@ from oddspend.session import session_with
 from tests import brute_force
 from tests.building import clumpy_vectors, points_of, table_of, vector_table, word_vectors
 from tests.comparing import by_key
-from tests.sessions import TIGHT_LIMITS
+from tests.sessions import TIGHT_LIMITS, shuffled_bytes
 
 ROUTES = {
     "one tile": {},
     "all tiles": TIGHT_LIMITS | {limits.UNPRUNED_PAIRS.setting: 10**9},
     "broadcast queries": TIGHT_LIMITS | {limits.BROADCAST_QUERIES.setting: 1_000},
     "pruned tiles": TIGHT_LIMITS,
+    "pieces of one tile": {limits.PIECE_ROWS.setting: 25},
+    "pruned pieces": TIGHT_LIMITS | {limits.PIECE_ROWS.setting: 9},
 }
 
 
@@ -42,6 +44,16 @@ def test_every_route_finds_the_exact_neighbours(spark, route, metric):
     assert found["distance"].to_numpy() == pytest.approx(true_distances, abs=1e-9)
 
 
+def test_an_exact_search_does_not_shuffle_a_vector_once_per_tile(spark):
+    session, matrix = session_with(spark, ROUTES["all tiles"]), np.random.default_rng(0).normal(size=(640, 512))
+    points = points_of(session, matrix)
+    before = shuffled_bytes(spark)
+    found = neighbor_lists(with_neighbors(points, points, 3))
+    assert shuffled_bytes(spark) - before < 3 * matrix.nbytes
+    units = matrix / np.linalg.norm(matrix, axis=1, keepdims=True)
+    assert found == np.argsort(-units @ units.T)[:, :3].tolist()
+
+
 @pytest.mark.parametrize("k", [3, 40])
 def test_sparse_vectors_find_the_exact_neighbours_even_if_few_share_an_element(tight_spark, k):
     matrix = word_vectors(250)
@@ -73,6 +85,7 @@ def test_a_small_corpus_gives_all_its_points(spark):
         ("all tiles", clumpy_vectors(300), "cosine", 0.3),
         ("pruned tiles", clumpy_vectors(300), "cosine", 0.3),
         ("pruned tiles", clumpy_vectors(300), "l2", 0.5),
+        ("pruned pieces", clumpy_vectors(300), "cosine", 0.3),
         ("pruned tiles", word_vectors(250), "cosine", 0.5),
     ],
 )
