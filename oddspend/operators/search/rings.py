@@ -110,7 +110,8 @@ def _choose_pivots(corpus: Points, metric: str) -> np.ndarray:
 def _describe_rings(placed: DataFrame, block_rows: int, k: int | None) -> dict[str, np.ndarray]:
     """Each ring's radii and block, and whether it and the rings inside it hold ``k`` points.
 
-    Wide rings, which few queries can rule out, are kept apart so that they do not spoil the other blocks.
+    Wide rings, which few queries can rule out, are kept apart so that they do not spoil the other blocks, even if
+    they hold most of the vectors. Blocks are numbered from narrow to wide.
     """
     summary = placed.groupBy("pivot", "level").agg(
         F.count("*").alias("vectors"),
@@ -120,8 +121,8 @@ def _describe_rings(placed: DataFrame, block_rows: int, k: int | None) -> dict[s
     )
     rings = summary.toArrow().to_pandas().sort_values(["level", "pivot"])
     rings["holds_k"] = rings.groupby("pivot")["points"].cumsum() >= (k or INFINITY)
-    usual_level = rings["level"][rings["vectors"].cumsum() >= rings["vectors"].sum() / 2].iloc[0]
-    rings["width_class"] = (rings["level"] - usual_level - 1).clip(0, 3)
+    narrow_level = rings["level"][rings["vectors"].cumsum() >= rings["vectors"].sum() / 5].iloc[0]
+    rings["width_class"] = (rings["level"] - narrow_level - 1).clip(0, 4)
     rings = rings.sort_values(["width_class", "pivot", "level"])
     filled = rings.groupby("width_class")["vectors"].cumsum() - rings["vectors"]
     rings["block"] = rings.groupby(["width_class", filled // block_rows]).ngroup()

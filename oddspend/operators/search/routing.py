@@ -50,6 +50,8 @@ _MIN_BLOCK_ROWS = 512
 _ROWS_AT_ONCE = 256
 # Routing by shared elements needs no pivots, so it pays for searches that are this many times smaller.
 _SPARSE_HEAD_START = 80
+# Rings also keep a point's partners in few tiles, so among the points themselves they pay this many times earlier.
+_MUTUAL_HEAD_START = 16
 
 
 def compare(
@@ -192,14 +194,14 @@ def _by_bounds(queries: Queries, corpus: Points, metric: str, k: int | None, rea
 
 
 def _mutually_by_bounds(points: Points, metric: str, radius: float) -> Routes | None:
-    pairs = points.distinct**2 / 2
-    if pairs <= limits.UNPRUNED_PAIRS.of(points.vectors.sparkSession):
+    """Of two blocks the later one visits. Its rings are the wider, and bounds rule out narrow ones far more often."""
+    if points.distinct**2 / 2 * _MUTUAL_HEAD_START <= limits.UNPRUNED_PAIRS.of(points.vectors.sparkSession):
         return None
     rings = divide_into_rings(points, metric)
     in_blocks = rings.vectors.select(*_tile_columns(points), BLOCK)
-    visits = F.filter(rings.blocks_in_reach(F.lit(float(radius))), _is_own_visit)
+    visits = F.filter(rings.blocks_in_reach(F.lit(float(radius))), lambda block: block <= F.col(HOME))
     routed, query_counts = _routed(in_blocks.withColumnRenamed(BLOCK, HOME), visits, len(rings.block_sizes))
-    return _if_worthwhile(Routes(routed, in_blocks, query_counts, rings.block_sizes, points.distinct), pairs)
+    return Routes(routed, in_blocks, query_counts, rings.block_sizes, points.distinct)
 
 
 def _all_pairs(queries: Queries, corpus: Points) -> Routes:
