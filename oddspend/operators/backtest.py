@@ -46,9 +46,8 @@ def backtest_by_month(
 def _nearest_in_earlier_months(rows: Queries, k: int) -> DataFrame:
     """The hits of each vector in each month but the first. The ids of the hits are the numbers of their months."""
     # Of equal vectors, only the k oldest can be among anyone's k nearest.
-    oldest = with_owners(rows.vectors, rows.members, BEFORE, k).withColumn("month", F.explode("ids"))
-    singles = oldest.select(VECTOR_KEY, EMBEDDING, F.lit(1).alias("weight"), F.array("month").alias("ids"))
-    corpus = Points(rows.members, *materialize_counted(singles), rows.count, BEFORE, listed=k)
+    oldest = with_owners(rows.vectors, rows.members, BEFORE, k)
+    corpus = Points(rows.members, *materialize_counted(oldest), rows.count, BEFORE, listed=k)
 
     first_month = rows.members.agg(F.min(BEFORE)).scalar()
     asked = rows.members.filter(F.col(BEFORE) > first_month).select(VECTOR_KEY, BEFORE).distinct()

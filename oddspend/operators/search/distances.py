@@ -50,8 +50,8 @@ class PlainCorpus:
         return self._matrix[rows]
 
     def products(self, queries: np.ndarray, out: np.ndarray) -> np.ndarray:
-        """The dot products with all vectors, which for the cosine are taken at length 1."""
-        return np.matmul(queries, self._screened.astype(queries.dtype, copy=False).T, out=out)
+        """The dot products with as many vectors as ``out`` is wide, which for the cosine are taken at length 1."""
+        return np.matmul(queries, self._screened[: out.shape[1]].astype(queries.dtype, copy=False).T, out=out)
 
 
 class CodedCorpus:
@@ -72,9 +72,9 @@ class CodedCorpus:
         """Each product is a sum of one entry per piece, from a table of the queries' products with the centres."""
         pieces = zip(self._codebook, np.hsplit(queries, len(self._codebook)))
         tables = [(centres @ piece.T).astype(queries.dtype) for centres, piece in pieces]
-        for rows in chunks(len(self._lengths), _MEASURED_AT_ONCE):
+        for rows in chunks(out.shape[1], _MEASURED_AT_ONCE):
             out[:, rows] = sum(table[own[rows]] for table, own in zip(tables, self._codes)).T
-        return np.divide(out, self._lengths.astype(out.dtype), out=out)
+        return np.divide(out, self._lengths[: out.shape[1]].astype(out.dtype), out=out)
 
 
 class TileDistances:
@@ -96,15 +96,22 @@ class TileDistances:
             self.precision = np.float32 if max(self.query_terms.max(), corpus_terms.max()) < 1e30 else np.float64
             self.corpus_terms = corpus_terms.astype(self.precision)
 
-    def screens(self) -> Iterator[tuple[slice, np.ndarray]]:
-        """A few queries at a time, with their screen values. The next step overwrites those."""
-        space = np.empty((min(len(self.queries), _QUERIES_AT_ONCE), self.width), self.precision)
+    def screens(self, visible: np.ndarray | None = None) -> Iterator[tuple[slice, np.ndarray]]:
+        """A few queries at a time, with their screen values. The next step overwrites those.
+
+        ``visible`` limits each query to that many leading corpus rows; later values are infinite or left out.
+        """
+        visible = np.full(len(self.queries), self.width) if visible is None else visible
+        space = np.empty(min(len(self.queries), _QUERIES_AT_ONCE) * self.width, self.precision)
         for chunk in chunks(len(self.queries), _QUERIES_AT_ONCE):
+            seen_by_all, width = visible[chunk].min(), max(visible[chunk].max(), 1)
             queries = self.queries[chunk] / (-self.query_divisors[chunk, None] if self.is_cosine else np.float64(-0.5))
             queries[:, self.corpus.earlier] = _PENALTY * (queries[:, self.corpus.earlier] != 0)
-            screen = self.corpus.products(queries.astype(self.precision), space[: len(queries)])
+            screen = space[: len(queries) * width].reshape(-1, width)
+            self.corpus.products(queries.astype(self.precision), screen)
             if not self.is_cosine:
-                screen += self.corpus_terms
+                screen += self.corpus_terms[:width]
+            screen[:, seen_by_all:][np.arange(seen_by_all, width) >= visible[chunk, None]] = np.inf
             for part in chunks(len(screen), max(1, _SCREENED_AT_ONCE // self.width)):
                 yield slice(chunk.start + part.start, chunk.start + part.stop), screen[part]
 

@@ -103,15 +103,12 @@ def nearest_earlier(points: Points, reaches: DataFrame, k: int, metric: str = "c
 
     ``reaches`` gives a ``reach`` per ``vector_key``; farther neighbours are of no interest and may be missed.
     """
+    # Of equal vectors, only the first k can be among anyone's k nearest.
     points = points.listing(k)
     rows = points.spread(points.vectors.select(VECTOR_KEY, EMBEDDING).join(reaches, VECTOR_KEY, "left"))
     rows = rows.withColumnRenamed(points.id_column, BEFORE)
-    # Of equal vectors, only the first k can be among anyone's k nearest.
-    firsts = points.vectors.withColumn("_id", F.explode("ids"))
-    singles = firsts.withColumns({"ids": F.array("_id"), "weight": F.lit(1)}).drop("_id")
-    corpus = replace(points, vectors=singles, distinct=singles.count())
     queries = replace(points, vectors=rows, distinct=points.count)
-    found = _nearest(queries, corpus, k, metric, reach=F.coalesce("reach", F.lit(INFINITY)))
+    found = _nearest(queries, points, k, metric, reach=F.coalesce("reach", F.lit(INFINITY)))
     return found.select(F.col(BEFORE).alias(points.id_column), HITS)
 
 

@@ -35,7 +35,7 @@ class SearchedRows:
     def nearest(self, queries: pa.Table, k: int) -> pa.Table:
         """The queries with their ``k`` nearest ``hits`` in place of their embedding.
 
-        Queries that have the column ``BEFORE`` see only smaller ids; each corpus row must then list just one.
+        Queries that have the column ``BEFORE`` see only smaller ids.
         Hits that the queries bring along from other corpus rows compete too, and spare measuring any farther pair.
         """
         if HITS not in queries.column_names:
@@ -49,12 +49,24 @@ class SearchedRows:
 
     def _nearest_within(self, queries: pa.Table, k: int, reaches: np.ndarray) -> pa.Table:
         """Hits beyond a query's reach may be left out."""
+        if BEFORE not in queries.column_names:
+            return self._nearest_seen(queries, k, reaches, np.full(len(queries), len(self.ids)))
+        seen = np.searchsorted(self.sorted_ids.to_numpy(zero_copy_only=False), queries[BEFORE].to_numpy())
+        # Queries that see equally far are screened together, so the rows beyond are never multiplied.
+        order = np.argsort(seen)
+        return self._nearest_seen(queries.take(order), k, reaches[order], seen[order]).take(np.argsort(order))
+
+    def _nearest_seen(self, queries: pa.Table, k: int, reaches: np.ndarray, seen: np.ndarray) -> pa.Table:
+        """Each query's hits among as many of the smallest ids as it has ``seen``."""
         tile, copies, found = TileDistances(queries, self.side, self.metric), self.copies, []
         bounds = (np.square(reaches) if self.metric == "l2" else reaches) - tile.query_terms
-        for chunk, screen in tile.screens():
-            if BEFORE in queries.column_names:
-                screen[self.ids.to_numpy(zero_copy_only=False) >= queries[BEFORE].to_numpy()[chunk, None]] = np.inf
-            bound = np.fmin(bounds[chunk], _kth_at_most(screen, copies, k))
+        ranks, starts = self.rank_lists.flatten().to_numpy().astype(np.int64), np.cumsum(copies) - copies
+        for chunk, screen in tile.screens(np.searchsorted(ranks[starts], seen)):
+            # No neighbour is farther than a vector of which the query sees k copies.
+            piles = np.flatnonzero(copies[: screen.shape[1]] >= k)
+            is_full = ranks[starts[piles] + k - 1] < seen[chunk, None]
+            to_pile = np.where(is_full, screen.take(piles, axis=1), np.inf).min(axis=1, initial=np.inf)
+            bound = np.fmin(bounds[chunk], np.minimum(to_pile, _kth_at_most(screen, k)))
             rows, columns = tile.candidates(chunk, screen, bound)
             distances = tile.measure(rows, columns)
             # A query's candidates come in order of id, which the sort keeps among equal distances.
@@ -62,6 +74,8 @@ class SearchedRows:
             # Each of the best vectors stands for its copies, which compete again by id.
             pairs = np.repeat(best, copies[columns[best]])
             id_ranks = self.rank_lists.take(columns[best]).flatten().to_numpy()
+            is_seen = id_ranks < seen[rows[pairs]]
+            pairs, id_ranks = pairs[is_seen], id_ranks[is_seen]
             kept = _first_k(rows[pairs], k, distances[pairs].round(PLACES), id_ranks)
             found.append((rows[pairs[kept]], id_ranks[kept], distances[pairs[kept]]))
 
@@ -115,18 +129,17 @@ def first_ids(side: pa.Table) -> pa.Array:
     return pc.list_element(side["ids"], 0).combine_chunks()
 
 
-def _kth_at_most(screen: np.ndarray, copies: np.ndarray, k: int) -> np.ndarray:
+def _kth_at_most(screen: np.ndarray, k: int) -> np.ndarray:
     """A close upper bound on each row's ``k``-th smallest value, far cheaper than selecting it.
 
-    The ``k``-th smallest of the minima of many strips is one. So is any vector that has ``k`` copies.
+    The ``k``-th smallest of the minima of many strips is one.
     """
     count, width = screen.shape
-    bound = screen.take(np.flatnonzero(copies >= k), axis=1).min(axis=1, initial=np.inf)
     if width < k:
-        return bound
+        return np.full(count, np.inf)
     strips = min(width, _STRIPS_PER_NEIGHBOR * k)
     minima = screen[:, : width - width % strips].reshape(count, -1, strips).min(axis=1)
-    return np.minimum(bound, np.partition(minima, k - 1, axis=1)[:, k - 1])
+    return np.partition(minima, k - 1, axis=1)[:, k - 1]
 
 
 def _first_k(rows: np.ndarray, k: int, *sort_keys: np.ndarray) -> np.ndarray:
