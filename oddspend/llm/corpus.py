@@ -15,6 +15,8 @@ WORD = r"[^\x20\x09-\x0D]+"
 KEY_TYPE = "struct<doc_id: bigint, version: bigint>"
 
 _SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+_MAX_SIEVE_WORDS = 1 << 19
+_KEYS_PER_SIEVE_WORD = 4
 
 
 def whole_text() -> Column:
@@ -37,6 +39,20 @@ def keyed_texts(docs: DataFrame, *columns: Column | str) -> DataFrame:
     return docs.select(document_key().alias("key"), whole_text().alias("text"), *columns)
 
 
+def fetch_texts(texts: DataFrame, wanted: DataFrame) -> DataFrame:
+    """The rows of ``wanted``, a settled table with each ``key`` once, joined to their keyed texts.
+
+    A broadcast bitmap of bounded size, with a bit for the hash of each wanted key, keeps most other texts out of the
+    join's shuffle.
+    """
+    words, hashed = min(wanted.count() // _KEYS_PER_SIEVE_WORD + 1, _MAX_SIEVE_WORDS), F.xxhash64("key")
+    word, bit = F.pmod(F.shiftright(hashed, 6), F.lit(words)), F.pmod(hashed, F.lit(64)).cast("int")
+    bits = F.bit_or(F.call_function("shiftleft", F.lit(1).cast("long"), bit))
+    sieve = wanted.groupBy(word.alias("word")).agg(bits.alias("bits"))
+    likely = texts.join(F.broadcast(sieve), (word == F.col("word")) & (F.getbit("bits", bit) == 1), "left_semi")
+    return likely.join(wanted, "key").dropDuplicates(["key"])
+
+
 def keyed_documents(docs: DataFrame) -> DataFrame:
     """Each document once, as its ``key`` and a struct ``document`` in which its columns cannot clash with others."""
     require_columns(docs, ["doc_id", "text"])

@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 
 from oddspend.llm import arrays
 from oddspend.llm.arrays import Batches
-from oddspend.llm.corpus import KEY_TYPE, distil, keyed_documents, keyed_texts, settle, unpacked
+from oddspend.llm.corpus import KEY_TYPE, distil, fetch_texts, keyed_documents, keyed_texts, settle, unpacked
 from oddspend.llm.linking import Classes, every_link, linked_components, with_classes
 from oddspend.llm.signature_tree import similar_sets
 from oddspend.sources.scratch import release
@@ -155,7 +155,7 @@ def _profiles_and_sets(docs: DataFrame, similarity: Similarity) -> tuple[DataFra
     release(prefixes)
 
     chosen = profiles.filter("may_link").groupBy("node").agg(F.min("key").alias("key"))
-    chosen = texts.join(chosen, "key").dropDuplicates(["key"])
+    chosen = fetch_texts(texts, settle(chosen))
     sets = chosen.mapInArrow(spell_out, "node binary, bytes bigint, overlap bigint, shingles array<bigint>")
     return profiles.drop("may_link"), settle(sets)
 
