@@ -24,7 +24,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from oddspend.llm import arrays
-from oddspend.llm.corpus import distil, keyed_texts, settle
+from oddspend.llm.corpus import distil, fetch_texts, keyed_texts, settle
 from oddspend.llm.edit_distance import greedy_edits, within_edits
 from oddspend.llm.linking import Classes, LinkFinder, linked_components, with_classes
 from oddspend.sources.scratch import release
@@ -34,6 +34,8 @@ _GRAM_BANDS = 24
 _GRAMS_PER_BAND = 3
 _BAND_GRAM_CHARS = 10
 _SCREEN_GRAM_CHARS = 6
+_SLOTS_PER_GRAM = 32
+_MAX_SLOT_BITS = 24
 _HASH_BASE = np.uint64(0x9E3779B97F4A7C15)
 _STEPS_AT_ONCE = 128
 _BLOCK_BYTES = 1 << 25
@@ -158,22 +160,28 @@ def _components(printed: DataFrame, texts: DataFrame, embedding: EditEmbedding,
     wanted = settle(distinct.join(members, "node", "left_semi"))
     release(distinct)
 
-    suspects = texts.join(wanted, "key").dropDuplicates(["key"])
+    suspects = fetch_texts(texts, wanted)
     suspects = settle(suspects.select("node", "text", "bands", F.octet_length("text").alias("bytes")))
     return linked_components(members, suspects, verify)
 
 
 def _verified(tile: pa.Table, classes: Classes, max_edits: int, edit_percent: int) -> Iterator[tuple[int, int]]:
-    """An edit spoils only the grams that overlap it, so counting shared grams rules out most false candidates."""
+    """An edit spoils only the grams that overlap it, so counting shared grams rules out most false candidates.
+
+    A text marks its grams in a table, in which all its candidates look up theirs. Collisions only raise the count.
+    """
     texts, bands = tile["text"].to_pylist(), np.array(tile["bands"].to_pylist())
-    grams = cache(lambda row: _numbered_grams(texts[row]))
+    bits = min((_SLOTS_PER_GRAM * max(1, *map(len, texts))).bit_length(), _MAX_SLOT_BITS)
+    slots, marks, marked = cache(lambda row: _gram_slots(texts[row], bits)), np.zeros(1 << bits, bool), 0
     for row, text in enumerate(texts):
         for other in np.flatnonzero((bands[:row] == bands[row]).any(axis=1)).tolist():
             shorter, longer = sorted((len(text), len(texts[other])))
             limit = max(max_edits, longer * edit_percent // 100)
             if longer - shorter > limit or classes.same(row, other):
                 continue
-            shared = np.intersect1d(grams(row), grams(other), assume_unique=True).size
+            if marked != row:
+                marks[slots(marked)], marks[slots(row)], marked = False, True, row
+            shared = np.count_nonzero(marks.take(slots(other)))
             if longer - shared > _SCREEN_GRAM_CHARS * limit:
                 continue
             if greedy_edits(text, texts[other]) <= limit or within_edits(text, texts[other], limit):
@@ -194,11 +202,18 @@ def _gram_bands(texts: pa.Array) -> pa.Array:
     return arrays.as_lists(np.full(len(texts), _GRAM_BANDS), np.concatenate(parts).view(np.int64))
 
 
-def _numbered_grams(text: str) -> np.ndarray:
-    """A text's grams, in which the first, second and later occurrences of one are told apart."""
-    points = np.frombuffer(text.encode("utf-32-le"), "<u4")
-    grams = np.sort(_grams(points, np.array([0, len(points)]), _SCREEN_GRAM_CHARS).view(np.int64))
-    return grams + (np.arange(len(grams)) - np.searchsorted(grams, grams))
+def _gram_slots(text: str, bits: int) -> np.ndarray:
+    """A hash of that many bits for each gram of a text, which tells its first, second and later occurrences apart."""
+    points = np.frombuffer((text + "\0" * _SCREEN_GRAM_CHARS).encode("utf-32-le"), "<u4")
+    factor, grams = np.uint32(_HASH_BASE >> 32), np.zeros(len(text), np.uint32)
+    for offset in range(_SCREEN_GRAM_CHARS):
+        grams += points[offset : offset + len(text)]
+        grams *= factor
+    grams.sort()
+    places = np.arange(len(text), dtype=np.uint32)
+    run_starts = places.copy()
+    run_starts[1:] *= grams[1:] != grams[:-1]
+    return ((grams + places - np.maximum.accumulate(run_starts)) * factor >> 32 - bits).astype(np.intp)
 
 
 def _grams(points: np.ndarray, bounds: np.ndarray, chars: int) -> np.ndarray:

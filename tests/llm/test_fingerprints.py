@@ -8,8 +8,10 @@ from pyspark.sql import functions as F
 
 from oddspend.llm.edit_distance import greedy_edits
 from oddspend.llm.fingerprints import EditEmbedding, near_duplicates
+from oddspend.session import session_with
 from tests.comparing import by_key
 from tests.llm.corpora import ODD_TEXTS, corpus, documents, edit_distance, mistyped, prose, with_clashing_columns
+from tests.sessions import shuffled_bytes
 
 EMBEDDING = EditEmbedding()
 
@@ -87,3 +89,13 @@ def test_equal_texts_share_a_class_whatever_their_rows_look_like(spark):
 
 def test_no_documents_give_no_rows(spark):
     assert near_duplicates(corpus(spark, [])).collect() == []
+
+
+def test_only_texts_that_share_a_band_are_shuffled(spark):
+    # Made-up texts of random letters, which no shuffle can compress.
+    texts = ["".join(random.Random(seed).choices("abcdefghijklmnopqrstuvwxyz", k=12_000)) for seed in range(120)]
+    docs = corpus(session_with(spark, {"spark.sql.autoBroadcastJoinThreshold": -1}), [*texts, f"x{texts[0]}"])
+    before = shuffled_bytes(spark)
+    sizes = by_key(near_duplicates(docs), "doc_id", "class_size")
+    assert shuffled_bytes(spark) - before < 0.6 * sum(map(len, texts))
+    assert sorted(sizes.values()) == [1] * 119 + [2, 2]
