@@ -3,18 +3,16 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Mapping
-from contextvars import copy_context
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from oddspend.operators.relational import first_per_group, require_columns
-from oddspend.sources.scratch import materialize, scratch_scope
+from oddspend.sources.scratch import materialize
 
 WORD = r"[^\x20\x09-\x0D]+"
 KEY_TYPE = "struct<doc_id: bigint, version: bigint>"
 
-_SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 _MAX_SIEVE_WORDS = 1 << 19
 _KEYS_PER_SIEVE_WORD = 4
 
@@ -79,22 +77,5 @@ def places_where(array: Column, holds: Callable[[Column, Column], Column]) -> Co
 
 
 def settle(df: DataFrame) -> DataFrame:
-    """Write ``df`` to the shared checkpoint folder and give it back as a scan.
-
-    The shuffle files that led to it are removed at once rather than at the next garbage collection, so a job needs
-    the disk of its largest step, not that of all steps together.
-    """
-    settings = df.sparkSession.conf
-    before = settings.get(_SHUFFLE_CLEANUP)
-    settings.set(_SHUFFLE_CLEANUP, "true")
-    try:
-        return materialize(df)
-    finally:
-        settings.set(_SHUFFLE_CLEANUP, before)
-
-
-def distil(spark: SparkSession, build: Callable[[], DataFrame]) -> DataFrame:
-    """Settle the table that ``build`` returns, and then remove all those that it settled on the way."""
-    outside = copy_context()
-    with scratch_scope(spark):
-        return outside.run(settle, build())
+    """Write ``df`` to the shared checkpoint folder, free the shuffle files that led to it, and give it as a scan."""
+    return materialize(df)

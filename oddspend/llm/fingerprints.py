@@ -24,10 +24,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from oddspend.llm import arrays
-from oddspend.llm.corpus import distil, fetch_texts, keyed_texts, settle
+from oddspend.llm.corpus import fetch_texts, keyed_texts, settle
 from oddspend.llm.edit_distance import greedy_edits, within_edits
 from oddspend.llm.linking import Classes, LinkFinder, linked_components, with_classes
-from oddspend.sources.scratch import release
+from oddspend.sources.scratch import distil, release
 
 _END = 255
 _GRAM_BANDS = 24

@@ -22,10 +22,10 @@ from pyspark.sql import functions as F
 
 from oddspend.llm import arrays
 from oddspend.llm.arrays import Batches
-from oddspend.llm.corpus import KEY_TYPE, distil, fetch_texts, keyed_documents, keyed_texts, settle, unpacked
+from oddspend.llm.corpus import KEY_TYPE, fetch_texts, keyed_documents, keyed_texts, settle, unpacked
 from oddspend.llm.linking import Classes, every_link, linked_components, with_classes
 from oddspend.llm.signature_tree import similar_sets
-from oddspend.sources.scratch import release
+from oddspend.sources.scratch import distil, release
 
 
 @dataclass(frozen=True)
