@@ -10,10 +10,14 @@ import numpy as np
 import pytest
 
 from oddspend import limits
+from oddspend.operators.search import joins, routing
 from oddspend.queries import evaluation
 from oddspend.session import concurrently, session_with
 from oddspend.sources.scratch import materialize, wide_rows
+from tests import brute_force
 from tests.awkward_tables import write_tables
+from tests.building import points_of
+from tests.comparing import by_key
 
 VECTORS = np.random.default_rng(0).normal(size=(320, 384)).astype(np.float32)
 MANY_TILES = {limits.TILE_ROWS.setting: 80, limits.PIECE_ROWS.setting: 80, limits.BROADCAST_QUERIES.setting: 0}
@@ -70,3 +74,17 @@ def test_overlapping_steps_leave_the_settings_as_they_were(spark):
 
 def test_choosing_a_threshold_removes_its_copies_of_the_vectors(copies_left):
     assert copies_left(evaluation.best_threshold) < 2.5
+
+
+def test_a_task_that_reads_the_whole_corpus_needs_no_merging(spark, monkeypatch):
+    def recorded(*arguments):
+        results.append(routing.compare(*arguments))
+        return results[-1]
+
+    monkeypatch.setattr(type(spark.sparkContext), "defaultParallelism", 1)
+    monkeypatch.setattr(joins, "compare", recorded)
+    matrix, results = VECTORS[:, :16], []
+    points = points_of(session_with(spark, MANY_TILES), matrix)
+    found = by_key(joins.with_neighbors(points, points, 3), "id", "hits.id")
+    assert found == dict(enumerate(brute_force.neighbors(matrix, matrix, 3, "cosine")))
+    assert [result.tiles_per_query for result in results] == [1]
