@@ -28,7 +28,7 @@ from oddspend.functions.matrices import chunks
 from oddspend.functions.numbers import constant_array
 from oddspend.functions.vectors import EMBEDDING
 from oddspend.operators.relational import salt
-from oddspend.sources.scratch import materialize
+from oddspend.sources.scratch import materialize, wide_rows
 
 BLOCK = "_block"
 VISITS = "_visits"
@@ -171,9 +171,11 @@ def _compare_by_cross_join(
         )
         return _compare_pieces(meetings, compare, arrow_schema, cumulative)
 
+    with wide_rows(routes.corpus.sparkSession):
+        corpus = materialize(_corpus_pieces(routes, piece_rows)).coalesce(parts)
+        queries = materialize(_query_pieces(routes.queries, shards, piece_rows)).repartitionById(shards, "shard")
     # Spark streams the left side of a cross join and holds a partition of the right side.
-    corpus = materialize(_corpus_pieces(routes, piece_rows)).coalesce(parts).hint("shuffle_replicate_nl")
-    pairs = corpus.join(_query_pieces(routes.queries, shards, piece_rows), F.array_contains(VISITS, F.col(BLOCK)))
+    pairs = corpus.hint("shuffle_replicate_nl").join(queries, F.array_contains(VISITS, F.col(BLOCK)))
     return TileResults(pairs.select("number", "queries", "corpus").mapInArrow(compare_pairs, schema), parts)
 
 
@@ -190,7 +192,7 @@ def _corpus_pieces(routes: Routes, piece_rows: int) -> DataFrame:
 
 
 def _query_pieces(queries: DataFrame, shards: int, piece_rows: int) -> DataFrame:
-    """One numbered row for each piece of the queries, with all blocks that it visits.
+    """One numbered row for each piece of the queries, with its shard and all blocks that it visits.
 
     Queries that visit the same blocks are put together, and those that visit most come first as they take longest.
     """
@@ -204,7 +206,7 @@ def _query_pieces(queries: DataFrame, shards: int, piece_rows: int) -> DataFrame
     order = breadth.desc(), VISITS, salt(queries.drop(EMBEDDING, VISITS), 2**30)
     pieces = queries.repartitionByRange(shards, *order).sortWithinPartitions(*order)
     pieces = pieces.mapInArrow(bundle, f"{VISITS} array<int>, queries binary")
-    return pieces.withColumn("number", F.monotonically_increasing_id())
+    return pieces.withColumns({"number": F.monotonically_increasing_id(), "shard": F.spark_partition_id()})
 
 
 def _compare_pieces(
@@ -248,14 +250,14 @@ def _pieces(batches: list[pa.RecordBatch], piece_rows: int) -> Iterator[pa.Table
 
 
 def _to_bytes(piece: pa.Table) -> pa.Array:
-    sink = pa.BufferOutputStream()
-    with pa.ipc.new_stream(sink, piece.schema) as writer:
+    sink, options = pa.BufferOutputStream(), pa.ipc.IpcWriteOptions(compression="zstd", use_threads=False)
+    with pa.ipc.new_stream(sink, piece.schema, options=options) as writer:
         writer.write_table(piece.combine_chunks())
     return pa.array([sink.getvalue().to_pybytes()])
 
 
 def _from_bytes(piece: pa.Scalar) -> pa.Table:
-    return pa.ipc.open_stream(piece.as_buffer()).read_all()
+    return pa.ipc.open_stream(piece.as_buffer(), options=pa.ipc.IpcReadOptions(use_threads=False)).read_all()
 
 
 def _of_block(values: np.ndarray) -> Column:

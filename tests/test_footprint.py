@@ -7,10 +7,12 @@ from datetime import datetime
 from pathlib import Path
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from oddspend import limits
-from oddspend.operators.search import joins, routing
+from oddspend.functions.matrices import from_matrix, pack
+from oddspend.operators.search import joins, routing, tiles
 from oddspend.queries import evaluation
 from oddspend.session import concurrently, session_with
 from oddspend.sources.scratch import materialize, wide_rows
@@ -88,3 +90,9 @@ def test_a_task_that_reads_the_whole_corpus_needs_no_merging(spark, monkeypatch)
     found = by_key(joins.with_neighbors(points, points, 3), "id", "hits.id")
     assert found == dict(enumerate(brute_force.neighbors(matrix, matrix, 3, "cosine")))
     assert [result.tiles_per_query for result in results] == [1]
+
+
+def test_pieces_are_stored_compressed():
+    piece = pa.table({"embedding": pack(from_matrix(VECTORS.round(1)))})
+    (stored,) = tiles._to_bytes(piece)
+    assert tiles._from_bytes(stored).equals(piece) and len(stored.as_py()) < piece.nbytes / 2
