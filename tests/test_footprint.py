@@ -96,3 +96,7 @@ def test_pieces_are_stored_compressed():
     piece = pa.table({"embedding": pack(from_matrix(VECTORS.round(1)))})
     (stored,) = tiles._to_bytes(piece)
     assert tiles._from_bytes(stored).equals(piece) and len(stored.as_py()) < piece.nbytes / 2
+
+
+def test_a_sweep_stores_its_means_and_not_its_neighbours(copies_left):
+    assert copies_left(evaluation.neighbor_count_sweep) < 2.2
