@@ -13,7 +13,7 @@ import pytest
 from oddspend import limits
 from oddspend.functions.matrices import from_matrix, pack
 from oddspend.operators.search import joins, routing, tiles
-from oddspend.queries import evaluation
+from oddspend.queries import detection, evaluation
 from oddspend.session import concurrently, session_with
 from oddspend.sources.scratch import materialize, wide_rows
 from tests import brute_force
@@ -100,3 +100,7 @@ def test_pieces_are_stored_compressed():
 
 def test_a_sweep_stores_its_means_and_not_its_neighbours(copies_left):
     assert copies_left(evaluation.neighbor_count_sweep) < 2.2
+
+
+def test_a_saved_index_is_the_only_copy_that_scoring_leaves(copies_left):
+    assert copies_left(detection.detect_from_saved_index) < 1.5
