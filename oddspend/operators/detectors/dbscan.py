@@ -26,7 +26,7 @@ from oddspend.operators.search.points import VECTOR_KEY, Points
 from oddspend.operators.search.routing import compare_with_each_other
 from oddspend.operators.search.selection import first_ids
 from oddspend.operators.search.tiles import BOTH_WAYS
-from oddspend.sources.scratch import materialize
+from oddspend.sources.scratch import distil, materialize, wide_rows
 
 NOISE = -1
 RADIUS = 0.3
@@ -48,7 +48,7 @@ def dbscan(
 
 def cluster_vectors(points: Points, radius: float, min_size: int, probes: int | None = None) -> DataFrame:
     """The result of :func:`dbscan` per ``vector_key``, with the vector's weight."""
-    assigned = materialize(_assign(points, [radius], min_size, probes))
+    assigned = distil(points.vectors.sparkSession, lambda: _assign(points, [radius], min_size, probes))
     roots = assigned.filter(F.col("root") == F.col("node")).select("root")
     numbers = with_position(roots, [], ["root"], "_number", at_most=points.distinct)
     cluster_no = F.coalesce(F.col("_number") - 1, F.lit(NOISE)).alias("cluster_no")
@@ -75,7 +75,9 @@ def _assign(points: Points, radii: Sequence[float], min_size: int, probes: int |
     schema = StructType().add("graph", "integer").add("node", points.id_type).add("other", points.id_type)
     schema.add("both_core", "boolean").add("found", "long")
     summarise = partial(_summarise_tile, radii=radii, min_size=min_size)
-    findings = materialize(compare_with_each_other(points, radii[-1], "cosine", summarise, schema, probes))
+    search = partial(compare_with_each_other, points, radii[-1], "cosine", summarise, schema, probes)
+    with wide_rows(points.vectors.sparkSession):
+        findings = distil(points.vectors.sparkSession, search)
 
     counts = findings.filter("other is null").groupBy(*_NODE).agg(F.sum("found").alias("neighbor_count"))
     is_core = F.col("neighbor_count") >= min_size

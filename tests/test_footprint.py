@@ -104,3 +104,7 @@ def test_a_sweep_stores_its_means_and_not_its_neighbours(copies_left):
 
 def test_a_saved_index_is_the_only_copy_that_scoring_leaves(copies_left):
     assert copies_left(detection.detect_from_saved_index) < 1.5
+
+
+def test_clustering_removes_its_copies_of_the_vectors(copies_left):
+    assert copies_left(detection.dbscan_clusters) < 2.5
