@@ -108,3 +108,7 @@ def test_a_saved_index_is_the_only_copy_that_scoring_leaves(copies_left):
 
 def test_clustering_removes_its_copies_of_the_vectors(copies_left):
     assert copies_left(detection.dbscan_clusters) < 2.5
+
+
+def test_combined_scoring_removes_the_copies_of_both_detectors(copies_left):
+    assert copies_left(detection.ensemble_scores) < 2.7
