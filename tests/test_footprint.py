@@ -13,6 +13,7 @@ import pytest
 from oddspend import limits
 from oddspend.functions.matrices import from_matrix, pack
 from oddspend.operators.search import joins, routing, tiles
+from oddspend.plans import comparison
 from oddspend.queries import detection, evaluation
 from oddspend.session import concurrently, session_with
 from oddspend.sources.scratch import materialize, wide_rows
@@ -112,3 +113,17 @@ def test_clustering_removes_its_copies_of_the_vectors(copies_left):
 
 def test_combined_scoring_removes_the_copies_of_both_detectors(copies_left):
     assert copies_left(detection.ensemble_scores) < 2.7
+
+
+def test_detectors_that_each_fill_the_cores_run_in_turn(spark, monkeypatch):
+    def stop(*_):
+        started.append(True)
+        raise InterruptedError
+
+    for detector in ("cluster_scores", "fit_on_points", "local_outlier_factor", "one_class_svm"):
+        monkeypatch.setattr(comparison, detector, stop)
+    monkeypatch.setattr(type(spark.sparkContext), "defaultParallelism", 1)
+    points, started = points_of(session_with(spark, MANY_TILES), VECTORS[:, :16]), []
+    with pytest.raises(InterruptedError):
+        comparison.compare_detectors(points, points.members)
+    assert len(started) == 1
