@@ -127,3 +127,7 @@ def test_detectors_that_each_fill_the_cores_run_in_turn(spark, monkeypatch):
     with pytest.raises(InterruptedError):
         comparison.compare_detectors(points, points.members)
     assert len(started) == 1
+
+
+def test_outlier_factors_leave_no_neighbour_lists(copies_left):
+    assert copies_left(detection.local_outlier_factor) < 2.2
