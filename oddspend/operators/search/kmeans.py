@@ -30,7 +30,7 @@ from oddspend.functions.matrices import (
 from oddspend.functions.vectors import EMBEDDING
 from oddspend.operators.ordering import with_position
 from oddspend.operators.search.points import VECTOR_KEY, Points
-from oddspend.sources.scratch import materialize, materialize_counted
+from oddspend.sources.scratch import materialize, materialize_counted, wide_rows
 
 _SAMPLES_PER_CENTRE = 32
 _MIN_SAMPLES = 256
@@ -108,8 +108,9 @@ def divide_into_cells(points: Points, cells: int | None = None, metric: str = "c
     """The points with learned centres and each vector's cell, ready for a search that probes cells."""
     if not points.distinct:
         return points
-    centres = learn_centres(points, cells, seed, unit=metric == "cosine")[0]
-    return replace(points, vectors=materialize(with_cell(points.vectors, centres, metric)), centres=centres)
+    with wide_rows(points.vectors.sparkSession):
+        centres = learn_centres(points, cells, seed, unit=metric == "cosine")[0]
+        return replace(points, vectors=materialize(with_cell(points.vectors, centres, metric)), centres=centres)
 
 
 def with_cell(df: DataFrame, centres: np.ndarray, metric: str) -> DataFrame:

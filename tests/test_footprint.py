@@ -131,3 +131,12 @@ def test_detectors_that_each_fill_the_cores_run_in_turn(spark, monkeypatch):
 
 def test_outlier_factors_leave_no_neighbour_lists(copies_left):
     assert copies_left(detection.local_outlier_factor) < 2.2
+
+
+def test_python_gets_wide_rows_a_few_megabytes_at_a_time(spark):
+    def sizes(batches):
+        return (pa.record_batch({"bytes": [batch.nbytes]}) for batch in batches)
+
+    rows = spark.range(0, 8_000, 1, 1).select(F.lpad(F.col("id").cast("string"), 3_000, "0"))
+    with wide_rows(spark):
+        assert max(row.bytes for row in rows.mapInArrow(sizes, "bytes long").collect()) < 9e6
