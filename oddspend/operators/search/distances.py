@@ -210,7 +210,10 @@ def _dots(left: np.ndarray, right: np.ndarray) -> np.ndarray:
 
 
 def _squared_distances(left: np.ndarray, right: np.ndarray) -> np.ndarray:
-    return squared_norms(np.subtract(left, right, dtype=np.float64))
+    squared = np.empty(len(left))
+    for rows in chunks(len(left), _MEASURED_AT_ONCE):
+        squared[rows] = squared_norms(np.subtract(left[rows], right[rows], dtype=np.float64))
+    return squared
 
 
 def _from_cosines(cosines: np.ndarray) -> np.ndarray:

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import time
+import tracemalloc
 from datetime import datetime
 from pathlib import Path
 
@@ -12,7 +13,7 @@ import pytest
 
 from oddspend import limits
 from oddspend.functions.matrices import from_matrix, pack
-from oddspend.operators.search import joins, routing, tiles
+from oddspend.operators.search import distances, joins, routing, tiles
 from oddspend.plans import comparison
 from oddspend.queries import detection, evaluation
 from oddspend.session import concurrently, session_with
@@ -50,6 +51,15 @@ def copies_left(spark, tables, tmp_path):
     return run
 
 
+def peak_bytes(action) -> int:
+    tracemalloc.start()
+    try:
+        action()
+        return tracemalloc.get_traced_memory()[1]
+    finally:
+        tracemalloc.stop()
+
+
 def test_a_stored_step_frees_its_shuffle_files(spark):
     folders = spark._jvm.org.apache.spark.SparkEnv.get().blockManager().diskBlockManager().localDirsString()
 
@@ -140,3 +150,9 @@ def test_python_gets_wide_rows_a_few_megabytes_at_a_time(spark):
     rows = spark.range(0, 8_000, 1, 1).select(F.lpad(F.col("id").cast("string"), 3_000, "0"))
     with wide_rows(spark):
         assert max(row.bytes for row in rows.mapInArrow(sizes, "bytes long").collect()) < 9e6
+
+
+def test_distances_between_columns_take_no_copy_of_them():
+    left, right = np.ones((10_000, 384), np.float32), np.zeros((10_000, 384), np.float32)
+    assert peak_bytes(lambda: distances._row_by_row(left, right, "squared_l2")) < left.nbytes / 4
+    assert set(distances._row_by_row(left, right, "squared_l2")) == {384}
