@@ -13,6 +13,7 @@ import pytest
 
 from oddspend import limits
 from oddspend.functions.matrices import from_matrix, pack
+from oddspend.operators.detectors import one_class
 from oddspend.operators.search import distances, joins, routing, tiles
 from oddspend.plans import comparison
 from oddspend.queries import detection, evaluation
@@ -156,3 +157,9 @@ def test_distances_between_columns_take_no_copy_of_them():
     left, right = np.ones((10_000, 384), np.float32), np.zeros((10_000, 384), np.float32)
     assert peak_bytes(lambda: distances._row_by_row(left, right, "squared_l2")) < left.nbytes / 4
     assert set(distances._row_by_row(left, right, "squared_l2")) == {384}
+
+
+def test_kernels_are_taken_a_few_vectors_at_a_time():
+    vectors, basis = pack(from_matrix(np.ones((10_000, 64), np.float32))), np.ones((512, 64))
+    parts = one_class.SvmSettings().kernels_in_parts(vectors, basis)
+    assert peak_bytes(lambda: [kernels.sum() for _, kernels in parts]) < 8 * len(vectors) * len(basis)
