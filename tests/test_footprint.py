@@ -12,9 +12,9 @@ import pyarrow as pa
 import pytest
 
 from oddspend import limits
-from oddspend.functions.matrices import from_matrix, pack
+from oddspend.functions.matrices import from_matrix, pack, sparse_vectors
 from oddspend.operators.detectors import one_class
-from oddspend.operators.search import distances, joins, routing, tiles
+from oddspend.operators.search import distances, joins, routing, selection, tiles
 from oddspend.plans import comparison
 from oddspend.queries import detection, evaluation
 from oddspend.session import concurrently, session_with
@@ -163,3 +163,12 @@ def test_kernels_are_taken_a_few_vectors_at_a_time():
     vectors, basis = pack(from_matrix(np.ones((10_000, 64), np.float32))), np.ones((512, 64))
     parts = one_class.SvmSettings().kernels_in_parts(vectors, basis)
     assert peak_bytes(lambda: [kernels.sum() for _, kernels in parts]) < 8 * len(vectors) * len(basis)
+
+
+def test_sparse_queries_are_not_all_unpacked_at_once():
+    count, size = 8_192, 1_024
+    words = pack(sparse_vectors((count, size), np.arange(count), np.arange(count) % 64, np.ones(count)))
+    queries = pa.table({"number": np.arange(count), "embedding": words})
+    corpus, found = pa.table({"embedding": words[:64], "ids": [[number] for number in range(64)]}), []
+    assert peak_bytes(lambda: found.extend(selection.nearest_in_tile(queries, corpus, 1, "cosine"))) < 4 * count * size
+    assert [hits[0]["id"] for hits in found[0]["hits"].to_pylist()] == list(np.arange(count) % 64)
