@@ -10,13 +10,14 @@ from pathlib import Path
 import numpy as np
 import pyarrow as pa
 import pytest
+from pyspark.sql import functions as F
 
 from oddspend import limits
 from oddspend.functions.matrices import from_matrix, pack, sparse_vectors
 from oddspend.operators.detectors import one_class
 from oddspend.operators.search import distances, joins, routing, selection, tiles
 from oddspend.plans import comparison
-from oddspend.queries import detection, evaluation, search
+from oddspend.queries import alerts, detection, evaluation, search
 from oddspend.session import concurrently, session_with
 from oddspend.sources.scratch import materialize, wide_rows
 from tests import brute_force
@@ -144,6 +145,10 @@ def test_outlier_factors_leave_no_neighbour_lists(copies_left):
     assert copies_left(detection.local_outlier_factor) < 2.2
 
 
+def test_raising_alerts_removes_its_copies_of_the_vectors(copies_left):
+    assert copies_left(alerts.raise_alerts) < 2.7
+
+
 def test_measuring_recall_leaves_no_copy_of_the_queries_per_setting(copies_left):
     assert copies_left(search.ann_recall_by_probes) < 5.5
 
