@@ -2,6 +2,12 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+from itertools import accumulate
+
+import numpy as np
+
+_COLUMNS_AT_ONCE = 128
 _PIECE_CHARS = 10
 _DRIFT_CHARS = 32
 
@@ -16,9 +22,7 @@ def within_edits(first: str, second: str, limit: int) -> bool:
     distance = len(longer) - len(shorter)
     if distance > limit:
         return False
-    for _ in ("start", "end"):
-        shared = _common_prefix(longer, shorter)
-        longer, shorter = longer[shared:][::-1], shorter[shared:][::-1]
+    longer, shorter = _without_common_ends(longer, shorter)
 
     band, lowest = (2 << 2 * limit) - 1, 1 << 2 * limit
     last_diagonal = 1 << limit + distance
@@ -43,6 +47,63 @@ def within_edits(first: str, second: str, limit: int) -> bool:
     return True
 
 
+def each_within_edits(pairs: Sequence[tuple[str, str, int]]) -> list[bool]:
+    """:func:`within_edits` for each of some ``(first, second, limit)``, but far faster for long texts or many pairs.
+
+    The bands of all pairs lie side by side in one integer, so that one step advances them all.
+    """
+    bands = undecided = [_Band(*pair) for pair in pairs]
+    while undecided := [band for band in undecided if band.spare >= 0 and len(band.columns)]:
+        _advance(undecided)
+    return [band.spare >= 0 for band in bands]
+
+
+class _Band:
+    """The diagonals that an alignment within the limit can touch, and the edits that it still has to ``spare``."""
+
+    def __init__(self, first: str, second: str, limit: int):
+        shorter, longer = sorted(_without_common_ends(first, second), key=len)
+        self.spare = limit - (len(longer) - len(shorter))
+        if self.spare < 0:
+            return
+        reach = min(self.spare // 2, len(shorter))
+        self.last_diagonal = reach + len(longer) - len(shorter)
+        self.cells, self.falls = (2 << self.last_diagonal + reach) - 1, (1 << reach) - 1
+        self.rises = self.cells ^ self.falls
+        # An empty byte after the cells takes up carries, also those of counting along the last diagonal.
+        self.bits = 8 * (self.cells.bit_length() // 8 + 2)
+        # Both texts get the same ending, which leaves their distance as it is and fills the last run of columns.
+        count = -(-len(shorter) // _COLUMNS_AT_ONCE) * _COLUMNS_AT_ONCE
+        both = shorter.ljust(count + reach, "\0") + longer.ljust(count + self.bits, "\0")
+        points = np.frombuffer(both.encode(), "u1") if both.isascii() else np.frombuffer(both.encode("utf-32-le"), "u4")
+        self.columns = points[:count, None]
+        self.rows = np.ndarray((count, self.bits), points.dtype, points[count:], strides=2 * points.strides)
+
+    def next_matches(self) -> np.ndarray:
+        """For each of the next columns, the bits of the cells whose two characters are equal."""
+        equal = self.rows[:_COLUMNS_AT_ONCE] == self.columns[:_COLUMNS_AT_ONCE]
+        self.rows, self.columns = self.rows[_COLUMNS_AT_ONCE:], self.columns[_COLUMNS_AT_ONCE:]
+        return np.packbits(equal, bitorder="little").reshape(_COLUMNS_AT_ONCE, -1)
+
+
+def _advance(bands: Sequence[_Band]) -> None:
+    """Take all bands through their next run of columns."""
+    offsets = list(accumulate((band.bits for band in bands), initial=0))
+    cells = rises = falls = last_diagonals = free_steps = 0
+    for band, offset in zip(bands, offsets):
+        cells, rises, falls = cells | band.cells << offset, rises | band.rises << offset, falls | band.falls << offset
+        last_diagonals |= 1 << offset + band.last_diagonal
+    for column in np.hstack([band.next_matches() for band in bands]).view(f"V{offsets[-1] // 8}").ravel().tolist():
+        matches = int.from_bytes(column, "little")
+        free = (((matches & rises) + rises) ^ rises | matches | falls) & cells
+        free_steps += free & last_diagonals
+        grows, shrinks, slid = falls | cells ^ (free | rises), free & rises, free >> 1 & cells
+        rises, falls = shrinks | cells ^ (slid | grows), slid & grows
+    for band, offset in zip(bands, offsets):
+        band.rises, band.falls = rises >> offset & band.cells, falls >> offset & band.cells
+        band.spare -= _COLUMNS_AT_ONCE - (free_steps >> offset + band.last_diagonal & 255)
+
+
 def greedy_edits(first: str, second: str) -> int:
     """The edits of an alignment that is quick to find: never fewer than the edit distance, and close for near copies.
 
@@ -65,6 +126,13 @@ def _rewritten(first: str, second: str) -> int:
     return max(len(first), len(second)) - shared - _common_prefix(first[shared:][::-1], second[shared:][::-1])
 
 
+def _without_common_ends(first: str, second: str) -> tuple[str, str]:
+    for _ in ("start", "end"):
+        shared = _common_prefix(first, second)
+        first, second = first[shared:][::-1], second[shared:][::-1]
+    return first, second
+
+
 def _common_prefix(first: str, second: str) -> int:
     low, high = 0, min(len(first), len(second))
     while low < high:

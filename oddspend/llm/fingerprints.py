@@ -16,6 +16,7 @@ from collections import defaultdict
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import cache, partial
+from itertools import compress
 
 import numpy as np
 import pyarrow as pa
@@ -25,7 +26,7 @@ from pyspark.sql import functions as F
 
 from oddspend.llm import arrays
 from oddspend.llm.corpus import fetch_texts, keyed_texts, settle
-from oddspend.llm.edit_distance import greedy_edits, within_edits
+from oddspend.llm.edit_distance import each_within_edits, greedy_edits
 from oddspend.llm.linking import Classes, LinkFinder, linked_components, with_classes
 from oddspend.sources.scratch import distil, release
 
@@ -36,10 +37,17 @@ _BAND_GRAM_CHARS = 10
 _SCREEN_GRAM_CHARS = 6
 _SLOTS_PER_GRAM = 32
 _MAX_SLOT_BITS = 24
+_PAIR_SLOTS = 1_024
 _HASH_BASE = np.uint64(0x9E3779B97F4A7C15)
 _STEPS_AT_ONCE = 128
+_PAIRS_AT_ONCE = 64
+# A pair that lost at most so many grams per edit allowed is probably a link. This only orders the work.
+_LIKELY_LOSS = 1.5
+_GRAM_BLOCK_BYTES = 1 << 16
 _BLOCK_BYTES = 1 << 25
 _HEX_DIGITS = np.frombuffer(b"0123456789abcdef", np.uint8)
+# The grams that a pair lost per edit allowed, its two rows, and the edits allowed.
+_Candidate = tuple[float, int, int, int]
 
 
 @dataclass(frozen=True)
@@ -166,13 +174,48 @@ def _components(printed: DataFrame, texts: DataFrame, embedding: EditEmbedding,
 
 
 def _verified(tile: pa.Table, classes: Classes, max_edits: int, edit_percent: int) -> Iterator[tuple[int, int]]:
-    """An edit spoils only the grams that overlap it, so counting shared grams rules out most false candidates.
+    """A quick alignment proves most likely links. The other candidates are then measured, a few at a time."""
+    texts, doubtful = tile["text"].to_pylist(), []
+    bands = pc.list_flatten(tile["bands"]).to_numpy().reshape(len(tile), -1)
+    for lost, other, row, limit in _candidates(texts, bands, classes, max_edits, edit_percent):
+        if lost <= _LIKELY_LOSS and greedy_edits(texts[row], texts[other]) <= limit:
+            yield other, row
+        else:
+            doubtful.append((lost, other, row, limit))
+    doubtful.sort(reverse=True)
+    while pairs := _next_pairs(doubtful, classes):
+        verdicts = each_within_edits([(texts[row], texts[other], limit) for other, row, limit in pairs])
+        for other, row, _ in compress(pairs, verdicts):
+            if not classes.same(row, other):
+                yield other, row
+
+
+def _next_pairs(doubtful: list[_Candidate], classes: Classes) -> list[tuple[int, int, int]]:
+    """Take unconnected pairs off the end of the list. One that likely links among them would connect has to wait."""
+    hoped, pairs, waiting = classes.copy(), [], []
+    while doubtful and len(pairs) < _PAIRS_AT_ONCE:
+        lost, other, row, limit = candidate = doubtful.pop()
+        if not hoped.same(row, other):
+            pairs.append((other, row, limit))
+            if lost <= _LIKELY_LOSS:
+                hoped.join(other, row)
+        elif not classes.same(row, other):
+            waiting.append(candidate)
+    doubtful += reversed(waiting)
+    return pairs
 
+
+def _candidates(
+    texts: list[str], bands: np.ndarray, classes: Classes, max_edits: int, edit_percent: int
+) -> Iterator[_Candidate]:
+    """The pairs of rows that share a band and may be close.
+
+    An edit spoils only the grams that overlap it, so counting shared grams rules out most false candidates.
     A text marks its grams in a table, in which all its candidates look up theirs. Collisions only raise the count.
     """
-    texts, bands = tile["text"].to_pylist(), np.array(tile["bands"].to_pylist())
     bits = min((_SLOTS_PER_GRAM * max(1, *map(len, texts))).bit_length(), _MAX_SLOT_BITS)
     slots, marks, marked = cache(lambda row: _gram_slots(texts[row], bits)), np.zeros(1 << bits, bool), 0
+    pairs = cache(lambda row: _pair_counts(texts[row]))
     for row, text in enumerate(texts):
         for other in np.flatnonzero((bands[:row] == bands[row]).any(axis=1)).tolist():
             shorter, longer = sorted((len(text), len(texts[other])))
@@ -181,18 +224,27 @@ def _verified(tile: pa.Table, classes: Classes, max_edits: int, edit_percent: in
                 continue
             if marked != row:
                 marks[slots(marked)], marks[slots(row)], marked = False, True, row
-            shared = np.count_nonzero(marks.take(slots(other)))
-            if longer - shared > _SCREEN_GRAM_CHARS * limit:
-                continue
-            if greedy_edits(text, texts[other]) <= limit or within_edits(text, texts[other], limit):
-                yield other, row
+            shared = int(np.count_nonzero(marks.take(slots(other))))
+            if longer - shared <= _SCREEN_GRAM_CHARS * limit and _may_be_close(pairs(row), pairs(other), limit):
+                yield (longer - shared) / max(limit, 1), other, row, limit
+
+
+def _pair_counts(text: str) -> np.ndarray:
+    """How often each hash of two adjacent characters occurs in a text."""
+    points = np.frombuffer(text.encode("utf-32-le"), "<u4")
+    return np.bincount((points[:-1] * 33 + points[1:]) % _PAIR_SLOTS, minlength=_PAIR_SLOTS).astype(np.int32)
+
+
+def _may_be_close(counts: np.ndarray, other_counts: np.ndarray, limit: int) -> bool:
+    """An edit ends at most two pairs of characters and makes at most two. That catches a rewritten passage."""
+    return np.abs(counts - other_counts).sum() <= 4 * limit
 
 
 def _gram_bands(texts: pa.Array) -> pa.Array:
     """For each band, a hash of the grams of a text that come first in a few random orders of all grams."""
     factors = arrays.scramble(np.arange(_GRAM_BANDS * _GRAMS_PER_BAND)).astype(np.uint32) | 1
     parts = [np.zeros(0, np.uint64)]
-    for block in arrays.blocks([pa.record_batch({"text": pc.utf8_rpad(texts, 1)})], "text"):
+    for block in arrays.blocks([pa.record_batch({"text": pc.utf8_rpad(texts, 1)})], "text", _GRAM_BLOCK_BYTES):
         points, bounds = arrays.code_points_of(block["text"])
         grams = _grams(points, bounds, _BAND_GRAM_CHARS).astype(np.uint32)
         bands = np.zeros((_GRAM_BANDS, len(block)), np.uint64)

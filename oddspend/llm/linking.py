@@ -29,6 +29,9 @@ class Classes:
     def __init__(self, parents: Sequence[int]):
         self._parents = list(parents)
 
+    def copy(self) -> Classes:
+        return Classes(self._parents)
+
     def same(self, first: int, second: int) -> bool:
         return self._root(first) == self._root(second)
 

@@ -3,11 +3,14 @@ from __future__ import annotations
 import random
 from statistics import mean
 
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from oddspend.llm.edit_distance import greedy_edits
+from oddspend.llm import fingerprints
+from oddspend.llm.edit_distance import each_within_edits, greedy_edits
 from oddspend.llm.fingerprints import EditEmbedding, near_duplicates
+from oddspend.llm.linking import Classes
 from oddspend.session import session_with
 from tests.comparing import by_key
 from tests.llm.corpora import ODD_TEXTS, corpus, documents, edit_distance, mistyped, prose, with_clashing_columns
@@ -99,3 +102,28 @@ def test_only_texts_that_share_a_band_are_shuffled(spark):
     sizes = by_key(near_duplicates(docs), "doc_id", "class_size")
     assert shuffled_bytes(spark) - before < 0.6 * sum(map(len, texts))
     assert sorted(sizes.values()) == [1] * 119 + [2, 2]
+
+
+def test_pairs_measured_side_by_side_are_each_judged_at_their_own_limit():
+    # Made-up texts of very few letters, deliberately mistyped, which can be aligned in many ways.
+    draw, pairs, expected = random.Random(5), [], []
+    for length in (0, 1, 7, 127, 128, 129, 260) * 3:
+        text = "".join(draw.choices(draw.choice(["ab", "a\0", "aé𝄞"]), k=length))
+        copy = mistyped(f"{text}b", draw.randrange(1 + length // 4), draw)
+        distance = edit_distance(text, copy)
+        for limit in (0, max(distance - 1, 0), distance, distance + 1, 300):
+            pairs.append((text, copy, limit))
+            expected.append(distance <= limit)
+    assert each_within_edits(pairs) == expected
+
+
+def test_near_misses_are_measured_many_at_a_time(monkeypatch):
+    def counted(pairs):
+        batches.append(len(pairs))
+        return each_within_edits(pairs)
+
+    monkeypatch.setattr(fingerprints, "each_within_edits", counted)
+    text, batches = prose(1, 600)[:1_800], []
+    tile = pa.table({"text": [text[cut:] + text[:cut] for cut in range(0, 1_800, 150)], "bands": [[1]] * 12})
+    assert list(fingerprints._verified(tile, Classes(range(12)), max_edits=8, edit_percent=10)) == []
+    assert sum(batches) == 66 and len(batches) < 12
