@@ -11,6 +11,7 @@ from __future__ import annotations
 from collections.abc import Iterator
 from dataclasses import dataclass
 from fractions import Fraction
+from functools import reduce
 from itertools import pairwise
 
 import numpy as np
@@ -27,6 +28,8 @@ from oddspend.llm.linking import Classes, every_link, linked_components, with_cl
 from oddspend.llm.signature_tree import similar_sets
 from oddspend.sources.scratch import distil, release
 
+_PASSES = 2
+
 
 @dataclass(frozen=True)
 class Similarity:
@@ -145,11 +148,8 @@ def _profiles_and_sets(docs: DataFrame, similarity: Similarity) -> tuple[DataFra
 
     texts = keyed_texts(docs)
     schema = f"key {KEY_TYPE}, node binary, n_shingles bigint, spare bigint, prefix array<bigint>"
-    prefixes = settle(texts.mapInArrow(profile, schema))
-    holders = prefixes.select("key.*", F.explode("prefix").alias("shingle")).groupBy("shingle")
-    holder = F.struct(*(F.first(part).alias(part) for part in ("doc_id", "version")))
-    unique = holders.agg(F.count("*").alias("holders"), holder.alias("key")).filter("holders = 1")
-    profiles = prefixes.join(unique.groupBy("key").agg(F.count("*").alias("unique")), "key", "left")
+    prefixes = _numbered(texts.mapInArrow(profile, schema))
+    profiles = prefixes.join(_unique_counts(_postings(prefixes, "prefix")), "number", "left")
     may_link = F.isnotnull("node") & (F.coalesce("unique", F.lit(0)) <= F.col("spare"))
     profiles = settle(profiles.select("key", "node", "n_shingles", may_link.alias("may_link")))
     release(prefixes)
@@ -157,7 +157,28 @@ def _profiles_and_sets(docs: DataFrame, similarity: Similarity) -> tuple[DataFra
     chosen = profiles.filter("may_link").groupBy("node").agg(F.min("key").alias("key"))
     chosen = fetch_texts(texts, settle(chosen))
     sets = chosen.mapInArrow(spell_out, "node binary, bytes bigint, overlap bigint, shingles array<bigint>")
-    return profiles.drop("may_link"), settle(sets)
+    return profiles.drop("may_link"), _numbered(sets)
+
+
+def _numbered(df: DataFrame) -> DataFrame:
+    """Settle rows with a ``number`` each. It goes with each of their shingles, in far fewer bytes than a digest."""
+    return settle(df.withColumn("number", F.monotonically_increasing_id()))
+
+
+def _postings(numbered: DataFrame, shingles: str) -> DataFrame:
+    return numbered.select("number", F.explode(shingles).alias("shingle"))
+
+
+def _holders(postings: DataFrame) -> DataFrame:
+    """Each shingle with the count of its ``holders``, and the number of the first of them as its ``block``."""
+    return postings.groupBy("shingle").agg(F.count("*").alias("holders"), F.min("number").alias("block"))
+
+
+def _unique_counts(postings: DataFrame) -> DataFrame:
+    """Each ``number`` with its count of ``unique`` shingles. Only a share of all shingles is shuffled at a time."""
+    shares = (postings.filter(F.pmod(F.xxhash64("shingle"), F.lit(_PASSES)) == share) for share in range(_PASSES))
+    counts = [settle(_holders(share).filter("holders = 1").groupBy("block").count()) for share in shares]
+    return reduce(DataFrame.union, counts).groupBy(F.col("block").alias("number")).agg(F.sum("count").alias("unique"))
 
 
 def _blocks(sets: DataFrame) -> DataFrame:
@@ -167,10 +188,11 @@ def _blocks(sets: DataFrame) -> DataFrame:
     rest of their overlap. Every shingle that early sends its set to the block named after one holder of the shingle.
     Near copies thus meet in a few blocks rather than in one per shingle, and common passages make no block at all.
     """
-    postings = sets.select("node", "overlap", F.explode("shingles").alias("shingle"))
-    counted = postings.groupBy("shingle").agg(F.count("*").alias("holders"), F.min(F.xxhash64("node")).alias("block"))
-    shared = settle(counted.filter("holders > 1"))
-    tallies = postings.join(shared, "shingle").groupBy("node", "overlap", "holders", "block").count()
-    from_the_end = Window.partitionBy("node").orderBy(F.desc("holders"), F.desc("block"))
+    postings = _postings(sets, "shingles")
+    shared = settle(_holders(postings).filter("holders > 1"))
+    tallies = settle(postings.join(shared, "shingle").groupBy("number", "holders", "block").count())
+    release(shared)
+    tallies = tallies.join(sets.select("number", "node", "overlap"), "number")
+    from_the_end = Window.partitionBy("number").orderBy(F.desc("holders"), F.desc("block"))
     early = tallies.withColumn("following", F.sum("count").over(from_the_end)).filter("following >= overlap")
     return early.select("block", "node").distinct()

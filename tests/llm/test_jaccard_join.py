@@ -9,11 +9,14 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
+from oddspend.llm import jaccard_join
+from oddspend.llm.corpus import settle
 from oddspend.llm.jaccard_join import Similarity, drop_near_duplicates, jaccard_components, similar_pairs
 from oddspend.llm.linking import Classes
 from oddspend.llm.signature_tree import similar_sets
 from tests.comparing import by_key
 from tests.llm.corpora import ODD_TEXTS, corpus, documents, prose, with_clashing_columns, words_in
+from tests.sessions import shuffled_bytes
 
 
 def plain_shingles(text: str | None, width: int = 5) -> frozenset:
@@ -93,3 +96,16 @@ def test_one_document_of_each_group_stays_with_all_its_columns(spark):
 def test_documents_without_words_stand_alone(spark, texts):
     found = by_key(jaccard_components(corpus(spark, texts)), "doc_id", "n_shingles", "component_id")
     assert found == {doc_id: (0, doc_id) for doc_id in range(len(texts))}
+
+
+def test_no_step_shuffles_all_prefixes_at_once(spark, monkeypatch):
+    def measured(df):
+        before, settled = shuffled_bytes(spark), settle(df)
+        steps.append(shuffled_bytes(spark) - before)
+        return settled
+
+    # Made-up texts that share no word. Each has 3,200 shingles, of which 1,100 make its prefix.
+    texts, steps = [" ".join(f"w{doc_id}x{place}" for place in range(3_204)) for doc_id in range(60)], []
+    monkeypatch.setattr(jaccard_join, "settle", measured)
+    assert by_key(jaccard_components(corpus(spark, texts)), "doc_id", "component_id") == {n: n for n in range(60)}
+    assert max(steps) < 8 * 1_100 * len(texts)
