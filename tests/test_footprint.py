@@ -181,3 +181,7 @@ def test_sparse_queries_are_not_all_unpacked_at_once():
     corpus, found = pa.table({"embedding": words[:64], "ids": [[number] for number in range(64)]}), []
     assert peak_bytes(lambda: found.extend(selection.nearest_in_tile(queries, corpus, 1, "cosine"))) < 4 * count * size
     assert [hits[0]["id"] for hits in found[0]["hits"].to_pylist()] == list(np.arange(count) % 64)
+
+
+def test_measuring_detection_leaves_one_copy_of_the_vectors(copies_left):
+    assert copies_left(evaluation.detection_metrics) < 1.5
