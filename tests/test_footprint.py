@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from oddspend import limits
 from oddspend.functions.matrices import from_matrix, pack, sparse_vectors
 from oddspend.operators.detectors import one_class
-from oddspend.operators.search import distances, joins, routing, selection, tiles
+from oddspend.operators.search import distances, joins, rings, routing, selection, tiles
 from oddspend.plans import comparison
 from oddspend.queries import alerts, detection, evaluation, search
 from oddspend.session import concurrently, session_with
@@ -40,6 +40,15 @@ def tables(spark, tmp_path_factory) -> str:
     return write_tables(tmp_path_factory.mktemp("vectors"), rows)
 
 
+def session_in(spark, folder: Path, settings: dict):
+    shared = {"spark.sql.legacy.setCommandRejectsSparkCoreConfs": "false", "spark.checkpoint.dir": folder}
+    return session_with(spark, settings | shared)
+
+
+def copies_in(folder: Path) -> float:
+    return sum(file.stat().st_size for file in folder.rglob("*.parquet")) / VECTORS.nbytes
+
+
 @pytest.fixture
 def copies_left(spark, tables, tmp_path):
     """Runs a query, and tells how many times the bytes of the vectors it leaves in its checkpoint folder."""
@@ -185,3 +194,21 @@ def test_sparse_queries_are_not_all_unpacked_at_once():
 
 def test_measuring_detection_leaves_one_copy_of_the_vectors(copies_left):
     assert copies_left(evaluation.detection_metrics) < 1.5
+
+
+@pytest.mark.parametrize("pruned_percent", [0, 100])
+def test_a_search_holds_only_the_points_and_their_pieces_while_it_compares(
+    spark, tables, tmp_path, monkeypatch, pruned_percent
+):
+    def recorded(*arguments):
+        found = routing.compare(*arguments)
+        held.append((copies_in(tmp_path), found.rows._jdf.queryExecution().executedPlan().toString()))
+        return found
+
+    monkeypatch.setattr(joins, "compare", recorded)
+    monkeypatch.setattr(rings, "_MIN_BLOCKS", 4)
+    pruned, held = {limits.UNPRUNED_PAIRS.setting: 0, limits.PRUNED_PERCENT.setting: pruned_percent}, []
+    scored = detection.neighbor_scores_similarity_rule(session_in(spark, tmp_path, MANY_TILES | pruned), tables)
+    ((copies, plan),) = held
+    assert scored.count() == len(VECTORS)
+    assert copies < 3.3 and "Exchange" not in plan and plan.count("MapInArrow") == 1
