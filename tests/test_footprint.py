@@ -9,6 +9,7 @@ from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
@@ -62,6 +63,11 @@ def copies_left(spark, tables, tmp_path):
     return run
 
 
+def neighbor_lists_in(folder: Path) -> int:
+    stored, names = map(pq.read_table, folder.rglob("*.parquet")), {selection.HITS, "nearest_neighbors"}
+    return sum(len(table[name].drop_null()) for table in stored for name in names & set(table.column_names))
+
+
 def peak_bytes(action) -> int:
     tracemalloc.start()
     try:
@@ -212,3 +218,10 @@ def test_a_search_holds_only_the_points_and_their_pieces_while_it_compares(
     ((copies, plan),) = held
     assert scored.count() == len(VECTORS)
     assert copies < 3.3 and "Exchange" not in plan and plan.count("MapInArrow") == 1
+
+
+def test_a_distribution_of_distances_stores_no_neighbour_lists(spark, tables, tmp_path):
+    spread = evaluation.neighbor_distance_distribution(session_in(spark, tmp_path, MANY_TILES), tables).first()
+    means = np.sort(brute_force.distances(VECTORS, VECTORS, "cosine"))[:, :10].mean(axis=1)
+    assert (spread.score_count, spread.median) == (len(VECTORS), pytest.approx(np.median(means), abs=1e-6))
+    assert neighbor_lists_in(tmp_path) == 0
