@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from oddspend import limits
 from oddspend.functions.matrices import from_matrix, pack, sparse_vectors
-from oddspend.operators.detectors import one_class
+from oddspend.operators.detectors import one_class, scores
 from oddspend.operators.search import distances, joins, rings, routing, selection, tiles
 from oddspend.plans import comparison
 from oddspend.queries import alerts, detection, evaluation, search
@@ -225,3 +225,15 @@ def test_a_distribution_of_distances_stores_no_neighbour_lists(spark, tables, tm
     means = np.sort(brute_force.distances(VECTORS, VECTORS, "cosine"))[:, :10].mean(axis=1)
     assert (spread.score_count, spread.median) == (len(VECTORS), pytest.approx(np.median(means), abs=1e-6))
     assert neighbor_lists_in(tmp_path) == 0
+
+
+def test_raised_alerts_leave_no_vectors_behind(copies_left):
+    assert copies_left(alerts.raise_alerts) < 0.8
+
+
+def test_evidence_can_be_stored_for_flagged_rows_alone(spark, tmp_path):
+    matrix = np.vstack([VECTORS[0, :16] + VECTORS[:280, 16:32] / 100, VECTORS[280:, :16]])
+    points = points_of(session_in(spark, tmp_path, MANY_TILES), matrix)
+    found = by_key(scores.neighbor_scores(points, points, evidence="flagged"), "id", "nearest_neighbors")
+    assert found == dict(enumerate([None] * 280 + brute_force.neighbors(matrix[280:], matrix, 10, "cosine")))
+    assert neighbor_lists_in(tmp_path) == 40
