@@ -237,3 +237,8 @@ def test_evidence_can_be_stored_for_flagged_rows_alone(spark, tmp_path):
     found = by_key(scores.neighbor_scores(points, points, evidence="flagged"), "id", "nearest_neighbors")
     assert found == dict(enumerate([None] * 280 + brute_force.neighbors(matrix[280:], matrix, 10, "cosine")))
     assert neighbor_lists_in(tmp_path) == 40
+
+
+def test_compact_alerts_store_no_neighbour_lists(spark, tables, tmp_path):
+    assert alerts.compact_alerts(session_in(spark, tmp_path, MANY_TILES), tables).count() == len(VECTORS)
+    assert neighbor_lists_in(tmp_path) == 0
