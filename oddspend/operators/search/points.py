@@ -95,7 +95,8 @@ def as_queries(df: DataFrame, dimension: int = DEFAULT_DIMENSION) -> Queries:
     keyed = usable.withColumn(EMBEDDING, _packed_once(VECTOR_KEY, EMBEDDING))
     with wide_rows(df.sparkSession):
         keyed, (kept, count) = materialize_summed(keyed, F.isnotnull(EMBEDDING).cast("int"), F.lit(1))
-    vectors = keyed.select(VECTOR_KEY, EMBEDDING).dropna().dropDuplicates([VECTOR_KEY])
+    # Each task has already dropped its own copies, so sorting the vectors before the shuffle would only spill them.
+    vectors = keyed.select(VECTOR_KEY, EMBEDDING).dropna().repartition(VECTOR_KEY).dropDuplicates([VECTOR_KEY])
     return Queries(keyed.drop(EMBEDDING), vectors, kept, count)
 
 

@@ -18,7 +18,7 @@ from oddspend.functions.matrices import from_matrix, pack, sparse_vectors
 from oddspend.operators.detectors import one_class, scores
 from oddspend.operators.search import distances, joins, rings, routing, selection, tiles
 from oddspend.plans import comparison
-from oddspend.queries import alerts, detection, evaluation, search
+from oddspend.queries import alerts, detection, evaluation, inputs, search
 from oddspend.session import concurrently, session_with
 from oddspend.sources.scratch import materialize, wide_rows
 from tests import brute_force
@@ -242,3 +242,9 @@ def test_evidence_can_be_stored_for_flagged_rows_alone(spark, tmp_path):
 def test_compact_alerts_store_no_neighbour_lists(spark, tables, tmp_path):
     assert alerts.compact_alerts(session_in(spark, tmp_path, MANY_TILES), tables).count() == len(VECTORS)
     assert neighbor_lists_in(tmp_path) == 0
+
+
+def test_vectors_are_sorted_once_to_drop_their_copies(spark, tables):
+    queries, _ = inputs.new_and_stored_vectors(spark, tables)
+    assert queries.vectors._jdf.queryExecution().executedPlan().toString().count("Sort [") == 1
+    assert queries.vectors.count() == len(VECTORS)
