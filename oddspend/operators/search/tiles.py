@@ -177,23 +177,30 @@ def _compare_by_cross_join(
     with wide_rows(routes.corpus.sparkSession):
         queries = materialize_partitions(_query_pieces(routes.queries, shards, piece_rows))
         release(*routes.query_copies)
-        corpus = materialize(_corpus_pieces(routes, piece_rows)).coalesce(parts).hint("shuffle_replicate_nl")
+        corpus = _stored_corpus_pieces(routes, tile_rows, piece_rows).coalesce(parts).hint("shuffle_replicate_nl")
         release(*routes.corpus_copies)
     # Spark streams the left side of a cross join and holds a partition of the right side.
     pairs = corpus.join(queries, F.array_contains(VISITS, F.col(BLOCK)))
     return TileResults(pairs.select("number", "queries", "corpus").mapInArrow(compare_pairs, schema), parts)
 
 
-def _corpus_pieces(routes: Routes, piece_rows: int) -> DataFrame:
-    """One row for each piece of a block, in a partition of its own so that it is also read on its own."""
-    counts = np.ceil(routes.corpus_counts / piece_rows).clip(1)
-    number = _of_block(np.cumsum(counts) - counts) + salt(routes.corpus.drop(EMBEDDING), _of_block(counts))
+def _stored_corpus_pieces(routes: Routes, tile_rows: int, piece_rows: int) -> DataFrame:
+    """One row for each piece of a block, in a file of its own so that it is also read on its own.
 
-    def bundle(piece: pa.Table) -> pa.Table:
-        return pa.table({BLOCK: piece[BLOCK][:1].cast(pa.int32()), "corpus": _to_bytes(piece.drop_columns(_TILE))})
+    Several blocks are first shuffled so that no two share a partition. A single one is cut up where it lies.
+    """
+    corpus, strips = routes.corpus, np.ceil(routes.corpus_counts / tile_rows).clip(1)
+
+    def bundle(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for piece in _pieces(batches, piece_rows):
+            yield pa.record_batch({BLOCK: pa.array([piece[BLOCK][0].as_py()], pa.int32()), "corpus": _to_bytes(piece)})
 
-    dealt = routes.corpus.withColumn(_TILE, number).repartitionById(int(counts.sum()), _TILE)
-    return dealt.groupBy(_TILE).applyInArrow(bundle, f"{BLOCK} int, corpus binary")
+    if len(strips) == 1:
+        dealt = corpus.coalesce(int(strips[0]))
+    else:
+        strip = _of_block(np.cumsum(strips) - strips) + salt(corpus.drop(EMBEDDING), _of_block(strips))
+        dealt = corpus.repartitionById(int(strips.sum()), strip)
+    return materialize(dealt.mapInArrow(bundle, f"{BLOCK} int, corpus binary"), maxRecordsPerFile="1")
 
 
 def _query_pieces(queries: DataFrame, shards: int, piece_rows: int) -> DataFrame:
@@ -203,7 +210,7 @@ def _query_pieces(queries: DataFrame, shards: int, piece_rows: int) -> DataFrame
     """
 
     def bundle(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for piece in _pieces(list(batches), piece_rows):
+        for piece in _pieces(batches, piece_rows):
             visited = pa.array([pc.unique(pc.list_flatten(piece[VISITS])).to_numpy()], pa.list_(pa.int32()))
             yield pa.record_batch({VISITS: visited, "queries": _to_bytes(piece)})
 
@@ -247,10 +254,16 @@ def _visitors(queries: pa.Table, block: pa.Scalar) -> tuple[np.ndarray, pa.Table
     return rows, queries
 
 
-def _pieces(batches: list[pa.RecordBatch], piece_rows: int) -> Iterator[pa.Table]:
-    """The rows in pieces of equal size."""
-    if count := sum(map(len, batches)):
-        table = pa.Table.from_batches(batches)
+def _pieces(batches: Iterable[pa.RecordBatch], piece_rows: int) -> Iterator[pa.Table]:
+    """The rows in pieces, cut off as they arrive. The last two share what is left, so that neither is tiny."""
+    waiting = []
+    for batch in batches:
+        waiting.append(batch)
+        while sum(map(len, waiting)) >= 2 * piece_rows:
+            yield pa.Table.from_batches(waiting)[:piece_rows]
+            waiting = pa.Table.from_batches(waiting)[piece_rows:].to_batches()
+    if count := sum(map(len, waiting)):
+        table = pa.Table.from_batches(waiting)
         yield from (table[rows] for rows in chunks(count, math.ceil(count / math.ceil(count / piece_rows))))
 
 

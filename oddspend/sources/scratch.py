@@ -53,12 +53,13 @@ def fresh_folder(spark: SparkSession, name: str) -> str:
     return f"{shared_root(spark)}/{name}-{uuid.uuid4().hex}"
 
 
-def materialize(df: DataFrame, spark: SparkSession | None = None) -> DataFrame:
+def materialize(df: DataFrame, spark: SparkSession | None = None, **write_options: str) -> DataFrame:
     """Compute ``df`` once and give it back as a scan, in the session ``spark`` if that is another one."""
     spark = spark or df.sparkSession
     path = f"{_intermediate_folder(spark)}/{uuid.uuid4().hex}"
     with freeing_shuffles(df.sparkSession):
-        df.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "false").parquet(path)
+        writer = df.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "false")
+        writer.options(**write_options).parquet(path)
     table = spark.read.schema(df.schema).parquet(path)
     _written_to[table] = path
     return table

@@ -25,6 +25,7 @@ from tests import brute_force
 from tests.awkward_tables import write_tables
 from tests.building import points_of
 from tests.comparing import by_key
+from tests.sessions import shuffled_bytes
 
 VECTORS = np.random.default_rng(0).normal(size=(320, 384)).astype(np.float32)
 MANY_TILES = {limits.TILE_ROWS.setting: 80, limits.PIECE_ROWS.setting: 80, limits.BROADCAST_QUERIES.setting: 0}
@@ -248,3 +249,11 @@ def test_vectors_are_sorted_once_to_drop_their_copies(spark, tables):
     queries, _ = inputs.new_and_stored_vectors(spark, tables)
     assert queries.vectors._jdf.queryExecution().executedPlan().toString().count("Sort [") == 1
     assert queries.vectors.count() == len(VECTORS)
+
+
+def test_a_search_of_all_pairs_does_not_shuffle_the_corpus(spark):
+    points = points_of(session_with(spark, MANY_TILES), VECTORS)
+    before = shuffled_bytes(spark)
+    found = by_key(joins.with_neighbors(points, points, 3, "squared_l2"), "id", "hits.id")
+    assert shuffled_bytes(spark) - before < 1.6 * VECTORS.nbytes
+    assert found == dict(enumerate(brute_force.neighbors(VECTORS, VECTORS, 3, "squared_l2")))
