@@ -8,6 +8,7 @@ from __future__ import annotations
 
 import math
 from dataclasses import replace
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -27,6 +28,7 @@ from oddspend.functions.matrices import (
 )
 from oddspend.functions.numbers import INFINITY
 from oddspend.functions.vectors import EMBEDDING
+from oddspend.operators.search.bunches import among_partners, with_bunches
 from oddspend.operators.search.distances import SHARED_ELEMENT
 from oddspend.operators.search.points import VECTOR_KEY, Points, Queries
 from oddspend.operators.search.rings import divide_into_rings
@@ -103,7 +105,10 @@ def compare_with_each_other(
             or _mutually_by_bounds(points, metric, radius)
             or _all_unordered_pairs(points)
         )
-    return compare_in_tiles(routes, function, schema).rows
+    if metric != "cosine":
+        return compare_in_tiles(routes, function, schema).rows
+    narrowed = partial(among_partners, compare=function, radius=radius)
+    return compare_in_tiles(replace(routes, prepare=with_bunches), narrowed, schema).rows
 
 
 def is_large_and_sparse(queries: Queries, corpus: Points, metric: str) -> bool:

@@ -61,6 +61,7 @@ class Routes:
 
     ``query_total`` is the number of queries. It is left out if hardly any two of them visit the same blocks.
     The copies of either side are materialized tables that nothing reads once that side is stored in pieces.
+    ``prepare`` is applied once to each piece that is stored, for work that all its meetings gain from.
     """
 
     queries: DataFrame
@@ -70,6 +71,7 @@ class Routes:
     query_total: int | None = None
     query_copies: tuple[DataFrame, ...] = ()
     corpus_copies: tuple[DataFrame, ...] = ()
+    prepare: Callable[[pa.Table], pa.Table] | None = None
 
 
 @dataclass(frozen=True)
@@ -175,7 +177,7 @@ def _compare_by_cross_join(
         return _compare_pieces(meetings, compare, arrow_schema, cumulative)
 
     with wide_rows(routes.corpus.sparkSession):
-        queries = materialize_partitions(_query_pieces(routes.queries, shards, piece_rows))
+        queries = materialize_partitions(_query_pieces(routes, shards, piece_rows))
         release(*routes.query_copies)
         corpus = _stored_corpus_pieces(routes, tile_rows, piece_rows).coalesce(parts).hint("shuffle_replicate_nl")
         release(*routes.corpus_copies)
@@ -189,11 +191,12 @@ def _stored_corpus_pieces(routes: Routes, tile_rows: int, piece_rows: int) -> Da
 
     Several blocks are first shuffled so that no two share a partition. A single one is cut up where it lies.
     """
-    corpus, strips = routes.corpus, np.ceil(routes.corpus_counts / tile_rows).clip(1)
+    corpus, prepare, strips = routes.corpus, routes.prepare, np.ceil(routes.corpus_counts / tile_rows).clip(1)
 
     def bundle(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for piece in _pieces(batches, piece_rows):
-            yield pa.record_batch({BLOCK: pa.array([piece[BLOCK][0].as_py()], pa.int32()), "corpus": _to_bytes(piece)})
+            block = pa.array([piece[BLOCK][0].as_py()], pa.int32())
+            yield pa.record_batch({BLOCK: block, "corpus": _to_bytes(prepare(piece) if prepare else piece)})
 
     if len(strips) == 1:
         dealt = corpus.coalesce(int(strips[0]))
@@ -203,16 +206,17 @@ def _stored_corpus_pieces(routes: Routes, tile_rows: int, piece_rows: int) -> Da
     return materialize(dealt.mapInArrow(bundle, f"{BLOCK} int, corpus binary"), maxRecordsPerFile="1")
 
 
-def _query_pieces(queries: DataFrame, shards: int, piece_rows: int) -> DataFrame:
+def _query_pieces(routes: Routes, shards: int, piece_rows: int) -> DataFrame:
     """One numbered row for each piece of the queries, with all blocks that it visits.
 
     Queries that visit the same blocks are put together, so that a piece meets few pieces of the corpus.
     """
+    queries, prepare = routes.queries, routes.prepare
 
     def bundle(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for piece in _pieces(batches, piece_rows):
             visited = pa.array([pc.unique(pc.list_flatten(piece[VISITS])).to_numpy()], pa.list_(pa.int32()))
-            yield pa.record_batch({VISITS: visited, "queries": _to_bytes(piece)})
+            yield pa.record_batch({VISITS: visited, "queries": _to_bytes(prepare(piece) if prepare else piece)})
 
     breadth = F.col(HOME) if HOME in queries.columns else F.floor(F.log2(F.size(VISITS)))
     order = breadth.desc(), VISITS, salt(queries.drop(EMBEDDING, VISITS), 2**30)
