@@ -69,10 +69,10 @@ class Rings:
         return list_blocks(EMBEDDING, reach)
 
 
-def divide_into_rings(corpus: Points, metric: str, k: int | None = None) -> Rings:
+def divide_into_rings(corpus: Points, metric: str, k: int | None = None, most_pivots: int | None = None) -> Rings:
     """Choose pivots and place the corpus around them, for a search for ``k`` neighbours or by reach alone."""
     spark = corpus.vectors.sparkSession
-    pivots = spark.sparkContext.broadcast(_choose_pivots(corpus, metric))
+    pivots = spark.sparkContext.broadcast(_choose_pivots(corpus, metric, most_pivots or _MAX_PIVOTS))
 
     @F.arrow_udf("pivot long, offset double")
     def nearest_pivot(vectors: pa.Array) -> pa.Array:
@@ -94,9 +94,9 @@ def divide_into_rings(corpus: Points, metric: str, k: int | None = None) -> Ring
     return Rings(in_blocks, placed, block_sizes, metric, pivots, spark.sparkContext.broadcast(rings))
 
 
-def _choose_pivots(corpus: Points, metric: str) -> np.ndarray:
+def _choose_pivots(corpus: Points, metric: str, most: int) -> np.ndarray:
     """Pivots fitted to a sample, region by region. That keeps near ones together, and so in few blocks."""
-    count = int(np.clip(corpus.distinct // _VECTORS_PER_PIVOT, _REGIONS, _MAX_PIVOTS))
+    count = int(np.clip(corpus.distinct // _VECTORS_PER_PIVOT, _REGIONS, most))
     (regions,) = seed_centres(corpus, _REGIONS, seed=0, pieces=1, unit=metric == "cosine")
 
     def fit_region(sample: pa.Table) -> pa.Table:

@@ -36,6 +36,7 @@ from oddspend.operators.search.tiles import (
     BLOCK,
     BOTH_WAYS,
     HOME,
+    LOCALITY,
     VISITS,
     MergeFunction,
     Routes,
@@ -54,6 +55,8 @@ _ROWS_AT_ONCE = 256
 _SPARSE_HEAD_START = 80
 # Rings also keep a point's partners in few tiles, so among the points themselves they pay this many times earlier.
 _MUTUAL_HEAD_START = 16
+# Where bunches rule out the far groups, pivots need only bring near vectors together, and more would not repay.
+_PIVOTS_WITH_BUNCHES = 1_024
 
 
 def compare(
@@ -204,8 +207,8 @@ def _mutually_by_bounds(points: Points, metric: str, radius: float) -> Routes |
     """Of two blocks the later one visits. Its rings are the wider, and bounds rule out narrow ones far more often."""
     if points.distinct**2 / 2 * _MUTUAL_HEAD_START <= limits.UNPRUNED_PAIRS.of(points.vectors.sparkSession):
         return None
-    rings = divide_into_rings(points, metric)
-    in_blocks = rings.vectors.select(*_tile_columns(points), BLOCK)
+    rings = divide_into_rings(points, metric, most_pivots=_PIVOTS_WITH_BUNCHES if metric == "cosine" else None)
+    in_blocks = rings.vectors.select(*_tile_columns(points), BLOCK, F.col("pivot").alias(LOCALITY))
     visits = F.filter(rings.blocks_in_reach(F.lit(float(radius))), lambda block: block <= F.col(HOME))
     routed, query_counts = _routed(in_blocks.withColumnRenamed(BLOCK, HOME), visits, len(rings.block_sizes))
     return Routes(routed, in_blocks, query_counts, rings.block_sizes, points.distinct, (routed,), (rings.copy,))

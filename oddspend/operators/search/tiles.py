@@ -35,6 +35,8 @@ VISITS = "_visits"
 # Queries that name their own block as their home arrive in a tile with the mark of whether it is another one's.
 HOME = "_home"
 BOTH_WAYS = "both_ways"
+# Rows of one block that agree in this column lie near each other, and are kept in the same piece.
+LOCALITY = "_locality"
 # Takes a tile's queries and corpus rows, and gives its results a part at a time.
 TileFunction = Callable[[pa.Table, pa.Table], Iterator[pa.Table]]
 # Combines the results of the same queries for two parts of the corpus.
@@ -203,6 +205,8 @@ def _stored_corpus_pieces(routes: Routes, tile_rows: int, piece_rows: int) -> Da
     else:
         strip = _of_block(np.cumsum(strips) - strips) + salt(corpus.drop(EMBEDDING), _of_block(strips))
         dealt = corpus.repartitionById(int(strips.sum()), strip)
+    if LOCALITY in corpus.columns:
+        dealt = dealt.sortWithinPartitions(LOCALITY)
     return materialize(dealt.mapInArrow(bundle, f"{BLOCK} int, corpus binary"), maxRecordsPerFile="1")
 
 
@@ -219,7 +223,8 @@ def _query_pieces(routes: Routes, shards: int, piece_rows: int) -> DataFrame:
             yield pa.record_batch({VISITS: visited, "queries": _to_bytes(prepare(piece) if prepare else piece)})
 
     breadth = F.col(HOME) if HOME in queries.columns else F.floor(F.log2(F.size(VISITS)))
-    order = breadth.desc(), VISITS, salt(queries.drop(EMBEDDING, VISITS), 2**30)
+    alike = LOCALITY if LOCALITY in queries.columns else VISITS
+    order = breadth.desc(), alike, salt(queries.drop(EMBEDDING, VISITS), 2**30)
     pieces = queries.repartitionByRange(shards, *order).sortWithinPartitions(*order)
     pieces = pieces.mapInArrow(bundle, f"{VISITS} array<int>, queries binary")
     return pieces.withColumn("number", F.monotonically_increasing_id())

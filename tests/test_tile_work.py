@@ -10,6 +10,7 @@ from pyspark.sql.types import StructType
 from oddspend import limits
 from oddspend.functions.matrices import from_matrix, pack
 from oddspend.operators.search import bunches, routing
+from oddspend.operators.search.tiles import LOCALITY, compare_in_tiles
 from oddspend.session import session_with
 from tests import brute_force
 from tests.building import clumpy_vectors, points_of
@@ -50,3 +51,17 @@ def test_bunches_lose_no_pair(radius, dimension):
     is_near = brute_force.distances(*matrices, "cosine") <= radius
     pieces = (bunches.with_bunches(side_of(matrix)) for matrix in matrices)
     assert sum(bunches.among_partners(*pieces, pairs, radius)) == is_near.sum()
+
+
+def test_vectors_around_one_pivot_stay_in_the_same_piece(spark, monkeypatch):
+    def pivots_of_pieces(routes, *_):
+        def count(left, right):
+            yield pa.table({"pivots": [len(side[LOCALITY].unique()) for side in (left, right)]})
+
+        return compare_in_tiles(routes, count, StructType().add("pivots", "long"))
+
+    monkeypatch.setattr(routing, "compare_in_tiles", pivots_of_pieces)
+    monkeypatch.setattr("oddspend.operators.search.rings._MIN_BLOCKS", 6)
+    settings = {limits.UNPRUNED_PAIRS.setting: 0, limits.TILE_ROWS.setting: 400, limits.PIECE_ROWS.setting: 60}
+    points = points_of(session_with(spark, settings), grouped_vectors(60, 24))
+    assert routing.compare_with_each_other(points, 1.5, "cosine", None, None).groupBy().avg().first()[0] < 6
