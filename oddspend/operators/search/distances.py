@@ -7,6 +7,7 @@ Metrics are ``cosine`` (1 minus the cosine, 1 if either vector is zero, rounded
 from __future__ import annotations
 
 from collections.abc import Iterator, Sequence
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -22,6 +23,7 @@ SHARED_ELEMENT = "shared_element"
 
 _QUERIES_AT_ONCE = 512
 _SCREENED_AT_ONCE = 2**21
+_PAIRS_AT_ONCE = 2**17
 _MEASURED_AT_ONCE = 128
 # Picking out one pair's vectors costs about as much as this many cells of a matrix product.
 _PICKING_COST = 40
@@ -115,12 +117,19 @@ class TileDistances:
             for part in chunks(len(screen), max(1, _SCREENED_AT_ONCE // self.width)):
                 yield slice(chunk.start + part.start, chunk.start + part.stop), screen[part]
 
-    def candidates(self, chunk: slice, screen: np.ndarray, bound: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Query and corpus row of every pair whose screen value, free of error, may be within the bound."""
+    def candidates(self, chunk: slice, screen: np.ndarray, bound: np.ndarray) -> Iterator[tuple[np.ndarray, ...]]:
+        """Query and corpus row of every pair whose screen value, free of error, may be within the bound.
+
+        Where many are, as in a dense group or among ties, they come for a few whole queries at a time.
+        """
         farthest = _PENALTY / 2 if self.is_cosine else np.finfo(self.precision).max
         widened = np.minimum(bound + self._error(chunk, bound), farthest).astype(self.precision)
-        rows, columns = np.divmod(np.flatnonzero(screen <= widened[:, None]), screen.shape[1])
-        return rows + chunk.start, columns
+        is_close, cuts = screen <= widened[:, None], []
+        if np.count_nonzero(is_close) > _PAIRS_AT_ONCE:
+            cuts = np.flatnonzero(np.diff(np.cumsum(is_close.sum(axis=1)) // _PAIRS_AT_ONCE)) + 1
+        for start, stop in pairwise([0, *cuts, len(screen)]):
+            rows, columns = np.divmod(np.flatnonzero(is_close[start:stop]), screen.shape[1])
+            yield rows + (chunk.start + start), columns
 
     def measure(self, rows: np.ndarray, columns: np.ndarray) -> np.ndarray:
         """The exact distances of pairs that are ordered by query."""
@@ -144,14 +153,14 @@ class TileDistances:
         limits = np.square(radii) if self.metric == "l2" else np.asarray(radii)
         for chunk, screen in self.screens():
             bound = limits[-1] - self.query_terms[chunk]
-            rows, columns = self.candidates(chunk, screen, bound)
-            rough = screen[rows - chunk.start, columns] + self.query_terms[rows]
-            error = self._error(chunk, bound)[rows - chunk.start]
-            places = np.searchsorted(limits, rough + error)
-            doubtful = places != np.searchsorted(limits, rough - error)
-            places[doubtful] = np.searchsorted(radii, self.measure(rows[doubtful], columns[doubtful]))
-            inside = places < len(radii)
-            yield rows[inside], columns[inside], places[inside]
+            for rows, columns in self.candidates(chunk, screen, bound):
+                rough = screen[rows - chunk.start, columns] + self.query_terms[rows]
+                error = self._error(chunk, bound)[rows - chunk.start]
+                places = np.searchsorted(limits, rough + error)
+                doubtful = places != np.searchsorted(limits, rough - error)
+                places[doubtful] = np.searchsorted(radii, self.measure(rows[doubtful], columns[doubtful]))
+                inside = places < len(radii)
+                yield rows[inside], columns[inside], places[inside]
 
     def _error(self, chunk: slice, bound: np.ndarray) -> np.ndarray:
         """Per query, the most by which arithmetic and rounding can shift a screen value up to the bound."""

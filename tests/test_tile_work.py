@@ -8,12 +8,14 @@ import pytest
 from pyspark.sql.types import StructType
 
 from oddspend import limits
-from oddspend.functions.matrices import from_matrix, pack
-from oddspend.operators.search import bunches, routing
+from oddspend.functions.matrices import from_matrix, pack, sparse_vectors
+from oddspend.operators.detectors import dbscan
+from oddspend.operators.search import bunches, routing, selection
 from oddspend.operators.search.tiles import LOCALITY, compare_in_tiles
 from oddspend.session import session_with
 from tests import brute_force
 from tests.building import clumpy_vectors, points_of
+from tests.test_footprint import peak_bytes
 
 SMALL_PIECES = {limits.TILE_ROWS.setting: 200, limits.PIECE_ROWS.setting: 200}
 
@@ -24,6 +26,12 @@ def grouped_vectors(groups: int, size: int, dimension: int = 64, seed: int = 0)
     return (centres + random.normal(0, 0.1, centres.shape)).astype(np.float32)
 
 
+def two_words(count: int, size: int = 384) -> pa.Array:
+    """Sparse vectors that all share their first element."""
+    places = np.column_stack([np.zeros(count, int), 1 + np.arange(count) % (size - 1)]).ravel()
+    return sparse_vectors((count, size), np.repeat(np.arange(count), 2), places, np.ones(2 * count))
+
+
 def side_of(vectors: np.ndarray | pa.Array, first_id: int = 0) -> pa.Table:
     numbers = np.arange(len(vectors)) + first_id
     packed = pack(from_matrix(vectors) if isinstance(vectors, np.ndarray) else vectors)
@@ -65,3 +73,16 @@ def test_vectors_around_one_pivot_stay_in_the_same_piece(spark, monkeypatch):
     settings = {limits.UNPRUNED_PAIRS.setting: 0, limits.TILE_ROWS.setting: 400, limits.PIECE_ROWS.setting: 60}
     points = points_of(session_with(spark, settings), grouped_vectors(60, 24))
     assert routing.compare_with_each_other(points, 1.5, "cosine", None, None).groupBy().avg().first()[0] < 6
+
+
+def test_tied_neighbours_are_ranked_a_few_queries_at_a_time():
+    queries, corpus, found = side_of(np.ones((256, 4))).select(["embedding"]), side_of(np.ones((8_192, 4))), []
+    assert peak_bytes(lambda: found.extend(selection.nearest_in_tile(queries, corpus, 2, "cosine"))) < 40e6
+    assert [[hit["id"] for hit in hits] for hits in found[0]["hits"].to_pylist()] == [[0, 1]] * 256
+
+
+def test_a_dense_cluster_is_linked_a_few_rows_at_a_time():
+    left, right = side_of(np.ones((256, 4))).append_column("both_ways", [[True] * 256]), side_of(np.ones((8_192, 4)))
+    found = []
+    assert peak_bytes(lambda: found.extend(dbscan._summarise_tile(left, right, [0.3], 5))) < 40e6
+    assert sum(found[0]["found"].to_pylist()) == 2 * 256 * 8_192
