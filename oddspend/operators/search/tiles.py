@@ -14,6 +14,7 @@ import math
 from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
 from functools import reduce
+from itertools import groupby, pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -105,16 +106,23 @@ def compare_in_tiles(
     query_columns, corpus_columns = routes.queries.drop(VISITS).columns, routes.corpus.columns
 
     def compare_tile(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        query_rows, corpus_rows = [], []
-        for batch in batches:
-            query_rows.append(batch.select(query_columns).filter(batch[_IS_QUERY]))
-            corpus_rows.append(batch.select(corpus_columns).filter(pc.invert(batch[_IS_QUERY])))
-        for queries in _pieces(query_rows, piece_rows):
-            meetings = ((0, queries, corpus) for corpus in _pieces(corpus_rows, piece_rows))
-            yield from _compare_pieces(meetings, compare, arrow_schema, cumulative)
+        """The corpus rows come first and are held. The queries pass them piece by piece."""
+        corpus_rows = []
+        for is_query, side in groupby(batches, lambda batch: batch[_IS_QUERY][0].as_py()):
+            if not is_query:
+                corpus_rows = [batch.select(corpus_columns) for batch in side]
+                continue
+            for queries in _pieces((batch.select(query_columns) for batch in side), piece_rows):
+                meetings = ((0, queries, corpus) for corpus in _pieces(corpus_rows, piece_rows))
+                yield from _compare_pieces(meetings, compare, arrow_schema, cumulative)
+                pa.default_memory_pool().release_unused()
 
-    tiles = _with_tile_numbers(routes, shards, parts).repartitionById(tasks, _TILE).groupBy(_TILE)
-    return TileResults(tiles.applyInArrow(compare_tile, schema), int(parts.sum()))
+    def compare_tiles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for _, tile in groupby(_cut_between_sides(batches), lambda batch: batch[_TILE][0].as_py()):
+            yield from compare_tile(tile)
+
+    tiles = _with_tile_numbers(routes, shards, parts).repartitionById(tasks, _TILE)
+    return TileResults(tiles.sortWithinPartitions(_TILE, _IS_QUERY).mapInArrow(compare_tiles, schema), int(parts.sum()))
 
 
 def compare_by_scan(
@@ -263,6 +271,14 @@ def _visitors(queries: pa.Table, block: pa.Scalar) -> tuple[np.ndarray, pa.Table
     return rows, queries
 
 
+def _cut_between_sides(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Sorted rows in batches that each hold only one side of one tile."""
+    for batch in batches:
+        sides = 2 * batch[_TILE].to_numpy().astype(np.int64) + batch[_IS_QUERY].to_numpy(zero_copy_only=False)
+        edges = np.flatnonzero(np.diff(sides, prepend=-1, append=-1))
+        yield from (batch[start:stop] for start, stop in pairwise(edges))
+
+
 def _pieces(batches: Iterable[pa.RecordBatch], piece_rows: int) -> Iterator[pa.Table]:
     """The rows in pieces, cut off as they arrive. The last two share what is left, so that neither is tiny."""
     waiting = []

@@ -5,12 +5,13 @@ from __future__ import annotations
 import numpy as np
 import pyarrow as pa
 import pytest
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from oddspend import limits
 from oddspend.functions.matrices import from_matrix, pack, sparse_vectors
 from oddspend.operators.detectors import dbscan
-from oddspend.operators.search import bunches, routing, selection
+from oddspend.operators.search import bunches, routing, selection, tiles
 from oddspend.operators.search.tiles import LOCALITY, compare_in_tiles
 from oddspend.session import session_with
 from tests import brute_force
@@ -86,3 +87,16 @@ def test_a_dense_cluster_is_linked_a_few_rows_at_a_time():
     found = []
     assert peak_bytes(lambda: found.extend(dbscan._summarise_tile(left, right, [0.3], 5))) < 40e6
     assert sum(found[0]["found"].to_pylist()) == 2 * 256 * 8_192
+
+
+def test_a_task_does_not_hold_all_the_queries_of_its_tile(spark, monkeypatch):
+    def held(queries, corpus):
+        yield pa.table({"pairs": [len(queries) * len(corpus)], "bytes": [pa.total_allocated_bytes()]})
+
+    monkeypatch.setattr(type(spark.sparkContext), "defaultParallelism", 1)
+    session = session_with(spark, {limits.PIECE_ROWS.setting: 500, "spark.sql.execution.arrow.maxRecordsPerBatch": 500})
+    rows = session.range(20_000).withColumn("embedding", F.lpad(F.col("id").cast("string"), 1_000, "0"))
+    queries, corpus = rows.withColumn(tiles.VISITS, F.lit([0])), rows.filter("id < 9").withColumn(tiles.BLOCK, F.lit(0))
+    routes = tiles.Routes(queries, corpus, np.array([20_000]), np.array([9]))
+    found = tiles.compare_in_tiles(routes, held, StructType().add("pairs", "long").add("bytes", "long")).rows.toPandas()
+    assert found["pairs"].sum() == 9 * 20_000 and found["bytes"].max() < 10e6
