@@ -7,6 +7,7 @@ Metrics are ``cosine`` (1 minus the cosine, 1 if either vector is zero, rounded
 from __future__ import annotations
 
 from collections.abc import Iterator, Sequence
+from functools import cached_property
 from itertools import pairwise
 
 import numpy as np
@@ -14,7 +15,7 @@ import pyarrow as pa
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from oddspend.functions.matrices import chunks, divisors, squared_norms, stored_matrix
+from oddspend.functions.matrices import chunks, divisors, squared_norms, stored_matrix, unit_rows
 from oddspend.functions.vectors import EMBEDDING
 
 METRICS = ("cosine", "l2", "squared_l2")
@@ -29,6 +30,9 @@ _MEASURED_AT_ONCE = 128
 _PICKING_COST = 40
 # Added to a cosine screen value, this puts the pair beyond every true one.
 _PENALTY = 4.0
+# Up to this cosine distance, such a share of the elements is enough to tell most vectors from a query's neighbours.
+_SHORT_REACH = 0.06
+_ABRIDGED_SHARE = 0.2
 
 
 class PlainCorpus:
@@ -55,6 +59,19 @@ class PlainCorpus:
         """The dot products with as many vectors as ``out`` is wide, which for the cosine are taken at length 1."""
         return np.matmul(queries, self._screened[: out.shape[1]].astype(queries.dtype, copy=False).T, out=out)
 
+    def in_cosine_reach(self, queries: np.ndarray, reaches: np.ndarray) -> np.ndarray:
+        """For each query, whether any vector can be within its reach. Only short reaches are worth testing."""
+        is_open = (reaches > _SHORT_REACH) | bool(self.earlier.stop)
+        tested, error = np.flatnonzero(~is_open), 2 * (queries.shape[1] + 4) * float(np.finfo(np.float32).eps)
+        for rows in (tested[part] for part in chunks(len(tested), _QUERIES_AT_ONCE)):
+            highest = (_abridged(unit_rows(queries[rows])) @ self._abridged.T).max(axis=1)
+            is_open[rows] = highest >= 1 - reaches[rows] - error
+        return is_open
+
+    @cached_property
+    def _abridged(self) -> np.ndarray:
+        return _abridged(self._screened)
+
 
 class CodedCorpus:
     """A corpus side of product-quantised vectors. Only the few that pass the screen are ever decoded."""
@@ -210,6 +227,12 @@ def _row_by_row(left: np.ndarray, right: np.ndarray, metric: str) -> np.ndarray:
     return np.sqrt(squared) if metric == "l2" else squared
 
 
+def _abridged(units: np.ndarray) -> np.ndarray:
+    """Each vector's leading elements and the length of the rest. Their products are at least the cosines."""
+    leading, rest = np.hsplit(units, [int(units.shape[1] * _ABRIDGED_SHARE)])
+    return np.column_stack([leading, np.sqrt(squared_norms(rest))]).astype(np.float32)
+
+
 def _lengths(squared: np.ndarray) -> np.ndarray:
     return np.sqrt(np.where(squared > 0, squared, 1.0))
 

@@ -8,7 +8,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-from oddspend.functions.matrices import chunks, struct_of, to_lists
+from oddspend.functions.matrices import chunks, stored_matrix, struct_of, to_lists
 from oddspend.functions.vectors import EMBEDDING
 from oddspend.operators.search.distances import PLACES, CodedCorpus, PlainCorpus, TileDistances
 from oddspend.operators.search.points import VECTOR_KEY
@@ -44,9 +44,17 @@ class SearchedRows:
         known, reaches = queries[HITS].combine_chunks(), np.full(len(queries), np.inf)
         sizes = known.value_lengths().fill_null(0).to_numpy()
         reaches[sizes == k] = known.flatten().field("rounded").to_numpy()[np.cumsum(sizes)[sizes == k] - 1]
-        found = self._nearest_within(queries.drop_columns(HITS), k, reaches + 10.0**-PLACES)
+        reaches, is_open = reaches + 10.0**-PLACES, np.full(len(queries), True)
+        if not sizes.any():
+            return self._nearest_within(queries.drop_columns(HITS), k, reaches)
+        if self.metric == "cosine" and isinstance(self.side, PlainCorpus):
+            is_open = self.side.in_cosine_reach(stored_matrix(queries[EMBEDDING]), reaches)
         earlier = queries.drop_columns(EMBEDDING)
-        return nearest_of_both(earlier, found.cast(earlier.schema), k) if sizes.any() else found
+        if not is_open.any():
+            return earlier
+        found = self._nearest_within(queries.drop_columns(HITS).filter(is_open), k, reaches[is_open])
+        improved = nearest_of_both(earlier.filter(is_open), found.cast(earlier.schema), k).cast(earlier.schema)
+        return pa.concat_tables([earlier.filter(~is_open), improved]).take(np.argsort(is_open, kind="stable").argsort())
 
     def _nearest_within(self, queries: pa.Table, k: int, reaches: np.ndarray) -> pa.Table:
         """Hits beyond a query's reach may be left out."""

@@ -11,7 +11,7 @@ from pyspark.sql.types import StructType
 from oddspend import limits
 from oddspend.functions.matrices import from_matrix, pack, sparse_vectors
 from oddspend.operators.detectors import dbscan
-from oddspend.operators.search import bunches, routing, selection, tiles
+from oddspend.operators.search import bunches, distances, routing, selection, tiles
 from oddspend.operators.search.tiles import LOCALITY, compare_in_tiles
 from oddspend.session import session_with
 from tests import brute_force
@@ -100,3 +100,19 @@ def test_a_task_does_not_hold_all_the_queries_of_its_tile(spark, monkeypatch):
     routes = tiles.Routes(queries, corpus, np.array([20_000]), np.array([9]))
     found = tiles.compare_in_tiles(routes, held, StructType().add("pairs", "long").add("bytes", "long")).rows.toPandas()
     assert found["pairs"].sum() == 9 * 20_000 and found["bytes"].max() < 10e6
+
+
+def test_a_query_with_close_hits_is_compared_in_full_only_where_it_can_do_better(monkeypatch):
+    def recorded(queries, *arguments):
+        compared.append(len(queries))
+        return distances.TileDistances(queries, *arguments)
+
+    grouped, compared = grouped_vectors(40, 5, 384), []
+    later = np.vstack([grouped_vectors(300, 1, 384, seed=1), 2 * grouped[100:110]])
+    queries = side_of(grouped).select(["embedding"])
+    (known,) = selection.nearest_in_tile(queries, side_of(grouped, len(later)), 3, "cosine")
+    monkeypatch.setattr(selection, "TileDistances", recorded)
+    (found,) = selection.nearest_in_tile(queries.append_column("hits", known["hits"]), side_of(later), 3, "cosine")
+    expected = brute_force.neighbors(grouped, np.vstack([later, grouped]), 3, "cosine")
+    assert [[hit["id"] for hit in hits] for hits in found["hits"].to_pylist()] == expected
+    assert compared == [10]
