@@ -14,6 +14,8 @@ import pyarrow.compute as pc
 
 PACKED_VECTOR = "struct<size: int, layout: string, bytes: binary>"
 SPARSE_LAYOUT = "sparse"
+# A batch of sparse vectors takes many times its size once it is unpacked, so that is done to this many at a time.
+UNPACKED_AT_ONCE = 2_048
 
 _SPARSE_ELEMENT = np.dtype([("index", np.int32), ("value", np.float64)])
 

@@ -10,7 +10,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from oddspend.functions.matrices import to_matrix, weighted_sums
+from oddspend.functions.matrices import UNPACKED_AT_ONCE, chunks, to_matrix, weighted_sums
 from oddspend.functions.vectors import EMBEDDING, packed
 from oddspend.operators.detectors.dbscan import MIN_CLUSTER_SIZE, NOISE, RADIUS, cluster_vectors
 from oddspend.operators.hot_keys import attach_salted, hot_threshold
@@ -186,7 +186,7 @@ def _centroids(labelled: DataFrame) -> DataFrame:
     """Each cluster's size and its weighted sum of vectors, which points the same way as their mean."""
 
     def partial_sums(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in (whole[rows] for whole in batches for rows in chunks(len(whole), UNPACKED_AT_ONCE)):
             weights, numbers = batch["weight"].to_numpy(), batch["cluster_no"].to_numpy()
             # A leading 1 in every vector sums to the cluster's size.
             clusters, sums = weighted_sums(np.insert(to_matrix(batch[EMBEDDING]), 0, 1, axis=1), weights, numbers)

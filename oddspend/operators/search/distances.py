@@ -15,7 +15,7 @@ import pyarrow as pa
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from oddspend.functions.matrices import chunks, divisors, squared_norms, stored_matrix, unit_rows
+from oddspend.functions.matrices import UNPACKED_AT_ONCE, chunks, divisors, squared_norms, stored_matrix, unit_rows
 from oddspend.functions.vectors import EMBEDDING
 
 METRICS = ("cosine", "l2", "squared_l2")
@@ -198,7 +198,7 @@ def distance_between(left: Column | str, right: Column | str, metric: str) -> Co
 
     @F.arrow_udf("double")
     def distance(lefts: pa.Array, rights: pa.Array) -> pa.Array:
-        return pa.array(_row_by_row(stored_matrix(lefts), stored_matrix(rights), metric))
+        return pa.array(_between_columns(lefts, rights, metric))
 
     return distance(left, right)
 
@@ -220,6 +220,13 @@ def check_metric(metric: str) -> None:
         raise ValueError(f"Unknown metric {metric!r}; choose from {', '.join(METRICS)}")
 
 
+def _between_columns(lefts: pa.Array, rights: pa.Array, metric: str) -> np.ndarray:
+    found = np.empty(len(lefts))
+    for rows in chunks(len(lefts), UNPACKED_AT_ONCE):
+        found[rows] = _row_by_row(stored_matrix(lefts[rows]), stored_matrix(rights[rows]), metric)
+    return found
+
+
 def _row_by_row(left: np.ndarray, right: np.ndarray, metric: str) -> np.ndarray:
     if metric == "cosine":
         return _from_cosines(_dots(left, right) / divisors(left) / divisors(right))

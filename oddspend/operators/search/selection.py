@@ -8,7 +8,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-from oddspend.functions.matrices import chunks, stored_matrix, struct_of, to_lists
+from oddspend.functions.matrices import UNPACKED_AT_ONCE, chunks, stored_matrix, struct_of, to_lists
 from oddspend.functions.vectors import EMBEDDING
 from oddspend.operators.search.distances import PLACES, CodedCorpus, PlainCorpus, TileDistances
 from oddspend.operators.search.points import VECTOR_KEY
@@ -18,7 +18,6 @@ HITS = "hits"
 BEFORE = "_before"
 
 _STRIPS_PER_NEIGHBOR = 16
-_UNPACKED_AT_ONCE = 2_048
 
 
 class SearchedRows:
@@ -99,7 +98,7 @@ def nearest_in_tile(
 ) -> Iterator[pa.Table]:
     """The queries with their hits. They are unpacked a few at a time, which for sparse ones saves most memory."""
     searched = SearchedRows(corpus, metric, codebook)
-    yield pa.concat_tables(searched.nearest(queries[rows], k) for rows in chunks(len(queries), _UNPACKED_AT_ONCE))
+    yield pa.concat_tables(searched.nearest(queries[rows], k) for rows in chunks(len(queries), UNPACKED_AT_ONCE))
 
 
 def nearest_of_both(first: pa.Table, second: pa.Table, k: int) -> pa.Table:

@@ -116,3 +116,9 @@ def test_a_query_with_close_hits_is_compared_in_full_only_where_it_can_do_better
     expected = brute_force.neighbors(grouped, np.vstack([later, grouped]), 3, "cosine")
     assert [[hit["id"] for hit in hits] for hits in found["hits"].to_pylist()] == expected
     assert compared == [10]
+
+
+def test_sparse_vectors_are_measured_against_their_centroids_a_few_at_a_time():
+    words, found = pack(two_words(10_000)), []
+    assert peak_bytes(lambda: found.extend(distances._between_columns(words[1:], words[:-1], "cosine"))) < 20e6
+    assert found == [0.5] * 9_999
