@@ -92,6 +92,14 @@ def squared_norms(matrix: np.ndarray) -> np.ndarray:
     return np.einsum("ij,ij->i", matrix, matrix, dtype=np.float64)
 
 
+def vector_lengths(vectors: pa.Array) -> np.ndarray:
+    """The Euclidean length of each dense, sparse or packed vector."""
+    squared = np.empty(len(vectors))
+    for rows in chunks(len(vectors), UNPACKED_AT_ONCE):
+        squared[rows] = squared_norms(stored_matrix(vectors[rows]))
+    return np.sqrt(squared)
+
+
 def divisors(matrix: np.ndarray) -> np.ndarray:
     """What to divide each row by to bring it to length 1. A zero row has 1, and so stays zero."""
     lengths = np.sqrt(squared_norms(matrix))

@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from oddspend import limits
-from oddspend.functions.matrices import from_matrix, squared_norms, stored_matrix, to_matrix
+from oddspend.functions.matrices import from_matrix, to_matrix, vector_lengths
 from oddspend.functions.vectors import EMBEDDING, unpacked, vector_fault
 from oddspend.operators.ordering import with_position
 from oddspend.operators.relational import literal_table, require_columns
@@ -277,6 +277,6 @@ def _manifests(spark: SparkSession, path: str) -> list[str]:
 def _length_of(packed: str) -> Column:
     @F.arrow_udf("double")
     def length(vectors: pa.Array) -> pa.Array:
-        return pa.array(np.sqrt(squared_norms(stored_matrix(vectors))))
+        return pa.array(vector_lengths(vectors))
 
     return length(packed)

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from oddspend import limits
-from oddspend.functions.matrices import from_matrix, pack, sparse_vectors
+from oddspend.functions.matrices import from_matrix, pack, sparse_vectors, vector_lengths
 from oddspend.operators.detectors import dbscan
 from oddspend.operators.search import bunches, distances, routing, selection, tiles
 from oddspend.operators.search.tiles import LOCALITY, compare_in_tiles
@@ -122,3 +122,9 @@ def test_sparse_vectors_are_measured_against_their_centroids_a_few_at_a_time():
     words, found = pack(two_words(10_000)), []
     assert peak_bytes(lambda: found.extend(distances._between_columns(words[1:], words[:-1], "cosine"))) < 20e6
     assert found == [0.5] * 9_999
+
+
+def test_an_index_takes_the_lengths_of_sparse_vectors_a_few_at_a_time():
+    words, found = pack(two_words(10_000)), []
+    assert peak_bytes(lambda: found.extend(vector_lengths(words))) < 10e6
+    assert found == [np.sqrt(2)] * 10_000
