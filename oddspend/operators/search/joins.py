@@ -161,8 +161,12 @@ def count_within(queries: Queries, corpus: Points, radius: float, metric: str =
     check_metric(metric)
     schema = StructType().add(VECTOR_KEY, "binary").add("count", "long")
     count = partial(counts_in_tile, radius=radius, metric=metric)
-    found = compare(only_vectors(queries), corpus, metric, count, schema, reach=radius)
-    return found.rows.groupBy(VECTOR_KEY).agg(F.sum("count").alias("count"))
+
+    def search() -> DataFrame:
+        found = compare(only_vectors(queries), corpus, metric, count, schema, reach=radius)
+        return found.rows.groupBy(VECTOR_KEY).agg(F.sum("count").alias("count"))
+
+    return _stored_if_large(queries, corpus, search)
 
 
 def most_similar(df: DataFrame, vector: Sequence[float], k: int = 10, id_column: str = "transaction_id") -> DataFrame:

@@ -114,8 +114,10 @@ def nearest_of_both(first: pa.Table, second: pa.Table, k: int) -> pa.Table:
 def counts_in_tile(queries: pa.Table, corpus: pa.Table, radius: float, metric: str) -> Iterator[pa.Table]:
     """The queries that have points within the radius, with the ``count`` of those."""
     counts, weights = np.zeros(len(queries), np.int64), corpus["weight"].to_numpy()
-    for rows, columns, _ in TileDistances(queries, corpus, metric).within([radius]):
-        np.add.at(counts, rows, weights[columns])
+    side = PlainCorpus(corpus, metric)
+    for part in chunks(len(queries), UNPACKED_AT_ONCE):
+        for rows, columns, _ in TileDistances(queries[part], side, metric).within([radius]):
+            np.add.at(counts[part], rows, weights[columns])
     yield queries.drop_columns(EMBEDDING).append_column("count", [counts]).filter(counts > 0)
 
 

@@ -128,3 +128,9 @@ def test_an_index_takes_the_lengths_of_sparse_vectors_a_few_at_a_time():
     words, found = pack(two_words(10_000)), []
     assert peak_bytes(lambda: found.extend(vector_lengths(words))) < 10e6
     assert found == [np.sqrt(2)] * 10_000
+
+
+def test_precedents_are_counted_for_a_few_queries_at_a_time():
+    queries, corpus, found = side_of(two_words(16_384)).select(["embedding"]), side_of(two_words(383)), []
+    assert peak_bytes(lambda: found.extend(selection.counts_in_tile(queries, corpus, 0.2, "cosine"))) < 25e6
+    assert found[0]["count"].to_pylist() == [1] * 16_384
