@@ -34,10 +34,21 @@ def pack(vectors: pa.Array) -> pa.StructArray:
     return struct_of(size=sizes, layout=pa.repeat(layout, len(vectors)), bytes=runs)
 
 
+def is_packed_sparse(vectors: pa.Array | pa.ChunkedArray) -> bool:
+    is_packed = pa.types.is_struct(vectors.type) and "layout" in vectors.type.names
+    return is_packed and pc.unique(pc.struct_field(vectors, "layout")).to_pylist() == [SPARSE_LAYOUT]
+
+
+def sparse_elements(packed: pa.StructArray) -> tuple[np.ndarray, np.ndarray]:
+    """The stored elements of all vectors, after the row of each."""
+    counts = pc.binary_length(packed.field("bytes")).to_numpy() // _SPARSE_ELEMENT.itemsize
+    return np.repeat(np.arange(len(packed)), counts), np.frombuffer(_content(packed), _SPARSE_ELEMENT)
+
+
 def nonzero_places(packed: pa.StructArray) -> pa.ListArray:
     """The places of each packed vector's non-zero elements. Sparse vectors are not expanded for that."""
-    if pc.unique(packed.field("layout")).to_pylist() == [SPARSE_LAYOUT]:
-        rows, elements = _sparse_elements(packed)
+    if is_packed_sparse(packed):
+        rows, elements = sparse_elements(packed)
         rows, places = rows[elements["value"] != 0], elements["index"][elements["value"] != 0]
     else:
         rows, places = np.nonzero(stored_matrix(packed))
@@ -134,17 +145,11 @@ def _unpack(packed: pa.StructArray, layout: str) -> np.ndarray:
     shape = (len(packed), packed.field("size")[0].as_py())
     if layout != SPARSE_LAYOUT:
         return np.frombuffer(_content(packed), layout).reshape(shape)
-    (rows, elements), matrix = _sparse_elements(packed), np.zeros(shape)
+    (rows, elements), matrix = sparse_elements(packed), np.zeros(shape)
     matrix[rows, elements["index"]] = elements["value"]
     return matrix
 
 
-def _sparse_elements(packed: pa.StructArray) -> tuple[np.ndarray, np.ndarray]:
-    """The stored elements of all vectors, after the row of each."""
-    counts = pc.binary_length(packed.field("bytes")).to_numpy() // _SPARSE_ELEMENT.itemsize
-    return np.repeat(np.arange(len(packed)), counts), np.frombuffer(_content(packed), _SPARSE_ELEMENT)
-
-
 def _content(packed: pa.StructArray) -> pa.Buffer | bytes:
     runs = packed.field("bytes").cast(pa.large_binary())
     offsets = np.frombuffer(runs.buffers()[1], np.int64, len(runs) + 1, 8 * runs.offset)

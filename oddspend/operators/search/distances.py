@@ -15,7 +15,16 @@ import pyarrow as pa
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from oddspend.functions.matrices import UNPACKED_AT_ONCE, chunks, divisors, squared_norms, stored_matrix, unit_rows
+from oddspend.functions.matrices import (
+    UNPACKED_AT_ONCE,
+    chunks,
+    divisors,
+    is_packed_sparse,
+    sparse_elements,
+    squared_norms,
+    stored_matrix,
+    unit_rows,
+)
 from oddspend.functions.vectors import EMBEDDING
 
 METRICS = ("cosine", "l2", "squared_l2")
@@ -45,7 +54,7 @@ class PlainCorpus:
     def __init__(self, rows: pa.Table, metric: str):
         self._matrix = stored_matrix(rows[EMBEDDING])
         self.squared_norms = squared_norms(self._matrix)
-        self.earlier = slice(rows[SHARED_ELEMENT][0].as_py() if SHARED_ELEMENT in rows.column_names else 0)
+        self.earlier = _earlier_elements(rows)
         self._screened = self._matrix
         if metric == "cosine":
             lengths, shape = _lengths(self.squared_norms), self._matrix.shape
@@ -73,6 +82,32 @@ class PlainCorpus:
         return _abridged(self._screened)
 
 
+class SparseCorpus(PlainCorpus):
+    """A corpus side of sparse vectors under the cosine. They are expanded only for the screen, in single precision."""
+
+    def __init__(self, rows: pa.Table):
+        packed = rows[EMBEDDING].combine_chunks()
+        owners, elements = sparse_elements(packed)
+        self._places, self._values = elements["index"], elements["value"]
+        self._starts = np.searchsorted(owners, np.arange(len(rows) + 1))
+        self.squared_norms, self.earlier = np.bincount(owners, self._values**2, len(rows)), _earlier_elements(rows)
+        scaled = self._values / _lengths(self.squared_norms)[owners]
+        self._screened = np.zeros((len(rows), packed.field("size")[0].as_py()), np.float32)
+        self._screened[owners, self._places] = np.where(self._places < self.earlier.stop, self._values != 0, scaled)
+
+    def dots(self, queries: np.ndarray, rows: np.ndarray, columns: np.ndarray) -> np.ndarray:
+        """The exact products of pairs, from the stored elements alone."""
+        dots = np.empty(len(rows))
+        for pairs in chunks(len(rows), UNPACKED_AT_ONCE):
+            stops = self._starts[columns[pairs] + 1]
+            counts = stops - self._starts[columns[pairs]]
+            pair = np.repeat(np.arange(len(counts)), counts)
+            element = np.arange(len(pair)) + (stops - np.cumsum(counts))[pair]
+            terms = queries[rows[pairs][pair], self._places[element]] * self._values[element]
+            dots[pairs] = np.bincount(pair, terms, len(counts))
+        return dots
+
+
 class CodedCorpus:
     """A corpus side of product-quantised vectors. Only the few that pass the screen are ever decoded."""
 
@@ -104,7 +139,7 @@ class TileDistances:
 
     def __init__(self, left: pa.Table, right: pa.Table | PlainCorpus | CodedCorpus, metric: str):
         self.queries, self.metric, self.is_cosine = stored_matrix(left[EMBEDDING]), metric, metric == "cosine"
-        self.corpus = PlainCorpus(right, metric) if isinstance(right, pa.Table) else right
+        self.corpus = corpus_side(right, metric) if isinstance(right, pa.Table) else right
         corpus_terms = self.corpus.squared_norms
         self.width = len(corpus_terms)
         if self.is_cosine:
@@ -155,7 +190,9 @@ class TileDistances:
             return np.sqrt(squared) if self.metric == "l2" else squared
         is_used = np.bincount(columns, minlength=self.width) > 0
         queries = self.queries[rows[0] : rows[-1] + 1] if len(rows) else ()
-        if len(rows) * _PICKING_COST > len(queries) * is_used.sum():
+        if isinstance(self.corpus, SparseCorpus):
+            dots = self.corpus.dots(self.queries, rows, columns)
+        elif len(rows) * _PICKING_COST > len(queries) * is_used.sum():
             products = queries.astype(np.float64) @ self.corpus.vectors(is_used).astype(np.float64, copy=False).T
             dots = products[rows - rows[0], np.cumsum(is_used)[columns] - 1]
         else:
@@ -192,6 +229,10 @@ class TileDistances:
         return values
 
 
+def corpus_side(rows: pa.Table, metric: str) -> PlainCorpus:
+    return SparseCorpus(rows) if metric == "cosine" and is_packed_sparse(rows[EMBEDDING]) else PlainCorpus(rows, metric)
+
+
 def distance_between(left: Column | str, right: Column | str, metric: str) -> Column:
     """The distance between two vector columns, dense, sparse or packed, that hold no nulls."""
     check_metric(metric)
@@ -220,6 +261,10 @@ def check_metric(metric: str) -> None:
         raise ValueError(f"Unknown metric {metric!r}; choose from {', '.join(METRICS)}")
 
 
+def _earlier_elements(rows: pa.Table) -> slice:
+    return slice(rows[SHARED_ELEMENT][0].as_py() if SHARED_ELEMENT in rows.column_names else 0)
+
+
 def _between_columns(lefts: pa.Array, rights: pa.Array, metric: str) -> np.ndarray:
     found = np.empty(len(lefts))
     for rows in chunks(len(lefts), UNPACKED_AT_ONCE):

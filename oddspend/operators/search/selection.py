@@ -10,7 +10,7 @@ import pyarrow.compute as pc
 
 from oddspend.functions.matrices import UNPACKED_AT_ONCE, chunks, stored_matrix, struct_of, to_lists
 from oddspend.functions.vectors import EMBEDDING
-from oddspend.operators.search.distances import PLACES, CodedCorpus, PlainCorpus, TileDistances
+from oddspend.operators.search.distances import PLACES, CodedCorpus, PlainCorpus, TileDistances, corpus_side
 from oddspend.operators.search.points import VECTOR_KEY
 from oddspend.operators.search.tiles import BOTH_WAYS
 
@@ -30,7 +30,7 @@ class SearchedRows:
         self.sorted_ids = self.ids.sort()
         self.rank_lists = to_lists(pc.rank(self.ids, tiebreaker="first").to_numpy() - 1, self.copies)
         is_coded = codebook is not None
-        self.side = CodedCorpus(corpus[VECTOR_KEY], codebook, metric) if is_coded else PlainCorpus(corpus, metric)
+        self.side = CodedCorpus(corpus[VECTOR_KEY], codebook, metric) if is_coded else corpus_side(corpus, metric)
 
     def nearest(self, queries: pa.Table, k: int) -> pa.Table:
         """The queries with their ``k`` nearest ``hits`` in place of their embedding.
@@ -114,7 +114,7 @@ def nearest_of_both(first: pa.Table, second: pa.Table, k: int) -> pa.Table:
 def counts_in_tile(queries: pa.Table, corpus: pa.Table, radius: float, metric: str) -> Iterator[pa.Table]:
     """The queries that have points within the radius, with the ``count`` of those."""
     counts, weights = np.zeros(len(queries), np.int64), corpus["weight"].to_numpy()
-    side = PlainCorpus(corpus, metric)
+    side = corpus_side(corpus, metric)
     for part in chunks(len(queries), UNPACKED_AT_ONCE):
         for rows, columns, _ in TileDistances(queries[part], side, metric).within([radius]):
             np.add.at(counts[part], rows, weights[columns])

@@ -134,3 +134,10 @@ def test_precedents_are_counted_for_a_few_queries_at_a_time():
     queries, corpus, found = side_of(two_words(16_384)).select(["embedding"]), side_of(two_words(383)), []
     assert peak_bytes(lambda: found.extend(selection.counts_in_tile(queries, corpus, 0.2, "cosine"))) < 25e6
     assert found[0]["count"].to_pylist() == [1] * 16_384
+
+
+def test_a_sparse_index_is_searched_without_a_dense_copy_in_double_precision():
+    queries, corpus, found = side_of(two_words(16)).select(["embedding"]), side_of(two_words(10_000)), []
+    assert peak_bytes(lambda: found.extend(selection.nearest_in_tile(queries, corpus, 28, "cosine"))) < 8 * 384 * 10_000
+    expected = [(number, 0) for number in range(0, 10_000, 383)] + [(1, 0.5)]
+    assert [(hit["id"], hit["distance"]) for hit in found[0]["hits"][0].as_py()] == expected
