@@ -12,13 +12,15 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
+from oddspend.functions.memory import give_back_memory
+
 Batches = Iterable[pa.RecordBatch]
 
 
 def blocks(batches: Batches, column: str, size: int = 1 << 19) -> Iterator[pa.RecordBatch]:
     """The rows in runs with about ``size`` bytes or list elements of ``column``, which bounds working memory.
 
-    Afterwards Arrow gives back what was freed, which a worker would otherwise hold while it idles through later stages.
+    Afterwards it gives back what was freed, which a worker would otherwise hold while it idles through later stages.
     """
     for batch in batches:
         values = batch[column]
@@ -26,7 +28,7 @@ def blocks(batches: Batches, column: str, size: int = 1 << 19) -> Iterator[pa.Re
         cuts = np.flatnonzero(np.diff(ends // size, prepend=-1))
         for start, stop in pairwise([*cuts, len(batch)]):
             yield batch.slice(start, stop - start)
-    pa.default_memory_pool().release_unused()
+    give_back_memory()
 
 
 def bounds_of(lengths: np.ndarray) -> np.ndarray:

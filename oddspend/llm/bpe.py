@@ -12,6 +12,7 @@ import json
 import re
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
+from functools import lru_cache
 from itertools import accumulate
 from pathlib import Path
 
@@ -104,7 +105,8 @@ def encode(
     numbered = split.mapInArrow(
         lambda batches: _pack_numbers(batches, frequent.value), _extended(split.drop("words"), "numbers binary")
     )
-    encoded = numbered.join(rare, "key", "left").mapInArrow(
+    # Broadcasting a few rare words would put numbering, splicing and decoding in one task, with a Python worker each.
+    encoded = numbered.join(rare.hint("merge"), "key", "left").mapInArrow(
         lambda batches: _splice(batches, frequent_ids.value),
         _extended(texts.select("document"), "token_ids array<int>"),
     )
@@ -139,7 +141,7 @@ def _word_table(words: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     definition = words.sparkSession.sparkContext.broadcast(vocabulary.definition)
 
     def encode_words(batches: Batches) -> Iterator[pa.RecordBatch]:
-        tokenizer = Tokenizer.from_str(definition.value)
+        tokenizer = _tokenizer_of(definition.value)
         for block in arrays.blocks(batches, "word", 1 << 16):
             tokens = tokenizer.encode(block["word"].to_pylist(), is_pretokenized=True, add_special_tokens=False)
             counts = np.bincount(np.array(tokens.word_ids, np.int64), minlength=len(block))
@@ -148,6 +150,12 @@ def _word_table(words: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     return words.groupBy("word").count().mapInArrow(encode_words, "word string, count bigint, ids array<int>")
 
 
+@lru_cache(maxsize=1)
+def _tokenizer_of(definition: str) -> Tokenizer:
+    """One tokenizer for all tasks of a worker, since each that is dropped leaves some megabytes behind."""
+    return Tokenizer.from_str(definition)
+
+
 def _frequency_test(table: DataFrame, at_most: int) -> Column:
     """A condition that the most frequent short words meet, but no more than ``at_most`` of them."""
     is_short = F.octet_length("word") <= _FREQUENT_WORD_BYTES

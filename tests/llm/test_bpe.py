@@ -1,7 +1,9 @@
 from __future__ import annotations
 
 import random
+from unittest.mock import Mock
 
+import pyarrow as pa
 import pytest
 from tokenizers import Tokenizer, pre_tokenizers
 
@@ -63,3 +65,21 @@ def test_a_tokenizer_whose_words_depend_on_their_place_is_refused(tokenizer_dir,
     tokenizer.save(f"{folder}/prefixed.json")
     with pytest.raises(ValueError, match="each word on its own"):
         bpe.Vocabulary.load(f"{folder}/prefixed.json")
+
+
+def test_a_worker_builds_one_tokenizer_for_all_its_tasks(spark, tokenizer_dir, monkeypatch):
+    vocabulary, library = bpe.Vocabulary.load(f"{tokenizer_dir}/{WORD_ENDS}"), Mock(wraps=Tokenizer)
+    words = table_of(spark, "word string", [("tea",)])
+    monkeypatch.setattr(bpe, "Tokenizer", library)
+    monkeypatch.setattr(type(words), "mapInArrow", lambda rows, task, schema: task)
+    task = bpe._word_table(words, vocabulary)
+    found = [batch["ids"][0].as_py() for _ in range(3) for batch in task([pa.record_batch({"word": ["tea"]})])]
+    assert found == [Tokenizer.from_str(vocabulary.definition).encode("tea", add_special_tokens=False).ids] * 3
+    assert library.from_str.call_count == 1
+
+
+def test_few_rare_words_do_not_add_a_python_worker_to_the_last_task(spark, tokenizer_dir):
+    encoded = bpe.encode(corpus(spark, ["tea for two"]), bpe.Vocabulary.load(f"{tokenizer_dir}/{WORD_ENDS}"))
+    assert len(encoded.collect()) == 1
+    last_stage = encoded._jdf.queryExecution().executedPlan().toString().partition("Exchange")[0]
+    assert last_stage.partition("Initial Plan")[0].count("MapInArrow") == 1
