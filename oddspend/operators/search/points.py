@@ -8,7 +8,6 @@ from __future__ import annotations
 
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass, replace
-from functools import partial
 from typing import Any
 
 import numpy as np
@@ -24,12 +23,14 @@ from oddspend.functions.vectors import DEFAULT_DIMENSION, EMBEDDING, fingerprint
 from oddspend.operators.hot_keys import HotValues, attach_salted, hot_threshold, hot_values
 from oddspend.operators.relational import first_per_group, most_frequent, require_columns
 from oddspend.session import concurrently
-from oddspend.sources.scratch import distil, materialize, materialize_summed, wide_rows
+from oddspend.sources.scratch import materialize, materialize_summed, release, wide_rows
 
 VECTOR_KEY = "vector_key"
 LISTED_IDS = 32
 
 _REMEMBERED_KEYS = 100_000
+_VECTORS_PER_SIEVE_WORD = 16
+_MAX_SIEVE_WORDS = 1 << 19
 
 
 @dataclass(frozen=True)
@@ -91,22 +92,29 @@ class Points(Queries):
 
 def as_queries(df: DataFrame, dimension: int = DEFAULT_DIMENSION) -> Queries:
     """The rows of ``df`` whose embedding is ``dimension`` finite numbers. ``df`` is read only once."""
-    usable = usable_vectors(df, dimension).withColumn(VECTOR_KEY, fingerprint(EMBEDDING))
-    keyed = usable.withColumn(EMBEDDING, _packed_once(VECTOR_KEY, EMBEDDING))
-    with wide_rows(df.sparkSession):
-        keyed, (kept, count) = materialize_summed(keyed, F.isnotnull(EMBEDDING).cast("int"), F.lit(1))
-    # Each task has already dropped its own copies, so sorting the vectors before the shuffle would only spill them.
-    vectors = keyed.select(VECTOR_KEY, EMBEDDING).dropna().repartition(VECTOR_KEY).dropDuplicates([VECTOR_KEY])
-    return Queries(keyed.drop(EMBEDDING), vectors, kept, count)
+    keyed, (kept, count) = _take_in(df, dimension)
+    return _without_copies(keyed, kept, count)
 
 
 def as_points(
     df: DataFrame, id_column: str = "transaction_id", dimension: int = DEFAULT_DIMENSION, listed: int = LISTED_IDS
 ) -> Points:
-    """The rows of ``df`` whose embedding is ``dimension`` finite numbers. Repeated rows count once."""
+    """The rows of ``df`` whose embedding is ``dimension`` finite numbers. Repeated rows count once.
+
+    If most vectors of a large table have no copy, those stay where they were first stored and are never shuffled.
+    """
     require_columns(df, [id_column, EMBEDDING])
-    take_in = partial(as_queries, df.select(id_column, EMBEDDING), dimension)
-    return distil(df.sparkSession, take_in, lambda rows: gather_points(rows, id_column, listed))
+    keyed, (kept, count) = _take_in(df.select(id_column, EMBEDDING), dimension)
+    temporary = [keyed]
+    if kept > limits.TILE_ROWS.of(df.sparkSession):
+        alone, others, sieve = _sift_out_copies(keyed, kept)
+        if 2 * (singles := alone.count()) >= kept:
+            gathered = gather_points(_without_copies(others, kept - singles, count - singles), id_column, listed)
+            return _with_single_rows(gathered, alone, singles)
+        temporary.append(sieve)
+    points = gather_points(_without_copies(keyed, kept, count), id_column, listed)
+    release(*temporary)
+    return points
 
 
 def gather_points(rows: Queries, id_column: str, listed: int) -> Points:
@@ -154,6 +162,49 @@ def infer_dimension(df: DataFrame) -> int:
     return most_frequent(sizes, "size").collect()[0][0] or DEFAULT_DIMENSION
 
 
+def _take_in(df: DataFrame, dimension: int) -> tuple[DataFrame, list[int]]:
+    """The usable rows, stored with their keys, and the numbers of stored vectors and of rows."""
+    usable = usable_vectors(df, dimension).withColumn(VECTOR_KEY, fingerprint(EMBEDDING))
+    keyed = usable.withColumn(EMBEDDING, _packed_once(VECTOR_KEY, EMBEDDING))
+    with wide_rows(df.sparkSession):
+        return materialize_summed(keyed, F.isnotnull(EMBEDDING).cast("int"), F.lit(1))
+
+
+def _without_copies(keyed: DataFrame, kept: int, count: int) -> Queries:
+    # Each task has already dropped its own copies, so sorting the vectors before the shuffle would only spill them.
+    vectors = keyed.select(VECTOR_KEY, EMBEDDING).dropna().repartition(VECTOR_KEY).dropDuplicates([VECTOR_KEY])
+    return Queries(keyed.drop(EMBEDDING), vectors, kept, count)
+
+
+def _sift_out_copies(keyed: DataFrame, kept: int) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """Rows whose vector certainly has no copy, all other rows, and the stored sieve that tells them apart.
+
+    The sieve is a bitmap of bounded size, with a bit for the hash of each key that repeats.
+    """
+    words, hashed = min(kept // _VECTORS_PER_SIEVE_WORD + 1, _MAX_SIEVE_WORDS), F.xxhash64(VECTOR_KEY)
+    word, bit = F.pmod(F.shiftright(hashed, 6), F.lit(words)), F.pmod(hashed, F.lit(64)).cast("int")
+    bits = F.bit_or(F.call_function("shiftleft", F.lit(1).cast("long"), bit))
+    repeated = keyed.groupBy(VECTOR_KEY).count().filter("count > 1")
+    sieve = materialize(repeated.groupBy(word.alias("_word")).agg(bits.alias("_bits")))
+    is_marked = (word == F.col("_word")) & (F.getbit("_bits", bit) == 1)
+    alone, others = (keyed.join(F.broadcast(sieve), is_marked, how) for how in ("left_anti", "left_semi"))
+    return alone, others, sieve
+
+
+def _with_single_rows(points: Points, rows: DataFrame, count: int) -> Points:
+    """The points and ``count`` further rows, each of which has a vector of its own."""
+    own = F.array(points.id_column)
+    ids = own if points.listed == 1 else F.array_compact(own)
+    vectors = rows.select(VECTOR_KEY, EMBEDDING, F.lit(1).cast("long").alias("weight"), ids.alias("ids"))
+    return replace(
+        points,
+        members=points.members.unionByName(rows.drop(EMBEDDING)),
+        vectors=points.vectors.unionByName(vectors),
+        distinct=points.distinct + count,
+        count=points.count + count,
+    )
+
+
 def _packed_once(key: str, vector: str) -> Column:
     """The vector's packed form, or null if the task has lately passed on one with the same key."""
 

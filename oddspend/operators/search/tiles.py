@@ -45,6 +45,7 @@ MergeFunction = Callable[[pa.Table, pa.Table], pa.Table]
 
 _TILE = "_tile"
 _IS_QUERY = "_is_query"
+_STRIP = "_strip"
 _MAX_TASKS = 200_000
 # Work is counted in pairs. Bringing a query to a tile and its results back costs as much as a few thousand.
 _PAIRS_PER_SECOND = 1e8
@@ -208,14 +209,35 @@ def _stored_corpus_pieces(routes: Routes, tile_rows: int, piece_rows: int) -> Da
             block = pa.array([piece[BLOCK][0].as_py()], pa.int32())
             yield pa.record_batch({BLOCK: block, "corpus": _to_bytes(prepare(piece) if prepare else piece)})
 
-    if len(strips) == 1:
-        dealt = corpus.coalesce(int(strips[0]))
-    else:
-        strip = _of_block(np.cumsum(strips) - strips) + salt(corpus.drop(EMBEDDING), _of_block(strips))
-        dealt = corpus.repartitionById(int(strips.sum()), strip)
+    count, schema = int(strips.sum()), f"{BLOCK} int, corpus binary"
+    strip = _of_block(np.cumsum(strips) - strips) + salt(corpus.drop(EMBEDDING), _of_block(strips))
     if LOCALITY in corpus.columns:
-        dealt = dealt.sortWithinPartitions(LOCALITY)
-    return materialize(dealt.mapInArrow(bundle, f"{BLOCK} int, corpus binary"), maxRecordsPerFile="1")
+        dealt = corpus.coalesce(count) if len(strips) == 1 else corpus.repartitionById(count, strip)
+        pieces = dealt.sortWithinPartitions(LOCALITY).mapInArrow(bundle, schema)
+    elif len(strips) == 1:
+        pieces = corpus.coalesce(count).mapInArrow(bundle, schema)
+    else:
+        dealt = _in_parcels(corpus.withColumn(_STRIP, strip), piece_rows).repartitionById(count, _STRIP)
+        pieces = dealt.mapInArrow(lambda parcels: bundle(_out_of_parcels(parcels)), schema)
+    return materialize(pieces, maxRecordsPerFile="1")
+
+
+def _in_parcels(rows: DataFrame, piece_rows: int) -> DataFrame:
+    """Rows of the same strip, compressed together like a stored piece, which is tighter than a shuffle packs them."""
+
+    def wrap(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for piece in _pieces(batches, piece_rows):
+            piece = piece.sort_by(_STRIP)
+            for strip, start, size in zip(*np.unique(piece[_STRIP].to_numpy(), return_index=True, return_counts=True)):
+                parcel = _to_bytes(piece.slice(start, size).drop_columns(_STRIP))
+                yield pa.record_batch({_STRIP: pa.array([strip], pa.int32()), "parcel": parcel})
+
+    return rows.mapInArrow(wrap, f"{_STRIP} int, parcel binary")
+
+
+def _out_of_parcels(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        yield from pa.concat_tables(map(_from_bytes, batch["parcel"])).combine_chunks().to_batches()
 
 
 def _query_pieces(routes: Routes, shards: int, piece_rows: int) -> DataFrame:

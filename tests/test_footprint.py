@@ -257,3 +257,22 @@ def test_a_search_of_all_pairs_does_not_shuffle_the_corpus(spark):
     found = by_key(joins.with_neighbors(points, points, 3, "squared_l2"), "id", "hits.id")
     assert shuffled_bytes(spark) - before < 1.6 * VECTORS.nbytes
     assert found == dict(enumerate(brute_force.neighbors(VECTORS, VECTORS, 3, "squared_l2")))
+
+
+def test_vectors_without_a_copy_are_neither_shuffled_nor_stored_twice(spark, tmp_path):
+    before = shuffled_bytes(spark)
+    points = points_of(session_in(spark, tmp_path, MANY_TILES), np.vstack([VECTORS, VECTORS[:10]]))
+    assert shuffled_bytes(spark) - before < VECTORS.nbytes / 4 and copies_in(tmp_path) < 1.3
+    expected = [([number, 320 + number], 2) if number < 10 else ([number], 1) for number in range(320)]
+    assert sorted(map(tuple, points.vectors.select("ids", "weight").collect())) == expected
+    assert (points.distinct, points.count, points.members.count()) == (320, 330, 330)
+
+
+def test_a_corpus_is_dealt_to_its_blocks_as_tightly_as_it_is_stored(spark):
+    rows = pa.table({"id": np.arange(320), "embedding": pack(from_matrix(VECTORS.round(1)))})
+    corpus = spark.createDataFrame(rows).coalesce(2).withColumn(tiles.BLOCK, (F.col("id") % 4).cast("int"))
+    before = shuffled_bytes(spark)
+    pieces = tiles._stored_corpus_pieces(tiles.Routes(corpus, corpus, np.zeros(4), np.full(4, 80)), 80, 80).collect()
+    assert shuffled_bytes(spark) - before < 1.4 * sum(len(piece) for _, piece in pieces)
+    found = [tiles._from_bytes(pa.scalar(piece)).sort_by("id").drop_columns(tiles.BLOCK) for _, piece in sorted(pieces)]
+    assert [piece.to_pylist() for piece in found] == [rows.to_pylist()[block::4] for block in range(4)]
