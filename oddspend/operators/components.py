@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
@@ -9,9 +11,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from oddspend import limits
+from oddspend.functions.matrices import chunks
+from oddspend.functions.memory import give_back_memory
 from oddspend.operators.relational import attach
 from oddspend.sources.scratch import materialize, materialize_counted
 
+_NODES_AT_ONCE = 16_384
+
 
 def connected_components(edges: DataFrame) -> DataFrame:
     """For edges ``(graph, source, target)``, each linked ``node`` with its ``component``'s smallest node.
@@ -61,8 +67,24 @@ def _components(edges: DataFrame, step: int) -> DataFrame:
     return materialize(attach(grouped, smallest, ["graph", "group"]).select("graph", "node", "component"))
 
 
-def _finish_in_task(edges: pa.Table) -> pa.Table:
-    nodes = pc.unique(pa.chunked_array(edges["source"].chunks + edges["target"].chunks)).sort()
-    left, right = (pc.index_in(edges[end], nodes).to_numpy() for end in ("source", "target"))
-    labels = merge_labels(np.arange(len(nodes)), left, right)
-    return pa.table({"graph": pa.repeat(edges["graph"][0], len(nodes)), "node": nodes, "component": nodes.take(labels)})
+def _finish_in_task(edges: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    yield from _labelled_nodes(edges)
+    give_back_memory()
+
+
+def _labelled_nodes(edges: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Nodes are numbered by their rank and named again a few at a time, so that long names are held only once."""
+    graph, ends = _ends_of(pa.Table.from_batches(edges))
+    give_back_memory()
+    numbers = pc.rank(ends, tiebreaker="dense").to_numpy().astype(np.int32) - 1
+    places = np.empty(numbers.max() + 1, np.int32)
+    places[numbers] = np.arange(len(ends), dtype=np.int32)
+    labels = merge_labels(np.arange(len(places), dtype=np.int32), *np.split(numbers, 2))
+    for some in chunks(len(places), _NODES_AT_ONCE):
+        nodes, components = ends.take(places[some]), ends.take(places[labels[some]])
+        yield pa.record_batch({"graph": pa.repeat(graph, len(nodes)), "node": nodes, "component": components})
+
+
+def _ends_of(edges: pa.Table) -> tuple[pa.Scalar, pa.Array]:
+    """The graph that the edges belong to, and all their sources followed by all their targets."""
+    return edges["graph"][0], pa.concat_arrays(edges["source"].chunks + edges["target"].chunks)

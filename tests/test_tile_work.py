@@ -10,6 +10,7 @@ from pyspark.sql.types import StructType
 
 from oddspend import limits
 from oddspend.functions.matrices import from_matrix, pack, sparse_vectors, vector_lengths
+from oddspend.operators import components
 from oddspend.operators.detectors import dbscan
 from oddspend.operators.search import bunches, distances, routing, selection, tiles
 from oddspend.operators.search.tiles import LOCALITY, compare_in_tiles
@@ -141,3 +142,14 @@ def test_a_sparse_index_is_searched_without_a_dense_copy_in_double_precision():
     assert peak_bytes(lambda: found.extend(selection.nearest_in_tile(queries, corpus, 28, "cosine"))) < 8 * 384 * 10_000
     expected = [(number, 0) for number in range(0, 10_000, 383)] + [(1, 0.5)]
     assert [(hit["id"], hit["distance"]) for hit in found[0]["hits"][0].as_py()] == expected
+
+
+def test_the_members_of_clusters_are_named_a_few_at_a_time():
+    names = pa.array([f"{number:0200d}" for number in range(100_000)])
+    edges = pa.record_batch({"graph": np.zeros(50_000, np.int32), "source": names[:50_000], "target": names[50_000:]})
+    before, held, found = pa.total_allocated_bytes(), [], {}
+    for batch in components._finish_in_task(iter([edges])):
+        held.append(pa.total_allocated_bytes() - before)
+        found.update(zip(*(map(int, batch[column].to_pylist()) for column in ("node", "component"))))
+    assert found == {number: number % 50_000 for number in range(100_000)}
+    assert max(held) < 1.5 * names.nbytes
